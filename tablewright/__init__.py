@@ -11,7 +11,7 @@ from tablewright.errors import (
     RelationError,
     TablewrightError,
 )
-from tablewright.functions.keys import IGNORE_CASE_AND_ACCENTS
+from tablewright.functions.collation import IGNORE_CASE_AND_ACCENTS
 from tablewright.layout import Layout, day_of, month_of
 from tablewright.operators.constraints import Check, ForeignKey, NotNull, PrimaryKey, Unique
 from tablewright.operators.contracts import Contract, ContractColumn
@@ -36,6 +36,7 @@ from tablewright.sinks.seeds import load_seed
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Table, WriteResult
 from tablewright.sinks.views import write_view
+from tablewright.sources.feeds import Feed
 
 __all__ = [
     "IGNORE_CASE_AND_ACCENTS",
@@ -50,6 +51,7 @@ __all__ = [
     "ContractColumn",
     "DataTest",
     "EphemeralModel",
+    "Feed",
     "ForeignKey",
     "HighWaterMark",
     "IncrementalModel",

@@ -1,22 +1,17 @@
-"""Keys: how they are declared, compared and hashed."""
+"""Keys: how they are declared and hashed."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tablewright.functions.sql import Expression, as_column, quote
 
 Key = Expression | Sequence[Expression] | None
 
-# Primary strength of the default Unicode collation: case, accents and Unicode form are ignored,
-# while punctuation and spaces count.
-IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
-
 _NAME_LIST = re.compile(r"\w+(\s*,\s*\w+)+")
 
 
@@ -35,20 +30,6 @@ def key_parts(key: Key) -> list[Expression]:
     return [text] if text else []
 
 
-def collate_text(rows: DataFrame, columns: Sequence[str], collation: str | None) -> DataFrame:
-    """Make those of ``columns`` that hold text compare under ``collation``, if one is given."""
-    if collation is None:
-        return rows
-    wanted = {name.lower() for name in columns}
-    return rows.withColumns(
-        {
-            field.name: F.collate(as_column(field.name), collation)
-            for field in rows.schema
-            if field.name.lower() in wanted and isinstance(field.dataType, StringType)
-        }
-    )
-
-
 def surrogate_key(*columns: str | Column) -> Column:
     """The hex MD5 of the values as text, joined by ``|``.
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
-from tablewright.jobs.workspace import count_and_total, new_schema
+from tablewright.jobs.workspace import count_and_total, daily_extracts, new_schema, weekly_batches
 from tablewright.operators.constraints import Check, ForeignKey, NotNull, PrimaryKey, Unique
 from tablewright.operators.contracts import Contract, ContractColumn
 from tablewright.operators.rows import report_frame
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.quarantine import OUTCOME, write_with_quarantine
 from tablewright.sinks.tables import Table
-from tablewright.sources.feeds import Batch
+from tablewright.sources.feeds import Batch, Feed
 from tablewright.sources.tables import read_parquet
 
 ACCOUNT_COLUMNS = (
@@ -46,11 +46,11 @@ def contract_guarded_write(spark: SparkSession, folder: str) -> DataFrame:
     key, positive = PrimaryKey("account_id"), Check("account_id > 0")
     contract = Contract(ACCOUNT_COLUMNS, [key, positive])
     accounts = Table(spark, f"{new_schema(spark)}.accounts", contract=contract)
-    extracts = read_parquet(spark, folder, "account_extracts")
+    extracts = daily_extracts(spark, folder, *contract.names)
     counted = [key.not_null.name, key.unique.name, positive.name]
     return report_frame(
         spark,
-        _attempts(accounts, accounts.replace, extracts, "run_at", counted, "credit_limit"),
+        _attempts(accounts, accounts.replace, extracts, counted, "credit_limit"),
         "run_at timestamp_ntz, null_keys bigint, repeated_keys bigint, failed_checks bigint,"
         " published boolean, table_rows bigint, table_credit decimal(38,2)",
     )
@@ -61,28 +61,23 @@ def contract_guarded_incremental(spark: SparkSession, folder: str) -> DataFrame:
     key, positive, codes = PrimaryKey("id"), Check("id > 0"), Unique(["account_id", "ref_code"])
     contract = Contract(ENTRY_COLUMNS, [key, positive, codes])
     entries = IncrementalTable(spark, f"{new_schema(spark)}.entries", key="id", contract=contract)
-    feed = read_parquet(spark, folder, "model_batches")
+    feed = weekly_batches(spark, folder, *contract.names)
     counted = [key.not_null.name, key.unique.name, positive.name, codes.name]
     return report_frame(
         spark,
-        _attempts(entries, entries.apply, feed, "run_no", counted, "amount"),
+        _attempts(entries, entries.apply, feed, counted, "amount"),
         "run_no int, null_ids bigint, repeated_ids bigint, failed_checks bigint,"
         " repeated_refs bigint, published boolean, table_rows bigint, table_amount decimal(38,2)",
     )
 
 
 def _attempts(
-    table: Table,
-    write: Callable[[Batch], object],
-    feed: DataFrame,
-    run_column: str,
-    constraints: list[str],
-    money: str,
+    table: Table, write: Callable[[Batch], object], feed: Feed, constraints: list[str], money: str
 ) -> list[tuple]:
     """Per run: its violations of ``constraints``, whether it was published, and the table's totals."""
-    table.create(table.contract.schema_for(feed.select(table.contract.names)))
-    offered, attempts = feed.select(run_column, *table.contract.names), []
-    with table.pending_runs(offered, run_column, store_run=False) as batches:
+    table.create(table.contract.schema_for(feed.empty_batch().rows))
+    attempts = []
+    with table.pending_runs(feed) as batches:
         for batch in batches:
             broken = Counter()
             try:

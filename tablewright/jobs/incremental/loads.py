@@ -4,27 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.keys import IGNORE_CASE_AND_ACCENTS, Key
-from tablewright.jobs.workspace import new_schema
+from tablewright.functions.collation import IGNORE_CASE_AND_ACCENTS
+from tablewright.functions.keys import Key
+from tablewright.jobs.workspace import ENTRY_COLUMNS, new_schema, weekly_batches
 from tablewright.layout import Layout
 from tablewright.operators.joins import not_matching
 from tablewright.operators.watermarks import HighWaterMark
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sources.tables import read_parquet
 
-ENTRY_COLUMNS = (
-    "id",
-    "account_id",
-    "ref_code",
-    "color",
-    "date_day",
-    "row_status",
-    "qty",
-    "amount",
-    "updated_at",
-    "note",
-)
-
 
 def stored_entries(spark: SparkSession, folder: str, key: Key, **options) -> IncrementalTable:
     """A new incremental table that starts as ``model_target``."""
@@ -35,7 +23,7 @@ def stored_entries(spark: SparkSession, folder: str, key: Key, **options) -> Inc
 
 def _load_all_runs(spark: SparkSession, folder: str, key: Key, **options) -> DataFrame:
     entries = stored_entries(spark, folder, key, **options)
-    entries.apply_runs(read_parquet(spark, folder, "model_batches"), "run_no")
+    entries.apply_runs(weekly_batches(spark, folder))
     return entries.read()
 
 
@@ -45,8 +33,13 @@ def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the table current by replacing, run after run, all rows of each id in the batch."""
-    return _load_all_runs(spark, folder, key="id")
+    """Keep the table current by replacing, run after run, all rows of each id in the batch.
+
+    Every batch is written down once before the table changes, as any model's query would be.
+    """
+    entries = stored_entries(spark, folder, key="id")
+    entries.apply_runs(weekly_batches(spark, folder, *ENTRY_COLUMNS).staged())
+    return entries.read()
 
 
 def incremental_upsert_composite(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,19 +65,16 @@ def incremental_replace_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_initial(spark: SparkSession, folder: str) -> DataFrame:
     """Start a model from nothing: the first run creates its table, and later ones upsert by id."""
-    model = read_parquet(spark, folder, "model_batches").select(
-        "seq_no", "run_no", "id", "color", "date_day", "amount"
-    )
+    model = weekly_batches(spark, folder, "seq_no", "run_no", "id", "color", "date_day", "amount")
     entries = IncrementalTable(spark, f"{new_schema(spark)}.entries", key="id")
-    entries.apply_runs(model, "run_no")
+    entries.apply_runs(model)
     return entries.read()
 
 
 def incremental_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert from each run only the rows that are later than the latest one in the table."""
     entries = stored_entries(spark, folder, key="id")
-    feed = read_parquet(spark, folder, "model_batches").select("run_no", *ENTRY_COLUMNS)
-    with entries.pending_runs(feed, "run_no") as batches:
+    with entries.pending_runs(weekly_batches(spark, folder, *ENTRY_COLUMNS).staged()) as batches:
         for batch in batches:
             entries.apply(batch.where(HighWaterMark.of(entries.read(), "updated_at").is_later()))
     return entries.read()
@@ -105,6 +95,5 @@ def incremental_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row per id, the latest by update time and delivery, so a late row replaces nothing."""
     name = f"{new_schema(spark)}.entries"
     entries = IncrementalTable(spark, name, key="id", latest_by=["updated_at", "seq_no"])
-    feed = read_parquet(spark, folder, "model_batches").select("run_no", *ENTRY_COLUMNS, "seq_no")
-    entries.apply_runs(feed, "run_no", store_run=False)
+    entries.apply_runs(weekly_batches(spark, folder, *ENTRY_COLUMNS, "seq_no"))
     return entries.read()

@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import money_total
-from tablewright.jobs.incremental.loads import ENTRY_COLUMNS, stored_entries
+from tablewright.jobs.incremental.loads import stored_entries
 from tablewright.jobs.restarts import run_with_a_stop
-from tablewright.jobs.workspace import count_and_total, declare_sources, new_schema
+from tablewright.jobs.workspace import (
+    ENTRY_COLUMNS,
+    count_and_total,
+    declare_sources,
+    new_schema,
+    weekly_batches,
+)
 from tablewright.layout import Layout
 from tablewright.operators.columns import type_changes
 from tablewright.operators.joins import flag_matches
@@ -31,9 +37,9 @@ def incremental_partitioned_upsert(spark: SparkSession, folder: str) -> DataFram
     An id can move to another day, so a run rewrites the days that it takes rows from as well as
     those that it adds rows to. ``touched`` tells whether any run did either.
     """
-    feed = read_parquet(spark, folder, "model_batches")
+    feed = weekly_batches(spark, folder)
     entries = stored_entries(spark, folder, key="id", layout=Layout(partition_by=["date_day"]))
-    entries.apply_runs(feed, "run_no")
+    entries.apply_runs(feed)
     days = (
         entries.read()
         .groupBy("date_day")
@@ -43,7 +49,8 @@ def incremental_partitioned_upsert(spark: SparkSession, folder: str) -> DataFram
             money_total("amount").alias("total_amount"),
         )
     )
-    touched = affected_groups(read_parquet(spark, folder, "model_target"), feed, "id", ["date_day"])
+    original = read_parquet(spark, folder, "model_target")
+    touched = affected_groups(original, feed.rows, "id", ["date_day"])
     return flag_matches(days, touched, "date_day", flag="touched", null_safe=True)
 
 
@@ -74,14 +81,14 @@ def incremental_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a restart: stop a load in its last run, start it twice more, and count by run."""
-    name, feed = f"{new_schema(spark)}.entries", read_parquet(spark, folder, "model_batches")
+    name, feed = f"{new_schema(spark)}.entries", weekly_batches(spark, folder)
     target = read_parquet(spark, folder, "model_target")
     Table(spark, name).replace(target.withColumn("run_no", F.lit(None).cast("int")))
 
     def load(audit: Audit | None = None) -> None:
-        IncrementalTable(spark, name, key="id", audit=audit).apply_runs(feed, "run_no")
+        IncrementalTable(spark, name, key="id", audit=audit).apply_runs(feed)
 
-    run_with_a_stop(load, at_write=feed.select("run_no").distinct().count())
+    run_with_a_stop(load, at_write=len(feed.runs()))
     load()
     return (
         spark.table(name)
@@ -97,9 +104,9 @@ def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Load each run from three days before the table's latest time, and count what that catches."""
     entries = stored_entries(spark, folder, key="id")
-    feed = read_parquet(spark, folder, "model_batches").select("run_no", *ENTRY_COLUMNS)
+    feed = weekly_batches(spark, folder, *ENTRY_COLUMNS).staged()
     table_rows, runs = entries.read().count(), []
-    with entries.pending_runs(feed, "run_no") as batches:
+    with entries.pending_runs(feed) as batches:
         for batch in batches:
             mark = HighWaterMark.of(entries.read(), "updated_at")
             wanted = mark.is_within(LOOKBACK)
@@ -137,7 +144,7 @@ def incremental_aggregate_model(spark: SparkSession, folder: str) -> DataFrame:
         where="account_id IS NOT NULL AND date_day IS NOT NULL",
     )
     entries.replace(read_parquet(spark, folder, "model_target"))
-    entries.apply_runs(read_parquet(spark, folder, "model_batches"), "run_no")
+    entries.apply_runs(weekly_batches(spark, folder))
     return entries.summary.read()
 
 
@@ -159,10 +166,10 @@ def widen_column_types(spark: SparkSession, folder: str) -> DataFrame:
 def write_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report the rows that each upsert deleted and inserted, ending with an empty batch."""
     entries = stored_entries(spark, folder, key="id")
-    feed = read_parquet(spark, folder, "model_batches")
+    feed = weekly_batches(spark, folder)
     table_rows, counts = entries.read().count(), []
-    writes = entries.apply_runs(feed, "run_no")
-    writes[None] = entries.apply(feed.limit(0))
+    writes = entries.apply_runs(feed)
+    writes[None] = entries.apply(feed.rows.limit(0))
     for run_no, write in writes.items():
         table_rows += write.rows_inserted - write.rows_deleted
         counts.append((run_no, write.status, write.rows_deleted, write.rows_inserted, table_rows))

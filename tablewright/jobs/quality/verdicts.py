@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import money_total
-from tablewright.jobs.workspace import declare_sources, new_schema
+from tablewright.jobs.workspace import STATUSES, declare_sources, new_schema
 from tablewright.operators.constraints import ForeignKey
 from tablewright.operators.data_tests import (
     ColumnTest,
@@ -24,8 +24,6 @@ from tablewright.plans.steps import EphemeralModel, QueryTest
 from tablewright.sinks.tables import Table
 from tablewright.sources.tables import read_parquet
 
-STATUSES = ("placed", "paid", "shipped", "closed", "returned")
-
 
 def generic_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run the tests that are declared on columns of the deliveries and the accounts."""

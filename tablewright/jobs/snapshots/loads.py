@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.jobs.restarts import run_with_a_stop
-from tablewright.jobs.workspace import new_schema
+from tablewright.jobs.workspace import daily_extracts, new_schema
 from tablewright.operators.snapshots import SnapshotRun, Strategy, close_versions, insert_versions
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Audit, Table
+from tablewright.sources.feeds import Feed
 from tablewright.sources.tables import read_parquet
 
 BY_UPDATE_TIME = Strategy.timestamp("account_id", "updated_at")
@@ -77,13 +78,13 @@ def snapshot_insert_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_timestamp_series(spark: SparkSession, folder: str) -> DataFrame:
     """Build a history from the daily extracts, taking a later update time as a change."""
-    versions = _history_of(read_parquet(spark, folder, "account_extracts"), BY_UPDATE_TIME)
+    versions = _history_of(daily_extracts(spark, folder), BY_UPDATE_TIME, keep_null_keys=True)
     return versions.selectExpr("scd_id", "* EXCEPT (scd_id)")
 
 
 def snapshot_check_series(spark: SparkSession, folder: str) -> DataFrame:
     """Build a history from the daily extracts by comparing all columns, ignoring update times."""
-    extracts = identified_extracts(spark, folder, *TRACKED_COLUMNS)
+    extracts = _extracts_of(spark, folder, *TRACKED_COLUMNS)
     versions = _history_of(extracts, Strategy.check("account_id"))
     return versions.selectExpr("scd_id", "* EXCEPT (scd_id)")
 
@@ -95,7 +96,7 @@ def snapshot_custom_strategy(spark: SparkSession, folder: str) -> DataFrame:
         changed="10 * abs(new.credit_limit - old.credit_limit) > abs(old.credit_limit)",
         version_time="run_at",
     )
-    versions = _history_of(identified_extracts(spark, folder, "credit_limit"), strategy)
+    versions = _history_of(_extracts_of(spark, folder, "credit_limit"), strategy)
     return versions.select("account_id", "credit_limit", "valid_from", "valid_to")
 
 
@@ -105,30 +106,27 @@ def snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
     Returns, per extract, the versions that it opened and closed and those open after it.
     """
     name = f"{new_schema(spark)}.account_history"
-    extracts = identified_extracts(spark, folder, "plan_code", "city")
-    times = read_parquet(spark, folder, "account_extracts").select("run_at").distinct()
+    extracts = _extracts_of(spark, folder, "plan_code", "city")
 
     def record(audit: Audit | None) -> None:
         history = SnapshotTable(spark, name, Strategy.check("account_id"), audit=audit)
-        history.apply_extracts(extracts, "run_at", latest_by=["seq_no"])
+        history.apply_extracts(extracts, latest_by=["seq_no"])
 
-    run_with_a_stop(record, at_write=extracts.select("run_at").distinct().count())
+    run_with_a_stop(record, at_write=len(extracts.runs()))
     events = spark.table(name).selectExpr(
         "stack(2, valid_from, true, valid_to, false) AS (run_at, opens)"
     )
     return (
         events.where("run_at IS NOT NULL")
-        .unionByName(times, allowMissingColumns=True)
+        .unionByName(extracts.rows.select("run_at"), allowMissingColumns=True)
         .groupBy("run_at")
         .agg(F.expr("count_if(opens) AS n_opened"), F.expr("count_if(NOT opens) AS n_closed"))
         .withColumn("n_open", F.sum(F.expr("n_opened - n_closed")).over(Window.orderBy("run_at")))
     )
 
 
-def identified_extracts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Some columns of the extracts' rows that belong to an account."""
-    extracts = read_parquet(spark, folder, "account_extracts")
-    return extracts.where("account_id IS NOT NULL").select("run_at", "seq_no", "account_id", *columns)
+def _extracts_of(spark: SparkSession, folder: str, *columns: str) -> Feed:
+    return daily_extracts(spark, folder, "run_at", "seq_no", "account_id", *columns)
 
 
 def _tracked_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +144,7 @@ def _stored_history(spark: SparkSession, folder: str, strategy: Strategy) -> Sna
     return history
 
 
-def _history_of(extracts: DataFrame, strategy: Strategy) -> DataFrame:
-    history = _new_history(extracts.sparkSession, strategy)
-    history.apply_extracts(extracts, "run_at", latest_by=["seq_no"])
+def _history_of(extracts: Feed, strategy: Strategy, keep_null_keys: bool = False) -> DataFrame:
+    history = _new_history(extracts.rows.sparkSession, strategy)
+    history.apply_extracts(extracts, latest_by=["seq_no"], keep_null_keys=keep_null_keys)
     return history.read()

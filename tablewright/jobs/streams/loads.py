@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.values import money_total
-from tablewright.jobs.incremental.loads import ENTRY_COLUMNS
-from tablewright.jobs.quality.verdicts import STATUSES
-from tablewright.jobs.workspace import new_schema
+from tablewright.jobs.workspace import (
+    ENTRY_COLUMNS,
+    STATUSES,
+    daily_extracts,
+    new_schema,
+    weekly_batches,
+)
 from tablewright.operators.constraints import Check, ForeignKey, NotNull
 from tablewright.operators.data_tests import Thresholds
 from tablewright.operators.snapshots import Strategy
@@ -24,7 +28,7 @@ from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.quarantine import OUTCOME
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Table
-from tablewright.sources.feeds import consecutive_runs
+from tablewright.sources.feeds import Feed
 from tablewright.sources.tables import read_parquet
 from tablewright.streaming import sinks
 from tablewright.streaming.inbox import Inbox, catch_up
@@ -35,8 +39,8 @@ DELIVERIES = 3
 def stream_append(spark: SparkSession, folder: str) -> DataFrame:
     """Store each delivered row exactly once, however often and however late it is sent again."""
     entries = Table(spark, f"{new_schema(spark)}.entries")
-    feed = read_parquet(spark, folder, "model_batches").select("seq_no", "run_no", *ENTRY_COLUMNS)
-    _replay(feed, "run_no", lambda stream: sinks.append_once(stream, entries, "seq_no"))
+    feed = weekly_batches(spark, folder, "seq_no", "run_no", *ENTRY_COLUMNS)
+    _replay(feed, lambda stream: sinks.append_once(stream, entries, "seq_no"))
     return entries.read()
 
 
@@ -45,21 +49,16 @@ def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     entries = IncrementalTable(spark, f"{new_schema(spark)}.entries", "id", latest_by=["seq_no"])
     target = read_parquet(spark, folder, "model_target")
     entries.replace(target.withColumn("seq_no", F.lit(None).cast("bigint")))
-    feed = read_parquet(spark, folder, "model_batches").select("seq_no", "run_no", *ENTRY_COLUMNS)
-    _replay(feed, "run_no", lambda stream: sinks.upsert_latest(stream, entries))
+    feed = weekly_batches(spark, folder, "seq_no", "run_no", *ENTRY_COLUMNS)
+    _replay(feed, lambda stream: sinks.upsert_latest(stream, entries))
     return entries.read()
 
 
 def stream_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the history of each account's plan as the daily extracts arrive."""
     history = SnapshotTable(spark, f"{new_schema(spark)}.plans", Strategy.check("account_id"))
-
-    def writer(stream: DataFrame) -> DataStreamWriter:
-        identified = stream.where("account_id IS NOT NULL")
-        return sinks.record_extracts(identified, history, "run_at", latest_by=["seq_no"])
-
-    extracts = read_parquet(spark, folder, "account_extracts")
-    _replay(extracts.select("run_at", "seq_no", "account_id", "plan_code"), "run_at", writer)
+    feed = daily_extracts(spark, folder, "run_at", "seq_no", "account_id", "plan_code")
+    _replay(feed, lambda stream: sinks.record_extracts(stream, history, "run_at", ["seq_no"]))
     return history.read().select("account_id", "plan_code", "valid_from", "valid_to")
 
 
@@ -72,8 +71,8 @@ def stream_contract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         Check("id > 0 AND qty > 0", "check"),
         ForeignKey("account_id", read_parquet(spark, folder, "accounts"), name="foreign_key"),
     ]
-    feed = read_parquet(spark, folder, "model_batches")
-    _replay(feed, "run_no", lambda stream: sinks.route_by_rules(stream, rules, accepted, quarantine))
+    feed = weekly_batches(spark, folder)
+    _replay(feed, lambda stream: sinks.route_by_rules(stream, rules, accepted, quarantine))
     return (
         spark.table(accepted)
         .withColumn(OUTCOME, F.lit("accepted"))
@@ -93,17 +92,15 @@ def stream_test_monitor(spark: SparkSession, folder: str) -> DataFrame:
     def writer(stream: DataFrame) -> DataStreamWriter:
         return sinks.monitor_test(stream, known_status, [day], thresholds, verdicts)
 
-    feed = read_parquet(spark, folder, "model_batches")
-    _replay(feed.select("run_no", "row_status", "updated_at"), "run_no", writer)
+    _replay(weekly_batches(spark, folder, "row_status", "updated_at"), writer)
     return spark.table(verdicts)
 
 
-def _replay(
-    feed: DataFrame, run_column: str, writer: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    with Scratch(feed.sparkSession) as scratch:
-        inbox = Inbox(feed.sparkSession, scratch.new_path(), feed.schema)
+def _replay(feed: Feed, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
+    spark = feed.rows.sparkSession
+    with Scratch(spark) as scratch:
+        inbox = Inbox(spark, scratch.new_path(), feed.rows.schema)
         checkpoint = scratch.new_path()
-        for delivery in consecutive_runs(feed, run_column, DELIVERIES):
+        for delivery in feed.pieces(DELIVERIES):
             inbox.deliver(delivery)
             catch_up(writer(inbox.stream()), checkpoint)

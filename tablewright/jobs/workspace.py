@@ -1,8 +1,9 @@
-"""Where a job keeps its tables."""
+"""What the jobs have in common: their inputs, and a place for their tables."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,38 @@ from pyspark.sql import functions as F
 from tablewright.functions.values import money_total
 from tablewright.relations import create_schema
 from tablewright.scratch import new_folder
-from tablewright.sources.tables import parquet_path, register_source
+from tablewright.sources.feeds import Feed
+from tablewright.sources.tables import parquet_path, read_parquet, register_source
+
+ENTRY_COLUMNS = (
+    "id",
+    "account_id",
+    "ref_code",
+    "color",
+    "date_day",
+    "row_status",
+    "qty",
+    "amount",
+    "updated_at",
+    "note",
+)
+STATUSES = ("placed", "paid", "shipped", "closed", "returned")
+
+
+def weekly_batches(spark: SparkSession, folder: str, *columns: str) -> Feed:
+    """``model_batches``, or some of its columns, as a feed."""
+    return _stored_feed(read_parquet(spark, folder, "model_batches"), "run_no", columns)
+
+
+def daily_extracts(spark: SparkSession, folder: str, *columns: str) -> Feed:
+    """``account_extracts``, or some of its columns, as a feed."""
+    return _stored_feed(read_parquet(spark, folder, "account_extracts"), "run_at", columns)
+
+
+def _stored_feed(rows: DataFrame, run_column: str, columns: Sequence[str]) -> Feed:
+    columns = columns or rows.columns
+    rows = rows.select(*dict.fromkeys([*columns, run_column]))
+    return Feed(rows, run_column, fixed=True, store_run=run_column in columns)
 
 
 def new_schema(spark: SparkSession) -> str:

@@ -57,11 +57,14 @@ class Layout:
             the partitions that it changes.
         bucket_by: A near-unique key. A write by that key then never shuffles the stored rows.
         buckets: The number of buckets.
+        gather: Whether a write shuffles rows to their partitions first. It need not, if each
+            write fills just one partition.
     """
 
     partition_by: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
     buckets: int = 0
+    gather: bool = True
 
     def __post_init__(self) -> None:
         if bool(self.bucket_by) != (self.buckets > 0):
@@ -122,7 +125,9 @@ class Layout:
         """
         if self.bucket_by:
             return rows.repartition(self.buckets, *quote_all(self.bucket_by))
-        return rows.hint("rebalance", *quote_all(self.partition_by)) if self.partition_by else rows
+        if self.partition_by and self.gather:
+            return rows.hint("rebalance", *quote_all(self.partition_by))
+        return rows
 
     def clauses(self) -> str:
         """This resolved layout as part of a ``CREATE TABLE`` statement."""

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
-from tablewright.functions.keys import collate_text, key_parts
-from tablewright.functions.sql import all_present, quote, quote_all, text_literal
+from tablewright.functions.collation import collated_key
+from tablewright.functions.keys import key_parts
+from tablewright.functions.sql import all_present, as_column, quote, quote_all, text_literal
 from tablewright.operators.joins import aggregate_for_join, flag_matches, matching, not_matching
 from tablewright.operators.rows import union_all
 
@@ -69,25 +70,24 @@ class Unique:
         self.columns = key_parts(self.columns)
         self.name = self.name or f"unique ({', '.join(self.columns)})"
 
-    @property
-    def key(self) -> dict[str, str]:
-        """The SQL of each compared value, by its name in ``violations``."""
+    def key(self, rows: DataFrame) -> dict[str, Column]:
+        """Each compared value, by its name in ``violations``."""
         key = {}
         for column in self.columns:
             if prefixed := _PREFIXED.fullmatch(column):
                 name, length = prefixed.group("name", "length")
-                key[f"{name}_prefix"] = f"substring({quote(name)}, 1, {length})"
+                key[f"{name}_prefix"] = F.substring(as_column(name), 1, int(length))
             else:
-                key[column] = quote(column)
-        return key
+                key[column] = as_column(column)
+        return dict(zip(key, collated_key(rows, list(key.values()), self.collation)))
 
     def violations(self, rows: DataFrame, *details: Column) -> DataFrame:
         """One row per repeated key, with ``n_rows`` and any further aggregates."""
-        keyed = rows.withColumns({name: F.expr(sql) for name, sql in self.key.items()})
+        key = self.key(rows)
         return (
-            collate_text(keyed, list(self.key), self.collation)
-            .where(all_present(quote_all(self.key)))
-            .groupBy(*quote_all(self.key))
+            rows.withColumns(key)
+            .where(all_present(quote_all(key)))
+            .groupBy(*quote_all(key))
             .agg(F.expr(_N_ROWS), *details)
             .where("n_rows > 1")
         )
@@ -242,4 +242,4 @@ def _parts(constraint: Constraint) -> list[Constraint]:
 
 
 def _sharing_keys(stored: DataFrame, rows: DataFrame, unique: Unique) -> DataFrame:
-    return matching(stored, rows, list(unique.key.values()), collation=unique.collation)
+    return matching(stored, rows, list(unique.key(rows).values()))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.keys import IGNORE_CASE_AND_ACCENTS
+from tablewright.functions.collation import IGNORE_CASE_AND_ACCENTS, collated_key
 from tablewright.functions.sql import all_present, name_list, quote_all, text_literal
 from tablewright.functions.text import differing_columns
 from tablewright.operators.joins import flag_matches, matching, not_matching
@@ -26,8 +26,8 @@ def missing_rows(
     collation: str | None = None,
 ) -> DataFrame:
     """The compared columns of each left row, repeats included, that equals no right row."""
-    columns = list(columns or left.columns)
-    return not_matching(left.select(*quote_all(columns)), right, columns, collation=collation)
+    compared = left.select(*quote_all(columns or left.columns))
+    return not_matching(compared, right, collated_key(compared, compared.columns, collation))
 
 
 def symmetric_difference(
@@ -45,7 +45,7 @@ def symmetric_difference(
         .selectExpr(f"stack(2, {first}, n_left, {second}, n_right) AS (side, _n)", *names)
         .where("_n > 0")
     )
-    return repeat_rows(unmatched, "_n").drop("_n")
+    return repeat_rows(unmatched, "_n")
 
 
 def diff_summary(
@@ -119,7 +119,8 @@ def spelling_differences(
     # Collated comparisons are slow, so only right rows that agree in the other columns get one.
     if exact := [name for name, kind in missing.dtypes if not kind.startswith("string")]:
         right = matching(right, missing, exact)
-    return flag_matches(missing, right, columns, flag="spelling_only", collation=collation)
+    key = collated_key(missing, columns, collation)
+    return flag_matches(missing, right, key, flag="spelling_only")
 
 
 def keys_to_repair(original: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:

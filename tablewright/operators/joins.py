@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tablewright.functions.keys import Key, collate_text, key_parts
+from tablewright.functions.keys import Key, key_parts
 from tablewright.functions.sql import all_present, as_expression, name_list, quote_all
 
 
@@ -28,33 +29,21 @@ def aggregate_for_join(rows: DataFrame, columns: Sequence[str], *aggregates: Col
 
 
 def matching(
-    rows: DataFrame,
-    others: DataFrame,
-    key: Key,
-    other_key: Key = None,
-    *,
-    null_safe: bool = False,
-    collation: str | None = None,
+    rows: DataFrame, others: DataFrame, key: Key, other_key: Key = None, *, null_safe: bool = False
 ) -> DataFrame:
     """The rows whose key occurs in ``others``.
 
     A key with a null part matches nothing, unless ``null_safe`` is set. ``other_key`` is the key
-    as ``others`` spells it, if that differs. Text compares under ``collation``, or else exactly.
+    as ``others`` spells it, if that differs.
     """
-    return _look_up(rows, others, key, other_key, "left_semi", null_safe, collation)
+    return _look_up(rows, others, key, other_key, "left_semi", null_safe)
 
 
 def not_matching(
-    rows: DataFrame,
-    others: DataFrame,
-    key: Key,
-    other_key: Key = None,
-    *,
-    null_safe: bool = False,
-    collation: str | None = None,
+    rows: DataFrame, others: DataFrame, key: Key, other_key: Key = None, *, null_safe: bool = False
 ) -> DataFrame:
     """The rows that ``matching`` leaves out."""
-    return _look_up(rows, others, key, other_key, "left_anti", null_safe, collation)
+    return _look_up(rows, others, key, other_key, "left_anti", null_safe)
 
 
 def flag_matches(
@@ -65,38 +54,34 @@ def flag_matches(
     *,
     flag: str,
     null_safe: bool = False,
-    collation: str | None = None,
 ) -> DataFrame:
     """Every row once, with a boolean column ``flag`` that tells whether ``matching`` keeps it."""
-    joined = _look_up(rows, others, key, other_key, "left", null_safe, collation)
+    joined = _look_up(rows, others, key, other_key, "left", null_safe)
     return joined.withColumn(flag, F.expr("_found IS NOT NULL")).drop("_found")
 
 
 def _look_up(
-    rows: DataFrame,
-    others: DataFrame,
-    key: Key,
-    other_key: Key,
-    how: str,
-    null_safe: bool,
-    collation: str | None,
+    rows: DataFrame, others: DataFrame, key: Key, other_key: Key, how: str, null_safe: bool
 ) -> DataFrame:
     own = _key_columns(rows, key, "_key")
     theirs = _key_columns(others, key if other_key is None else other_key, "_other")
     keys = others.withColumns(theirs)
+    collations = [_collation(keys, name) for name in theirs]
     if not null_safe:
         keys = keys.where(all_present(theirs))
-    keys = aggregate_for_join(keys, list(theirs), F.expr("true AS _found"))
-    if collation:
-        keys = collate_text(keys, list(theirs), collation)
-        if how == "left":
-            # Spellings of one key would multiply the rows. Their hashes differ, so here it is a
-            # rebalance that keeps the join from reusing the grouping's partitions.
-            keys = keys.distinct().hint("rebalance")
+    found = F.expr("true AS _found")
+    if any(collations):
+        # Equal spellings hash differently, so here a rebalance parts the grouping from the join.
+        keys = keys.groupBy(*theirs).agg(found).hint("rebalance")
+    else:
+        keys = aggregate_for_join(keys, list(theirs), found)
+    # Between bare collated columns, Spark would build a sort key anew for every comparison.
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{a} {equals} {b}" for a, b in zip(own, theirs, strict=True))
-    keyed = collate_text(rows.withColumns(own), list(own), collation)
-    return keyed.join(keys, F.expr(condition), how).drop(*own, *theirs)
+    condition = " AND ".join(
+        f"{a} COLLATE {collation} {equals} {b}" if collation else f"{a} {equals} {b}"
+        for a, b, collation in zip(own, theirs, collations, strict=True)
+    )
+    return rows.withColumns(own).join(keys, F.expr(condition), how).drop(*own, *theirs)
 
 
 def _key_columns(rows: DataFrame, key: Key, prefix: str) -> dict[str, Column]:
@@ -104,3 +89,9 @@ def _key_columns(rows: DataFrame, key: Key, prefix: str) -> dict[str, Column]:
     if not parts:
         raise ValueError("a lookup needs a key")
     return {f"{prefix}{place}": as_expression(rows, part) for place, part in enumerate(parts)}
+
+
+def _collation(rows: DataFrame, name: str) -> str | None:
+    data_type = rows.schema[name].dataType
+    is_collated = isinstance(data_type, StringType) and data_type != StringType()
+    return data_type.collation if is_collated else None

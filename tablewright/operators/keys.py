@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.keys import IGNORE_CASE_AND_ACCENTS, surrogate_key
+from tablewright.functions.collation import IGNORE_CASE_AND_ACCENTS
+from tablewright.functions.keys import surrogate_key
 from tablewright.functions.sql import quote, quote_all
 
 

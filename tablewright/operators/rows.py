@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.functions.keys import Key, collate_text, key_parts
-from tablewright.functions.sql import Expression, all_present, as_expression, name_list
+from tablewright.functions.keys import key_parts
+from tablewright.functions.sql import all_present, as_sql, name_list, quote_all
 
 _COPIES_PER_BLOCK = 10_000
 
@@ -32,36 +32,37 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, spread a scan of fewer splits than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def latest_per_key(
-    rows: DataFrame,
-    key: Key,
-    order_by: Sequence[str],
-    *,
-    keep_null_keys: bool = False,
-    collation: str | None = None,
+    rows: DataFrame, key: str | Sequence[str], order_by: Sequence[str], keep_null_keys: bool = False
 ) -> DataFrame:
-    """One row per key: the greatest by ``order_by``, where null is least.
+    """One row per key of column names or SQL: the greatest by ``order_by``, where null is least.
 
     Rows with a null in the key belong to no key. They are left out, or all kept on request. This
     is an aggregation and not a window, so each task reduces a hot key before the shuffle.
     """
-    keys = {f"_key{place}": as_expression(rows, part) for place, part in enumerate(key_parts(key))}
-    keyed = collate_text(rows.withColumns(keys), list(keys), collation)
-    winner = f"max_by(struct({name_list(rows.columns)}), struct({name_list(order_by)})) AS winner"
-    latest = keyed.where(all_present(keys)).groupBy(*keys).agg(F.expr(winner)).select("winner.*")
-    if keep_null_keys:
-        return latest.unionByName(keyed.where(f"NOT {all_present(keys)}").drop(*keys))
-    return latest
+    parts = [as_sql(rows, part) for part in key_parts(key)]
+    # Key columns come from the grouping itself, so that a join on them needs no further shuffle.
+    columns = [name if name in parts else f"_winner.{name}" for name in quote_all(rows.columns)]
+    winner = f"max_by(struct({name_list(rows.columns)}), struct({name_list(order_by)})) AS _winner"
+    keyed = rows.where(all_present(parts))
+    latest = keyed.groupBy(*map(F.expr, parts)).agg(F.expr(winner)).selectExpr(*columns)
+    return latest.unionByName(rows.where(f"NOT {all_present(parts)}")) if keep_null_keys else latest
 
 
-def repeat_rows(rows: DataFrame, copies: Expression) -> DataFrame:
-    """Each row as often as ``copies`` says, which must be at least 1.
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies``, at least 1, says. That column is dropped.
 
     The copies are made in blocks that are dealt over the cluster first, so a row with a billion
     copies is not left to one task.
     """
     size = _COPIES_PER_BLOCK
-    blocks = rows.withColumn("_copies", as_expression(rows, copies)).selectExpr(
+    blocks = rows.withColumnRenamed(copies, "_copies").selectExpr(
         "*", f"explode(sequence(0L, _copies - 1, {size})) AS _first"
     )
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

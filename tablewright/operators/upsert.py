@@ -21,24 +21,20 @@ EFFECT = "_effect"
 DELETED, KEPT, INSERTED = -1, 0, 1
 
 
-def surviving_rows(
-    stored: DataFrame, batch: DataFrame, key: Key, collation: str | None = None
-) -> DataFrame:
+def surviving_rows(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """The stored rows that the batch leaves alone. Without a key, that is all of them."""
-    return not_matching(stored, batch, key, collation=collation) if key_parts(key) else stored
+    return not_matching(stored, batch, key) if key_parts(key) else stored
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Key, collation: str | None = None) -> DataFrame:
+def upsert(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """The table after the batch, which must have the same columns. No key means append."""
-    return surviving_rows(stored, batch, key, collation).unionByName(batch)
+    return surviving_rows(stored, batch, key).unionByName(batch)
 
 
-def upsert_effects(
-    stored: DataFrame, batch: DataFrame, key: Key, collation: str | None = None
-) -> DataFrame:
+def upsert_effects(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """All stored and new rows, each with what the upsert does to it in the column ``EFFECT``."""
     if key_parts(key):
-        stored = flag_matches(stored, batch, key, flag=EFFECT, collation=collation)
+        stored = flag_matches(stored, batch, key, flag=EFFECT)
         effect = F.expr(f"IF({EFFECT}, {DELETED}, {KEPT})")
     else:
         effect = F.lit(KEPT)
@@ -65,25 +61,18 @@ def newer_rows(
 
 
 def affected_groups(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: Key,
-    group_by: Sequence[str],
-    collation: str | None = None,
+    stored: DataFrame, batch: DataFrame, key: Key, group_by: Sequence[str]
 ) -> DataFrame:
     """The ``group_by`` values of all rows that an upsert deletes or inserts, with repeats."""
     columns = quote_all(group_by)
     gaining = batch.select(*columns)
     if not key_parts(key):
         return gaining
-    return matching(stored, batch, key, collation=collation).select(*columns).unionByName(gaining)
+    return matching(stored, batch, key).select(*columns).unionByName(gaining)
 
 
 def refresh_groups(
-    summary: DataFrame,
-    detail: DataFrame,
-    groups: DataFrame,
-    aggregates: Sequence[Column],
+    summary: DataFrame, detail: DataFrame, groups: DataFrame, aggregates: Sequence[Column]
 ) -> DataFrame:
     """``summary`` with only the given groups worked out again from ``detail``.
 

@@ -19,6 +19,7 @@ from tablewright.sinks.seeds import load_seed
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Table
 from tablewright.sinks.views import write_view
+from tablewright.sources.feeds import Feed
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ class IncrementalModel:
         if anew and (self.initial or self.run_column):
             writes.append(table.replace(build.evaluate(self.initial) if self.initial else rows.limit(0)))
         if self.run_column:
-            writes.extend(table.apply_runs(rows, self.run_column).values())
+            writes.extend(table.apply_runs(Feed(rows, self.run_column)).values())
         else:
             writes.append(table.apply(rows, full_refresh=anew and not writes))
         return [StepResult(self.name, self.kind, "success", sum(w.rows_inserted for w in writes))]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import RelationError
+from tablewright.functions.collation import fastest_key
 from tablewright.functions.keys import Key, key_parts
 from tablewright.functions.sql import quote_all
 from tablewright.functions.types import declared_schema
@@ -31,7 +32,7 @@ from tablewright.operators.upsert import (
 from tablewright.relations import Description
 from tablewright.scratch import Scratch
 from tablewright.sinks.tables import Table, WriteResult
-from tablewright.sources.feeds import LAST_RUN, Batch
+from tablewright.sources.feeds import LAST_RUN, Batch, Feed
 
 _APPENDING = "tablewright.appending"
 
@@ -95,29 +96,26 @@ class IncrementalTable(Table):
             if batch.known_empty and not widens:
                 self.relation.set_properties(batch.progress)
                 return WriteResult()
-            self._before_change(stored, batch.rows)
-            if not widens and not self.key:
+            key = fastest_key(self.key, self.collation, batch.rows, stored)
+            self._before_change(stored, batch.rows, key)
+            if not widens and not key:
                 return self._append(batch, description)
             if not widens and description.layout.partition_by:
-                return self._upsert_partitions(batch, description)
-            effects = upsert_effects(stored, batch.rows, self.key, self.collation)
+                return self._upsert_partitions(batch, key, description)
+            effects = upsert_effects(stored, batch.rows, key)
             properties = {**description.properties, **batch.progress}
             properties.pop(_APPENDING, None)
             wanted = replace(description, properties=properties)
             return self._rebuild(effects, wanted, description, schema=schema, checked=True)
 
-    def apply_runs(
-        self, feed: DataFrame, run_column: str, *, store_run: bool = True
-    ) -> dict[object, WriteResult]:
+    def apply_runs(self, feed: Feed) -> dict[object, WriteResult]:
         """Apply each run of the feed that the table has not had yet, and report on each."""
         if self.relation.kind() == "table" and not self.contract:
-            needed = {name.lower() for name in [*self.read().columns, run_column]}
-            feed = feed.drop(*(name for name in feed.columns if name.lower() not in needed))
-        with self.pending_runs(feed, run_column, store_run=store_run) as batches:
+            feed = feed.select(*self.read().columns)
+        with self.pending_runs(feed) as batches:
             if not batches:
-                # Even a feed without runs leaves a table, and one in the feed's types.
-                no_rows = feed.limit(0) if store_run else feed.limit(0).drop(run_column)
-                self.apply(Batch(no_rows, fixed=True, known_empty=True))
+                # Even a feed without runs leaves a table, and one that fits the feed's types.
+                self.apply(feed.empty_batch())
             return {batch.run.value: self.apply(batch) for batch in batches}
 
     def recover(self) -> Description | None:
@@ -136,9 +134,9 @@ class IncrementalTable(Table):
         self.relation.set_properties({**applied, _APPENDING: json.dumps({"rows_after": n_rows})})
         return self.relation.describe()
 
-    def _before_change(self, stored: DataFrame, batch: DataFrame) -> None:
+    def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
         if self.contract:
-            self.contract.enforce(batch, surviving_rows(stored, batch, self.key, self.collation))
+            self.contract.enforce(batch, surviving_rows(stored, batch, key))
 
     def _append(self, batch: Batch, description: Description) -> WriteResult:
         """Append a batch, exactly once if it belongs to a run.
@@ -159,7 +157,7 @@ class IncrementalTable(Table):
         self.relation.set_properties({**batch.progress, _APPENDING: json.dumps(after)})
         return result
 
-    def _upsert_partitions(self, batch: Batch, description: Description) -> WriteResult:
+    def _upsert_partitions(self, batch: Batch, key: Key, description: Description) -> WriteResult:
         """Rewrite only the partitions that lose or gain rows.
 
         A key can move between partitions, so these are found by a pass over the table's key
@@ -171,7 +169,7 @@ class IncrementalTable(Table):
             stored = stored.where(layout.is_in(layout.partitions_of(rows)))
         tallies = {"kept": KEPT, "inserted": INSERTED, "deleted": DELETED}
         touched = (
-            upsert_effects(stored, rows, self.key, self.collation)
+            upsert_effects(stored, rows, key)
             .groupBy(layout.partition().alias("partition"))
             .agg(*(F.expr(f"count_if({EFFECT} = {e}) AS {name}") for name, e in tallies.items()))
             .where("inserted + deleted > 0")
@@ -179,7 +177,7 @@ class IncrementalTable(Table):
         )
         carried = stored.where(layout.is_in([row.partition for row in touched if row.kept]))
         self._replace_partitions(
-            upsert(carried, rows, self.key, self.collation),
+            upsert(carried, rows, key),
             [row.partition.asDict() for row in touched if row.kept + row.inserted == 0],
             description,
             batch.progress,
@@ -231,10 +229,10 @@ class SummarizedTable(IncrementalTable):
         self.summary.replace(groups.agg(*self.aggregates))
         return result
 
-    def _before_change(self, stored: DataFrame, batch: DataFrame) -> None:
-        super()._before_change(stored, batch)
-        groups = affected_groups(stored, batch, self.key, self.group_by, self.collation)
-        detail = upsert(stored, batch, self.key, self.collation)
+    def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
+        super()._before_change(stored, batch, key)
+        groups = affected_groups(stored, batch, key, self.group_by)
+        detail = upsert(stored, batch, key)
         self.summary.replace(
             refresh_groups(self.summary.read(), detail, groups.where(self.where), self.aggregates)
         )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.errors import ConstraintViolation, RelationError
-from tablewright.functions.keys import key_parts
 from tablewright.functions.times import run_time
 from tablewright.functions.types import declared_schema
 from tablewright.layout import folder_source, without_folders
@@ -21,7 +20,7 @@ from tablewright.operators.upsert import EFFECT, INSERTED, KEPT
 from tablewright.relations import Description
 from tablewright.scratch import Scratch
 from tablewright.sinks.tables import Table, WriteResult
-from tablewright.sources.feeds import Batch
+from tablewright.sources.feeds import Batch, Feed
 
 
 class SnapshotTable(Table):
@@ -57,24 +56,27 @@ class SnapshotTable(Table):
         return self._record(Batch(source), run_time(run_at), keys_checked=False)[0]
 
     def apply_extracts(
-        self, extracts: DataFrame, run_column: str, latest_by: Sequence[str]
+        self, extracts: Feed, latest_by: Sequence[str], *, keep_null_keys: bool = False
     ) -> dict[object, WriteResult]:
-        """Record each extract that the history has not seen yet, at its time in ``run_column``.
+        """Record each extract that the history has not seen yet. Its run is its time.
 
-        Within an extract, a key's greatest row by ``latest_by`` counts. That is decided for all
-        extracts in one pass. Neither ``run_column`` nor ``latest_by`` is stored, unless the
-        strategy takes its time from it.
+        Within an extract, a key's greatest row by ``latest_by`` counts. Rows with a null in the
+        key are left out, or on request each add a version that never closes. Neither the run
+        column nor ``latest_by`` is stored, unless the strategy takes its time from it.
         """
-        key = [run_column, *key_parts(self.strategy.key)]
-        current = latest_per_key(extracts, key, latest_by, keep_null_keys=True)
-        helpers = {run_column, *latest_by} - {self.strategy.version_time}
-        results, sound = {}, False
-        with self.pending_runs(current, run_column) as batches:
-            if not batches and not self.relation.exists():
-                self.apply(current.drop(*helpers).limit(0))
+        helpers = {extracts.run_column, *latest_by} - {self.strategy.version_time}
+
+        def current(rows: DataFrame) -> DataFrame:
+            key = self.strategy.key
+            return latest_per_key(rows, key, latest_by, keep_null_keys=keep_null_keys).drop(*helpers)
+
+        with self.pending_runs(extracts) as batches:
+            results, sound = {}, not self.relation.exists()
+            if sound and not batches:
+                self.apply(current(extracts.empty_batch().rows))
             for batch in batches:
-                extract = batch.transform(lambda rows: rows.drop(*helpers))
-                results[batch.run.value], sound = self._record(extract, batch.run.literal, sound)
+                run = batch.run
+                results[run.value], sound = self._record(batch.transform(current), run.literal, sound)
         return results
 
     def apply_changes(self, changes: DataFrame) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tablewright.operators.upsert import DELETED, EFFECT, INSERTED
 from tablewright.relations import Description, Relation, settings_list
 from tablewright.scratch import Scratch
 from tablewright.sinks.swap import exchange, settle_swap
-from tablewright.sources.feeds import LAST_RUN, Batch, split_runs
+from tablewright.sources.feeds import LAST_RUN, Batch, Feed
 
 STAGE = "__stage"
 PENDING = "__pending"
@@ -129,22 +129,17 @@ class Table:
         return self._overwrite(rows, description)
 
     @contextmanager
-    def pending_runs(
-        self, feed: DataFrame, run_column: str, *, store_run: bool = True
-    ) -> Iterator[list[Batch]]:
+    def pending_runs(self, feed: Feed) -> Iterator[list[Batch]]:
         """The feed's batches, by ascending run, that come after the last run applied to the table.
 
         That run is a table property, published together with its rows, so a job that is started
-        again needs no other state. The batches can be read until the block ends, and they keep
-        the run column unless ``store_run`` is false.
+        again needs no other state. The batches can be read until the block ends.
         """
         description = self.recover()
-        last_run = description.properties.get(LAST_RUN) if description else None
+        if description and LAST_RUN in description.properties:
+            feed = feed.after(description.properties[LAST_RUN])
         with Scratch(self.spark) as scratch:
-            batches = split_runs(feed, run_column, scratch, after=last_run)
-            if not store_run:
-                batches = [batch.transform(lambda rows: rows.drop(run_column)) for batch in batches]
-            yield batches
+            yield feed.batches(scratch)
 
     def recover(self) -> Description | None:
         """Clear or finish whatever a stopped write left behind, and describe the table."""
@@ -259,7 +254,7 @@ class Table:
         counted exactly once when work is repeated for a lost executor.
         """
         effect = EFFECT if EFFECT in rows.columns else INSERTED
-        observation = Observation()
+        layout, observation = replace(layout, gather=self.layout.gather), Observation()
         (
             layout.distribute(layout.with_folders(rows))
             .observe(
@@ -271,6 +266,9 @@ class Table:
             .selectExpr(*quote_all(self.spark.table(relation.sql).columns))
             .write.insertInto(relation.sql, overwrite)
         )
+        if rows.sparkSession is not self.spark:
+            # A stream's chunks belong to a session of their own, whose writes this one misses.
+            self.spark.catalog.refreshTable(relation.sql)
         return WriteResult(**observation.get)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tablewright.errors import TablewrightError
 from tablewright.functions.sql import as_column, quote
@@ -16,6 +18,9 @@ from tablewright.scratch import Scratch
 
 LAST_RUN = "tablewright.last_run"
 
+# Writing a feed down and reading it back costs about as much as scanning it this many times.
+_RUNS_READ_IN_PLACE = 8
+
 
 @dataclass(frozen=True)
 class Run:
@@ -67,42 +72,89 @@ class Batch:
         return Batch(rows, self.run, fixed=True, known_empty=observation.get["n_rows"] == 0)
 
 
-def split_runs(
-    feed: DataFrame, run_column: str, scratch: Scratch, after: str | None = None
-) -> list[Batch]:
-    """One fixed batch per value of ``run_column``, ascending, beyond the run with text ``after``.
-
-    One pass without a shuffle writes each run to a folder of its own. Applying the runs then
-    reads the feed once in all, not once per run.
+@dataclass(frozen=True)
+class Feed:
+    """The batches of many runs in one DataFrame.
+
+    Attributes:
+        rows: The rows of all runs.
+        run_column: The column whose ascending values are the runs. It may not be null.
+        fixed: Whether ``rows`` is a plain read of stored files that no run changes.
+        store_run: Whether the batches keep the run column.
     """
-    column = as_column(run_column)
-    data_type = feed.select(quote(run_column)).schema[0].dataType
-    if after is not None:
-        feed = feed.where(column.isNull() | (column > F.lit(after).cast(data_type)))
-    text = exact_text(column, data_type)
-    runs = F.sort_array(F.collect_set(F.struct(column, text, "_run"))).alias("runs")
-    path, observation = scratch.new_path(), Observation()
-    divided = feed.withColumn("_run", F.hex(text)).observe(observation, runs)
-    divided.write.partitionBy("_run").parquet(path)
-    batches = []
-    for value, label, folder in observation.get["runs"]:
-        if not label:
-            raise TablewrightError(f"rows without a {run_column} belong to no run")
-        rows = scratch.spark.read.schema(feed.schema).parquet(f"{path}/_run={folder}")
-        batches.append(Batch(rows, Run(value, label, F.lit(label).cast(data_type)), fixed=True))
-    return batches
-
-
-def consecutive_runs(feed: DataFrame, run_column: str, parts: int) -> list[DataFrame]:
-    """The feed in at most ``parts`` pieces of whole runs, ascending. An empty feed is one piece."""
-    column = as_column(run_column)
-    data_type = feed.select(quote(run_column)).schema[0].dataType
-    ascending = F.sort_array(F.collect_set(column))
-    texts = feed.agg(F.transform(ascending, lambda run: exact_text(run, data_type))).collect()[0][0]
-    size = math.ceil(len(texts) / parts) or 1
-    pieces, rest = [], feed
-    for text in texts[size::size]:
-        is_later = column >= F.lit(text).cast(data_type)
-        pieces.append(rest.where(column.isNull() | ~is_later))
-        rest = feed.where(is_later)
-    return [*pieces, rest]
+
+    rows: DataFrame
+    run_column: str
+    fixed: bool = False
+    store_run: bool = True
+
+    def runs(self) -> list[Run]:
+        """The runs, ascending. Each is a write of its own, so there cannot be very many."""
+        return self._as_runs(self.rows.agg(self._listing()).collect()[0][0])
+
+    def after(self, text: str) -> Feed:
+        """The feed beyond the run with the given ``Run.text``."""
+        column = as_column(self.run_column)
+        return replace(self, rows=self.rows.where(column.isNull() | (column > self._literal(text))))
+
+    def select(self, *columns: str) -> Feed:
+        """The feed with only the run column and those of ``columns`` that it has."""
+        needed = {name.lower() for name in (*columns, self.run_column)}
+        unneeded = [name for name in self.rows.columns if name.lower() not in needed]
+        return replace(self, rows=self.rows.drop(*unneeded))
+
+    def staged(self) -> Feed:
+        """The feed, with its batches always written down before the first of them is applied."""
+        return replace(self, fixed=False)
+
+    def batches(self, scratch: Scratch) -> list[Batch]:
+        """One fixed batch per run, ascending.
+
+        A few runs of a fixed feed are read where they lie, by a filter that reaches the files. Any
+        other feed is evaluated once, without a shuffle, into one folder of ``scratch`` per run.
+        """
+        if self.fixed and len(runs := self.runs()) <= _RUNS_READ_IN_PLACE:
+            column = as_column(self.run_column)
+            return [self._batch(self.rows.where(column == run.literal), run) for run in runs]
+        path, observation = scratch.new_path(), Observation()
+        observed = self.rows.observe(observation, self._listing().alias("runs"))
+        observed.withColumn("_run", F.hex(self._text())).write.partitionBy("_run").parquet(path)
+        reader = scratch.spark.read.schema(self.rows.schema)
+        return [
+            self._batch(reader.parquet(f"{path}/_run={run.text.encode().hex().upper()}"), run)
+            for run in self._as_runs(observation.get["runs"])
+        ]
+
+    def empty_batch(self) -> Batch:
+        """A batch with the feed's columns and no rows."""
+        return replace(self._batch(self.rows.limit(0), None), known_empty=True)
+
+    def pieces(self, count: int) -> list[DataFrame]:
+        """The rows in at most ``count`` pieces of whole runs, ascending, and in at least one."""
+        runs, column = self.runs(), as_column(self.run_column)
+        size = math.ceil(len(runs) / count) or 1
+        groups = (runs[start : start + size] for start in range(0, len(runs), size))
+        pieces = [self.rows.where(column.between(g[0].literal, g[-1].literal)) for g in groups]
+        return pieces or [self.rows]
+
+    @cached_property
+    def _run_type(self) -> DataType:
+        return self.rows.select(quote(self.run_column)).schema[0].dataType
+
+    def _text(self) -> Column:
+        return exact_text(as_column(self.run_column), self._run_type)
+
+    def _literal(self, text: str) -> Column:
+        return F.lit(text).cast(self._run_type)
+
+    def _listing(self) -> Column:
+        values = F.sort_array(F.collect_set(F.struct(as_column(self.run_column).alias("value"))))
+        return F.transform(values, lambda run: F.struct(run.value, exact_text(run.value, self._run_type)))
+
+    def _as_runs(self, listing: Sequence[Row]) -> list[Run]:
+        if not all(text for _, text in listing):
+            raise TablewrightError(f"rows without a {self.run_column} belong to no run")
+        return [Run(value, text, self._literal(text)) for value, text in listing]
+
+    def _batch(self, rows: DataFrame, run: Run | None) -> Batch:
+        return Batch(rows if self.store_run else rows.drop(self.run_column), run, fixed=True)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions import csv_text
 from tablewright.functions.sql import quote_all
 from tablewright.functions.types import spark_type
+from tablewright.operators.rows import use_all_cores
 from tablewright.scratch import materialize
 
 # The types that inference tries, in this order. Text fits anything.
@@ -29,7 +30,7 @@ def parse_records(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Parse a table of ``record_text`` values, in which ``record_no`` 0 is each file's header."""
     # Stored first, the headers have a known size, so the records need no shuffle to meet them.
     headers = materialize(_headers(records, file_key))
-    return _with_fields(records.join(headers, list(file_key), "left"))
+    return _with_fields(use_all_cores(records).join(headers, list(file_key), "left"))
 
 
 def parse_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +51,6 @@ def parse_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    # A generator's output is not inlined into later filters, so each record is split only once.
-    fields = F.explode(F.array(csv_text.split_fields(F.col("record_text"))))
-    return records.withColumn("fields", fields)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Files of any size that share one header and have no line breaks inside fields.
 
@@ -124,7 +119,8 @@ def type_records(
         convert = csv_text.cast_value if name in trusted else csv_text.parse_value
         values.append(convert(F.col(text), spark_type(spelling)).alias(name))
         reason = reason.when(F.isnotnull(text) & F.col("row")[name].isNull(), name)
-    typed = parsed.where("record_no != 0").withColumns(texts).withColumn("row", F.struct(*values))
+    records = parsed.where("record_no != 0").withColumns(texts)
+    typed = _computed_once(records, "row", F.struct(*values))
     return typed.withColumn("reason", reason).drop(*texts)
 
 
@@ -156,6 +152,15 @@ def infer_types(parsed: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    return _computed_once(records, "fields", csv_text.split_fields(F.col("record_text")))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. From a plain projection, Spark would copy it into every later filter."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def _headers(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     names = csv_text.header_names(F.col("record_text")).alias("header")
     return records.where("record_no = 0").select(*quote_all(file_key), names)

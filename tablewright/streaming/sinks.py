@@ -17,11 +17,11 @@ from tablewright.layout import Layout
 from tablewright.operators.constraints import ForeignKey, RowRule, first_broken_rule
 from tablewright.operators.data_tests import Thresholds
 from tablewright.operators.joins import not_matching
-from tablewright.scratch import Scratch
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.quarantine import OUTCOME
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Table
+from tablewright.sources.feeds import Feed
 
 CHUNK = "chunk_no"
 
@@ -41,7 +41,6 @@ def append_once(stream: DataFrame, table: Table, delivery_id: str) -> DataStream
         low, high = chunk.agg(F.min(delivery_id), F.max(delivery_id)).collect()[0]
         nearby = table.read().where(F.isnull(delivery_id) | F.col(delivery_id).between(low, high))
         table.append(not_matching(rows, nearby, [delivery_id], null_safe=True))
-        table.spark.catalog.refreshTable(table.relation.sql)
 
     return stream.writeStream.foreachBatch(write)
 
@@ -58,7 +57,7 @@ def record_extracts(
 ) -> DataStreamWriter:
     """Keep a history from extracts that arrive whole and in order, singly or several at once."""
     return stream.writeStream.foreachBatch(
-        lambda chunk, _: history.apply_extracts(chunk, run_column, latest_by)
+        lambda chunk, _: history.apply_extracts(Feed(chunk, run_column, fixed=True), latest_by)
     )
 
 
@@ -74,10 +73,9 @@ def route_by_rules(
     accepted, rejected = _chunk_writer(spark, table), _chunk_writer(spark, quarantine)
 
     def write(chunk: DataFrame, chunk_no: int) -> None:
-        with Scratch(spark) as scratch:
-            labelled = scratch.materialize(first_broken_rule(chunk, rules, OUTCOME))
-            rejected(labelled.where(F.isnotnull(OUTCOME)), chunk_no)
-            accepted(labelled.where(F.isnull(OUTCOME)).drop(OUTCOME), chunk_no)
+        labelled = first_broken_rule(chunk, rules, OUTCOME)
+        rejected(labelled.where(F.isnotnull(OUTCOME)), chunk_no)
+        accepted(labelled.where(F.isnull(OUTCOME)).drop(OUTCOME), chunk_no)
 
     return stream.writeStream.foreachBatch(write)
 
@@ -108,7 +106,7 @@ def monitor_test(
 
 
 def _chunk_writer(spark: SparkSession, name: str) -> Callable[[DataFrame, int], None]:
-    table = Table(spark, name, layout=Layout(partition_by=[CHUNK]))
+    table = Table(spark, name, layout=Layout(partition_by=[CHUNK], gather=False))
 
     def write(rows: DataFrame, chunk_no: int) -> None:
         numbered = rows.withColumn(CHUNK, F.lit(chunk_no).cast("bigint"))

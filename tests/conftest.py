@@ -10,6 +10,7 @@ import pytest
 from tablewright import build_session
 from tablewright.jobs.workspace import new_schema
 from tablewright.operators.rows import report_frame
+from tests.odd_warehouse import write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The queries are tiny, so the optimising compiler would only compete with them for cores.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -40,3 +43,13 @@ def schema(spark) -> str:
 def frame(spark):
     """Build a DataFrame from a DDL schema and rows."""
     return lambda columns, *rows: report_frame(spark, rows, columns)
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def folder(request, tmp_path_factory) -> str:
+    """Each folder of input tables that the jobs are tested on."""
+    if request.param != "odd":
+        return str(request.getfixturevalue("data_root") / request.param)
+    path = tmp_path_factory.mktemp("odd")
+    write_warehouse(path)
+    return str(path)

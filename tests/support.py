@@ -10,6 +10,8 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.catalog import list_relations
+
 
 def bag(rows) -> Counter:
     """Rows, or a DataFrame's rows, with their multiplicities. Instants become UTC wall-clock times."""
@@ -26,6 +28,11 @@ def assert_rows(actual, expected) -> None:
     assert not surplus and not missing, f"unexpected: {surplus[:5]}; missing: {missing[:5]}"
 
 
+def relation_names(spark, schema: str) -> list[str]:
+    """The stored tables and views of a schema."""
+    return sorted(relation.name for relation in list_relations(spark, schema))
+
+
 def query_duckdb(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -43,11 +50,15 @@ def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
     assert_rows(result, rows)
 
 
+def planned(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return its final physical plan."""
     rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager
