@@ -6,12 +6,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings as hypothesis_settings
 
 from tablewright import build_session
 from tablewright.jobs.workspace import new_schema
 from tablewright.operators.rows import report_frame
 from tests.odd_warehouse import write_warehouse
 
+# Every example costs Spark jobs, so there are few of them, and always the same ones.
+hypothesis_settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True)
+hypothesis_settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

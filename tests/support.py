@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs.restarts import Stopped
 from tablewright.sources.catalog import list_relations
 
 
@@ -72,3 +75,28 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def every_stop():
+    """Context managers that stop their block before its first, second, ... changing statement.
+
+    The series ends with the first block that runs to its end.
+    """
+    run, was_stopped = SparkSession.sql, True
+
+    @contextmanager
+    def stopping(position: int):
+        nonlocal was_stopped
+        changes = itertools.count()
+
+        def run_or_stop(session, statement, *args, **kwargs):
+            if statement.startswith(("ALTER", "DROP", "REPAIR")) and next(changes) == position:
+                raise Stopped
+            return run(session, statement, *args, **kwargs)
+
+        with mock.patch.object(SparkSession, "sql", run_or_stop), suppress(Stopped):
+            yield
+            was_stopped = False
+
+    for position in itertools.takewhile(lambda _: was_stopped, itertools.count()):
+        yield stopping(position)
