@@ -26,15 +26,18 @@ from tablewright.plans.steps import (
     QueryTest,
     Seed,
     Snapshot,
+    Statement,
     TableModel,
     ViewModel,
 )
 from tablewright.session import build_session
-from tablewright.sinks.incremental import IncrementalTable, SummarizedTable
+from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.quarantine import write_with_quarantine
 from tablewright.sinks.seeds import load_seed
 from tablewright.sinks.snapshots import SnapshotTable
-from tablewright.sinks.tables import Table, WriteResult
+from tablewright.sinks.summaries import SummarizedTable
+from tablewright.sinks.tables import Table
+from tablewright.sinks.target import WriteResult
 from tablewright.sinks.views import write_view
 from tablewright.sources.feeds import Feed
 
@@ -66,6 +69,7 @@ __all__ = [
     "Seed",
     "Snapshot",
     "SnapshotTable",
+    "Statement",
     "Strategy",
     "SummarizedTable",
     "Table",

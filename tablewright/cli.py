@@ -1,14 +1,16 @@
-"""Run a ready-made job from the command line."""
+"""Build a project, or run a ready-made job, from the command line."""
 
 from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.index import all_jobs
+from tablewright.plans.project import BuildFailed
 from tablewright.session import build_session
 
 
@@ -35,6 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("folder", help="the folder that holds one <table>.parquet per input table")
     run.set_defaults(command=_run_job)
+    build = commands.add_parser("build", parents=[session], help="build a project")
+    build.add_argument("project", help="where the Project is defined, as module:variable")
+    build.add_argument("schema", help="the schema to build it in")
+    build.add_argument("--full-refresh", action="store_true", help="rebuild incremental models")
+    build.set_defaults(command=_build_project)
     return parser
 
 
@@ -44,8 +51,21 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
-    _deliver(all_jobs()[options.job](spark, options.folder), options.output)
+    _deliver(all_jobs()[options.job](_session(options), options.folder), options.output)
+
+
+def _build_project(options: argparse.Namespace) -> None:
+    project = pkgutil.resolve_name(options.project)
+    try:
+        build = project.build(_session(options), options.schema, full_refresh=options.full_refresh)
+    except BuildFailed as failure:
+        _deliver(failure.build.report(), options.output)
+        raise SystemExit(str(failure)) from failure
+    _deliver(build.report(), options.output)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

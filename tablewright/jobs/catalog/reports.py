@@ -13,7 +13,7 @@ from tablewright.sources.tables import read_parquet
 
 
 def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the server's dumps as one catalog table, with a row per column of each user relation."""
+    """Store the server's dumps as one table, with a row per column of each user relation."""
     dumps = (read_parquet(spark, folder, name) for name in ("catalog_relations", "catalog_columns"))
     report = Table(spark, f"{new_schema(spark)}.catalog")
     report.replace(catalog.catalog_report(*dumps))
@@ -31,8 +31,8 @@ def catalog_live_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """List the missing, extra and wrongly typed columns of every tenant's tables."""
-    actual, declared = (read_parquet(spark, folder, t) for t in ("catalog_columns", "contract_columns"))
-    return catalog.schema_drift(actual, declared)
+    declared = read_parquet(spark, folder, "contract_columns")
+    return catalog.schema_drift(read_parquet(spark, folder, "catalog_columns"), declared)
 
 
 def drop_cascade_views(spark: SparkSession, folder: str) -> DataFrame:

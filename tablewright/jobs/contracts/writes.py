@@ -42,7 +42,7 @@ ENTRY_COLUMNS = (
 
 
 def contract_guarded_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Let each extract try to replace the table of accounts, and report which were refused and why."""
+    """Let each extract try to replace the table of accounts, and report on each attempt."""
     key, positive = PrimaryKey("account_id"), Check("account_id > 0")
     contract = Contract(ACCOUNT_COLUMNS, [key, positive])
     accounts = Table(spark, f"{new_schema(spark)}.accounts", contract=contract)
@@ -74,7 +74,7 @@ def contract_guarded_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def _attempts(
     table: Table, write: Callable[[Batch], object], feed: Feed, constraints: list[str], money: str
 ) -> list[tuple]:
-    """Per run: its violations of ``constraints``, whether it was published, and the table's totals."""
+    """Per run: its violations, whether it was published, and the table's totals after it."""
     table.create(table.contract.schema_for(feed.empty_batch().rows))
     attempts = []
     with table.pending_runs(feed) as batches:
@@ -111,11 +111,16 @@ def contract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_reserved_word(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the blue deliveries under a contract with a column called ``from``, and count the rest."""
-    rules = [NotNull("id", "null_id"), NotNull("from", "null_from"), Check("`from` = 'blue'", "failed_check")]
+    """Store the blue deliveries under a contract with a column ``from``, and count the rest."""
+    rules = [
+        NotNull("id", "null_id"),
+        NotNull("from", "null_from"),
+        Check("`from` = 'blue'", "failed_check"),
+    ]
     columns = {"id": "integer", "from": "text", "date_day": "text"}
     contract = Contract([ContractColumn(*column) for column in columns.items()], rules)
-    model = read_parquet(spark, folder, "model_batches").selectExpr("id", "color AS `from`", "date_day")
+    deliveries = read_parquet(spark, folder, "model_batches")
+    model = deliveries.selectExpr("id", "color AS `from`", "date_day")
     counts = Observation()
     counted = model.observe(
         counts, F.count("*"), *(F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in rules)

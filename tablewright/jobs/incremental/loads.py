@@ -48,7 +48,7 @@ def incremental_upsert_composite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_key_expression(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the table current by the entry's code, trimmed and in lower case. The key isn't stored."""
+    """Keep the table current by the entry's code, trimmed and in lower case."""
     return _load_all_runs(spark, folder, key="lower(trim(ref_code))")
 
 
@@ -59,7 +59,7 @@ def collated_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_replace_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace each day that a run has rows for, in a table divided by day. Other days stay as is."""
+    """Replace each day that a run has rows for, in a table divided by day, and no other."""
     return _load_all_runs(spark, folder, key="date_day", layout=Layout(partition_by=["date_day"]))
 
 
@@ -92,7 +92,7 @@ def incremental_staged_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep one row per id, the latest by update time and delivery, so a late row replaces nothing."""
+    """Keep each id's latest row by update time and delivery, so a late row replaces nothing."""
     name = f"{new_schema(spark)}.entries"
     entries = IncrementalTable(spark, name, key="id", latest_by=["updated_at", "seq_no"])
     entries.apply_runs(weekly_batches(spark, folder, *ENTRY_COLUMNS, "seq_no"))

@@ -17,15 +17,16 @@ from tablewright.jobs.workspace import (
     new_schema,
     weekly_batches,
 )
-from tablewright.layout import Layout
+from tablewright.layout import Layout, without_folders
 from tablewright.operators.columns import type_changes
-from tablewright.operators.joins import flag_matches
 from tablewright.operators.rows import report_frame
-from tablewright.operators.upsert import affected_groups
 from tablewright.operators.watermarks import HighWaterMark, drift_from_full_refresh
-from tablewright.sinks.incremental import IncrementalTable, SummarizedTable
-from tablewright.sinks.tables import Audit, Table
+from tablewright.sinks.incremental import IncrementalTable
+from tablewright.sinks.summaries import SummarizedTable
+from tablewright.sinks.tables import Table
+from tablewright.sinks.target import Audit
 from tablewright.sinks.views import write_view
+from tablewright.sources.feeds import Batch
 from tablewright.sources.tables import read_parquet
 
 LOOKBACK = timedelta(hours=72)
@@ -37,21 +38,21 @@ def incremental_partitioned_upsert(spark: SparkSession, folder: str) -> DataFram
     An id can move to another day, so a run rewrites the days that it takes rows from as well as
     those that it adds rows to. ``touched`` tells whether any run did either.
     """
-    feed = weekly_batches(spark, folder)
     entries = stored_entries(spark, folder, key="id", layout=Layout(partition_by=["date_day"]))
-    entries.apply_runs(feed)
-    days = (
-        entries.read()
-        .groupBy("date_day")
+    writes = entries.apply_runs(weekly_batches(spark, folder)).values()
+    layout = entries.relation.describe().layout
+    touched = layout.is_in({partition for write in writes for partition in write.partitions})
+    return (
+        entries.relation.scan()
+        .groupBy("date_day", *layout.partition_by)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("id").alias("n_ids"),
             money_total("amount").alias("total_amount"),
         )
+        .withColumn("touched", touched)
+        .transform(without_folders)
     )
-    original = read_parquet(spark, folder, "model_target")
-    touched = affected_groups(original, feed.rows, "id", ["date_day"])
-    return flag_matches(days, touched, "date_day", flag="touched", null_safe=True)
 
 
 def incremental_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Load each run from three days before the table's latest time, and count what that catches."""
     entries = stored_entries(spark, folder, key="id")
     feed = weekly_batches(spark, folder, *ENTRY_COLUMNS).staged()
-    table_rows, runs = entries.read().count(), []
+    runs = []
     with entries.pending_runs(feed) as batches:
         for batch in batches:
             mark = HighWaterMark.of(entries.read(), "updated_at")
@@ -115,7 +116,7 @@ def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
             ).collect()[0]
             write = entries.apply(batch.where(wanted))
             n_loaded, cutoff = write.rows_inserted, mark.value and mark.value - LOOKBACK
-            table_rows += n_loaded - write.rows_deleted
+            table_rows = entries.read().count()
             runs.append(
                 (batch.run.value, cutoff, n_loaded, n_recovered, n_offered - n_loaded, table_rows)
             )
@@ -167,12 +168,15 @@ def write_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report the rows that each upsert deleted and inserted, ending with an empty batch."""
     entries = stored_entries(spark, folder, key="id")
     feed = weekly_batches(spark, folder)
-    table_rows, counts = entries.read().count(), []
-    writes = entries.apply_runs(feed)
-    writes[None] = entries.apply(feed.rows.limit(0))
-    for run_no, write in writes.items():
-        table_rows += write.rows_inserted - write.rows_deleted
-        counts.append((run_no, write.status, write.rows_deleted, write.rows_inserted, table_rows))
+
+    def write(run_no: int | None, batch: DataFrame | Batch) -> tuple:
+        result = entries.apply(batch)
+        affected = result.rows_deleted, result.rows_inserted
+        return run_no, result.status, *affected, entries.read().count()
+
+    with entries.pending_runs(feed) as batches:
+        counts = [write(batch.run.value, batch) for batch in batches]
+    counts.append(write(None, feed.rows.limit(0)))
     return report_frame(
         spark,
         counts,

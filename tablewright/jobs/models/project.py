@@ -33,6 +33,7 @@ def project_build(spark: SparkSession, folder: str) -> DataFrame:
                 "SELECT * FROM {model_batches}",
                 key="id",
                 run_column="run_no",
+                fixed=True,
                 initial="SELECT * FROM {model_target}",
             ),
             Snapshot(
@@ -56,7 +57,7 @@ def project_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _plan_sales(build: Build) -> DataFrame:
-    plans = build.ref("account_versions").where("valid_to IS NULL").select("account_id", "plan_code")
+    plans = build.ref("account_versions").where("valid_to IS NULL")
     # Reduced to two rows at most, even the busiest account weighs nothing in the join to its plan.
     per_account = (
         flag_matches(build.ref("entries"), build.ref("price_lists"), "color", flag="listed")

@@ -24,7 +24,7 @@ def source_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell how stale each source was on 1 April 2025: a warning after 12 hours, an error after a week."""
+    """Rate each source's age on 1 April 2025: a warning after 12 hours, an error after a week."""
     tables = declare_sources(spark, folder, "model_target", "model_batches", "accounts").values()
     limits = {"warn_after": timedelta(hours=12), "error_after": timedelta(days=7)}
     sources = [Freshness(table, "updated_at", **limits) for table in tables]
@@ -38,8 +38,9 @@ def jdbc_transfer(spark: SparkSession, folder: str) -> DataFrame:
     one machine uses a database inside its own process. Most accounts have no parent, so that slice
     is divided further by account.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(url) if url else Database.in_process(spark)
-    table = f"accounts_{uuid.uuid4().hex}"
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        database, table = Database(url), "accounts_copy"
+    else:
+        database, table = Database.in_process(spark), f"accounts_{uuid.uuid4().hex}"
     database.write(read_parquet(spark, folder, "accounts"), table)
     return database.read(spark, table, slice_by="parent_id", spread_by="account_id")

@@ -11,6 +11,7 @@ from tablewright.functions.values import money_total
 from tablewright.jobs.workspace import count_and_total, declare_sources, new_schema
 from tablewright.layout import Layout
 from tablewright.operators.rows import report_frame
+from tablewright.operators.skew import balanced_join
 from tablewright.plans.project import Build, Project
 from tablewright.plans.steps import EphemeralModel, TableModel
 from tablewright.sinks.incremental import IncrementalTable
@@ -32,8 +33,7 @@ def table_materialize(spark: SparkSession, folder: str) -> DataFrame:
 
 def _account_families(build: Build) -> DataFrame:
     totals = (
-        build.ref("model_batches")
-        .join(build.ref("color_codes"), "color", "left")
+        balanced_join(build.ref("model_batches"), build.ref("color_codes"), ["color"], "left")
         .groupBy("account_id", "family")
         .agg(
             F.count("*").alias("n_rows"),
@@ -67,7 +67,7 @@ def view_materialize(spark: SparkSession, folder: str) -> DataFrame:
         """,
     )
     entries.apply(read_parquet(spark, folder, "model_batches"))
-    return spark.table(view.sql)
+    return view.read()
 
 
 def ephemeral_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,13 +101,13 @@ def _city_sales(build: Build) -> DataFrame:
 
 
 def table_swap(spark: SparkSession, folder: str) -> DataFrame:
-    """Move one live name from a view to a table and on to a partitioned table, reporting on each."""
+    """Move one live name from a view to a table to a partitioned table, reporting on each."""
     schema = new_schema(spark)
     source = declare_sources(spark, folder, "model_target")["model_target"]
     live = write_view(spark, f"{schema}.entries", f"SELECT * FROM {source}")
 
     def state() -> tuple:
-        totals = count_and_total(spark.table(live.sql), "amount")
+        totals = count_and_total(live.read(), "amount")
         return live.kind(), *totals, len(list_relations(spark, schema))
 
     states = [state()]
@@ -125,7 +125,7 @@ def table_swap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def truncate_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty a table of delivered entries and load the replica into it, in the table's wider types."""
+    """Empty a table of delivered entries and load the replica into it, keeping its wider types."""
     replica = read_parquet(spark, folder, "model_replica")
     entries = Table(spark, f"{new_schema(spark)}.entries")
     entries.replace(read_parquet(spark, folder, "model_batches").select(replica.columns))

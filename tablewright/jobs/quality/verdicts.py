@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tablewright.operators.data_tests import (
 from tablewright.operators.joins import not_matching
 from tablewright.operators.ranges import apply_ranges, learn_ranges
 from tablewright.operators.sketches import screen_uniqueness
+from tablewright.operators.skew import balanced_join
 from tablewright.plans.project import Build, Project
 from tablewright.plans.steps import EphemeralModel, QueryTest
 from tablewright.sinks.tables import Table
@@ -38,8 +41,7 @@ def generic_test_suite(spark: SparkSession, folder: str) -> DataFrame:
         ColumnTest("unique", "accounts", "account_id"),
         ColumnTest("unique", "accounts", "email"),
     ]
-    tables = {name: read_parquet(spark, folder, name) for name in (batches, "accounts", "color_codes")}
-    return run_column_tests(tests, tables.get)
+    return run_column_tests(tests, cache(partial(read_parquet, spark, folder)))
 
 
 def singular_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +49,12 @@ def singular_tests(spark: SparkSession, folder: str) -> DataFrame:
     orders, lines, customers = (
         read_parquet(spark, folder, name) for name in ("orders", "lineitem", "customer")
     )
-    shipped_early = F.expr("l_orderkey = o_orderkey AND l_shipdate < o_orderdate")
+    lines = lines.withColumnRenamed("l_orderkey", "o_orderkey")
+    ordered_lines = balanced_join(lines, orders, ["o_orderkey"], "inner")
     return run_tests(
         [
-            DataTest("order_without_lines", not_matching(orders, lines, "o_orderkey", "l_orderkey")),
-            DataTest("shipped_before_ordered", lines.join(orders, shipped_early, "left_semi")),
+            DataTest("order_without_lines", not_matching(orders, lines, "o_orderkey")),
+            DataTest("shipped_before_ordered", ordered_lines.where("l_shipdate < o_orderdate")),
             DataTest("negative_balance", customers.where("c_acctbal < 0")),
         ]
     )
@@ -87,7 +90,7 @@ def _over_credit(build: Build) -> DataFrame:
 
 
 def threshold_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Weigh negative and future-dated deliveries by count, sum and accounts, each with its limits."""
+    """Weigh negative and future-dated deliveries by count, sum and accounts against limits."""
     deliveries = read_parquet(spark, folder, "model_batches")
     negative = deliveries.where("amount < 0")
     future = deliveries.where("updated_at >= TIMESTAMP_NTZ '2030-01-01 00:00:00'")
@@ -104,7 +107,7 @@ def threshold_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limited_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Test for unknown colors with no limit on the failing rows, and with limits of 0, 2 and 500."""
+    """Test for unknown colors with no limit on failing rows, and with limits of 0, 2 and 500."""
     known_colors = ForeignKey("color", read_parquet(spark, folder, "color_codes"))
     failing = known_colors.orphans(read_parquet(spark, folder, "model_batches"))
     limits = {"no_limit": None, "limit_0": 0, "limit_2": 2, "limit_500": 500}
@@ -130,7 +133,8 @@ def stored_failure_examples(spark: SparkSession, folder: str) -> DataFrame:
 def learned_range_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Store the usual range of amounts for each status, and count the deliveries outside it."""
     ranges = Table(spark, f"{new_schema(spark)}.amount_ranges")
-    ranges.replace(learn_ranges(read_parquet(spark, folder, "model_target"), ["row_status"], "amount"))
+    stored = read_parquet(spark, folder, "model_target")
+    ranges.replace(learn_ranges(stored, ["row_status"], "amount"))
     deliveries = read_parquet(spark, folder, "model_batches")
     tested = apply_ranges(deliveries, ranges.read(), ["row_status"], "amount")
     return tested.withColumnsRenamed({"low": "low_amount", "high": "high_amount"})

@@ -8,7 +8,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from tablewright.sinks.tables import Audit
+from tablewright.sinks.target import Audit
 
 
 class Stopped(BaseException):

@@ -11,7 +11,8 @@ from tablewright.jobs.restarts import run_with_a_stop
 from tablewright.jobs.workspace import daily_extracts, new_schema
 from tablewright.operators.snapshots import SnapshotRun, Strategy, close_versions, insert_versions
 from tablewright.sinks.snapshots import SnapshotTable
-from tablewright.sinks.tables import Audit, Table
+from tablewright.sinks.tables import Table
+from tablewright.sinks.target import Audit
 from tablewright.sources.feeds import Feed
 from tablewright.sources.tables import read_parquet
 

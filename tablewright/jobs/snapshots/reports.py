@@ -34,10 +34,11 @@ def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     """Give each delivered entry the plan that its account had when the entry was last changed."""
-    facts = read_parquet(spark, folder, "model_batches").select("seq_no", "account_id", "updated_at")
-    history = read_parquet(spark, folder, "account_history")
-    joined = point_in_time_join(facts, history, ["account_id"], "updated_at", ["scd_id", "plan_code"])
-    return joined.select(*facts.columns, "scd_id", "valid_from", "plan_code")
+    facts, history = (read_parquet(spark, folder, t) for t in ("model_batches", "account_history"))
+    joined = point_in_time_join(
+        facts, history, key=["account_id"], time="updated_at", columns=["scd_id", "plan_code"]
+    )
+    return joined.select("seq_no", "account_id", "updated_at", "scd_id", "valid_from", "plan_code")
 
 
 def snapshot_integrity_tests(spark: SparkSession, folder: str) -> DataFrame:

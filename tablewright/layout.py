@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.sql import name_list, quote, quote_all, text_literal
+from tablewright.errors import ColumnMismatch
+from tablewright.functions.sql import quote, quote_all, text_literal
 
 # The SQL that derives a folder's name from a value, by the suffix of the folder column.
 _FOLDER_NAMES = {
-    "__folder": r"IF(string({0}) RLIKE '^[0-9a-z-]{{1,40}}\\z', string({0}), '_' || md5(string({0})))",
+    "__folder": (
+        r"IF(string({0}) RLIKE '^[0-9a-z-]{{1,40}}\\z', string({0}), '_' || md5(string({0})))"
+    ),
     "__day_folder": "string(date({0}))",
     "__month_folder": "string(trunc(date({0}), 'month'))",
 }
@@ -57,8 +60,8 @@ class Layout:
             the partitions that it changes.
         bucket_by: A near-unique key. A write by that key then never shuffles the stored rows.
         buckets: The number of buckets.
-        gather: Whether a write shuffles rows to their partitions first. It need not, if each
-            write fills just one partition.
+        gather: Whether a write first shuffles rows to their partitions and buckets. That is wasted
+            if each write fills just one partition.
     """
 
     partition_by: Sequence[str] = ()
@@ -75,7 +78,10 @@ class Layout:
         types = {field.name.lower(): field.dataType for field in schema}
 
         def partition_column(name: str) -> str:
-            usable = folder_source(name) != name or isinstance(types[name.lower()], _NAMES_ITS_FOLDER)
+            source = folder_source(name)
+            if source.lower() not in types:
+                raise ColumnMismatch(missing=[source])
+            usable = source != name or isinstance(types[name.lower()], _NAMES_ITS_FOLDER)
             return name if usable else f"{name}__folder"
 
         return replace(self, partition_by=tuple(map(partition_column, self.partition_by)))
@@ -105,7 +111,7 @@ class Layout:
         distinct = self.with_folders(rows).select(*quote_all(self.partition_by)).distinct()
         return [row[0] for row in distinct.select(self.partition()).collect()]
 
-    def is_in(self, partitions: Sequence[Row]) -> Column:
+    def is_in(self, partitions: Iterable[Row]) -> Column:
         """A filter for the rows of ``partitions``, with which Spark opens no other folder."""
 
         def listed(values: Iterable[str]) -> str:
@@ -123,17 +129,8 @@ class Layout:
 
         Unlike a repartition, the rebalance splits a partition that holds a large share of rows.
         """
-        if self.bucket_by:
+        if self.gather and self.bucket_by:
             return rows.repartition(self.buckets, *quote_all(self.bucket_by))
-        if self.partition_by and self.gather:
+        if self.gather and self.partition_by:
             return rows.hint("rebalance", *quote_all(self.partition_by))
         return rows
-
-    def clauses(self) -> str:
-        """This resolved layout as part of a ``CREATE TABLE`` statement."""
-        clauses = []
-        if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({name_list(self.partition_by)})")
-        if self.bucket_by:
-            clauses.append(f"CLUSTERED BY ({name_list(self.bucket_by)}) INTO {self.buckets} BUCKETS")
-        return " ".join(clauses)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import quote, quote_all
-from tablewright.operators.joins import aggregate_for_join, flag_matches
+from tablewright.operators.joins import flag_matches
+from tablewright.operators.skew import balanced_join
 from tablewright.scratch import Scratch
 
 
@@ -33,14 +34,9 @@ def orphan_cascade(rows: DataFrame, key: str, parent: str) -> DataFrame:
             doomed = chains.where("NOT open")
             return doomed.selectExpr(f"node AS {quote(key)}", "depth", "ancestor AS missing")
         # An ancestor that has no chain of its own is safe, and so is everything below it.
-        jumped = (
-            chains.where("open")
-            .alias("below")
-            .join(chains.alias("above"), F.expr("below.ancestor = above.node"))
-            .selectExpr(
-                "below.node", "above.ancestor", "below.depth + above.depth AS depth", "above.open"
-            )
-        )
+        below = chains.where("open").selectExpr("node", "ancestor AS via")
+        above = chains.selectExpr("node AS via", "ancestor", f"depth + {reach} AS depth", "open")
+        jumped = balanced_join(below, above, ["via"], "inner").drop("via")
         chains, reach = chains.where("NOT open").unionByName(jumped), reach * 2
 
 
@@ -52,18 +48,15 @@ def shortest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     scope = quote_all(within)
     paths, passes, reach = edges.withColumn("depth", F.lit(1)), _Passes(), 1
     while True:
-        shortest = aggregate_for_join(
-            paths.where("source != target"),
-            [*within, "source", "target"],
-            F.expr("min(depth) AS depth"),
-        )
-        paths, longest = passes.store(shortest, "max(depth)")
+        pairs = paths.where("source != target").groupBy(*scope, "source", "target")
+        paths, longest = passes.store(pairs.agg(F.expr("min(depth) AS depth")), "max(depth)")
         if longest != reach:
             return paths
         # A shortest path that is longer than the reach begins with one of exactly that length.
         heads = paths.where(f"depth = {reach}").selectExpr(*scope, "source", "target AS via")
         tails = paths.selectExpr(*scope, "source AS via", "target", f"depth + {reach} AS depth")
-        paths, reach = paths.unionByName(heads.join(tails, [*within, "via"]).drop("via")), reach * 2
+        longer = balanced_join(tails, heads, [*within, "via"], "inner").drop("via")
+        paths, reach = paths.unionByName(longer), reach * 2
 
 
 class _Passes:

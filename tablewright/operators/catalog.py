@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.types import spelled_family
 from tablewright.operators.cascade import shortest_paths
 from tablewright.operators.joins import flag_matches, matching
+from tablewright.operators.skew import balanced_join
 
 # Schemas that belong to the server and not to its users.
 SYSTEM_SCHEMAS = ("information_schema", "performance_schema", "sys")
@@ -29,20 +30,17 @@ def catalog_report(
     wanted = ~schema.isin(*SYSTEM_SCHEMAS)
     if schemas is not None:
         wanted &= schema.isin([name.lower() for name in schemas])
-    return (
-        columns.join(relations.where(wanted), _RELATION)
-        .selectExpr(
-            "string(NULL) AS table_database",
-            *_RELATION,
-            "CASE table_type WHEN 'BASE TABLE' THEN 'table' WHEN 'VIEW' THEN 'view'"
-            " ELSE table_type END AS table_type",
-            "string(NULL) AS table_comment",
-            "string(NULL) AS table_owner",
-            "column_name",
-            "ordinal_position AS column_index",
-            "data_type AS column_type",
-            "string(NULL) AS column_comment",
-        )
+    return balanced_join(columns, relations.where(wanted), _RELATION, "inner").selectExpr(
+        "string(NULL) AS table_database",
+        *_RELATION,
+        "CASE table_type WHEN 'BASE TABLE' THEN 'table' WHEN 'VIEW' THEN 'view'"
+        " ELSE table_type END AS table_type",
+        "string(NULL) AS table_comment",
+        "string(NULL) AS table_owner",
+        "column_name",
+        "ordinal_position AS column_index",
+        "data_type AS column_type",
+        "string(NULL) AS column_comment",
     )
 
 
@@ -75,11 +73,14 @@ def schema_drift(columns: DataFrame, contracts: DataFrame) -> DataFrame:
         "true AS is_declared",
     )
     actual = matching(columns, declared, "table_name").selectExpr(
-        *_RELATION, "lower(column_name) AS column_name", "data_type AS actual_type", "true AS exists"
+        *_RELATION,
+        "lower(column_name) AS column_name",
+        "data_type AS actual_type",
+        "true AS is_present",
     )
     expected = actual.select(*_RELATION).distinct().join(declared, "table_name")
     problem = (
-        F.when(F.isnull("exists"), "missing_column")
+        F.when(F.isnull("is_present"), "missing_column")
         .when(F.isnull("is_declared"), "extra_column")
         .when(F.isnull("declared_type"), "untyped")
         .when(spelled_family("declared_type") != spelled_family("actual_type"), "wrong_type")

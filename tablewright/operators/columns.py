@@ -35,7 +35,9 @@ def widen_schema(stored: DataFrame, offered: DataFrame, *, add_new: bool = False
     return T.StructType(fields + list(unmatched.values()) if add_new else fields)
 
 
-def align_columns(rows: DataFrame, schema: T.StructType, *, fill_missing: bool = False) -> DataFrame:
+def align_columns(
+    rows: DataFrame, schema: T.StructType, *, fill_missing: bool = False
+) -> DataFrame:
     """Give ``rows`` the names, order and types of ``schema``.
 
     Columns match by name, ignoring case, and extra ones are dropped. A missing one is an error,

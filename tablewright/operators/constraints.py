@@ -17,7 +17,7 @@ from tablewright.errors import ConstraintViolation
 from tablewright.functions.collation import collated_key
 from tablewright.functions.keys import key_parts
 from tablewright.functions.sql import all_present, as_column, quote, quote_all, text_literal
-from tablewright.operators.joins import aggregate_for_join, flag_matches, matching, not_matching
+from tablewright.operators.joins import flag_matches, matching, not_matching
 from tablewright.operators.rows import union_all
 
 # A column followed by the number of its leading characters that count, as in "color(10)".
@@ -145,8 +145,9 @@ class ForeignKey:
 
     def violations(self, rows: DataFrame, *details: Column) -> DataFrame:
         """One row per key without a parent, with ``n_rows`` and any further aggregates."""
-        keys = aggregate_for_join(rows.where(self._is_set), self.columns, F.expr(_N_ROWS), *details)
-        return self.orphans(keys)
+        used = rows.where(self._is_set).groupBy(*quote_all(self.columns))
+        known = self._parent_rows(rows).select(*quote_all(self.parent_columns)).toDF(*self.columns)
+        return used.agg(F.expr(_N_ROWS), *details).join(known.distinct(), self.columns, "left_anti")
 
     def orphans(self, rows: DataFrame) -> DataFrame:
         """The whole rows whose key has no parent."""
@@ -167,6 +168,20 @@ class ForeignKey:
         return rows.sparkSession.table(self.parent) if isinstance(self.parent, str) else self.parent
 
 
+@dataclass(frozen=True)
+class Neighbours:
+    """Valid rows that will share a table with new ones, but none of their ``disjoint_key``."""
+
+    rows: DataFrame
+    disjoint_key: Sequence[str] = ()
+
+    def rivals(self, new_rows: DataFrame, unique: Unique) -> DataFrame:
+        """Those with a key of the new rows, so that a small batch does not group a large table."""
+        if self.disjoint_key and {*self.disjoint_key} <= {*unique.columns} and not unique.collation:
+            return self.rows.limit(0)
+        return matching(self.rows, new_rows, list(unique.key(new_rows).values()))
+
+
 RowRule = NotNull | Check
 Constraint = NotNull | Check | Unique | PrimaryKey | ForeignKey
 
@@ -198,13 +213,12 @@ def first_broken_rule(
 
 
 def count_violations(
-    rows: DataFrame, constraints: Sequence[Constraint], beside: DataFrame | None = None
+    rows: DataFrame, constraints: Sequence[Constraint], beside: Neighbours | None = None
 ) -> dict[str, int]:
     """The violations of each constraint by name: keys for uniqueness, rows for the others.
 
-    ``beside`` holds valid rows that will share a table with ``rows``. Only those of them that
-    have one of the new keys are grouped, so a small batch does not shuffle a large table. All
-    row rules share one scan, and everything is one query.
+    Keys must be unique across ``rows`` and the rows ``beside`` them. All row rules share one
+    scan, and everything is one query.
     """
     parts = [part for constraint in constraints for part in _parts(constraint)]
     counts = []
@@ -214,9 +228,8 @@ def count_violations(
     for part in parts:
         name = f"{text_literal(part.name)} AS name"
         if isinstance(part, Unique):
-            rivals = [] if beside is None else [_sharing_keys(beside, rows, part)]
-            repeats = part.violations(union_all([rows, *rivals]))
-            counts.append(repeats.selectExpr(name, "count(*) AS n"))
+            together = rows.unionByName(beside.rivals(rows, part)) if beside else rows
+            counts.append(part.violations(together).selectExpr(name, "count(*) AS n"))
         elif isinstance(part, ForeignKey):
             counts.append(part.violations(rows).selectExpr(name, "coalesce(sum(n_rows), 0) AS n"))
     totals = dict.fromkeys((part.name for part in parts), 0)
@@ -226,7 +239,7 @@ def count_violations(
 
 
 def enforce(
-    rows: DataFrame, constraints: Sequence[Constraint], beside: DataFrame | None = None
+    rows: DataFrame, constraints: Sequence[Constraint], beside: Neighbours | None = None
 ) -> None:
     """Raise ``ConstraintViolation`` if the rows break any constraint that blocks writes."""
     blocking = [c for c in constraints if not isinstance(c, ForeignKey) or c.enforced]
@@ -239,7 +252,3 @@ def _parts(constraint: Constraint) -> list[Constraint]:
     if isinstance(constraint, PrimaryKey):
         return [constraint.not_null, constraint.unique]
     return [constraint]
-
-
-def _sharing_keys(stored: DataFrame, rows: DataFrame, unique: Unique) -> DataFrame:
-    return matching(stored, rows, list(unique.key(rows).values()))

@@ -16,6 +16,7 @@ from tablewright.operators.columns import align_columns
 from tablewright.operators.constraints import (
     Check,
     Constraint,
+    Neighbours,
     NotNull,
     PrimaryKey,
     Unique,
@@ -120,6 +121,6 @@ class Contract:
         """Check the columns of ``rows`` and put them into the contract's order."""
         return align_columns(rows, self.schema_for(rows))
 
-    def enforce(self, rows: DataFrame, beside: DataFrame | None = None) -> None:
+    def enforce(self, rows: DataFrame, beside: Neighbours | None = None) -> None:
         """Raise ``ConstraintViolation`` unless ``rows`` can be stored, ``beside`` valid ones."""
         enforce(rows, self.all_constraints(), beside)

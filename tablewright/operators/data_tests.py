@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,13 +112,15 @@ class ColumnTest:
         """The test over the tables that ``resolve`` finds by name."""
         rows = resolve(self.table)
         if self.row_rule:
-            failing = rows.where(self.row_rule.broken)
-        elif self.kind == "unique":
-            failing = Unique([self.column]).violations(rows)
-        else:
-            parent_key = [self.field or self.column]
-            failing = ForeignKey([self.column], resolve(self.to), parent_key).orphans(rows)
-        return DataTest(self.name, failing, self.thresholds)
+            return DataTest(self.name, rows.where(self.row_rule.broken), self.thresholds)
+        if self.kind == "unique":
+            return DataTest(self.name, Unique([self.column]).violations(rows), self.thresholds)
+        link = ForeignKey([self.column], resolve(self.to), [self.field or self.column])
+        if not self.thresholds.counts_all_rows:
+            return DataTest(self.name, link.orphans(rows), self.thresholds)
+        # To count orphans, it is enough to look up each distinct value with its number of rows.
+        by_value = replace(self.thresholds, fail_calc="coalesce(sum(n_rows), 0)")
+        return DataTest(self.name, link.violations(rows), by_value)
 
 
 def run_tests(tests: Sequence[DataTest]) -> DataFrame:

@@ -17,6 +17,8 @@ from tablewright.functions.sql import all_present, name_list, quote_all, text_li
 from tablewright.functions.text import differing_columns
 from tablewright.operators.joins import flag_matches, matching, not_matching
 from tablewright.operators.rows import repeat_rows, union_all
+from tablewright.operators.skew import unpin
+from tablewright.scratch import materialize
 
 
 def missing_rows(
@@ -115,10 +117,10 @@ def spelling_differences(
     collation: str = IGNORE_CASE_AND_ACCENTS,
 ) -> DataFrame:
     """``missing_rows``, with ``spelling_only`` true for those that match under ``collation``."""
-    missing = missing_rows(left, right, columns)
+    missing = materialize(missing_rows(left, right, columns))
     # Collated comparisons are slow, so only right rows that agree in the other columns get one.
     if exact := [name for name, kind in missing.dtypes if not kind.startswith("string")]:
-        right = matching(right, missing, exact)
+        right = unpin(matching(right, missing, exact), exact)
     key = collated_key(missing, columns, collation)
     return flag_matches(missing, right, key, flag="spelling_only")
 

@@ -1,31 +1,18 @@
-"""Key lookups that hold up when one key, or null, has a large share of the rows.
+"""Look up whether keys occur in another table.
 
-The side that is looked up is first reduced to one row per key, with partial aggregation, so it
-is never skewed. The side that keeps its rows may be: Spark then either broadcasts the keys, if
-they are small, or splits the hot shuffle partitions over many tasks.
+The side that is looked up is first reduced to one row per key, with partial aggregation, so it is
+never skewed. The side that keeps its rows may be, and ``operators.skew`` takes care of that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.keys import Key, key_parts
-from tablewright.functions.sql import all_present, as_expression, name_list, quote_all
-
-
-def aggregate_for_join(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Group by ``columns``, for a result that is about to be joined on them.
-
-    After a plain ``groupBy``, the join would reuse the grouping's partitions, and adaptive
-    execution does not split hot keys in such a join. Grouping by a hash of the key as well gives
-    the same groups, and makes Spark shuffle the reduced rows once more for the join.
-    """
-    spread = F.expr(f"xxhash64({name_list(columns)}) AS _spread")
-    return rows.groupBy(*quote_all(columns), spread).agg(*aggregates).drop("_spread")
+from tablewright.functions.sql import all_present, as_expression
+from tablewright.operators.skew import SALT, salt_hot_keys
 
 
 def matching(
@@ -47,16 +34,10 @@ def not_matching(
 
 
 def flag_matches(
-    rows: DataFrame,
-    others: DataFrame,
-    key: Key,
-    other_key: Key = None,
-    *,
-    flag: str,
-    null_safe: bool = False,
+    rows: DataFrame, others: DataFrame, key: Key, other_key: Key = None, *, flag: str
 ) -> DataFrame:
     """Every row once, with a boolean column ``flag`` that tells whether ``matching`` keeps it."""
-    joined = _look_up(rows, others, key, other_key, "left", null_safe)
+    joined = _look_up(rows, others, key, other_key, "left", null_safe=False)
     return joined.withColumn(flag, F.expr("_found IS NOT NULL")).drop("_found")
 
 
@@ -66,22 +47,15 @@ def _look_up(
     own = _key_columns(rows, key, "_key")
     theirs = _key_columns(others, key if other_key is None else other_key, "_other")
     keys = others.withColumns(theirs)
-    collations = [_collation(keys, name) for name in theirs]
     if not null_safe:
         keys = keys.where(all_present(theirs))
-    found = F.expr("true AS _found")
-    if any(collations):
-        # Equal spellings hash differently, so here a rebalance parts the grouping from the join.
-        keys = keys.groupBy(*theirs).agg(found).hint("rebalance")
-    else:
-        keys = aggregate_for_join(keys, list(theirs), found)
-    # Between bare collated columns, Spark would build a sort key anew for every comparison.
+    keys = keys.groupBy(*theirs).agg(F.expr("true AS _found"))
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(
-        f"{a} COLLATE {collation} {equals} {b}" if collation else f"{a} {equals} {b}"
-        for a, b, collation in zip(own, theirs, collations, strict=True)
-    )
-    return rows.withColumns(own).join(keys, F.expr(condition), how).drop(*own, *theirs)
+    same_key = (f"{a}{_collate_as(keys, b)} {equals} {b}" for a, b in zip(own, theirs, strict=True))
+    condition = F.expr(" AND ".join([*same_key, f"{SALT} = _other_salt"]))
+    keyed, keys = salt_hot_keys(rows.withColumns(own), list(own), keys, list(theirs))
+    joined = keyed.join(keys.withColumnRenamed(SALT, "_other_salt"), condition, how)
+    return joined.drop(*own, *theirs, SALT, "_other_salt")
 
 
 def _key_columns(rows: DataFrame, key: Key, prefix: str) -> dict[str, Column]:
@@ -91,7 +65,11 @@ def _key_columns(rows: DataFrame, key: Key, prefix: str) -> dict[str, Column]:
     return {f"{prefix}{place}": as_expression(rows, part) for place, part in enumerate(parts)}
 
 
-def _collation(rows: DataFrame, name: str) -> str | None:
+def _collate_as(rows: DataFrame, name: str) -> str:
+    """A clause that restates a column's collation, if it has one.
+
+    Joining two bare collated columns makes Spark build a sort key anew for every comparison.
+    """
     data_type = rows.schema[name].dataType
     is_collated = isinstance(data_type, StringType) and data_type != StringType()
-    return data_type.collation if is_collated else None
+    return f" COLLATE {data_type.collation}" if is_collated else ""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.sql import all_present, name_list, quote, quote_all
 from tablewright.functions.times import epoch_micros
-from tablewright.operators.joins import aggregate_for_join
+from tablewright.operators.skew import balanced_join
 from tablewright.scratch import materialize
 
 # A slice of the timeline spans 2**32 microseconds, a little over an hour.
@@ -51,8 +51,8 @@ def point_in_time_join(
         joined = _search_arrays(facts, versions, key, time)
     else:
         busy = materialize(busy)
-        quiet_sides = (rows.join(busy, key, "left_anti") for rows in (facts, versions))
-        busy_sides = (rows.join(busy, key, "left_semi") for rows in (facts, versions))
+        quiet_sides = (balanced_join(rows, busy, key, "left_anti") for rows in (facts, versions))
+        busy_sides = (balanced_join(rows, busy, key, "left_semi") for rows in (facts, versions))
         joined = _search_arrays(*quiet_sides, key, time).unionByName(
             _follow_timelines(*busy_sides, key, time)
         )
@@ -64,13 +64,15 @@ def _search_arrays(facts: DataFrame, versions: DataFrame, key: list[str], time:
     best_first = F.expr("sort_array(collect_list(_version), false) AS _versions")
     valid = f"_v.valid_from <= {quote(time)} AND (_v._end IS NULL OR _v._end > {quote(time)})"
     return (
-        facts.join(aggregate_for_join(versions, key, best_first), key, "left")
+        balanced_join(facts, versions.groupBy(*quote_all(key)).agg(best_first), key, "left")
         .withColumn("_version", F.expr(f"get(filter(_versions, _v -> {valid}), 0)"))
         .drop("_versions")
     )
 
 
-def _follow_timelines(facts: DataFrame, versions: DataFrame, key: list[str], time: str) -> DataFrame:
+def _follow_timelines(
+    facts: DataFrame, versions: DataFrame, key: list[str], time: str
+) -> DataFrame:
     """Answer each distinct time once, by the last change at or before it, and join that back."""
     keys = quote_all(key)
     facts = facts.withColumn("_at", epoch_micros(time))
@@ -97,15 +99,14 @@ def _follow_timelines(facts: DataFrame, versions: DataFrame, key: list[str], tim
         .select(*keys, "_at", F.max("_change").over(so_far)["_version"].alias("_version"))
         .where("_at IS NOT NULL")
     )
-    return facts.join(answers, [*key, "_at"], "left").drop("_at")
+    return balanced_join(facts, answers, [*key, "_at"], "left").drop("_at")
 
 
 def _timeline(versions: DataFrame, key: list[str]) -> DataFrame:
     """The version that applies, or null, from each moment at which one starts or ends."""
     keys = quote_all(key)
-    spans = versions.withColumns(
-        {"_from": epoch_micros(F.col("_version.valid_from")), "_to": epoch_micros(F.col("_version._end"))}
-    )
+    start, end = F.col("_version.valid_from"), F.col("_version._end")
+    spans = versions.withColumns({"_from": epoch_micros(start), "_to": epoch_micros(end)})
     moments = materialize(
         spans.selectExpr(*keys, "stack(2, _from, _version, _to, NULL) AS (_at, _version)")
         .where("_at IS NOT NULL")
@@ -124,11 +125,13 @@ def _still_valid(lapses: DataFrame, spans: DataFrame, key: list[str]) -> DataFra
     cell finds every covering version, and no span is ever paired with a moment.
     """
     keys = quote_all(key)
-    reach = aggregate_for_join(
-        lapses, key, F.expr("min(_at) AS _first"), F.expr("max(_at) + 1 AS _limit")
-    ).withColumn("_levels", F.expr("sequence(0, length(bin(_limit - _first)) - 1)"))
+    reach = materialize(
+        lapses.groupBy(*keys)
+        .agg(F.expr("min(_at) AS _first"), F.expr("max(_at) + 1 AS _limit"))
+        .withColumn("_levels", F.expr("sequence(0, length(bin(_limit - _first)) - 1)"))
+    )
     cells = (
-        spans.join(reach, key)
+        balanced_join(spans, reach, key, "inner")
         .selectExpr("*", "explode(_levels) AS _level")
         .selectExpr(
             "*",
@@ -145,11 +148,11 @@ def _still_valid(lapses: DataFrame, spans: DataFrame, key: list[str]) -> DataFra
         .where("_cell IS NOT NULL")
     )
     cell = [*key, "_level", "_cell"]
-    return (
-        lapses.join(reach, key)
+    probes = (
+        balanced_join(lapses, reach, key, "inner")
         .selectExpr(*keys, "_at", "explode(_levels) AS _level")
         .selectExpr("*", "shiftright(_at, _level) AS _cell")
-        .join(aggregate_for_join(cells, cell, F.expr("max(_version) AS _version")), cell, "left")
-        .groupBy(*keys, "_at")
-        .agg(F.expr("max(_version) AS _version"))
     )
+    best = F.expr("max(_version) AS _version")
+    covering = balanced_join(probes, cells.groupBy(*quote_all(cell)).agg(best), cell, "left")
+    return covering.groupBy(*keys, "_at").agg(best)

@@ -78,7 +78,10 @@ def suggestion_report(spark: SparkSession, suggestions: Sequence[Suggestion]) ->
     """The suggestions as rows. One that holds already can be enforced; the others should warn."""
     return report_frame(
         spark,
-        [(s.kind, ",".join(s.columns), ",".join(s.detail), s.n_checked, s.n_violations) for s in suggestions],
+        [
+            (s.kind, ",".join(s.columns), ",".join(s.detail), s.n_checked, s.n_violations)
+            for s in suggestions
+        ],
         "rule string, column_names string, detail string, n_checked bigint, n_violations bigint",
     ).selectExpr(
         "*",
@@ -148,21 +151,21 @@ def _column_rules(profile: Row, tolerance: float) -> Iterator[Suggestion]:
     def rule(kind: str, n_violations: int, *detail: str) -> Suggestion:
         return Suggestion(kind, (profile.name,), profile.n_values, n_violations, detail)
 
-    column = quote(profile.name)
-    yield Suggestion("not_null", (profile.name,), profile.n_values + profile.n_nulls, profile.n_nulls)
+    column, n_values = quote(profile.name), profile.n_values
+    yield Suggestion("not_null", (profile.name,), n_values + profile.n_nulls, profile.n_nulls)
     if _could_identify(profile, tolerance):
-        yield rule("unique", profile.n_values - profile.n_distinct)
+        yield rule("unique", n_values - profile.n_distinct)
     if profile.family in _NUMBER_FAMILIES:
-        if profile.n_negative + profile.n_zero <= tolerance * profile.n_values:
+        if profile.n_negative + profile.n_zero <= tolerance * n_values:
             yield rule("check", profile.n_negative + profile.n_zero, f"{column} > 0")
         else:
             yield rule("check", profile.n_negative, f"{column} >= 0")
     if profile.family == "text":
         if len(profile.common_values) <= _MOST_ACCEPTED_VALUES:
-            yield rule("accepted_values", profile.n_values - profile.n_common, *profile.common_values)
+            yield rule("accepted_values", n_values - profile.n_common, *profile.common_values)
         form = text_literal(rf"\A{DATE_FORM}\z")
         is_real = f"({column} IS NULL OR try_cast({column} AS date) IS NOT NULL)"
-        yield rule("check", profile.n_values - profile.n_dates, f"{column} RLIKE {form} AND {is_real}")
+        yield rule("check", n_values - profile.n_dates, f"{column} RLIKE {form} AND {is_real}")
 
 
 def _could_identify(profile: Row, tolerance: float) -> bool:
@@ -172,9 +175,8 @@ def _could_identify(profile: Row, tolerance: float) -> bool:
 
 def _composite_keys(rows: DataFrame, profiles: Sequence[Row], tolerance: float) -> list[Suggestion]:
     """Pairs of columns that are no keys alone. Sketches pick the few that are counted exactly."""
-    parts = [
-        p for p in profiles if _could_identify(p, tolerance) and p.n_distinct < (1 - tolerance) * p.n_values
-    ]
+    repeating = (p for p in profiles if p.n_distinct < (1 - tolerance) * p.n_values)
+    parts = [profile for profile in repeating if _could_identify(profile, tolerance)]
     pairs = {
         f"pair{place}": (a.name, b.name)
         for place, (a, b) in enumerate(itertools.combinations(parts, 2))
@@ -225,6 +227,6 @@ def _relationships(
     )
     n_values = {profile.name: profile.n_values for profile in profiles}
     return [
-        Suggestion("relationships", (name,), n_values[name], n_values[name] - matched, (parent, field))
-        for name, (matched, parent, field) in sorted(links.collect())
+        Suggestion("relationships", (name,), n_values[name], n_values[name] - matched, parent)
+        for name, (matched, *parent) in sorted(links.collect())
     ]

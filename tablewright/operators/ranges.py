@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import all_present, quote, quote_all
+from tablewright.operators.skew import balanced_join
 
 
 def learn_ranges(
@@ -39,8 +40,7 @@ def apply_ranges(
     """Each range with ``n_tested`` values of its group and the ``failures`` strictly outside it."""
     value, groups = quote(column), list(group_by)
     tested = (
-        rows.select(*quote_all(groups), value)
-        .join(ranges, groups)
+        balanced_join(rows.select(*quote_all(groups), value), ranges, groups, "inner")
         .groupBy(*quote_all(groups))
         .agg(
             F.expr(f"count({value}) AS n_tested"),

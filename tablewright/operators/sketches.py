@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.keys import row_hash
@@ -28,24 +28,27 @@ def screen_uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``likely_repeats`` is true if the estimate is below nine tenths of the values.
     """
-    # Hashing gives all columns one type, and makes empty text count, which the sketch would skip.
-    values = ", ".join(
-        f"{text_literal(name)}, IF({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
-        for name in columns
-    )
+    partial, merged = [F.expr("count(*) AS n_rows")], []
+    for place, name in enumerate(columns):
+        # Hashing lets any type in, and makes empty text count, which the sketch would skip.
+        value = f"IF({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
+        partial += [
+            F.expr(f"count({quote(name)}) AS n{place}"),
+            F.expr(f"hll_sketch_agg({value}, {_HLL_SIZE}) AS sketch{place}"),
+        ]
+        merged += [
+            text_literal(name),
+            f"coalesce(sum(n{place}), 0)",
+            f"coalesce(sum(n_rows - n{place}), 0)",
+            f"hll_sketch_estimate(hll_union_agg(sketch{place}))",
+        ]
     return (
-        rows.selectExpr(_MERGE_GROUP, f"stack({len(columns)}, {values}) AS (column_name, value)")
-        .groupBy("column_name", "_group")
-        .agg(
-            F.expr("count(value) AS n_values"),
-            F.expr("count_if(value IS NULL) AS n_nulls"),
-            F.expr(f"hll_sketch_agg(value, {_HLL_SIZE}) AS sketch"),
-        )
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(n_values) AS n_values"),
-            F.expr("sum(n_nulls) AS n_nulls"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"),
+        rows.selectExpr(_MERGE_GROUP, *quote_all(columns))
+        .groupBy("_group")
+        .agg(*partial)
+        .selectExpr(
+            f"stack({len(columns)}, {', '.join(merged)})"
+            " AS (column_name, n_values, n_nulls, approx_distinct)"
         )
         .withColumn("approx_distinct", F.least("approx_distinct", "n_values"))
         .withColumn("likely_repeats", F.expr("10 * approx_distinct < 9 * n_values"))
@@ -54,13 +57,13 @@ def screen_uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def row_sketch(rows: DataFrame) -> DataFrame:
     """One row that summarises a table: ``n_rows``, and a theta ``sketch`` of its distinct rows."""
+    partial = f"theta_sketch_agg(hash, {_THETA_SIZE}) AS sketch"
+    merged = f"theta_union_agg(sketch, {_THETA_SIZE}) AS sketch"
     return (
         rows.select(F.expr(_MERGE_GROUP), row_hash(rows.columns).alias("hash"))
         .groupBy("_group")
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"theta_sketch_agg(hash, {_THETA_SIZE}) AS sketch"))
-        .selectExpr(
-            "coalesce(sum(n_rows), 0) AS n_rows", f"theta_union_agg(sketch, {_THETA_SIZE}) AS sketch"
-        )
+        .agg(F.expr("count(*) AS n_rows"), F.expr(partial))
+        .selectExpr("coalesce(sum(n_rows), 0) AS n_rows", merged)
     )
 
 
@@ -71,7 +74,8 @@ def estimate_drift(left: DataFrame, right: DataFrame) -> DataFrame:
     equal tables give exactly zero.
     """
     summaries = _both_sides(*map(row_sketch, _same_types(left, right)))
-    return summaries.agg(*_side_values("n_rows", "n_{}"), *_side_values("sketch", "{}_sketch")).selectExpr(
+    both = summaries.agg(*_side_values("n_rows", "n_{}"), *_side_values("sketch", "{}_sketch"))
+    return both.selectExpr(
         "n_left",
         "n_right",
         f"theta_sketch_estimate(theta_union(left_sketch, right_sketch, {_THETA_SIZE}))"
@@ -115,7 +119,7 @@ def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("_side", F.lit(side)) for side, rows in sides.items())
 
 
-def _side_values(column: str, name: str) -> list[F.Column]:
+def _side_values(column: str, name: str) -> list[Column]:
     return [
         F.expr(f"max(IF(_side = '{side}', {column}, NULL)) AS {name.format(side)}")
         for side in ("left", "right")

@@ -20,8 +20,9 @@ from tablewright.functions.keys import key_parts, surrogate_key
 from tablewright.functions.sql import all_present, as_expression, as_sql, quote, quote_all
 from tablewright.functions.times import run_time, time_literal
 from tablewright.operators.columns import align_columns, require_columns, widen_schema
-from tablewright.operators.joins import aggregate_for_join
 from tablewright.operators.rows import union_all
+from tablewright.operators.skew import SALT, balanced_join, salt_hot_keys, unpin
+from tablewright.scratch import materialize
 
 HISTORY_COLUMNS = ("scd_id", "scd_updated_at", "valid_from", "valid_to")
 CHANGE_COLUMNS = ("change_type", "unique_key")
@@ -120,7 +121,8 @@ class SnapshotRun:
 
         Closed versions and null keys skip the join, so neither side of it can be skewed.
         """
-        pairs = self._old.join(self._new, self._same_key, "full").selectExpr(
+        joined = self._old.alias("old").join(self._new.alias("new"), F.expr(self._same_key), "full")
+        pairs = joined.selectExpr(
             f"IF(old._key0 IS NULL, NULL, {self._struct('old')}) AS before",
             f"IF(new._key0 IS NOT NULL AND (old._key0 IS NULL OR {self.changed}),"
             f" {self._struct('new')}, NULL) AS after",
@@ -131,29 +133,34 @@ class SnapshotRun:
             [
                 self.history.where(f"NOT {self._can_close}"),
                 versions.where("version IS NOT NULL").select("version.*"),
-                self.offered.where(f"NOT {all_present(self.key)}"),
+                self._keyless,
             ]
         )
 
     def new_versions(self) -> DataFrame:
         """The source rows that start a version: those with no open version, or an outdated one."""
-        verdicts = self._old.join(self._new, self._same_key).selectExpr(
-            *(f"old.{name}" for name in self._key_names), f"{self.changed} AS outdated"
+        key = self._key_names
+        verdicts = self._pair(self._old, self._new, "inner").selectExpr(
+            *(f"old.{name}" for name in key), f"{self.changed} AS outdated"
         )
-        current = aggregate_for_join(
-            verdicts, self._key_names, F.expr("bool_or(outdated) AS outdated")
-        ).where("NOT outdated")
-        starting = self._keyed(self.offered).join(current, self._key_names, "left_anti")
-        return starting.drop(*self._key_names)
+        current = (
+            unpin(verdicts, key)
+            .groupBy(*key)
+            .agg(F.expr("bool_or(outdated) AS outdated"))
+            .where("NOT outdated")
+        )
+        return self._new.join(current, key, "left_anti").drop(*key).unionByName(self._keyless)
 
     def merge(self, new_versions: DataFrame) -> DataFrame:
-        """The next history, given ``new_versions()``, however many open versions a key has."""
-        successors = self._keyed(new_versions).alias("new")
+        """The next history, however many open versions a key has.
+
+        It reads the result of ``new_versions`` twice, so that should have been written down.
+        """
         columns = [
             "new.valid_from AS valid_to" if name.lower() == "valid_to" else f"old.{quote(name)}"
             for name in self.history.columns
         ]
-        ended = self._old.join(successors, self._same_key & F.expr(self.changed), "left")
+        ended = self._pair(self._old, self._keyed(new_versions), "left", self.changed)
         return union_all(
             [self.history.where(f"NOT {self._can_close}"), ended.selectExpr(*columns), new_versions]
         )
@@ -165,7 +172,7 @@ class SnapshotRun:
         end in ``valid_to``. ``unique_key`` is the key, as a struct if it has several parts.
         """
         closing = {"scd_id": "old.scd_id", "valid_to": "new.valid_from AS valid_to"}
-        updates = self._old.join(self._new, self._same_key & F.expr(self.changed)).selectExpr(
+        updates = self._pair(self._old, self._new, "inner", self.changed).selectExpr(
             *(closing.get(name.lower(), f"new.{quote(name)}") for name in self.history.columns)
         )
         key = self.key[0] if len(self.key) == 1 else f"struct({', '.join(self.key)})"
@@ -176,8 +183,7 @@ class SnapshotRun:
 
     def open_beside_source(self, found: str) -> DataFrame:
         """Every open version as ``old``, its source row as ``new``, and whether there is one."""
-        old = self._keyed(self.history.where("valid_to IS NULL")).alias("old")
-        joined = old.join(self._new, self._same_key, "left")
+        joined = self._pair(self._keyed(self.history.where("valid_to IS NULL")), self._new, "left")
         return joined.withColumn(found, F.expr("new._key0 IS NOT NULL"))
 
     @property
@@ -185,8 +191,8 @@ class SnapshotRun:
         return [f"_key{place}" for place in range(len(self.key))]
 
     @property
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"old.{name} = new.{name}" for name in self._key_names))
+    def _same_key(self) -> str:
+        return " AND ".join(f"old.{name} = new.{name}" for name in self._key_names)
 
     @property
     def _can_close(self) -> str:
@@ -194,11 +200,20 @@ class SnapshotRun:
 
     @property
     def _old(self) -> DataFrame:
-        return self._keyed(self.history.where(self._can_close)).alias("old")
+        return self._keyed(self.history.where(self._can_close))
 
     @property
     def _new(self) -> DataFrame:
-        return self._keyed(self.offered.where(all_present(self.key))).alias("new")
+        return self._keyed(self.offered.where(all_present(self.key)))
+
+    @property
+    def _keyless(self) -> DataFrame:
+        return self.offered.where(f"NOT {all_present(self.key)}")
+
+    def _pair(self, old: DataFrame, new: DataFrame, how: str, condition: str = "true") -> DataFrame:
+        old, new = salt_hot_keys(old, self._key_names, new, self._key_names)
+        on = F.expr(f"{self._same_key} AND old.{SALT} = new.{SALT} AND {condition}")
+        return old.alias("old").join(new.alias("new"), on, how)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         keys = (f"{sql} AS {name}" for sql, name in zip(self.key, self._key_names))
@@ -213,18 +228,15 @@ def snapshot(
 ) -> DataFrame:
     """The history after one more look at its source."""
     run = SnapshotRun.of(history, source, strategy, run_at)
-    return run.merge(run.new_versions())
+    return run.merge(materialize(run.new_versions()))
 
 
 def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """End the open versions that 'update' rows name, at the earliest end given for each."""
-    updates = changes.where("change_type = 'update'").selectExpr("scd_id AS _closes", "valid_to")
-    ends = aggregate_for_join(updates, ["_closes"], F.expr("min(valid_to) AS _end"))
-    ended = (
-        history.where("valid_to IS NULL")
-        .join(ends, F.expr("scd_id = _closes"), "left")
-        .withColumn("valid_to", F.col("_end"))
-    )
+    updates = changes.where("change_type = 'update'")
+    ends = updates.groupBy("scd_id").agg(F.expr("min(valid_to) AS valid_to"))
+    still_open = history.where("valid_to IS NULL").drop("valid_to")
+    ended = balanced_join(still_open, ends, ["scd_id"], "left")
     return history.where("valid_to IS NOT NULL").unionByName(align_columns(ended, history.schema))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.keys import Key, key_parts
 from tablewright.functions.sql import name_list, quote_all
-from tablewright.operators.joins import aggregate_for_join, flag_matches, matching, not_matching
+from tablewright.operators.joins import flag_matches, matching, not_matching
 from tablewright.operators.rows import latest_per_key
+from tablewright.operators.skew import unpin
 
 EFFECT = "_effect"
 DELETED, KEPT, INSERTED = -1, 0, 1
@@ -51,7 +52,8 @@ def newer_rows(
     """
     position = f"struct({name_list(order_by)})"
     contested = matching(stored.select(*quote_all(dict.fromkeys([*key, *order_by]))), batch, key)
-    reached = aggregate_for_join(contested, key, F.expr(f"max({position}) AS _reached"))
+    furthest = F.expr(f"max({position}) AS _reached")
+    reached = unpin(contested, key).groupBy(*quote_all(key)).agg(furthest)
     return (
         latest_per_key(batch, key, order_by)
         .join(reached, list(key), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.sql import as_column, quote
 from tablewright.functions.values import exact_text
+from tablewright.operators.skew import balanced_join
 from tablewright.scratch import materialize
 
 
@@ -63,7 +64,7 @@ def drift_from_full_refresh(
         .agg(F.expr("max(time) AS latest"))
         .select("run", F.max("latest").over(earlier_runs).alias("mark"))
     )
-    passed = later.join(marks, "run").selectExpr(
+    passed = balanced_join(later, marks, ["run"], "inner").selectExpr(
         "key", "time", "time IS NOT NULL AND (mark IS NULL OR time > mark) AS loaded"
     )
     return (

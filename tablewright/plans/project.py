@@ -86,9 +86,7 @@ class Build:
     def stored(self, name: str) -> DataFrame | None:
         """What an incremental model holds so far, or ``None`` if this run builds it anew."""
         table = Table(self.spark, f"{self.schema}.{name}")
-        description = table.recover()
-        maintained = description and description.kind == "table" and not self.full_refresh
-        return table.read() if maintained else None
+        return table.read() if table.recover().is_table and not self.full_refresh else None
 
     def claim(self, name: str) -> str:
         """The full name under which the step ``name`` is stored, and found by later steps."""

@@ -13,7 +13,7 @@ from tablewright.layout import Layout
 from tablewright.operators.contracts import Contract
 from tablewright.operators.data_tests import ColumnTest, DataTest, Thresholds, run_column_tests
 from tablewright.operators.snapshots import Strategy
-from tablewright.plans.project import Build, Query, StepResult
+from tablewright.plans.project import Build, Query, Step, StepResult
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.seeds import load_seed
 from tablewright.sinks.snapshots import SnapshotTable
@@ -34,7 +34,7 @@ class Seed:
     def run(self, build: Build) -> list[StepResult]:
         """Load the files."""
         load = load_seed(Table(build.spark, build.claim(self.name)), self.path, self.column_types)
-        return [StepResult(self.name, self.kind, "success", load.loaded, f"{load.rejected} rejected")]
+        return _success(self, load.loaded, f"{load.rejected} records rejected")
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class EphemeralModel:
     def run(self, build: Build) -> list[StepResult]:
         """Make the name known."""
         build.ephemeral[self.name] = self.query
-        return [StepResult(self.name, self.kind, "success")]
+        return _success(self)
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class ViewModel:
         """Store the view."""
         query = build.standalone_sql(self.query)
         write_view(build.spark, build.claim(self.name), query, self.contract)
-        return [StepResult(self.name, self.kind, "success")]
+        return _success(self)
 
 
 @dataclass(frozen=True)
@@ -79,9 +79,9 @@ class TableModel:
 
     def run(self, build: Build) -> list[StepResult]:
         """Publish the table."""
-        rows = build.evaluate(self.query)
-        table = Table(build.spark, build.claim(self.name), contract=self.contract, layout=self.layout)
-        return [StepResult(self.name, self.kind, "success", table.replace(rows).rows_inserted)]
+        rows, name = build.evaluate(self.query), build.claim(self.name)
+        table = Table(build.spark, name, contract=self.contract, layout=self.layout)
+        return _success(self, table.replace(rows).rows_inserted)
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,8 @@ class IncrementalModel:
     """A query whose result is one more batch for a table on every build.
 
     The query can ask ``build.stored(name)`` what the table holds so far. With ``run_column``, its
-    result is a feed of runs instead, each of which is applied once. ``initial`` is what a new or
-    fully refreshed table starts with.
+    result is a ``Feed`` of runs instead, ``fixed`` or not, each of which is applied once.
+    ``initial`` is what a new or fully refreshed table starts with.
     """
 
     kind: ClassVar[str] = "incremental"
@@ -98,6 +98,7 @@ class IncrementalModel:
     query: Query
     key: Key = None
     run_column: str | None = None
+    fixed: bool = False
     initial: Query | None = None
     collation: str | None = None
     contract: Contract | None = None
@@ -110,12 +111,13 @@ class IncrementalModel:
         table = IncrementalTable(build.spark, build.claim(self.name), self.key, **options)
         writes = []
         if anew and (self.initial or self.run_column):
-            writes.append(table.replace(build.evaluate(self.initial) if self.initial else rows.limit(0)))
+            start = build.evaluate(self.initial) if self.initial else rows.limit(0)
+            writes.append(table.replace(start))
         if self.run_column:
-            writes.extend(table.apply_runs(Feed(rows, self.run_column)).values())
+            writes.extend(table.apply_runs(Feed(rows, self.run_column, self.fixed)).values())
         else:
             writes.append(table.apply(rows, full_refresh=anew and not writes))
-        return [StepResult(self.name, self.kind, "success", sum(w.rows_inserted for w in writes))]
+        return _success(self, sum(write.rows_inserted for write in writes))
 
 
 @dataclass(frozen=True)
@@ -130,10 +132,23 @@ class Snapshot:
 
     def run(self, build: Build) -> list[StepResult]:
         """Record the changes. A full refresh does not touch a history."""
-        rows = build.evaluate(self.query)
-        history = SnapshotTable(build.spark, build.claim(self.name), self.strategy, layout=self.layout)
-        written = history.apply(rows, build.run_at)
-        return [StepResult(self.name, self.kind, "success", written.rows_inserted)]
+        rows, name = build.evaluate(self.query), build.claim(self.name)
+        history = SnapshotTable(build.spark, name, self.strategy, layout=self.layout)
+        return _success(self, history.apply(rows, build.run_at).rows_inserted)
+
+
+@dataclass(frozen=True)
+class Statement:
+    """Any SQL statement to run between other steps, such as a setting, a comment or a grant."""
+
+    kind: ClassVar[str] = "statement"
+    name: str
+    sql: str
+
+    def run(self, build: Build) -> list[StepResult]:
+        """Run the statement."""
+        build.spark.sql(build.standalone_sql(self.sql))
+        return _success(self)
 
 
 @dataclass(frozen=True)
@@ -172,6 +187,10 @@ class QueryTest:
         return [result]
 
 
+def _success(step: Step, n_rows: int | None = None, message: str | None = None) -> list[StepResult]:
+    return [StepResult(step.name, step.kind, "success", n_rows, message)]
+
+
 def _test_result(verdict: Row) -> StepResult:
     status = "fail" if verdict.should_error else "warn" if verdict.should_warn else "pass"
     failures = None if verdict.failures is None else int(verdict.failures)

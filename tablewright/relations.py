@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablewright.functions.sql import quote, text_literal
-from tablewright.layout import Layout
+from tablewright.functions.sql import name_list, quote, text_literal
+from tablewright.layout import Layout, without_folders
+
+# With this table option, an overwrite replaces only the partitions that it has rows for.
+_DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,8 @@ class Relation:
         parts = [part.strip("`") for part in name.split(".")]
         if len(parts) > 2 or not all(parts):
             raise ValueError(f"a relation is named 'schema.name' or 'name', not {name!r}")
-        return cls(spark, parts[0] if len(parts) == 2 else spark.catalog.currentDatabase(), parts[-1])
+        schema = parts[0] if len(parts) == 2 else spark.catalog.currentDatabase()
+        return cls(spark, schema, parts[-1])
 
     def __str__(self) -> str:
         return f"{self.schema}.{self.name}"
@@ -52,6 +57,14 @@ class Relation:
         """The relation in the same schema whose name is this one's with ``suffix`` added."""
         return replace(self, name=self.name + suffix)
 
+    def scan(self) -> DataFrame:
+        """The rows with all their columns, hidden folder columns too."""
+        return self.spark.table(self.sql)
+
+    def read(self) -> DataFrame:
+        """The rows as they were written."""
+        return without_folders(self.scan())
+
     def exists(self) -> bool:
         """Whether a table or view has this name."""
         return self.spark.catalog.tableExists(self.sql)
@@ -86,11 +99,33 @@ class Relation:
         if not self.spark.catalog.databaseExists(quote(self.schema)):
             create_schema(self.spark, self.schema)
 
-    def drop(self) -> None:
-        """Drop the table or view, if there is one."""
-        if kind := self.kind():
+    def create_table(self, schema: StructType, description: Description) -> None:
+        """Create an empty Parquet table with a resolved layout."""
+        layout = description.layout
+        folders = [f"{quote(name)} STRING" for name in layout.folder_columns]
+        columns = ", ".join([schema.toDDL(), *folders])
+        clauses = [f"CREATE TABLE {self.sql} ({columns}) USING parquet"]
+        if layout.partition_by:
+            clauses.append(f"OPTIONS {_settings(_DYNAMIC_OVERWRITE)}")
+            clauses.append(f"PARTITIONED BY ({name_list(layout.partition_by)})")
+        if layout.bucket_by:
+            key = name_list(layout.bucket_by)
+            clauses.append(f"CLUSTERED BY ({key}) INTO {layout.buckets} BUCKETS")
+        if description.comment:
+            clauses.append(f"COMMENT {text_literal(description.comment)}")
+        if description.properties:
+            clauses.append(f"TBLPROPERTIES {_settings(description.properties)}")
+        self.spark.sql(" ".join(clauses))
+
+    def drop(self, kind: str | None = None) -> None:
+        """Drop the table or view, if there is one. Giving its ``kind`` saves looking that up."""
+        if kind := kind or self.kind():
             self.spark.sql(f"DROP {kind} {self.sql}")
 
+    def truncate(self) -> None:
+        """Remove all rows."""
+        self.spark.sql(f"TRUNCATE TABLE {self.sql}")
+
     def rename(self, target: Relation, description: Description) -> None:
         """Give the relation the free name ``target``. No row is written again."""
         self.spark.sql(f"ALTER {description.kind} {self.sql} RENAME TO {target.sql}")
@@ -106,10 +141,28 @@ class Relation:
         if (description or self.describe()).layout.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.sql} SYNC PARTITIONS")
 
+    def drop_partitions(self, partitions: Sequence[Mapping[str, str | None]]) -> None:
+        """Drop partitions, each given by the text of its values."""
+        if partitions:
+            self._alter(f"DROP IF EXISTS {', '.join(map(_partition, partitions))}")
+
+    def overwrite_dynamically(self, description: Description) -> None:
+        """Give a table that was created elsewhere the option that ``create_table`` sets."""
+        if not _DYNAMIC_OVERWRITE.items() <= description.options.items():
+            self._alter(f"SET SERDEPROPERTIES {_settings(_DYNAMIC_OVERWRITE)}")
+            self.spark.catalog.refreshTable(self.sql)
+
     def set_properties(self, properties: Mapping[str, object]) -> None:
         """Set table properties, all at once."""
         if properties:
-            self.spark.sql(f"ALTER TABLE {self.sql} SET TBLPROPERTIES {settings_list(properties)}")
+            self._alter(f"SET TBLPROPERTIES {_settings(properties)}")
+
+    def unset_properties(self, keys: Sequence[str]) -> None:
+        """Remove table properties."""
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(text_literal, keys))})")
+
+    def _alter(self, action: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql} {action}")
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -118,7 +171,14 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}{place}")
 
 
-def settings_list(settings: Mapping[str, object]) -> str:
-    """Keys and values as SQL's ``('key' = 'value', ...)``."""
+def _partition(values: Mapping[str, str | None]) -> str:
+    pairs = (
+        f"{quote(name)} = {'NULL' if value is None else text_literal(value)}"
+        for name, value in values.items()
+    )
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _settings(settings: Mapping[str, object]) -> str:
     pairs = (f"{text_literal(key)} = {text_literal(value)}" for key, value in settings.items())
     return f"({', '.join(pairs)})"

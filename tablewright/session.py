@@ -25,7 +25,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tablewright").config(map=SETTINGS | dict(settings or {}))
+    settings = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tablewright").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

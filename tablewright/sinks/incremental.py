@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewright.errors import RelationError
 from tablewright.functions.collation import fastest_key
 from tablewright.functions.keys import Key, key_parts
 from tablewright.functions.sql import quote_all
 from tablewright.functions.types import declared_schema
-from tablewright.layout import Layout, folder_source
+from tablewright.layout import folder_source
 from tablewright.operators.columns import align_columns, widen_schema
+from tablewright.operators.constraints import Neighbours
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.upsert import (
     DELETED,
     EFFECT,
     INSERTED,
     KEPT,
-    affected_groups,
     newer_rows,
-    refresh_groups,
     surviving_rows,
     upsert,
     upsert_effects,
 )
-from tablewright.relations import Description
 from tablewright.scratch import Scratch
-from tablewright.sinks.tables import Table, WriteResult
-from tablewright.sources.feeds import LAST_RUN, Batch, Feed
-
-_APPENDING = "tablewright.appending"
+from tablewright.sinks.tables import Table
+from tablewright.sinks.target import Target, WriteResult
+from tablewright.sources.feeds import Batch, Feed
 
 
 class IncrementalTable(Table):
@@ -66,8 +61,8 @@ class IncrementalTable(Table):
         self.key = key_parts(key)
         self.collation = collation
         self.latest_by = latest_by
-        if latest_by and (collation or not self.key):
-            raise ValueError("latest_by needs a key that compares exactly")
+        if latest_by and (collation or not _names(key)):
+            raise ValueError("latest_by needs a key of plain columns that compare exactly")
 
     def apply(self, rows: DataFrame | Batch, *, full_refresh: bool = False) -> WriteResult:
         """Apply one batch, which may itself read this table.
@@ -76,37 +71,13 @@ class IncrementalTable(Table):
         full refresh. Otherwise its columns match by name, extra ones are dropped, and the table's
         types widen to fit it.
         """
-        batch, description = Batch.of(rows), self.recover()
-        if full_refresh or description is None or description.kind == "view":
+        batch, target = Batch.of(rows), self.recover()
+        if full_refresh or not target.is_table:
             if self.latest_by:
                 batch = Batch(latest_per_key(batch.rows, self.key, self.latest_by), batch.run)
             return self.replace(batch)
-
-        stored, batch = self.read(), batch.transform(self._conform)
-        schema = widen_schema(stored, batch.rows)
-        batch = batch.transform(lambda rows: align_columns(rows, schema))
-        if widens := schema != declared_schema(stored):
-            stored = align_columns(stored, schema)
-        if self.latest_by:
-            batch = Batch(newer_rows(stored, batch.rows, self.key, self.latest_by), batch.run)
-
         with Scratch(self.spark) as scratch:
-            if self.key or self.contract or self.audit or batch.run:
-                batch = batch.fix(scratch)
-            if batch.known_empty and not widens:
-                self.relation.set_properties(batch.progress)
-                return WriteResult()
-            key = fastest_key(self.key, self.collation, batch.rows, stored)
-            self._before_change(stored, batch.rows, key)
-            if not widens and not key:
-                return self._append(batch, description)
-            if not widens and description.layout.partition_by:
-                return self._upsert_partitions(batch, key, description)
-            effects = upsert_effects(stored, batch.rows, key)
-            properties = {**description.properties, **batch.progress}
-            properties.pop(_APPENDING, None)
-            wanted = replace(description, properties=properties)
-            return self._rebuild(effects, wanted, description, schema=schema, checked=True)
+            return self._increment(target, batch.transform(self._conform), scratch)
 
     def apply_runs(self, feed: Feed) -> dict[object, WriteResult]:
         """Apply each run of the feed that the table has not had yet, and report on each."""
@@ -118,121 +89,78 @@ class IncrementalTable(Table):
                 self.apply(feed.empty_batch())
             return {batch.run.value: self.apply(batch) for batch in batches}
 
-    def recover(self) -> Description | None:
-        """As for ``Table``, and find out whether an append that was under way took effect."""
-        description = super().recover()
-        append = json.loads(description.properties.get(_APPENDING, "{}")) if description else {}
-        if "run" not in append:
-            return description
-        n_rows = self.read().count()
-        if n_rows not in (append["rows_before"], append["rows_after"]):
-            raise RelationError(
-                f"{self.relation} holds only part of run {append['run']} and needs to be dropped"
-                " and built again"
-            )
-        applied = {LAST_RUN: append["run"]} if n_rows == append["rows_after"] else {}
-        self.relation.set_properties({**applied, _APPENDING: json.dumps({"rows_after": n_rows})})
-        return self.relation.describe()
+    def _increment(self, target: Target, batch: Batch, scratch: Scratch) -> WriteResult:
+        """Fit the batch to the existing table, and write it in the cheapest way that will do."""
+        stored = self.read()
+        schema = widen_schema(stored, batch.rows)
+        batch = batch.transform(lambda rows: align_columns(rows, schema))
+        if widens := schema != declared_schema(stored):
+            stored = align_columns(stored, schema)
+        if self.latest_by:
+            batch = Batch(newer_rows(stored, batch.rows, self.key, self.latest_by), batch.run)
+        if self._reads_batches_twice or batch.run:
+            batch = batch.fix(scratch)
+        if batch.known_empty and not widens:
+            return target.skip(batch.run)
+
+        key = fastest_key(self.key, self.collation, batch.rows, stored)
+        self._before_change(stored, batch.rows, key)
+        if widens or (key and not target.layout.partition_by):
+            return self._rewrite(target, stored, batch, key, schema)
+        if key:
+            return self._upsert_partitions(target, batch, key)
+        self._audit(batch.rows)
+        return target.append(batch.rows, batch.run)
+
+    @property
+    def _reads_batches_twice(self) -> bool:
+        return bool(self.key or self.contract or self.audit)
 
     def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
+        """The last step before a batch changes the stored rows."""
         if self.contract:
-            self.contract.enforce(batch, surviving_rows(stored, batch, key))
-
-    def _append(self, batch: Batch, description: Description) -> WriteResult:
-        """Append a batch, exactly once if it belongs to a run.
-
-        Rows and progress cannot be published together here. So the row counts before and after
-        are noted first, and after a stop the table's actual count tells which side it is on.
-        """
-        self._audit(batch.rows)
-        known = json.loads(description.properties.get(_APPENDING, "{}"))
-        if not batch.run:
-            self.relation.set_properties({_APPENDING: "{}"} if known else {})
-            return self._insert(self.relation, batch.rows, description.layout)
-        before = known["rows_after"] if known else self.read().count()
-        after = {"rows_after": before + batch.rows.count()}
-        intent = {"run": batch.run.text, "rows_before": before, **after}
-        self.relation.set_properties({_APPENDING: json.dumps(intent)})
-        result = self._insert(self.relation, batch.rows, description.layout)
-        self.relation.set_properties({**batch.progress, _APPENDING: json.dumps(after)})
-        return result
-
-    def _upsert_partitions(self, batch: Batch, key: Key, description: Description) -> WriteResult:
+            self._enforce(batch, Neighbours(surviving_rows(stored, batch, key), _names(key)))
+
+    def _rewrite(
+        self, target: Target, stored: DataFrame, batch: Batch, key: Key, schema: StructType
+    ) -> WriteResult:
+        rows, bucket_by = batch.rows, target.layout.bucket_by
+        if bucket_by and set(bucket_by) == set(_names(key)):
+            # A merge join takes the stored rows bucket by bucket, so only the batch has to move.
+            stored, rows = stored.hint("merge"), target.layout.distribute(rows)
+            target = target.without_gathering()
+        return target.rewrite(upsert_effects(stored, rows, key), schema, batch.run, self.audit)
+
+    def _upsert_partitions(self, target: Target, batch: Batch, key: Key) -> WriteResult:
         """Rewrite only the partitions that lose or gain rows.
 
         A key can move between partitions, so these are found by a pass over the table's key
         columns. If the key determines the partition, that pass reads only the batch's partitions.
         """
-        layout = description.layout
-        stored, rows = self.spark.table(self.relation.sql), layout.with_folders(batch.rows)
-        if self._key_determines_partition(layout):
+        layout = target.layout
+        stored, rows = self.relation.scan(), layout.with_folders(batch.rows)
+        if set(map(folder_source, layout.partition_by)) <= set(_names(key)):
             stored = stored.where(layout.is_in(layout.partitions_of(rows)))
         tallies = {"kept": KEPT, "inserted": INSERTED, "deleted": DELETED}
         touched = (
             upsert_effects(stored, rows, key)
-            .groupBy(layout.partition().alias("partition"))
+            .groupBy(*quote_all(layout.partition_by))
             .agg(*(F.expr(f"count_if({EFFECT} = {e}) AS {name}") for name, e in tallies.items()))
             .where("inserted + deleted > 0")
+            .select(layout.partition().alias("partition"), *tallies)
             .collect()
         )
-        carried = stored.where(layout.is_in([row.partition for row in touched if row.kept]))
-        self._replace_partitions(
-            upsert(carried, rows, key),
-            [row.partition.asDict() for row in touched if row.kept + row.inserted == 0],
-            description,
-            batch.progress,
+        carried = stored.where(layout.is_in(row.partition for row in touched if row.kept))
+        emptied = [row.partition for row in touched if row.kept + row.inserted == 0]
+        target.replace_partitions(upsert(carried, rows, key), emptied, batch.run, self.audit)
+        return WriteResult(
+            rows_inserted=sum(row.inserted for row in touched),
+            rows_deleted=sum(row.deleted for row in touched),
+            partitions=[row.partition for row in touched],
         )
-        return WriteResult(sum(row.inserted for row in touched), sum(row.deleted for row in touched))
-
-    def _key_determines_partition(self, layout: Layout) -> bool:
-        names = {part.lower() for part in self.key if isinstance(part, str)}
-        sources = {folder_source(name).lower() for name in layout.partition_by}
-        return sources <= names and not self.collation
-
-
-class SummarizedTable(IncrementalTable):
-    """An incremental table with a summary, of which a batch recomputes only the groups it affects.
-
-    The summary is published just before the detail. Applying a batch again after a stop between
-    the two finds the same groups, whereas the other order would lose those that rows have left.
-
-    Args:
-        summary: The table that holds the summary.
-        group_by: Its grouping columns.
-        aggregates: Its other columns, as aggregates over the detail.
-        where: A SQL condition on the grouping columns, for the groups to keep.
-        options: As for ``IncrementalTable``.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        key: Key,
-        *,
-        summary: Table,
-        group_by: Sequence[str],
-        aggregates: Sequence[Column],
-        where: str = "true",
-        **options,
-    ) -> None:
-        super().__init__(spark, name, key, **options)
-        self.summary = summary
-        self.group_by = group_by
-        self.aggregates = aggregates
-        self.where = where
-
-    def replace(self, rows: DataFrame | Batch) -> WriteResult:
-        """Replace the detail and summarise all of it."""
-        result = super().replace(rows)
-        groups = self.read().where(self.where).groupBy(*quote_all(self.group_by))
-        self.summary.replace(groups.agg(*self.aggregates))
-        return result
 
-    def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
-        super()._before_change(stored, batch, key)
-        groups = affected_groups(stored, batch, key, self.group_by)
-        detail = upsert(stored, batch, key)
-        self.summary.replace(
-            refresh_groups(self.summary.read(), detail, groups.where(self.where), self.aggregates)
-        )
+def _names(key: Key) -> list[str]:
+    """The key's parts if all are given as text, and otherwise nothing."""
+    parts = key_parts(key)
+    return parts if all(isinstance(part, str) for part in parts) else []

@@ -17,9 +17,9 @@ from tablewright.layout import folder_source, without_folders
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.snapshots import SnapshotRun, Strategy, apply_changes, open_versions
 from tablewright.operators.upsert import EFFECT, INSERTED, KEPT
-from tablewright.relations import Description
 from tablewright.scratch import Scratch
-from tablewright.sinks.tables import Table, WriteResult
+from tablewright.sinks.tables import Table
+from tablewright.sinks.target import Target, WriteResult
 from tablewright.sources.feeds import Batch, Feed
 
 
@@ -67,76 +67,72 @@ class SnapshotTable(Table):
         helpers = {extracts.run_column, *latest_by} - {self.strategy.version_time}
 
         def current(rows: DataFrame) -> DataFrame:
-            key = self.strategy.key
-            return latest_per_key(rows, key, latest_by, keep_null_keys=keep_null_keys).drop(*helpers)
+            return latest_per_key(rows, self.strategy.key, latest_by, keep_null_keys).drop(*helpers)
 
         with self.pending_runs(extracts) as batches:
             results, sound = {}, not self.relation.exists()
             if sound and not batches:
                 self.apply(current(extracts.empty_batch().rows))
             for batch in batches:
-                run = batch.run
-                results[run.value], sound = self._record(batch.transform(current), run.literal, sound)
+                extract, run = batch.transform(current), batch.run
+                results[run.value], sound = self._record(extract, run.literal, keys_checked=sound)
         return results
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Apply a change set that an earlier run staged."""
-        description = self._existing()
-        merged = apply_changes(self._usual_names(self.read()), changes)
-        self._rebuild(self._own_names(merged), description, description)
+        target = self._existing()
+        merged = self._own_names(apply_changes(self._usual_names(self.read()), changes))
+        target.rewrite(merged, declared_schema(merged), None, self._check_whole)
 
     def _record(
         self, source: Batch, run_at: datetime | Column, keys_checked: bool
     ) -> tuple[WriteResult, bool]:
-        """Run one snapshot, and tell whether every key is known to have one open version."""
-        description = self.recover()
-        if description and description.kind != "table":
-            raise RelationError(f"{self.relation} is a view, and a history must be a table")
-        if description:
+        """Run one snapshot, and tell whether no key has more than one open version afterwards."""
+        target = self.recover()
+        if target.is_table:
             history = self._usual_names(self.read())
-        else:
+        elif target.description is None:
             history = open_versions(source.rows, self.strategy, run_at).limit(0)
+        else:
+            raise RelationError(f"{self.relation} is a view, and a history must be a table")
         run = SnapshotRun.of(history, source.rows, self.strategy, run_at)
         repeated, damaged = (0, 0) if keys_checked else run.repeated_keys()
         if repeated:
             raise ConstraintViolation({"unique snapshot key": repeated})
-        if description is None:
+        if not target.is_table:
             return self.replace(Batch(self._own_names(run.offered), source.run)), True
 
         schema = declared_schema(self._own_names(run.history))
         run = replace(run, history=_mark(run.history, KEPT), offered=_mark(run.offered, INSERTED))
-        if not damaged and not self._is_divided_by_end(description):
-            return self._rewrite(run.merge_one_to_one(), schema, source, description), True
+        if not damaged and not self._is_divided_by_end(target):
+            merged = self._own_names(run.merge_one_to_one())
+            return target.rewrite(merged, schema, source.run, self._check_whole), True
         with Scratch(self.spark) as scratch:
             # Both the closing and the inserting follow from these rows, evaluated only once.
             added = Batch(run.new_versions(), source.run).fix(scratch)
-            return self._add_versions(run, added, schema, description), not damaged
+            return self._add_versions(target, run, added, schema), not damaged
 
     def _add_versions(
-        self, run: SnapshotRun, added: Batch, schema: StructType, description: Description
+        self, target: Target, run: SnapshotRun, added: Batch, schema: StructType
     ) -> WriteResult:
         same_columns = schema.simpleString() == declared_schema(self.read()).simpleString()
         if same_columns and added.known_empty:
-            self.relation.set_properties(added.progress)
-            return WriteResult()
-        if not (same_columns and self._is_divided_by_end(description)):
-            return self._rewrite(run.merge(added.rows), schema, added, description)
-        layout = description.layout
+            return target.skip(added.run)
+        if not (same_columns and self._is_divided_by_end(target)):
+            merged = self._own_names(run.merge(added.rows))
+            return target.rewrite(merged, schema, added.run, self._check_whole)
+        # Versions leave the partition without an end, for those of their successors' starts.
         ends = added.rows.selectExpr("explode(array(valid_from, valid_to)) AS valid_to")
-        touched = layout.is_in(layout.partitions_of(self._own_names(ends)))
-        recent = without_folders(self.spark.table(self.relation.sql).where(touched))
-        merged = replace(run, history=_mark(self._usual_names(recent), KEPT)).merge(added.rows)
-        self._replace_partitions(self._own_names(merged.drop(EFFECT)), [], description, added.progress)
-        return WriteResult(added.rows.count())
-
-    def _rewrite(
-        self, history: DataFrame, schema: StructType, batch: Batch, description: Description
-    ) -> WriteResult:
-        wanted = replace(description, properties={**description.properties, **batch.progress})
-        return self._rebuild(self._own_names(history), wanted, description, schema=schema)
-
-    def _is_divided_by_end(self, description: Description) -> bool:
-        sources = [folder_source(name) for name in description.layout.partition_by]
+        touched = target.layout.partitions_of(self._own_names(ends))
+        recent = without_folders(self.relation.scan().where(target.layout.is_in(touched)))
+        run = replace(run, history=_mark(self._usual_names(recent), KEPT))
+        merged = self._own_names(run.merge(added.rows).drop(EFFECT))
+        target.replace_partitions(merged, [], added.run, self.audit)
+        return WriteResult(added.rows.count(), partitions=touched)
+
+    def _is_divided_by_end(self, target: Target) -> bool:
+        """Whether a run can leave partitions unread. A contract's keys would need all of them."""
+        sources = [folder_source(name) for name in target.layout.partition_by]
         return sources == [self.column_names.get("valid_to", "valid_to")] and not self.contract
 
     def _usual_names(self, rows: DataFrame) -> DataFrame:

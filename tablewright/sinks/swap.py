@@ -35,7 +35,8 @@ def exchange(
     except Exception:
         settle_swap(live)
         raise
-    backup.drop()
+    if replaced:
+        backup.drop(replaced.kind)
 
 
 def settle_swap(live: Relation) -> bool:

@@ -1,56 +1,28 @@
-"""Stored tables.
-
-A write goes to a staging table first and is audited there, so a failed or refused one leaves the
-published table as it was. Every leftover is a table in the catalog with a known name, which lets
-the next write clear or finish it without any state of its own.
-"""
+"""Stored tables."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.errors import RelationError
-from tablewright.functions.sql import Expression, quote, quote_all, text_literal
+from tablewright.functions.sql import Expression
 from tablewright.functions.types import declared_schema
-from tablewright.layout import Layout, without_folders
+from tablewright.layout import Layout
 from tablewright.operators.columns import align_columns, update_column
+from tablewright.operators.constraints import Neighbours
 from tablewright.operators.contracts import Contract
-from tablewright.operators.upsert import DELETED, EFFECT, INSERTED
-from tablewright.relations import Description, Relation, settings_list
+from tablewright.relations import Description, Relation
 from tablewright.scratch import Scratch
-from tablewright.sinks.swap import exchange, settle_swap
-from tablewright.sources.feeds import LAST_RUN, Batch, Feed
-
-STAGE = "__stage"
-PENDING = "__pending"
-
-_OWN_PROPERTIES = "tablewright."
-_EMPTIED = "tablewright.emptied_partitions"
-# With this table option, an overwrite replaces only the partitions that it has rows for.
-_DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
-
-Audit = Callable[[DataFrame], None]
-Partition = Mapping[str, str | None]
-
-
-@dataclass(frozen=True)
-class WriteResult:
-    """How many rows a write affected. A write that fails raises an error instead."""
-
-    rows_inserted: int = 0
-    rows_deleted: int = 0
-    status: str = "SUCCESS"
+from tablewright.sinks.target import Audit, Target, WriteResult
+from tablewright.sources.feeds import Batch, Feed
 
 
 class Table:
-    """A Parquet table in the catalog.
+    """A Parquet table in the catalog. A failed or refused write leaves it as it was.
 
     Args:
         name: ``"schema.table"``. A missing schema is created.
@@ -76,12 +48,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The published rows. Read again after a write: the files of this result may be gone."""
-        return without_folders(self.spark.table(self.relation.sql))
+        return self.relation.read()
+
+    def recover(self) -> Target:
+        """Clear or finish whatever a stopped write left behind. Every write does this first."""
+        target = Target.open(self.relation)
+        return target.without_gathering() if target.is_table and not self.layout.gather else target
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless a relation of its name exists."""
-        if self.recover() is None:
-            self._create(self.relation, schema, Description("table", self.layout.resolve(schema)))
+        if self.recover().description is None:
+            self.relation.create_schema()
+            self.relation.create_table(schema, Description("table", self.layout.resolve(schema)))
 
     def replace(self, rows: DataFrame | Batch) -> WriteResult:
         """Publish ``rows`` as the whole table, in place of any table or view of its name.
@@ -89,44 +67,41 @@ class Table:
         The query runs once, and the contract's constraints are checked on what it wrote. A fixed
         batch is checked first instead, which spares a refused one the write.
         """
-        batch = Batch.of(rows)
-        rows = self._conform(batch.rows)
-        if batch.fixed and self.contract:
-            self.contract.enforce(rows)
-        wanted = Description("table", self.layout.resolve(rows.schema), batch.progress)
-        return self._rebuild(rows, wanted, self.recover(), checked=batch.fixed)
+        batch = Batch.of(rows).transform(self._conform)
+        if batch.fixed:
+            self._enforce(batch.rows)
+        audit = self._before_replacing if batch.fixed else self._check_whole
+        return self.recover().rebuild(batch.rows, self.layout, batch.run, audit)
 
     def append(self, rows: DataFrame) -> WriteResult:
         """Add rows to the existing table, matching columns by name and casting to its types."""
-        layout, stored = self._existing().layout, self.read()
+        target, stored = self._existing(), self.read()
         rows = align_columns(self._conform(rows), stored.schema)
         with Scratch(self.spark) as scratch:
             if self.contract or self.audit:
                 rows = scratch.materialize(rows)
-            if self.contract:
-                self.contract.enforce(rows, beside=stored)
+            self._enforce(rows, Neighbours(stored))
             self._audit(rows)
-            return self._insert(self.relation, rows, layout)
+            return target.append(rows)
+
+    def overwrite_partitions(self, rows: DataFrame) -> WriteResult:
+        """Replace the partitions that ``rows`` fall into. Doing it twice is doing it once."""
+        if self.contract:
+            raise RelationError("under a contract, replace partitions by a keyed incremental write")
+        target = self._existing()
+        rows = align_columns(rows, self.read().schema)
+        self._audit(rows)
+        return target.overwrite_partitions(rows)
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns. Any record of applied runs goes with the rows."""
-        own = [key for key in self._existing().properties if key.startswith(_OWN_PROPERTIES)]
-        self.spark.sql(f"TRUNCATE TABLE {self.relation.sql}")
-        if own:
-            keys = ", ".join(map(text_literal, own))
-            self.spark.sql(f"ALTER TABLE {self.relation.sql} UNSET TBLPROPERTIES ({keys})")
+        self._existing().truncate()
 
     def update(self, column: str, value: Expression, where: Expression | None = None) -> None:
         """Set a column to an expression, on all rows or those for which ``where`` is true."""
-        description = self._existing()
-        self._rebuild(update_column(self.read(), column, value, where), description, description)
-
-    def overwrite_partitions(self, rows: DataFrame) -> WriteResult:
-        """Replace the partitions that ``rows`` fall into. Doing it twice is doing it once."""
-        description = self._existing()
-        rows = align_columns(rows, self.read().schema)
-        self._audit(rows)
-        return self._overwrite(rows, description)
+        target, stored = self._existing(), self.read()
+        updated = update_column(stored, column, value, where)
+        target.rewrite(updated, declared_schema(stored), None, self._check_whole)
 
     @contextmanager
     def pending_runs(self, feed: Feed) -> Iterator[list[Batch]]:
@@ -135,146 +110,31 @@ class Table:
         That run is a table property, published together with its rows, so a job that is started
         again needs no other state. The batches can be read until the block ends.
         """
-        description = self.recover()
-        if description and LAST_RUN in description.properties:
-            feed = feed.after(description.properties[LAST_RUN])
+        last_run = self.recover().last_run
         with Scratch(self.spark) as scratch:
-            yield feed.batches(scratch)
-
-    def recover(self) -> Description | None:
-        """Clear or finish whatever a stopped write left behind, and describe the table."""
-        settle_swap(self.relation)
-        self.relation.sibling(STAGE).drop()
-        if pending := self.relation.sibling(PENDING).describe():
-            self._apply_pending(pending, self.relation.describe())
-        return self.relation.describe()
+            yield (feed.after(last_run) if last_run else feed).batches(scratch)
 
-    def _existing(self) -> Description:
-        description = self.recover()
-        if description is None or description.kind != "table":
+    def _existing(self) -> Target:
+        target = self.recover()
+        if not target.is_table:
             raise RelationError(f"{self.relation} is not an existing table")
-        return description
+        return target
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return self.contract.conform(rows) if self.contract else rows
 
+    def _enforce(self, rows: DataFrame, beside: Neighbours | None = None) -> None:
+        if self.contract:
+            self.contract.enforce(rows, beside)
+
     def _audit(self, rows: DataFrame) -> None:
         if self.audit:
             self.audit(rows)
 
-    def _rebuild(
-        self,
-        rows: DataFrame,
-        wanted: Description,
-        replaced: Description | None,
-        *,
-        schema: StructType | None = None,
-        checked: bool = False,
-    ) -> WriteResult:
-        """Write the whole table anew, by default in the types of ``rows``, and swap it in."""
-        with self._stage(rows, schema or declared_schema(rows), wanted, checked) as (stage, result):
-            exchange(stage, Description("table", wanted.layout), self.relation, replaced)
-        return result
-
-    def _replace_partitions(
-        self,
-        rows: DataFrame,
-        emptied: Sequence[Partition],
-        description: Description,
-        properties: Mapping[str, str],
-    ) -> None:
-        """Replace the partitions that the checked ``rows`` fall into, and drop ``emptied`` ones.
-
-        Spark replaces partitions one by one, and a stop in between would lose rows that exist
-        nowhere else. So the complete change is stored first. From the moment that it is renamed to
-        pending it counts as made, and ``recover`` applies it again if need be.
-        """
-        change = Description("table", properties={**properties, _EMPTIED: json.dumps(emptied)})
-        with self._stage(rows, declared_schema(rows), change, checked=True) as (stage, _):
-            stage.rename(self.relation.sibling(PENDING), change)
-        self._apply_pending(change, description)
-
-    def _apply_pending(self, change: Description, description: Description) -> None:
-        pending = self.relation.sibling(PENDING)
-        properties = {k: v for k, v in change.properties.items() if k.startswith(_OWN_PROPERTIES)}
-        self._overwrite(self.spark.table(pending.sql), description)
-        if emptied := json.loads(properties.pop(_EMPTIED)):
-            partitions = ", ".join(map(_partition_clause, emptied))
-            self.spark.sql(f"ALTER TABLE {self.relation.sql} DROP IF EXISTS {partitions}")
-        self.relation.set_properties(properties)
-        pending.drop()
+    def _check_whole(self, rows: DataFrame) -> None:
+        self._enforce(rows)
+        self._before_replacing(rows)
 
-    def _overwrite(self, rows: DataFrame, description: Description) -> WriteResult:
-        if not description.layout.partition_by:
-            raise RelationError(f"{self.relation} has no partitions")
-        if not _DYNAMIC_OVERWRITE.items() <= description.options.items():
-            options = settings_list(_DYNAMIC_OVERWRITE)
-            self.spark.sql(f"ALTER TABLE {self.relation.sql} SET SERDEPROPERTIES {options}")
-            self.spark.catalog.refreshTable(self.relation.sql)
-        return self._insert(self.relation, rows, description.layout, overwrite=True)
-
-    @contextmanager
-    def _stage(
-        self, rows: DataFrame, schema: StructType, wanted: Description, checked: bool
-    ) -> Iterator[tuple[Relation, WriteResult]]:
-        """Write and audit the staging table, and drop it if that or the caller's step fails."""
-        stage = self.relation.sibling(STAGE)
-        try:
-            # Created before it is filled, a half-written table is still one that can be dropped.
-            self._create(stage, schema, wanted)
-            result = self._insert(stage, rows, wanted.layout)
-            if self.contract and not checked:
-                self.contract.enforce(without_folders(self.spark.table(stage.sql)))
-            if self.audit:
-                self.audit(without_folders(self.spark.table(stage.sql)))
-            yield stage, result
-        except Exception:
-            stage.drop()
-            raise
-
-    def _create(self, relation: Relation, schema: StructType, wanted: Description) -> None:
-        folders = [f"{quote(name)} STRING" for name in wanted.layout.folder_columns]
-        columns = ", ".join([schema.toDDL(), *folders])
-        clauses = [f"CREATE TABLE {relation.sql} ({columns}) USING parquet", wanted.layout.clauses()]
-        if wanted.layout.partition_by:
-            clauses.append(f"OPTIONS {settings_list(_DYNAMIC_OVERWRITE)}")
-        if wanted.comment:
-            clauses.append(f"COMMENT {text_literal(wanted.comment)}")
-        if wanted.properties:
-            clauses.append(f"TBLPROPERTIES {settings_list(wanted.properties)}")
-        relation.create_schema()
-        self.spark.sql(" ".join(clauses))
-
-    def _insert(
-        self, relation: Relation, rows: DataFrame, layout: Layout, overwrite: bool = False
-    ) -> WriteResult:
-        """Write rows, except those that a column ``EFFECT`` marks as deleted, and count them.
-
-        The counting happens in the writing tasks, after the last shuffle. Only there is each row
-        counted exactly once when work is repeated for a lost executor.
-        """
-        effect = EFFECT if EFFECT in rows.columns else INSERTED
-        layout, observation = replace(layout, gather=self.layout.gather), Observation()
-        (
-            layout.distribute(layout.with_folders(rows))
-            .observe(
-                observation,
-                F.expr(f"count_if({effect} = {INSERTED}) AS rows_inserted"),
-                F.expr(f"count_if({effect} = {DELETED}) AS rows_deleted"),
-            )
-            .where(f"{effect} != {DELETED}")
-            .selectExpr(*quote_all(self.spark.table(relation.sql).columns))
-            .write.insertInto(relation.sql, overwrite)
-        )
-        if rows.sparkSession is not self.spark:
-            # A stream's chunks belong to a session of their own, whose writes this one misses.
-            self.spark.catalog.refreshTable(relation.sql)
-        return WriteResult(**observation.get)
-
-
-def _partition_clause(partition: Partition) -> str:
-    values = (
-        f"{quote(name)} = {'NULL' if value is None else text_literal(value)}"
-        for name, value in partition.items()
-    )
-    return f"PARTITION ({', '.join(values)})"
+    def _before_replacing(self, rows: DataFrame) -> None:
+        """The last step before valid ``rows`` become the whole table."""
+        self._audit(rows)

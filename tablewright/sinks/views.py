@@ -8,7 +8,7 @@ from tablewright.functions.sql import name_list
 from tablewright.operators.contracts import Contract
 from tablewright.relations import Description, Relation
 from tablewright.sinks.swap import exchange
-from tablewright.sinks.tables import STAGE, Table
+from tablewright.sinks.target import STAGE, Target
 
 
 def write_view(
@@ -24,10 +24,9 @@ def write_view(
         query = f"SELECT {name_list(contract.names)} FROM (\n{query}\n)"
     view = Relation.named(spark, name)
     view.create_schema()
-    replaced = Table(spark, name).recover()
-    over_table = replaced is not None and replaced.kind == "table"
-    built = view.sibling(STAGE) if over_table else view
+    target = Target.open(view)
+    built = view.sibling(STAGE) if target.is_table else view
     spark.sql(f"CREATE OR REPLACE VIEW {built.sql} WITH SCHEMA TYPE EVOLUTION AS {query}")
-    if over_table:
-        exchange(built, Description("view"), view, replaced)
+    if target.is_table:
+        exchange(built, Description("view"), view, target.description)
     return view

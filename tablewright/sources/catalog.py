@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.sql import quote
-from tablewright.layout import without_folders
 from tablewright.operators.catalog import catalog_report
 from tablewright.operators.rows import report_frame
 from tablewright.relations import Relation
@@ -26,7 +25,7 @@ def live_catalog(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
         for relation in list_relations(spark, schema):
             names = relation.schema, relation.name
             relations.append((*names, "VIEW" if relation.kind() == "view" else "BASE TABLE"))
-            fields = without_folders(spark.table(relation.sql)).dtypes
+            fields = relation.read().dtypes
             columns += [(*names, *field, place) for place, field in enumerate(fields, start=1)]
     named = "table_schema string, table_name string"
     return catalog_report(

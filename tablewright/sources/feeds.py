@@ -16,8 +16,6 @@ from tablewright.functions.sql import as_column, quote
 from tablewright.functions.values import exact_text
 from tablewright.scratch import Scratch
 
-LAST_RUN = "tablewright.last_run"
-
 # Writing a feed down and reading it back costs about as much as scanning it this many times.
 _RUNS_READ_IN_PLACE = 8
 
@@ -50,11 +48,6 @@ class Batch:
         """A batch as it is, or a DataFrame as a batch that is not fixed yet."""
         return rows if isinstance(rows, Batch) else cls(rows)
 
-    @property
-    def progress(self) -> dict[str, str]:
-        """The table properties that record this batch as applied."""
-        return {LAST_RUN: self.run.text} if self.run else {}
-
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Batch:
         """The batch after a cheap, deterministic step, such as a projection. It stays fixed."""
         return replace(self, rows=step(self.rows))
@@ -90,7 +83,8 @@ class Feed:
 
     def runs(self) -> list[Run]:
         """The runs, ascending. Each is a write of its own, so there cannot be very many."""
-        return self._as_runs(self.rows.agg(self._listing()).collect()[0][0])
+        distinct = self.rows.select(quote(self.run_column)).distinct()
+        return self._as_runs(distinct.coalesce(1).agg(self._listing()).collect()[0][0])
 
     def after(self, text: str) -> Feed:
         """The feed beyond the run with the given ``Run.text``."""
@@ -113,12 +107,13 @@ class Feed:
         A few runs of a fixed feed are read where they lie, by a filter that reaches the files. Any
         other feed is evaluated once, without a shuffle, into one folder of ``scratch`` per run.
         """
+        column = as_column(self.run_column)
         if self.fixed and len(runs := self.runs()) <= _RUNS_READ_IN_PLACE:
-            column = as_column(self.run_column)
             return [self._batch(self.rows.where(column == run.literal), run) for run in runs]
         path, observation = scratch.new_path(), Observation()
         observed = self.rows.observe(observation, self._listing().alias("runs"))
-        observed.withColumn("_run", F.hex(self._text())).write.partitionBy("_run").parquet(path)
+        divided = observed.withColumn("_run", F.hex(self._text(column)))
+        divided.write.partitionBy("_run").parquet(path)
         reader = scratch.spark.read.schema(self.rows.schema)
         return [
             self._batch(reader.parquet(f"{path}/_run={run.text.encode().hex().upper()}"), run)
@@ -141,15 +136,15 @@ class Feed:
     def _run_type(self) -> DataType:
         return self.rows.select(quote(self.run_column)).schema[0].dataType
 
-    def _text(self) -> Column:
-        return exact_text(as_column(self.run_column), self._run_type)
+    def _text(self, run: Column) -> Column:
+        return exact_text(run, self._run_type)
 
     def _literal(self, text: str) -> Column:
         return F.lit(text).cast(self._run_type)
 
     def _listing(self) -> Column:
         values = F.sort_array(F.collect_set(F.struct(as_column(self.run_column).alias("value"))))
-        return F.transform(values, lambda run: F.struct(run.value, exact_text(run.value, self._run_type)))
+        return F.transform(values, lambda run: F.struct(run.value, self._text(run.value)))
 
     def _as_runs(self, listing: Sequence[Row]) -> list[Run]:
         if not all(text for _, text in listing):

@@ -18,6 +18,7 @@ from tablewright.functions import csv_text
 from tablewright.functions.sql import quote_all
 from tablewright.functions.types import spark_type
 from tablewright.operators.rows import use_all_cores
+from tablewright.operators.skew import balanced_join
 from tablewright.scratch import materialize
 
 # The types that inference tries, in this order. Text fits anything.
@@ -30,7 +31,7 @@ def parse_records(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Parse a table of ``record_text`` values, in which ``record_no`` 0 is each file's header."""
     # Stored first, the headers have a known size, so the records need no shuffle to meet them.
     headers = materialize(_headers(records, file_key))
-    return _with_fields(use_all_cores(records).join(headers, list(file_key), "left"))
+    return _with_fields(balanced_join(use_all_cores(records), headers, file_key, "left"))
 
 
 def parse_files(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,9 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet_path(folder, name))
 
 
-def register_source(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> None:
+def register_source(
+    spark: SparkSession, name: str, path: str, file_format: str = "parquet"
+) -> None:
     """Give existing files a name in the catalog. Nothing is copied, and no drop deletes them."""
     relation = Relation.named(spark, name)
     relation.create_schema()
@@ -47,7 +49,7 @@ class Freshness:
 def check_freshness(
     spark: SparkSession, sources: Iterable[Freshness], checked_at: datetime | None = None
 ) -> DataFrame:
-    """One row per source: its rows, latest time, age in whole seconds, and 'pass', 'warn' or 'error'.
+    """Per source: its rows, latest time, age in whole seconds, and 'pass', 'warn' or 'error'.
 
     A source without any time is an error.
     """

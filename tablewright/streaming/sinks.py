@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablewright.errors import ConstraintViolation
+from tablewright.functions.sql import as_column
 from tablewright.layout import Layout
-from tablewright.operators.constraints import ForeignKey, RowRule, first_broken_rule
+from tablewright.operators.constraints import ForeignKey, NotNull, RowRule, first_broken_rule
 from tablewright.operators.data_tests import Thresholds
-from tablewright.operators.joins import not_matching
+from tablewright.operators.rows import latest_per_key
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.quarantine import OUTCOME
 from tablewright.sinks.snapshots import SnapshotTable
@@ -27,20 +29,23 @@ CHUNK = "chunk_no"
 
 
 def append_once(stream: DataFrame, table: Table, delivery_id: str) -> DataStreamWriter:
-    """Store each value of ``delivery_id`` once, however far apart its copies arrive.
+    """Store each ``delivery_id``, which may not be null, once, however far apart its copies are.
 
     A chunk is held against only the stored ids within its own range. If ids grow with time, the
     files' statistics then spare nearly all of the table from being read.
     """
+    ids = as_column(delivery_id)
 
     def write(chunk: DataFrame, _: int) -> None:
-        rows = chunk.dropDuplicates([delivery_id])
-        if table.recover() is None:
+        low, high, n_nulls = chunk.agg(F.min(ids), F.max(ids), F.count_if(ids.isNull())).first()
+        if n_nulls:
+            raise ConstraintViolation({NotNull([delivery_id]).name: n_nulls})
+        rows = latest_per_key(chunk, [delivery_id], [delivery_id])
+        if not table.recover().is_table:
             table.replace(rows)
-            return
-        low, high = chunk.agg(F.min(delivery_id), F.max(delivery_id)).collect()[0]
-        nearby = table.read().where(F.isnull(delivery_id) | F.col(delivery_id).between(low, high))
-        table.append(not_matching(rows, nearby, [delivery_id], null_safe=True))
+        else:
+            nearby = table.read().where(ids.between(low, high))
+            table.append(rows.join(nearby, delivery_id, "left_anti"))
 
     return stream.writeStream.foreachBatch(write)
 

@@ -96,10 +96,14 @@ def test_failure_examples_are_the_first_twenty(spark, folder):
 
 
 def test_fingerprints_differ_exactly_on_the_days_that_do(spark, folder):
-    target, replica = (grouped(load(folder, t), "date_day") for t in ("model_target", "model_replica"))
+    target, replica = (
+        grouped(load(folder, t), "date_day") for t in ("model_target", "model_replica")
+    )
     expected = []
     for day in target.keys() | replica.keys():
-        left, right = (Counter(tuple(row.values()) for row in side[day]) for side in (target, replica))
+        left, right = (
+            Counter(tuple(row.values()) for row in side[day]) for side in (target, replica)
+        )
         expected.append((day, left.total(), right.total(), left != right))
     result = diff_day_fingerprints(spark, folder)
     assert_rows(result.select("date_day", "n_target", "n_replica", "differs"), expected)
@@ -171,7 +175,9 @@ def test_learned_ranges_cut_off_the_tails(spark, large):
 def test_suggested_rules_hold_on_rows_that_they_were_not_learned_from(spark, large):
     suggested = {(r.rule, r.column_names): r for r in contract_suggestion(spark, large).collect()}
     assert ("unique", "id") in suggested and ("not_null", "note") not in suggested
-    links = {column: row.detail for (rule, column), row in suggested.items() if rule == "relationships"}
+    links = {
+        column: row.detail for (rule, column), row in suggested.items() if rule == "relationships"
+    }
     assert links == {"account_id": "accounts,account_id", "color": "color_codes,color"}
 
     held_out = grouped(load(large, "model_batches"), "run_no")[1]

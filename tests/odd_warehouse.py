@@ -103,7 +103,10 @@ CSV_FILES = [
     ("swatches", ['id,"color', "1,blue"]),
     ("swatches", [None, "id,color", "1,blue"]),
     ("price_lists", ["price_cents,color", "12,blue", "x,", '3,"a|b"', "Blue"]),
-    ("zones", ["a,b,c,d,e,", "1,1,true,2025-01-01,2025-01-01,", "-2,1.5,False,,2025-01-01 10:00:00,"]),
+    (
+        "zones",
+        ["a,b,c,d,e,", "1,1,true,2025-01-01,2025-01-01,", "-2,1.5,False,,2025-01-01 10:00:00,"],
+    ),
     ("zones", ["a,unused"]),
 ]
 
@@ -124,7 +127,9 @@ def write_warehouse(folder: Path, seed: int = 1) -> None:
         return pa.concat_tables([table, table.take(rng.choices(range(len(table)), k=15))])
 
     def numbered(columns: dict, count: int) -> pa.Table:
-        return with_copies(draw({"seq_no": (LONG, []), **columns}, count, seq_no=list(range(count))))
+        return with_copies(
+            draw({"seq_no": (LONG, []), **columns}, count, seq_no=list(range(count)))
+        )
 
     target = with_copies(draw(ENTRY, 45))
     owners = {"email": (TEXT, [None, "a@example.com", "A@example.com"]), "parent_id": (LONG, [])}
@@ -139,9 +144,15 @@ def write_warehouse(folder: Path, seed: int = 1) -> None:
         "account_history": with_copies(
             draw(VERSION | {"credit_limit": (pa.decimal128(9, 2), CENTS)}, 50)
         ),
-        "staged_changes": with_copies(draw(VERSION | changes | {"unique_key": (LONG, ACCOUNTS)}, 30)),
+        "staged_changes": with_copies(
+            draw(VERSION | changes | {"unique_key": (LONG, ACCOUNTS)}, 30)
+        ),
         "color_codes": pa.table(
-            {"color": ["blue", "BLUE", ""], "family": ["cool", None, "warm"], "hex_code": ["#00f"] * 3}
+            {
+                "color": ["blue", "BLUE", ""],
+                "family": ["cool", None, "warm"],
+                "hex_code": ["#00f"] * 3,
+            }
         ),
         "csv_records": _csv_records(),
         **_catalog(rng),

@@ -9,7 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.restarts import Stopped
@@ -17,7 +17,7 @@ from tablewright.sources.catalog import list_relations
 
 
 def bag(rows) -> Counter:
-    """Rows, or a DataFrame's rows, with their multiplicities. Instants become UTC wall-clock times."""
+    """Rows, or a DataFrame's, with their multiplicities. Instants become UTC wall-clock times."""
     if isinstance(rows, DataFrame):
         instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
         rows = rows.withColumns({n: F.col(n).cast("timestamp_ntz") for n in instants}).collect()
@@ -58,10 +58,17 @@ def planned(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """Run the query and return its final physical plan."""
-    rows.collect()
-    return planned(rows).split("== Initial Plan ==")[0]
+@contextmanager
+def written_plans():
+    """Collect the plan of every write to a table within the block."""
+    insert, plans = DataFrameWriter.insertInto, []
+
+    def record(writer, *args):
+        plans.append(planned(writer._df))
+        insert(writer, *args)
+
+    with mock.patch.object(DataFrameWriter, "insertInto", record):
+        yield plans
 
 
 @contextmanager

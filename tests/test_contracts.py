@@ -99,7 +99,9 @@ def test_types_must_agree_in_family(spark, declared, value, stored):
 
 
 def test_types_imply_checks(frame):
-    contract = Contract([ContractColumn("id", "int unsigned"), ContractColumn("color", "varchar(3)")])
+    contract = Contract(
+        [ContractColumn("id", "int unsigned"), ContractColumn("color", "varchar(3)")]
+    )
     with pytest.raises(ConstraintViolation) as refusal:
         contract.enforce(frame(COLUMNS, (-1, "red"), (0, "blue"), (0, "green")))
     assert refusal.value.counts == {"unsigned (id)": 1, "length (color)": 2}
@@ -165,7 +167,9 @@ def test_suggestions_find_planted_rules_and_can_be_used(spark):
     )
     tables = {"lines": lines, "invoices": spark.range(100).toDF("number")}
     suggestions = suggest_rules(lines, {"invoices": tables["invoices"]})
-    found = {(s.kind, *s.columns, *s.detail): s.n_violations for s in suggestions if s.kind != "check"}
+    found = {
+        (s.kind, *s.columns, *s.detail): s.n_violations for s in suggestions if s.kind != "check"
+    }
     assert found == {
         ("not_null", "invoice"): 0,
         ("not_null", "line"): 0,

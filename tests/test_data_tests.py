@@ -22,12 +22,16 @@ from tests.support import assert_rows, planned
     ],
 )
 def test_verdicts(frame, values, fail_calc, limit, verdict):
-    test = DataTest("it's", frame("n int", *zip(values)), Thresholds(fail_calc, "!= 0", "> 2", limit))
+    test = DataTest(
+        "it's", frame("n int", *zip(values)), Thresholds(fail_calc, "!= 0", "> 2", limit)
+    )
     assert_rows(test.verdict(), [("it's", *verdict)])
 
 
 def test_row_tests_of_a_table_share_one_scan(spark, schema, frame):
-    Table(spark, f"{schema}.t").replace(frame("a int, `from` string", (1, "it's"), (2, None), (None, "")))
+    Table(spark, f"{schema}.t").replace(
+        frame("a int, `from` string", (1, "it's"), (2, None), (None, ""))
+    )
     tests = [
         ColumnTest("not_null", f"{schema}.t", "a"),
         ColumnTest("accepted_values", f"{schema}.t", "a", [1, 2]),
@@ -35,7 +39,9 @@ def test_row_tests_of_a_table_share_one_scan(spark, schema, frame):
     ]
     verdicts = run_column_tests(tests, spark.table).select("test_name", "failures")
     assert planned(verdicts).count("FileScan") == 1
-    assert_rows(verdicts, [("not_null_a", 1), ("accepted_values_a", 0), ("accepted_values_from", 1)])
+    assert_rows(
+        verdicts, [("not_null_a", 1), ("accepted_values_a", 0), ("accepted_values_from", 1)]
+    )
 
 
 def test_declared_tests_take_their_own_thresholds(frame):

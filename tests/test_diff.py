@@ -60,14 +60,18 @@ def test_a_repaired_copy_equals_its_original(frame, original, copy):
 
 
 def test_a_collation_forgives_spelling_but_not_spaces(frame):
-    left, right = frame(COLUMNS, (1, "Café"), (1, "cafe "), (2, "cafe")), frame(COLUMNS, (1, "cafe"))
+    left, right = frame(COLUMNS, (1, "Café"), (1, "cafe "), (2, "cafe")), frame(
+        COLUMNS, (1, "cafe")
+    )
     missing = diff.missing_rows(left, right, collation=IGNORE_CASE_AND_ACCENTS)
     assert_rows(missing, [(1, "cafe "), (2, "cafe")])
 
 
 def test_fingerprints_notice_pairs_of_rows_and_moved_values(frame):
     left = frame("day int, a string, b string", (1, "x", None), *[(2, "p", "p")] * 2, (3, "s", "s"))
-    right = frame("b string, a string, day bigint", ("x", None, 1), *[("q", "q", 2)] * 2, ("s", "s", 3))
+    right = frame(
+        "b string, a string, day bigint", ("x", None, 1), *[("q", "q", 2)] * 2, ("s", "s", 3)
+    )
     compared = compare_fingerprints(left, right, ["day"]).select("day", "differs")
     assert_rows(compared, [(1, True), (2, True), (3, False)])
 

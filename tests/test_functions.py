@@ -81,7 +81,9 @@ def test_wall_clock_times_ignore_the_session_zone(spark, frame):
 
 def test_month_shifts_stop_at_the_last_day(frame):
     leap_day = frame("time timestamp_ntz", (datetime(2024, 2, 29, 8),))
-    shifted = leap_day.select(shift_timestamp("time", -1, "YEAR"), shift_timestamp("time", 1, "month"))
+    shifted = leap_day.select(
+        shift_timestamp("time", -1, "YEAR"), shift_timestamp("time", 1, "month")
+    )
     assert_rows(shifted, [(datetime(2023, 2, 28, 8), datetime(2024, 3, 29, 8))])
 
 
@@ -126,7 +128,9 @@ def test_base_letters_group_text_exactly_as_the_collation_does(frame):
         "first", F.explode(F.split(F.lit("".join(alphabet)), "")).alias("second")
     )
     text = F.concat("first", "second")
-    keys = texts.select(base_letters(text).alias("a"), F.collate(text, IGNORE_CASE_AND_ACCENTS).alias("b"))
+    keys = texts.select(
+        base_letters(text).alias("a"), F.collate(text, IGNORE_CASE_AND_ACCENTS).alias("b")
+    )
     groups = [keys.select(*columns).distinct().count() for columns in ("a", "b", "ab")]
     assert len(set(groups)) == 1
 

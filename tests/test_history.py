@@ -48,11 +48,15 @@ def test_point_in_time_join(spark, frame, seed, few_versions):
             for owner, label, start, end in versions
             if key and time and start and owner == key and start <= time and (not end or time < end)
         ]
-        expected.append((key, time, *max(valid, key=lambda v: (v[0], v[1] or ""), default=(None, None))))
+        expected.append(
+            (key, time, *max(valid, key=lambda v: (v[0], v[1] or ""), default=(None, None)))
+        )
 
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         rows, history = frame("key int, time timestamp_ntz", *facts), frame(COLUMNS, *versions)
-        assert_rows(point_in_time_join(rows, history, ["key"], "time", ["label"], few_versions), expected)
+        assert_rows(
+            point_in_time_join(rows, history, ["key"], "time", ["label"], few_versions), expected
+        )
 
 
 @pytest.mark.parametrize("width", [timedelta(microseconds=2), timedelta(hours=1), timedelta(10**6)])

@@ -22,13 +22,13 @@ from tablewright import (
     Table,
     WriteResult,
 )
-from tablewright.operators.upsert import upsert, upsert_effects
+from tablewright.operators.upsert import upsert
 from tests.support import (
     assert_rows,
     every_stop,
-    executed_plan,
     relation_names,
     session_settings,
+    written_plans,
 )
 
 COLUMNS = "id int, part string, v string"
@@ -53,7 +53,9 @@ def stored(spark, schema, frame):
 @pytest.mark.parametrize(
     "key, survivors", [("", [0, 1, 2, 3, 4]), ("id", [2, 4]), (["part", "id"], [1, 2, 3, 4])]
 )
-def test_a_batch_replaces_by_key_in_any_layout(spark, schema, frame, stored, layout, key, survivors):
+def test_a_batch_replaces_by_key_in_any_layout(
+    spark, schema, frame, stored, layout, key, survivors
+):
     table = stored(key, layout=LAYOUTS[layout])
     assert table.apply(frame(COLUMNS, *BATCH)) == WriteResult(5, 5 - len(survivors))
     assert_rows(table.read(), [STORED[place] for place in survivors] + BATCH)
@@ -93,19 +95,25 @@ def test_a_bad_batch_is_refused_whole(frame, stored):
 
 @pytest.mark.parametrize("code, spellings", [("Réf", ["REF", "réf"]), ("maß", ["MASS", "Mass"])])
 def test_spellings_of_a_collated_key_delete_a_row_once(frame, stored, code, spellings):
-    table = stored("code", "code string", [(code,), (code + " ",)], collation=IGNORE_CASE_AND_ACCENTS)
+    table = stored(
+        "code", "code string", [(code,), (code + " ",)], collation=IGNORE_CASE_AND_ACCENTS
+    )
     assert table.apply(frame("code string", *zip(spellings))) == WriteResult(2, 1)
     assert_rows(table.read(), zip([code + " ", *spellings]))
 
 
 def test_only_changed_partitions_are_rewritten(spark, frame, stored):
     columns = "id int, day int"
-    table = stored("id", columns, [(1, 1), (2, 2), (3, 2), (4, 3), (5, None)], layout=Layout(["day"]))
+    table = stored(
+        "id", columns, [(1, 1), (2, 2), (3, 2), (4, 3), (5, None)], layout=Layout(["day"])
+    )
     before = set(table.read().inputFiles())
     table.apply(frame(columns, (1, 4), (2, 4), (5, 4)))
     assert_rows(table.read(), [(1, 4), (2, 4), (3, 2), (4, 3), (5, 4)])
     assert [path.split("/")[-2] for path in before & set(table.read().inputFiles())] == ["day=3"]
-    assert_rows(spark.sql(f"SHOW PARTITIONS {table.relation.sql}"), zip(["day=2", "day=3", "day=4"]))
+    assert_rows(
+        spark.sql(f"SHOW PARTITIONS {table.relation.sql}"), zip(["day=2", "day=3", "day=4"])
+    )
 
 
 def test_a_table_made_elsewhere_keeps_its_layout_and_comments(spark, schema, frame):
@@ -122,12 +130,13 @@ def test_a_table_made_elsewhere_keeps_its_layout_and_comments(spark, schema, fra
     assert table.read().schema["id"].metadata["comment"] == "the key"
 
 
-def test_a_bucketed_table_is_not_shuffled(spark, frame, stored):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_bucketed_table_is_not_shuffled(spark, frame, stored, broadcast_limit):
     table = stored("id", layout=LAYOUTS["bucketed"])
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        rows = upsert_effects(table.read(), frame(COLUMNS, *BATCH), "id")
-        plan = executed_plan(table.layout.distribute(rows))
-    assert "Exchange" not in plan[: plan.index("Bucketed: true")]
+    limit = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    with limit, written_plans() as plans:
+        table.apply(frame(COLUMNS, *BATCH))
+    assert "Exchange" not in plans[0][: plans[0].index("Bucketed: true")]
 
 
 def test_latest_rows_win_in_any_order(frame, stored):
@@ -165,7 +174,8 @@ def test_finished_runs_are_skipped_until_the_table_is_emptied(frame, stored):
 def test_without_a_mark_every_timed_row_is_new(spark):
     rows = spark.sql("SELECT * FROM VALUES (TIMESTAMP '1900-01-01'), (NULL) AS t(time)")
     mark = HighWaterMark.of(rows.where("time IS NULL"), "time")
-    assert rows.where(mark.is_later()).count() == rows.where(mark.is_within(timedelta(1))).count() == 1
+    assert rows.where(mark.is_later()).count() == 1
+    assert rows.where(mark.is_within(timedelta(1))).count() == 1
 
 
 def test_a_summary_follows_moved_rows_even_across_a_stop(spark, schema, frame):

@@ -17,6 +17,7 @@ from tablewright import (
     QueryTest,
     Seed,
     Snapshot,
+    Statement,
     Strategy,
     Table,
     TableModel,
@@ -25,6 +26,11 @@ from tablewright import (
 from tablewright.cli import main
 from tests.support import assert_rows, relation_names
 
+COMMENTED = Project(
+    [TableModel("one", "SELECT 1 AS n"), Statement("note", "COMMENT ON TABLE {one} IS 'just one'")]
+)
+FAILING = Project([QueryTest("always", "SELECT 1")])
+
 
 def statuses(build) -> dict[str, str]:
     return {result.name: result.status for result in build.results}
@@ -38,7 +44,9 @@ def test_a_project_is_built_again_and_again(spark, schema, tmp_path):
     project = Project(
         [
             Seed("raw", str(tmp_path)),
-            EphemeralModel("coded", "SELECT * FROM {raw} WHERE code RLIKE '^\\\\p{L}{2}$' -- two letters"),
+            EphemeralModel(
+                "coded", "SELECT * FROM {raw} WHERE code RLIKE '^\\\\p{L}{2}$' -- two letters"
+            ),
             ViewModel("latest", "SELECT max(id) AS id FROM {coded}"),
             IncrementalModel("log", new_rows),
             Snapshot("history", "SELECT * FROM {coded}", Strategy.check("id")),
@@ -65,7 +73,9 @@ def test_trouble_holds_up_only_what_depends_on_it(spark, schema, frame):
             TableModel("broken", "SELECT nonsense FROM {source}"),
             ViewModel("after_broken", "SELECT * FROM {broken}"),
             TableModel("doubled", "SELECT * FROM {source}"),
-            ColumnTests("tests", [ColumnTest(kind, "doubled", "id") for kind in ("unique", "not_null")]),
+            ColumnTests(
+                "tests", [ColumnTest(kind, "doubled", "id") for kind in ("unique", "not_null")]
+            ),
             TableModel("after_doubled", "SELECT * FROM {doubled}"),
             TableModel("independent", "SELECT * FROM {source}"),
         ],
@@ -93,6 +103,14 @@ def test_names_are_unique():
         Project([TableModel("a", "SELECT 1")], sources={"a": "raw.a"})
 
 
+def test_the_command_line_builds_a_project(spark, schema, capsys):
+    main(["build", f"{__name__}:COMMENTED", schema])
+    assert "success" in capsys.readouterr().out
+    assert spark.catalog.getTable(f"{schema}.one").description == "just one"
+    with pytest.raises(SystemExit, match="always"):
+        main(["build", f"{__name__}:FAILING", schema])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     main(["list"])
     assert "diff_summary" in capsys.readouterr().out

@@ -78,7 +78,9 @@ def test_files_read_back_as_the_csv_module_wrote_them(spark, tmp_path_factory, r
 
 def test_a_long_file_is_written_in_parts_with_headers(spark, tmp_path):
     records = spark.range(25).selectExpr(
-        "7 AS file", "id AS record_no", "CASE id WHEN 0 THEN 'n' WHEN 3 THEN '\"' ELSE string(id) END AS record_text"
+        "7 AS file",
+        "id AS record_no",
+        "CASE id WHEN 0 THEN 'n' WHEN 3 THEN '\"' ELSE string(id) END AS record_text"
     )
     assert write_files(records, ["file"], str(tmp_path / "out"), records_per_part=10) == 1
     parts = [path.read_text().split() for path in tmp_path.glob("out/*/*/part-*")]

@@ -10,9 +10,10 @@ from tablewright.functions.collation import collated_key
 from tablewright.operators.joins import flag_matches, matching, not_matching
 from tablewright.operators.point_in_time import point_in_time_join
 from tablewright.operators.rows import repeat_rows
+from tablewright.operators.skew import balanced_join
 from tablewright.operators.snapshots import close_versions, open_versions, snapshot
 from tablewright.operators.upsert import upsert_effects
-from tests.support import session_settings
+from tests.support import assert_rows, session_settings
 
 ROWS = 60_000
 
@@ -64,12 +65,33 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_task_gets_the_whole_hot_key(spark, name, hot_key):
     columns = "id", "timestamp_seconds(id * 60) AS time", "md5(string(id)) AS payload"
-    hot = spark.range(0, ROWS, 1, 16).selectExpr(f"IF(id % 3 = 0, {hot_key}, string(id)) AS key", *columns)
+    hot = spark.range(0, ROWS, 1, 16).selectExpr(
+        f"IF(id % 3 = 0, {hot_key}, string(id)) AS key", *columns
+    )
     even = spark.range(0, ROWS // 10).selectExpr("string(id) AS key", *columns)
     with session_settings(spark, SMALL_PARTITIONS):
         assert largest_share(OPERATORS[name](hot, even)) < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_result(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    copies, others = spark.range(0, ROWS, 1, 32).selectExpr(key), spark.range(0, ROWS, 2).toDF(
+        "key"
+    )
+    others = others.union(others.where("key = 0"))
+    with session_settings(spark, SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = balanced_join(copies, others, ["key"], how)
+        assert largest_share(joined) < 0.15
+        assert_rows(joined, copies.join(others, "key", how))
+
+
+def test_keys_of_different_types_still_meet(spark):
+    rows, others = spark.range(ROWS).selectExpr("0 AS key"), spark.range(1).toDF("key")
+    with session_settings(spark, SMALL_PARTITIONS):
+        assert balanced_join(rows, others, ["key"], "inner").count() == ROWS
+
+
 def test_copies_of_one_row_are_made_by_many_tasks(frame):
     copies = repeat_rows(frame("value string, n bigint", ("x", 160_001), ("y", 1)), "n")
     assert dict(copies.groupBy("value").count().collect()) == {"x": 160_001, "y": 1}

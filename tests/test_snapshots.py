@@ -41,7 +41,10 @@ def spans(history: SnapshotTable):
 
 @pytest.mark.parametrize("layout", [Layout(), BY_END], ids=["plain", "by_end"])
 @pytest.mark.parametrize(
-    "strategy, changed, time", [(BY_TIME, [2, 5, 7], T2), (Strategy.check("id", ["v"]), [2, 4, 5], T3)]
+    "strategy, changed, time", [
+        (BY_TIME, [2, 5, 7], T2),
+        (Strategy.check("id", ["v"]), [2, 4, 5], T3),
+    ]
 )
 def test_each_strategy_sees_its_own_changes(spark, schema, frame, layout, strategy, changed, time):
     history = SnapshotTable(spark, f"{schema}.history", strategy, layout=layout)
@@ -71,7 +74,9 @@ def test_settled_months_are_not_rewritten(spark, schema, frame):
     [kept] = before & set(history.read().inputFiles())
     assert "=2025-02-01/" in kept
     ends = {1: T2, 2: T3, 3: T3}
-    assert_rows(spans(history), [s for k, end in ends.items() for s in ((k, T1, end), (k, end, None))])
+    assert_rows(
+        spans(history), [s for k, end in ends.items() for s in ((k, T1, end), (k, end, None))]
+    )
 
 
 def test_keys_and_column_names_are_the_callers(spark, schema, frame):
@@ -80,7 +85,10 @@ def test_keys_and_column_names_are_the_callers(spark, schema, frame):
     history = SnapshotTable(spark, f"{schema}.history", strategy, column_names=names)
     history.apply(frame(COLUMNS, (1, "a", T1), (1, "b", T1)))
     history.apply(frame(COLUMNS, (1, "A", T2), (1, "b", T1)))
-    assert_rows(history.read().select("v", "version", "until"), [("a", "A", T2), ("A", "A", None), ("b", "B", None)])
+    assert_rows(
+        history.read().select("v", "version", "until"),
+        [("a", "A", T2), ("A", "A", None), ("b", "B", None)],
+    )
 
 
 def test_unfit_targets_and_sources_are_refused(spark, schema, frame):

@@ -46,10 +46,14 @@ def test_freshness_at_its_limits(spark, schema, frame):
     assert_rows(report.select("source_name", "age_seconds", "freshness"), expected)
 
 
-@pytest.mark.parametrize("runs, fixed, staged", [(3, True, False), (3, False, True), (12, True, True)])
+@pytest.mark.parametrize(
+    "runs, fixed, staged", [(3, True, False), (3, False, True), (12, True, True)]
+)
 def test_a_feed_gives_each_run_its_rows(spark, runs, fixed, staged):
     # The half hours around this instant occur twice on the clocks of the session's zone.
-    rows = spark.range(2 * runs).selectExpr("timestamp_seconds(1762072200 + id DIV 2 * 1800) AS run", "id")
+    rows = spark.range(2 * runs).selectExpr(
+        "timestamp_seconds(1762072200 + id DIV 2 * 1800) AS run", "id"
+    )
     pacific = session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
     with pacific, Scratch(spark) as scratch:
         feed = Feed(rows, "run", fixed, store_run=False)
@@ -87,7 +91,9 @@ def test_the_catalog_leaves_out_temporary_views_and_folder_columns(spark, schema
     Table(spark, f"{schema}.days", layout=Layout(["day"])).replace(rows)
     rows.createOrReplaceTempView("passing_by")
     report = live_catalog(spark, [schema.upper(), schema])
-    assert_rows(report.select("table_schema", "table_name", "column_name"), [(schema, "days", "day")])
+    assert_rows(
+        report.select("table_schema", "table_name", "column_name"), [(schema, "days", "day")]
+    )
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):

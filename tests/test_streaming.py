@@ -72,7 +72,10 @@ def test_extracts_are_recorded_once(spark, schema, replay):
     replay(
         lambda stream: sinks.record_extracts(stream, history, "at", ["seq"]),
         "at timestamp_ntz, seq int, id int, v string",
-        [[(days[0], 1, 1, "a"), (days[1], 2, 1, "b")], [(days[2], 4, 1, "a"), (days[2], 3, 1, "b")]],
+        [
+            [(days[0], 1, 1, "a"), (days[1], 2, 1, "b")],
+            [(days[2], 4, 1, "a"), (days[2], 3, 1, "b")],
+        ],
     )
     expected = zip("aba", days, [*days[1:], None])
     assert_rows(history.read().select("v", "valid_from", "valid_to"), expected)
@@ -87,7 +90,9 @@ def test_rows_are_routed_once(spark, schema, replay):
 
 def test_verdicts_count_each_row_once(spark, schema, replay):
     name, thresholds = f"{schema}.verdicts", Thresholds(error_if="= n_rows")
-    replay(lambda stream: sinks.monitor_test(stream, Check("n > 4"), [F.col("id")], thresholds, name))
+    replay(
+        lambda stream: sinks.monitor_test(stream, Check("n > 4"), [F.col("id")], thresholds, name)
+    )
     expected = [(1, 4, 1, True, False), (2, 1, 1, True, True), (None, 2, 1, True, False)]
     assert_rows(spark.table(name), expected)
 
@@ -98,5 +103,7 @@ def test_a_contract_guards_the_first_chunk_too(spark, schema, frame, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), frame(COLUMNS).schema)
     inbox.deliver(frame(COLUMNS, *CHUNKS[0]).coalesce(1))
     with pytest.raises(StreamingQueryException, match="not null"):
-        catch_up(sinks.append_once(inbox.stream(max_files=1), table, "n"), str(tmp_path / "checkpoint"))
+        catch_up(
+            sinks.append_once(inbox.stream(max_files=1), table, "n"), str(tmp_path / "checkpoint")
+        )
     assert not table.relation.exists()

@@ -126,7 +126,18 @@ def test_names_have_at_most_two_parts(spark):
 
 
 def test_any_value_can_divide_a_table(spark, schema, frame):
-    texts = [None, "", " ", "_null", "A", "a", "a\n", "../x", "é" * 400, "__HIVE_DEFAULT_PARTITION__"]
+    texts = [
+        None,
+        "",
+        " ",
+        "_null",
+        "A",
+        "a",
+        "a\n",
+        "../x",
+        "é" * 400,
+        "__HIVE_DEFAULT_PARTITION__",
+    ]
     rows = [(text, datetime(2025, 1, 1, 5), date(2025, 1, 2)) for text in texts]
     table = Table(spark, f"{schema}.divided", layout=Layout(["text", day_of("time"), "day"]))
     table.replace(frame("text string, time timestamp_ntz, day date", *rows))
