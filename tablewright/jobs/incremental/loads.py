@@ -38,7 +38,7 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     Every batch is written down once before the table changes, as any model's query would be.
     """
     entries = stored_entries(spark, folder, key="id")
-    entries.apply_runs(weekly_batches(spark, folder, *ENTRY_COLUMNS).staged())
+    entries.apply_runs(weekly_batches(spark, folder).staged())
     return entries.read()
 
 
@@ -74,9 +74,10 @@ def incremental_initial(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert from each run only the rows that are later than the latest one in the table."""
     entries = stored_entries(spark, folder, key="id")
-    with entries.pending_runs(weekly_batches(spark, folder, *ENTRY_COLUMNS).staged()) as batches:
-        for batch in batches:
-            entries.apply(batch.where(HighWaterMark.of(entries.read(), "updated_at").is_later()))
+    entries.apply_runs(
+        weekly_batches(spark, folder).staged(),
+        wanted=lambda stored: HighWaterMark.of(stored, "updated_at").is_later(),
+    )
     return entries.read()
 
 

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.workspace import declare_sources
+from tablewright.operators.columns import align_columns
 from tablewright.sources.jdbc import Database
 from tablewright.sources.tables import Freshness, check_freshness, read_parquet
 
@@ -42,5 +43,7 @@ def jdbc_transfer(spark: SparkSession, folder: str) -> DataFrame:
         database, table = Database(url), "accounts_copy"
     else:
         database, table = Database.in_process(spark), f"accounts_{uuid.uuid4().hex}"
-    database.write(read_parquet(spark, folder, "accounts"), table)
-    return database.read(spark, table, slice_by="parent_id", spread_by="account_id")
+    accounts = read_parquet(spark, folder, "accounts")
+    database.write(accounts, table)
+    copy = database.read(spark, table, slice_by="parent_id", spread_by="account_id")
+    return align_columns(copy, accounts.schema)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.restarts import run_with_a_stop
 from tablewright.jobs.workspace import daily_extracts, new_schema
+from tablewright.operators.rows import report_frame
 from tablewright.operators.snapshots import SnapshotRun, Strategy, close_versions, insert_versions
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Table
@@ -113,16 +114,19 @@ def snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
         history = SnapshotTable(spark, name, Strategy.check("account_id"), audit=audit)
         history.apply_extracts(extracts, latest_by=["seq_no"])
 
-    run_with_a_stop(record, at_write=len(extracts.runs()))
-    events = spark.table(name).selectExpr(
-        "stack(2, valid_from, true, valid_to, false) AS (run_at, opens)"
-    )
-    return (
-        events.where("run_at IS NOT NULL")
-        .unionByName(extracts.rows.select("run_at"), allowMissingColumns=True)
-        .groupBy("run_at")
-        .agg(F.expr("count_if(opens) AS n_opened"), F.expr("count_if(NOT opens) AS n_closed"))
-        .withColumn("n_open", F.sum(F.expr("n_opened - n_closed")).over(Window.orderBy("run_at")))
+    times = [run.value for run in extracts.runs()]
+    run_with_a_stop(record, at_write=len(times))
+
+    ends = spark.table(name).selectExpr("stack(2, 'opened', valid_from, 'closed', valid_to)")
+    per_extract = ends.groupBy(ends.columns).count().collect()
+    counts = Counter({(end, time): count for end, time, count in per_extract})
+    rows, n_open = [], 0
+    for time in times:
+        n_opened, n_closed = counts["opened", time], counts["closed", time]
+        n_open += n_opened - n_closed
+        rows.append((time, n_opened, n_closed, n_open))
+    return report_frame(
+        spark, rows, "run_at timestamp_ntz, n_opened bigint, n_closed bigint, n_open bigint"
     )
 
 

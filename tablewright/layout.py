@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tablewright.errors import ColumnMismatch
 from tablewright.functions.sql import quote, quote_all, text_literal
+from tablewright.operators.skew import gather_by
 
 # The SQL that derives a folder's name from a value, by the suffix of the folder column.
 _FOLDER_NAMES = {
@@ -125,12 +126,7 @@ class Layout:
         return F.expr(f"{own} IN ({', '.join(wanted)})" if wanted else "false")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by their destination, so that a write makes few files of a good size.
-
-        Unlike a repartition, the rebalance splits a partition that holds a large share of rows.
-        """
+        """Gather rows by their destination, so that a write makes few files of a good size."""
         if self.gather and self.bucket_by:
             return rows.repartition(self.buckets, *quote_all(self.bucket_by))
-        if self.gather and self.partition_by:
-            return rows.hint("rebalance", *quote_all(self.partition_by))
-        return rows
+        return gather_by(rows, self.partition_by) if self.gather and self.partition_by else rows

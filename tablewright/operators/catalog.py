@@ -38,7 +38,7 @@ def catalog_report(
         "string(NULL) AS table_comment",
         "string(NULL) AS table_owner",
         "column_name",
-        "ordinal_position AS column_index",
+        "int(ordinal_position) AS column_index",
         "data_type AS column_type",
         "string(NULL) AS column_comment",
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.keys import key_parts
 from tablewright.functions.sql import all_present, as_sql, name_list, quote_all
+from tablewright.session import shuffle_partitions
 
 _COPIES_PER_BLOCK = 10_000
 
@@ -65,9 +66,8 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     blocks = rows.withColumnRenamed(copies, "_copies").selectExpr(
         "*", f"explode(sequence(0L, _copies - 1, {size})) AS _first"
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.repartition(partitions)
+        blocks.repartition(shuffle_partitions(rows.sparkSession))
         .selectExpr("*", f"explode(array_repeat(0, int(least({size}, _copies - _first)))) AS _copy")
         .drop("_copies", "_first", "_copy")
     )

@@ -1,6 +1,6 @@
-"""Joins in which one key, or null, may hold a large share of one side's rows.
+"""Joins and writes in which one key, or null, may hold a large share of the rows.
 
-Three defences apply in turn. If the other side is small, Spark broadcasts it and the skewed rows
+A join has three defences. If the other side is small, Spark broadcasts it and the skewed rows
 stay where they are. If not, the hottest keys are found in a sample and salted. Any milder skew is
 left to adaptive execution, which alone would not do: it goes by compressed bytes, and so overlooks
 a key whose rows are narrow or copies of each other.
@@ -8,12 +8,14 @@ a key whose rows are narrow or copies of each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import name_list, quote, quote_all
+from tablewright.session import shuffle_partitions
 
 SALT = "_salt"
 
@@ -42,16 +44,35 @@ def salt_hot_keys(
     hot = []
     if not (_is_small(others) or _is_small(rows)):
         keys, other_keys = rows.select(*quote_all(key)), others.select(*quote_all(other_key))
-        hot = _hot_hashes(keys) if _hash_alike(keys, other_keys) else []
+        hot = list(_hot_shares(keys)) if _hash_alike(keys, other_keys) else []
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), others.withColumn(SALT, F.lit(0))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     own_salt = F.when(_hash(key).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(_hash(other_key).isin(hot), salts - 1).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), last_salt))
     return rows.withColumn(SALT, own_salt), others.withColumn(SALT, every_salt)
 
 
+def gather_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows with equal ``columns`` together, each value in about its fair share of the tasks.
+
+    A small input is not left to one task either, because creating its files is what takes time.
+    """
+    spark, names = rows.sparkSession, quote_all(columns)
+    if _is_small(rows):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *names)
+    shares, tasks = _hot_shares(rows.select(*names)), shuffle_partitions(spark)
+    pieces = (f"WHEN {value} THEN {math.ceil(share * tasks)}" for value, share in shares.items())
+    n_salts = f"CASE {SALT} {' '.join(pieces)} ELSE 1 END" if shares else "1"
+    return (
+        rows.withColumn(SALT, _hash(columns))
+        .withColumn(SALT, F.expr(f"spark_partition_id() % {n_salts}"))
+        .hint("rebalance", *names, SALT)
+        .drop(SALT)
+    )
+
+
 def unpin(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The same rows, but Spark no longer knows whether they are partitioned by ``key``.
 
@@ -61,12 +82,20 @@ def unpin(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"least({quote(name)}, {quote(name)})") for name in key})
 
 
-def _hot_hashes(keys: DataFrame) -> list[int]:
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_shares(keys: DataFrame) -> dict[int, float]:
+    """The estimated share of the rows for the hash of each hot key."""
     sample = keys.select(_hash(keys.columns).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
     largest = sample.rollup("hash").count().orderBy(F.desc("count")).take(_HOT_ONE_IN)
     counts = dict(largest)
-    least = max(counts.pop(None, 0) / _HOT_ONE_IN, _LEAST_HOT_SAMPLES)
-    return [value for value, count in counts.items() if count > least]
+    sampled = counts.pop(None, 0)
+    least = max(sampled / _HOT_ONE_IN, _LEAST_HOT_SAMPLES)
+    return {value: count / sampled for value, count in counts.items() if count > least}
 
 
 def _hash(key: Sequence[str]) -> Column:
@@ -77,9 +106,3 @@ def _hash_alike(keys: DataFrame, other_keys: DataFrame) -> bool:
     """Whether equal keys have equal hashes, which takes the same types and no collation."""
     own, theirs = ([kind for _, kind in side.dtypes] for side in (keys, other_keys))
     return own == theirs and not any("collate" in kind for kind in own)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the planner's estimate of the size is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

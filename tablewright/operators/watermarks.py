@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import as_column, quote
 from tablewright.functions.values import exact_text
+from tablewright.operators.rows import report_frame
 from tablewright.operators.skew import balanced_join
-from tablewright.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,7 @@ def drift_from_full_refresh(
     names = [f"{quote(key)} AS key", f"{quote(time)} AS time"]
     first = initial.selectExpr(*names)
     later = feed.selectExpr(*names, f"{quote(run)} AS run")
-    earlier_runs = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    marks = materialize(
-        later.unionByName(first, allowMissingColumns=True)
-        .groupBy("run")
-        .agg(F.expr("max(time) AS latest"))
-        .select("run", F.max("latest").over(earlier_runs).alias("mark"))
-    )
+    marks = _marks_before_runs(later.unionByName(first, allowMissingColumns=True))
     passed = balanced_join(later, marks, ["run"], "inner").selectExpr(
         "key", "time", "time IS NOT NULL AND (mark IS NULL OR time > mark) AS loaded"
     )
@@ -84,3 +78,13 @@ def drift_from_full_refresh(
             f"latest_time AS {quote('full_' + time)}",
         )
     )
+
+
+def _marks_before_runs(rows: DataFrame) -> DataFrame:
+    """Per ``run``, the latest ``time`` of all earlier ones, of which the null run is the first."""
+    latest = rows.groupBy("run").agg(F.expr("max(time) AS mark"))
+    marks, mark = [], None
+    for run in latest.toArrow().sort_by("run", null_placement="at_start").to_pylist():
+        marks.append((run["run"], mark))
+        mark = max((time for time in (mark, run["mark"]) if time is not None), default=None)
+    return report_frame(rows.sparkSession, marks, latest.schema.toDDL())

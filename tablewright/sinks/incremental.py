@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,15 +79,25 @@ class IncrementalTable(Table):
         with Scratch(self.spark) as scratch:
             return self._increment(target, batch.transform(self._conform), scratch)
 
-    def apply_runs(self, feed: Feed) -> dict[object, WriteResult]:
-        """Apply each run of the feed that the table has not had yet, and report on each."""
+    def apply_runs(
+        self, feed: Feed, wanted: Callable[[DataFrame], Column] | None = None
+    ) -> dict[object, WriteResult]:
+        """Apply each run of the feed that the table has not had yet, and report on each.
+
+        Before each run, ``wanted`` may derive from the stored rows a condition on those to load.
+        """
         if self.relation.kind() == "table" and not self.contract:
             feed = feed.select(*self.read().columns)
         with self.pending_runs(feed) as batches:
             if not batches:
                 # Even a feed without runs leaves a table, and one that fits the feed's types.
                 self.apply(feed.empty_batch())
-            return {batch.run.value: self.apply(batch) for batch in batches}
+            results = {}
+            for batch in batches:
+                if wanted and self.relation.kind() == "table":
+                    batch = batch.where(wanted(self.read()))
+                results[batch.run.value] = self.apply(batch)
+        return results
 
     def _increment(self, target: Target, batch: Batch, scratch: Scratch) -> WriteResult:
         """Fit the batch to the existing table, and write it in the cheapest way that will do."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,18 +31,30 @@ def load_seed(
     """
     parsed, declared = parse_files(table.spark, path), dict(column_types or {})
     inferred = _inferred_types(parsed) if infer_others else {}
-    if not inferred and not declared:
+    if not (types := inferred | declared):
         raise TablewrightError(f"no file under {path} has a usable header")
-    typed = type_records(parsed, inferred | declared, trusted=inferred.keys() - declared.keys())
+    typed = type_records(parsed, types, trusted=inferred.keys() - declared.keys())
     if quarantine:
         rejected = typed.where("reason IS NOT NULL")
         quarantine.replace(rejected.select("file", "record_no", "reason", "record_text"))
     observation = Observation()
     counted = typed.observe(observation, F.expr("count(reason) AS rejected"))
-    written = table.replace(counted.where("reason IS NULL").select("row.*"))
-    return LoadResult(written.rows_inserted, observation.get["rejected"])
+    rows = counted.where("reason IS NULL").select("row.*").toDF(*_column_names(types, declared))
+    return LoadResult(table.replace(rows).rows_inserted, observation.get["rejected"])
 
 
 def _inferred_types(parsed: DataFrame) -> dict[str, str]:
     columns = infer_types(parsed).select("position", "column_name", "column_type").collect()
     return {name: column_type for _, name, column_type in sorted(columns)}
+
+
+def _column_names(headers: Collection[str], declared: Collection[str]) -> list[str]:
+    """Header names, with ``_`` added to any that is empty or differs from another only in case."""
+    names, taken = {}, {""}
+    for header in sorted(headers, key=lambda header: header not in declared):
+        name = header
+        while name.lower() in taken:
+            name += "_"
+        names[header] = name
+        taken.add(name.lower())
+    return [names[header] for header in headers]

@@ -84,7 +84,7 @@ class Feed:
     def runs(self) -> list[Run]:
         """The runs, ascending. Each is a write of its own, so there cannot be very many."""
         distinct = self.rows.select(quote(self.run_column)).distinct()
-        return self._as_runs(distinct.coalesce(1).agg(self._listing()).collect()[0][0])
+        return self._as_runs(distinct.agg(self._listing()).collect()[0][0])
 
     def after(self, text: str) -> Feed:
         """The feed beyond the run with the given ``Run.text``."""

@@ -73,15 +73,13 @@ def write_files(
     """
     file_key = list(file_key)
     part = [*file_key, "part"]
-    lines = records.where("record_no != 0").selectExpr(
-        *quote_all(file_key),
-        f"record_no DIV {records_per_part} AS part",
-        "record_no",
-        "IF(record_text = '', '\"\"', record_text) AS line",
-    )
+    parted = records.withColumn("part", F.expr(f"record_no DIV {records_per_part}"))
+    # An empty record is one empty field. Quoted, it cannot be taken for a blank line.
+    line = F.when(F.col("record_text") == "", '""').otherwise(F.col("record_text"))
+    lines = parted.where("record_no != 0").select(*quote_all(part), "record_no", line.alias("line"))
     header_line = F.coalesce(csv_text.join_fields(F.col("header")), F.lit("")).alias("line")
     header_lines = (
-        lines.select(*quote_all(part))
+        parted.select(*quote_all(part))
         .distinct()
         .join(_headers(records, file_key), file_key, "left")
         .select(*quote_all(part), header_line)
@@ -104,22 +102,22 @@ def write_files(
 def type_records(
     parsed: DataFrame, column_types: Mapping[str, str], trusted: Collection[str] = ()
 ) -> DataFrame:
-    """Each record below a header with its typed values, in the struct ``row``, and a ``reason``.
+    """Each record below a header with a struct ``row`` of typed values, and a ``reason``.
 
-    The reason to reject it is 'header', 'shape', the first column with an unfit value, or null.
-    Empty fields and columns that a header lacks are null. The form of ``trusted`` columns is not
-    checked, because inference has seen all their values.
+    The values are in the order of ``column_types``, and null for empty fields and columns that a
+    header lacks. The reason to reject the record is 'header', 'shape', the first column with an
+    unfit value, or null. The form of ``trusted`` columns, which inference has seen, isn't checked.
     """
     texts = {
-        f"_text{place}": F.nullif(F.get("fields", _position(name)), F.lit(""))
+        f"_field{place}": F.nullif(F.get("fields", _position(name)), F.lit(""))
         for place, name in enumerate(column_types)
     }
     values = []
     reason = F.when(F.isnull("header"), "header").when(F.expr(f"({_SOUND}) IS NOT TRUE"), "shape")
     for text, (name, spelling) in zip(texts, column_types.items()):
         convert = csv_text.cast_value if name in trusted else csv_text.parse_value
-        values.append(convert(F.col(text), spark_type(spelling)).alias(name))
-        reason = reason.when(F.isnotnull(text) & F.col("row")[name].isNull(), name)
+        values.append(convert(F.col(text), spark_type(spelling)).alias(text))
+        reason = reason.when(F.expr(f"{text} IS NOT NULL AND row.{text} IS NULL"), name)
     records = parsed.where("record_no != 0").withColumns(texts)
     typed = _computed_once(records, "row", F.struct(*values))
     return typed.withColumn("reason", reason).drop(*texts)

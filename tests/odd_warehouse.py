@@ -108,6 +108,7 @@ CSV_FILES = [
         ["a,b,c,d,e,", "1,1,true,2025-01-01,2025-01-01,", "-2,1.5,False,,2025-01-01 10:00:00,"],
     ),
     ("zones", ["a,unused"]),
+    ("price_lists", ["Color,,a b.c", "Blue,1,2"]),
 ]
 
 

@@ -20,7 +20,8 @@ def bag(rows) -> Counter:
     """Rows, or a DataFrame's, with their multiplicities. Instants become UTC wall-clock times."""
     if isinstance(rows, DataFrame):
         instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
-        rows = rows.withColumns({n: F.col(n).cast("timestamp_ntz") for n in instants}).collect()
+        in_utc = {name: F.convert_timezone(None, F.lit("UTC"), name) for name in instants}
+        rows = rows.withColumns(in_utc).collect()
     return Counter(map(tuple, rows))
 
 
