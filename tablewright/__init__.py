@@ -17,6 +17,7 @@ from tablewright.operators.constraints import Check, ForeignKey, NotNull, Primar
 from tablewright.operators.contracts import Contract, ContractColumn
 from tablewright.operators.data_tests import ColumnTest, DataTest, Thresholds
 from tablewright.operators.snapshots import Strategy
+from tablewright.operators.summaries import Summary
 from tablewright.operators.watermarks import HighWaterMark
 from tablewright.plans.project import Build, BuildFailed, Project
 from tablewright.plans.steps import (
@@ -72,6 +73,7 @@ __all__ = [
     "Statement",
     "Strategy",
     "SummarizedTable",
+    "Summary",
     "Table",
     "TableModel",
     "TablewrightError",

@@ -20,6 +20,7 @@ from tablewright.jobs.workspace import (
 from tablewright.layout import Layout, without_folders
 from tablewright.operators.columns import type_changes
 from tablewright.operators.rows import report_frame
+from tablewright.operators.summaries import Summary
 from tablewright.operators.watermarks import HighWaterMark, drift_from_full_refresh
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.summaries import SummarizedTable
@@ -131,11 +132,7 @@ def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_aggregate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Keep totals per account and day on top of the upserted entries, and return the totals."""
     schema = new_schema(spark)
-    entries = SummarizedTable(
-        spark,
-        f"{schema}.entries",
-        key="id",
-        summary=Table(spark, f"{schema}.account_days"),
+    totals = Summary(
         group_by=["account_id", "date_day"],
         aggregates=[
             F.count("*").alias("n_rows"),
@@ -144,9 +141,12 @@ def incremental_aggregate_model(spark: SparkSession, folder: str) -> DataFrame:
         ],
         where="account_id IS NOT NULL AND date_day IS NOT NULL",
     )
+    entries = SummarizedTable(
+        spark, f"{schema}.entries", "id", summary=totals, summary_name=f"{schema}.account_days"
+    )
     entries.replace(read_parquet(spark, folder, "model_target"))
     entries.apply_runs(weekly_batches(spark, folder))
-    return entries.summary.read()
+    return entries.summary_table.read()
 
 
 def incremental_drift_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.restarts import run_with_a_stop
 from tablewright.jobs.workspace import daily_extracts, new_schema
+from tablewright.layout import Layout, month_of
 from tablewright.operators.rows import report_frame
 from tablewright.operators.snapshots import SnapshotRun, Strategy, close_versions, insert_versions
 from tablewright.sinks.snapshots import SnapshotTable
@@ -102,6 +103,18 @@ def snapshot_custom_strategy(spark: SparkSession, folder: str) -> DataFrame:
     return versions.select("account_id", "credit_limit", "valid_from", "valid_to")
 
 
+def snapshot_partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch the stored history up with the daily extracts, without rewriting its settled past.
+
+    The history is divided by the month in which versions end. Once its types have widened, an
+    extract rewrites only the open versions and the current month.
+    """
+    strategy = Strategy.check("account_id", TRACKED_COLUMNS)
+    history = _stored_history(spark, folder, strategy, layout=Layout([month_of("valid_to")]))
+    history.apply_extracts(daily_extracts(spark, folder), latest_by=["seq_no"])
+    return history.read()
+
+
 def snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a restart: stop a series of snapshots in its last extract, and start it again.
 
@@ -139,12 +152,14 @@ def _tracked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.select("account_id", *TRACKED_COLUMNS, "updated_at")
 
 
-def _new_history(spark: SparkSession, strategy: Strategy) -> SnapshotTable:
-    return SnapshotTable(spark, f"{new_schema(spark)}.account_history", strategy)
+def _new_history(spark: SparkSession, strategy: Strategy, **options) -> SnapshotTable:
+    return SnapshotTable(spark, f"{new_schema(spark)}.account_history", strategy, **options)
 
 
-def _stored_history(spark: SparkSession, folder: str, strategy: Strategy) -> SnapshotTable:
-    history = _new_history(spark, strategy)
+def _stored_history(
+    spark: SparkSession, folder: str, strategy: Strategy, **options
+) -> SnapshotTable:
+    history = _new_history(spark, strategy, **options)
     history.replace(read_parquet(spark, folder, "account_history"))
     return history
 

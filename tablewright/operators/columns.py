@@ -56,7 +56,8 @@ def align_columns(
         else:
             value = as_column(source.name) if source else F.lit(None)
             columns.append(value.cast(data_type).alias(field.name))
-    return rows.select(*columns)
+    unchanged = all(isinstance(column, str) for column in columns) and schema.names == rows.columns
+    return rows if unchanged else rows.select(*columns)
 
 
 def update_column(

@@ -23,6 +23,8 @@ _SAMPLE_FRACTION = 0.01
 # A key is hot if it has more than one in this many sampled rows, so fewer than this many can be.
 _HOT_ONE_IN = 100
 _LEAST_HOT_SAMPLES = 10
+# One task copes with rows that amount to this many broadcasts, so their skew isn't worth a sample.
+_BROADCASTS_PER_TASK = 8
 
 
 def balanced_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -42,7 +44,7 @@ def salt_hot_keys(
     """
     others = unpin(others, other_key)
     hot = []
-    if not (_is_small(others) or _is_small(rows)):
+    if not (_fits_broadcasts(others, 1) or _fits_broadcasts(rows, _BROADCASTS_PER_TASK)):
         keys, other_keys = rows.select(*quote_all(key)), others.select(*quote_all(other_key))
         hot = list(_hot_shares(keys)) if _hash_alike(keys, other_keys) else []
     if not hot:
@@ -60,7 +62,7 @@ def gather_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A small input is not left to one task either, because creating its files is what takes time.
     """
     spark, names = rows.sparkSession, quote_all(columns)
-    if _is_small(rows):
+    if _fits_broadcasts(rows, 1):
         return rows.repartition(spark.sparkContext.defaultParallelism, *names)
     shares, tasks = _hot_shares(rows.select(*names)), shuffle_partitions(spark)
     pieces = (f"WHEN {value} THEN {math.ceil(share * tasks)}" for value, share in shares.items())
@@ -82,10 +84,10 @@ def unpin(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"least({quote(name)}, {quote(name)})") for name in key})
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the planner's estimate of the size is within the session's limit for broadcasts."""
+def _fits_broadcasts(rows: DataFrame, count: int) -> bool:
+    """Whether the planner's size estimate is within ``count`` times the limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= count * limit
 
 
 def _hot_shares(keys: DataFrame) -> dict[int, float]:

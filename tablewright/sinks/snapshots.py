@@ -53,7 +53,7 @@ class SnapshotTable(Table):
 
         The first call creates the history. A source that repeats a key is refused.
         """
-        return self._record(Batch(source), run_time(run_at), keys_checked=False)[0]
+        return self._record(Batch(source), run_time(run_at))[0]
 
     def apply_extracts(
         self, extracts: Feed, latest_by: Sequence[str], *, keep_null_keys: bool = False
@@ -70,12 +70,12 @@ class SnapshotTable(Table):
             return latest_per_key(rows, self.strategy.key, latest_by, keep_null_keys).drop(*helpers)
 
         with self.pending_runs(extracts) as batches:
-            results, sound = {}, not self.relation.exists()
+            results, sound = {}, None if self.relation.exists() else True
             if sound and not batches:
                 self.apply(current(extracts.empty_batch().rows))
             for batch in batches:
                 extract, run = batch.transform(current), batch.run
-                results[run.value], sound = self._record(extract, run.literal, keys_checked=sound)
+                results[run.value], sound = self._record(extract, run.literal, sound)
         return results
 
     def apply_changes(self, changes: DataFrame) -> None:
@@ -85,9 +85,13 @@ class SnapshotTable(Table):
         target.rewrite(merged, declared_schema(merged), None, self._check_whole)
 
     def _record(
-        self, source: Batch, run_at: datetime | Column, keys_checked: bool
+        self, source: Batch, run_at: datetime | Column, sound: bool | None = None
     ) -> tuple[WriteResult, bool]:
-        """Run one snapshot, and tell whether no key has more than one open version afterwards."""
+        """Run one snapshot, and tell whether the history is sound: one open version per key.
+
+        A run keeps a sound history so. A caller who knows the answer, and that the source repeats
+        no key, passes it as ``sound`` and saves the pass over the keys.
+        """
         target = self.recover()
         if target.is_table:
             history = self._usual_names(self.read())
@@ -96,21 +100,23 @@ class SnapshotTable(Table):
         else:
             raise RelationError(f"{self.relation} is a view, and a history must be a table")
         run = SnapshotRun.of(history, source.rows, self.strategy, run_at)
-        repeated, damaged = (0, 0) if keys_checked else run.repeated_keys()
-        if repeated:
-            raise ConstraintViolation({"unique snapshot key": repeated})
+        if sound is None:
+            repeated, damaged = run.repeated_keys()
+            if repeated:
+                raise ConstraintViolation({"unique snapshot key": repeated})
+            sound = not damaged
         if not target.is_table:
             return self.replace(Batch(self._own_names(run.offered), source.run)), True
 
         schema = declared_schema(self._own_names(run.history))
         run = replace(run, history=_mark(run.history, KEPT), offered=_mark(run.offered, INSERTED))
-        if not damaged and not self._is_divided_by_end(target):
+        if sound and not self._is_divided_by_end(target):
             merged = self._own_names(run.merge_one_to_one())
             return target.rewrite(merged, schema, source.run, self._check_whole), True
         with Scratch(self.spark) as scratch:
             # Both the closing and the inserting follow from these rows, evaluated only once.
             added = Batch(run.new_versions(), source.run).fix(scratch)
-            return self._add_versions(target, run, added, schema), not damaged
+            return self._add_versions(target, run, added, schema), sound
 
     def _add_versions(
         self, target: Target, run: SnapshotRun, added: Batch, schema: StructType
@@ -136,10 +142,14 @@ class SnapshotTable(Table):
         return sources == [self.column_names.get("valid_to", "valid_to")] and not self.contract
 
     def _usual_names(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed({own: usual for usual, own in self.column_names.items()})
+        return _rename(rows, {own: usual for usual, own in self.column_names.items()})
 
     def _own_names(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed(self.column_names)
+        return _rename(rows, self.column_names)
+
+
+def _rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    return rows.withColumnsRenamed(names) if names else rows
 
 
 def _mark(rows: DataFrame, effect: int) -> DataFrame:

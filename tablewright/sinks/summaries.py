@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.keys import Key
-from tablewright.functions.sql import quote_all
-from tablewright.operators.upsert import affected_groups, refresh_groups, upsert
+from tablewright.operators.summaries import Summary
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.tables import Table
 
@@ -20,10 +17,8 @@ class SummarizedTable(IncrementalTable):
     the two finds the same groups, whereas the other order would lose those that rows have left.
 
     Args:
-        summary: The table that holds the summary.
-        group_by: Its grouping columns.
-        aggregates: Its other columns, as aggregates over the detail.
-        where: A SQL condition on the grouping columns, for the groups to keep.
+        summary: What the summary holds.
+        summary_name: The table that holds it.
         options: As for ``IncrementalTable``.
     """
 
@@ -33,22 +28,17 @@ class SummarizedTable(IncrementalTable):
         name: str,
         key: Key,
         *,
-        summary: Table,
-        group_by: Sequence[str],
-        aggregates: Sequence[Column],
-        where: str = "true",
+        summary: Summary,
+        summary_name: str,
         **options,
     ) -> None:
         super().__init__(spark, name, key, **options)
         self.summary = summary
-        self.group_by = group_by
-        self.aggregates = aggregates
-        self.where = where
+        self.summary_table = Table(spark, summary_name)
 
-    def summarize(self, detail: DataFrame | None = None) -> None:
-        """Build the whole summary anew. Call it after a direct ``append`` or a ``truncate``."""
-        rows = (self.read() if detail is None else detail).where(self.where)
-        self.summary.replace(rows.groupBy(*quote_all(self.group_by)).agg(*self.aggregates))
+    def summarize(self) -> None:
+        """Build the whole summary anew, as is needed after ``append`` or ``truncate``."""
+        self.summary_table.replace(self.summary.of(self.read()))
 
     @property
     def _reads_batches_twice(self) -> bool:
@@ -56,12 +46,9 @@ class SummarizedTable(IncrementalTable):
 
     def _before_replacing(self, rows: DataFrame) -> None:
         super()._before_replacing(rows)
-        self.summarize(rows)
+        self.summary_table.replace(self.summary.of(rows))
 
     def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
         super()._before_change(stored, batch, key)
-        groups = affected_groups(stored, batch, key, self.group_by)
-        detail = upsert(stored, batch, key)
-        self.summary.replace(
-            refresh_groups(self.summary.read(), detail, groups.where(self.where), self.aggregates)
-        )
+        refreshed = self.summary.after_upsert(self.summary_table.read(), stored, batch, key)
+        self.summary_table.replace(refreshed)

@@ -17,6 +17,20 @@ from tests.odd_warehouse import write_warehouse
 hypothesis_settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True)
 hypothesis_settings.load_profile("spark")
 
+# With tables this small, compiling hot code, checksum files and listing jobs outweigh the work.
+TINY_TABLE_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,9 +38,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # The queries are tiny, so the optimising compiler would only compete with them for cores.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        **TINY_TABLE_SETTINGS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -19,6 +20,7 @@ from tablewright.jobs.quality.verdicts import (
     stored_failure_examples,
     uniqueness_screen,
 )
+from tablewright.jobs.snapshots.loads import TRACKED_COLUMNS, snapshot_partitioned_history
 from tablewright.sources.tables import read_parquet
 from tests.support import assert_rows
 
@@ -80,6 +82,22 @@ def test_guarded_runs(spark, folder):
     assert_rows(contract_guarded_incremental(spark, folder), expected)
 
 
+def test_partitioned_history(spark, folder):
+    history = load(folder, "account_history")
+    for time, rows in sorted(grouped(load(folder, "account_extracts"), "run_at").items()):
+        still_open = grouped([row for row in history if row["valid_to"] is None], "account_id")
+        for account, offered in grouped(rows, "account_id").items():
+            row, versions = max(offered, key=lambda row: row["seq_no"]), still_open[account]
+            outdated = [v for v in versions if any(v[c] != row[c] for c in TRACKED_COLUMNS)]
+            if account is not None and (outdated or not versions):
+                for version in outdated:
+                    version["valid_to"] = time
+                scd_id = hashlib.md5(f"{account}|{time:%Y-%m-%d %H:%M:%S}".encode()).hexdigest()
+                added = row | {"scd_id": scd_id, "scd_updated_at": time, "valid_from": time}
+                history.append({column: added.get(column) for column in history[0]})
+    assert_rows(snapshot_partitioned_history(spark, folder), [row.values() for row in history])
+
+
 def test_failure_examples_are_the_first_twenty(spark, folder):
     known = {None, *values(load(folder, "accounts"), "account_id")}
     tests = {

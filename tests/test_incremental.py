@@ -19,7 +19,7 @@ from tablewright import (
     IncrementalTable,
     Layout,
     SummarizedTable,
-    Table,
+    Summary,
     WriteResult,
 )
 from tablewright.operators.upsert import upsert
@@ -180,13 +180,9 @@ def test_without_a_mark_every_timed_row_is_new(spark):
 
 def test_a_summary_follows_moved_rows_even_across_a_stop(spark, schema, frame):
     columns = "id int, day string, amount int"
+    summary = Summary(["day"], [F.max("amount").alias("most")])
     table = SummarizedTable(
-        spark,
-        f"{schema}.detail",
-        "id",
-        summary=Table(spark, f"{schema}.summary"),
-        group_by=["day"],
-        aggregates=[F.max("amount").alias("most")],
+        spark, f"{schema}.detail", "id", summary=summary, summary_name=f"{schema}.summary"
     )
     batch = frame(columns, (1, None, 1), (3, None, 2))
     for stopping in itertools.islice(every_stop(), 2, 5):
@@ -194,4 +190,4 @@ def test_a_summary_follows_moved_rows_even_across_a_stop(spark, schema, frame):
         with stopping:
             table.apply(batch)
         table.apply(batch)
-        assert_rows(table.summary.read(), [("a", 5), ("c", 4), (None, 2)])
+        assert_rows(table.summary_table.read(), [("a", 5), ("c", 4), (None, 2)])
