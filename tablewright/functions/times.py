@@ -53,17 +53,13 @@ def shift_timestamp(time: str | Column, number: int = 1, unit: str = "hour") ->
     return F.timestamp_add(unit.upper(), F.lit(number), as_column(time))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end`` minus ``start`` in seconds, exact to the microsecond."""
-    return (end - start).cast("decimal(20,6)")
-
-
 def epoch_micros(time: str | Column) -> Column:
     """Microseconds since 1970 for a date or a time of either kind, in the order of the values."""
     time = as_column(time)
-    wall_clock = seconds_between(time_literal(_EPOCH), time.cast("timestamp_ntz")) * 1_000_000
+    seconds = (time.cast("timestamp_ntz") - time_literal(_EPOCH)).cast("decimal(20,6)")
+    wall_clock = (seconds * 1_000_000).cast("bigint")
     instant = F.unix_micros(time.cast("timestamp"))
-    return F.when(F.typeof(time) == "timestamp", instant).otherwise(wall_clock.cast("bigint"))
+    return F.when(F.typeof(time) == "timestamp", instant).otherwise(wall_clock)
 
 
 def stamp_load_time(

@@ -9,7 +9,7 @@ from tablewright.sources.tables import read_parquet
 
 
 def contract_suggestion(spark: SparkSession, folder: str) -> DataFrame:
-    """Propose keys, required columns, checks, accepted values and parents for the stored entries.
+    """Propose types, keys, required columns, checks, accepted values and parents for the entries.
 
     Each proposal comes with the exact number of rows that break it today.
     """

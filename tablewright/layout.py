@@ -19,9 +19,12 @@ from tablewright.errors import ColumnMismatch
 from tablewright.functions.sql import quote, quote_all, text_literal
 from tablewright.operators.skew import gather_by
 
+_EXACT = "__folder"
+_NULL = "_null"
+
 # The SQL that derives a folder's name from a value, by the suffix of the folder column.
 _FOLDER_NAMES = {
-    "__folder": (
+    _EXACT: (
         r"IF(string({0}) RLIKE '^[0-9a-z-]{{1,40}}\\z', string({0}), '_' || md5(string({0})))"
     ),
     "__day_folder": "string(date({0}))",
@@ -83,7 +86,7 @@ class Layout:
             if source.lower() not in types:
                 raise ColumnMismatch(missing=[source])
             usable = source != name or isinstance(types[name.lower()], _NAMES_ITS_FOLDER)
-            return name if usable else f"{name}__folder"
+            return name if usable else name + _EXACT
 
         return replace(self, partition_by=tuple(map(partition_column, self.partition_by)))
 
@@ -99,7 +102,7 @@ class Layout:
             if name not in rows.columns:
                 source = folder_source(name)
                 folder = _FOLDER_NAMES[name.removeprefix(source)].format(quote(source))
-                folders[name] = F.expr(f"coalesce({folder}, '_null')")
+                folders[name] = F.expr(f"coalesce({folder}, '{_NULL}')")
         return rows.withColumns(folders) if folders else rows
 
     def partition(self) -> Column:
@@ -107,10 +110,19 @@ class Layout:
         texts = (f"string({name}) AS {name}" for name in quote_all(self.partition_by))
         return F.expr(f"struct({', '.join(texts)})")
 
-    def partitions_of(self, rows: DataFrame) -> list[Row]:
-        """The partitions that rows fall into. They are no more than the catalog lists anyway."""
-        distinct = self.with_folders(rows).select(*quote_all(self.partition_by)).distinct()
-        return [row[0] for row in distinct.select(self.partition()).collect()]
+    def has_partition_per_value_of(self, columns: Sequence[str]) -> bool:
+        """Whether each partition of this resolved layout is one combination of ``columns``."""
+        return {name.removesuffix(_EXACT) for name in self.partition_by} == set(columns)
+
+    def holds_null(self, partition: Row) -> bool:
+        """Whether the rows of a partition have a null in a column that divides the table."""
+        return None in tuple(partition) or any(partition[c] == _NULL for c in self.folder_columns)
+
+    def rows_per_partition(self, rows: DataFrame) -> dict[Row, int]:
+        """How many rows fall into each partition. These are no more than the catalog lists too."""
+        counts = self.with_folders(rows).groupBy(*quote_all(self.partition_by))
+        counted = counts.agg(F.expr("count(*) AS _rows")).select(self.partition(), "_rows")
+        return dict(counted.collect())
 
     def is_in(self, partitions: Iterable[Row]) -> Column:
         """A filter for the rows of ``partitions``, with which Spark opens no other folder."""

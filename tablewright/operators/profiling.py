@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
 from tablewright.functions.csv_text import parse_value
 from tablewright.functions.sql import all_present, name_list, quote, quote_all, text_literal
@@ -20,7 +20,7 @@ from tablewright.functions.times import DATE_FORM
 from tablewright.functions.types import type_family
 from tablewright.operators.constraints import Check, NotNull, Unique
 from tablewright.operators.contracts import Contract, ContractColumn
-from tablewright.operators.data_tests import ColumnTest, Thresholds
+from tablewright.operators.data_tests import KINDS, ColumnTest, Thresholds
 from tablewright.operators.rows import report_frame, union_all
 from tablewright.operators.sketches import screen_uniqueness
 from tablewright.scratch import Scratch
@@ -41,11 +41,11 @@ class Suggestion:
     """A rule that nearly all rows keep.
 
     Attributes:
-        kind: 'not_null', 'unique', 'check', 'accepted_values' or 'relationships'.
+        kind: 'data_type', 'not_null', 'unique', 'check', 'accepted_values' or 'relationships'.
         columns: The columns that it is about.
         n_checked: The rows that it applies to.
         n_violations: The rows that would have to go for it to hold.
-        detail: A check's SQL, the accepted values, or the parent table and its column.
+        detail: The type, a check's SQL, the accepted values, or the parent table and its column.
     """
 
     kind: str
@@ -63,10 +63,11 @@ def suggest_rules(
     ``parents`` are the tables, by name, that the rows might refer to.
     """
     with Scratch(rows.sparkSession) as scratch:
-        counts = scratch.materialize(_value_counts(rows))
-        profiles = _column_profiles(counts, rows.count())
+        counts, n_rows = scratch.materialize(_value_counts(rows)), rows.count()
+        profiles = _column_profiles(counts, n_rows)
         profiles.sort(key=lambda profile: rows.columns.index(profile.name))
         candidates = [
+            *(Suggestion("data_type", (name,), n_rows, 0, (kind,)) for name, kind in rows.dtypes),
             *itertools.chain.from_iterable(_column_rules(p, tolerance) for p in profiles),
             *_composite_keys(rows, profiles, tolerance),
             *_relationships(counts, profiles, parents or {}, tolerance),
@@ -90,7 +91,7 @@ def suggestion_report(spark: SparkSession, suggestions: Sequence[Suggestion]) ->
     )
 
 
-def suggested_contract(schema: StructType, suggestions: Sequence[Suggestion]) -> Contract:
+def suggested_contract(suggestions: Sequence[Suggestion]) -> Contract:
     """The table's columns, with the suggested constraints that its rows keep today."""
     build = {
         "not_null": lambda s: NotNull(s.columns),
@@ -98,7 +99,7 @@ def suggested_contract(schema: StructType, suggestions: Sequence[Suggestion]) ->
         "check": lambda s: Check(s.detail[0]),
     }
     return Contract(
-        [ContractColumn(field.name, field.dataType.simpleString()) for field in schema],
+        [ContractColumn(*s.columns, *s.detail) for s in suggestions if s.kind == "data_type"],
         [build[s.kind](s) for s in suggestions if s.kind in build and not s.n_violations],
     )
 
@@ -107,7 +108,7 @@ def suggested_tests(table: str, suggestions: Sequence[Suggestion]) -> list[Colum
     """The suggestions that are column tests. Those that fail today only warn."""
     tests = []
     for s in suggestions:
-        if s.kind != "check" and len(s.columns) == 1:
+        if s.kind in KINDS and len(s.columns) == 1:
             is_link = s.kind == "relationships"
             options = dict(zip(("to", "field"), s.detail)) if is_link else {"values": s.detail}
             thresholds = Thresholds(error_if=None) if s.n_violations else Thresholds()

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import ColumnMismatch
 from tablewright.functions.keys import key_parts, surrogate_key
 from tablewright.functions.sql import all_present, as_expression, as_sql, quote, quote_all
 from tablewright.functions.times import run_time, time_literal
@@ -68,6 +69,8 @@ def open_versions(
     source: DataFrame, strategy: Strategy, run_at: datetime | Column | None = None
 ) -> DataFrame:
     """Each source row as an open version. This is the whole history after a first run."""
+    if reserved := [name for name in source.columns if name.lower() in HISTORY_COLUMNS]:
+        raise ColumnMismatch(extra=reserved)
     if strategy.version_time:
         time = as_expression(source, strategy.version_time)
     else:

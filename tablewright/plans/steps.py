@@ -109,14 +109,16 @@ class IncrementalModel:
         rows, anew = build.evaluate(self.query), build.stored(self.name) is None
         options = {"collation": self.collation, "contract": self.contract, "layout": self.layout}
         table = IncrementalTable(build.spark, build.claim(self.name), self.key, **options)
-        writes = []
-        if anew and (self.initial or self.run_column):
-            start = build.evaluate(self.initial) if self.initial else rows.limit(0)
-            writes.append(table.replace(start))
-        if self.run_column:
-            writes.extend(table.apply_runs(Feed(rows, self.run_column, self.fixed)).values())
+        start = build.evaluate(self.initial) if anew and self.initial else None
+        writes = [] if start is None else [table.replace(start)]
+        if self.run_column is None:
+            writes.append(table.apply(rows, full_refresh=anew and start is None))
         else:
-            writes.append(table.apply(rows, full_refresh=anew and not writes))
+            store_run = self.contract is None or self.run_column in self.contract.names
+            feed = Feed(rows, self.run_column, self.fixed, store_run)
+            if anew and start is None:
+                table.replace(feed.empty_batch())
+            writes.extend(table.apply_runs(feed).values())
         return _success(self, sum(write.rows_inserted for write in writes))
 
 

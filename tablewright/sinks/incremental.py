@@ -111,12 +111,15 @@ class IncrementalTable(Table):
         if self._reads_batches_twice or batch.run:
             batch = batch.fix(scratch)
         if batch.known_empty and not widens:
-            return target.skip(batch.run)
+            target.record(batch.run)
+            return WriteResult()
 
         key = fastest_key(self.key, self.collation, batch.rows, stored)
         self._before_change(stored, batch.rows, key)
         if widens or (key and not target.layout.partition_by):
             return self._rewrite(target, stored, batch, key, schema)
+        if key and target.layout.has_partition_per_value_of(_names(key)):
+            return self._replace_slices(target, batch)
         if key:
             return self._upsert_partitions(target, batch, key)
         self._audit(batch.rows)
@@ -141,6 +144,25 @@ class IncrementalTable(Table):
             target = target.without_gathering()
         return target.rewrite(upsert_effects(stored, rows, key), schema, batch.run, self.audit)
 
+    def _replace_slices(self, target: Target, batch: Batch) -> WriteResult:
+        """Replace the batch's partitions whole, which takes no join if they are its keys.
+
+        Only rows with a null key stay. Without any, the batch alone can make up for a stop, and is
+        written straight into the table.
+        """
+        layout, stored = target.layout, self.relation.scan()
+        inserted = layout.rows_per_partition(batch.rows)
+        keyless = {partition for partition in inserted if layout.holds_null(partition)}
+        deleted = stored.where(layout.is_in(inserted.keys() - keyless)).count()
+        if keyless:
+            rows = stored.where(layout.is_in(keyless)).unionByName(layout.with_folders(batch.rows))
+            target.replace_partitions(rows, [], batch.run, self.audit)
+        else:
+            self._audit(batch.rows)
+            target.overwrite_partitions(batch.rows)
+            target.record(batch.run)
+        return WriteResult(sum(inserted.values()), deleted, partitions=list(inserted))
+
     def _upsert_partitions(self, target: Target, batch: Batch, key: Key) -> WriteResult:
         """Rewrite only the partitions that lose or gain rows.
 
@@ -150,7 +172,7 @@ class IncrementalTable(Table):
         layout = target.layout
         stored, rows = self.relation.scan(), layout.with_folders(batch.rows)
         if set(map(folder_source, layout.partition_by)) <= set(_names(key)):
-            stored = stored.where(layout.is_in(layout.partitions_of(rows)))
+            stored = stored.where(layout.is_in(layout.rows_per_partition(rows)))
         tallies = {"kept": KEPT, "inserted": INSERTED, "deleted": DELETED}
         touched = (
             upsert_effects(stored, rows, key)

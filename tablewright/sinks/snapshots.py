@@ -123,13 +123,14 @@ class SnapshotTable(Table):
     ) -> WriteResult:
         same_columns = schema.simpleString() == declared_schema(self.read()).simpleString()
         if same_columns and added.known_empty:
-            return target.skip(added.run)
+            target.record(added.run)
+            return WriteResult()
         if not (same_columns and self._is_divided_by_end(target)):
             merged = self._own_names(run.merge(added.rows))
             return target.rewrite(merged, schema, added.run, self._check_whole)
         # Versions leave the partition without an end, for those of their successors' starts.
         ends = added.rows.selectExpr("explode(array(valid_from, valid_to)) AS valid_to")
-        touched = target.layout.partitions_of(self._own_names(ends))
+        touched = list(target.layout.rows_per_partition(self._own_names(ends)))
         recent = without_folders(self.relation.scan().where(target.layout.is_in(touched)))
         run = replace(run, history=_mark(self._usual_names(recent), KEPT))
         merged = self._own_names(run.merge(added.rows).drop(EFFECT))

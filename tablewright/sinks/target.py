@@ -102,14 +102,14 @@ class Target:
         self, rows: DataFrame, schema: StructType, run: Run | None, audit: Audit | None
     ) -> WriteResult:
         """Write the existing table anew, keeping its layout, comments and properties."""
+        self._require_managed()
         properties = {**self.description.properties, **_progress(run)}
         properties.pop(_APPEND, None)
         return self._swap_in(rows, schema, replace(self.description, properties=properties), audit)
 
-    def skip(self, run: Run | None) -> WriteResult:
-        """Record a run that changes no rows."""
+    def record(self, run: Run | None) -> None:
+        """Record a run whose write was empty, or could be repeated without harm."""
         self.relation.set_properties(_progress(run))
-        return WriteResult()
 
     def append(self, rows: DataFrame, run: Run | None = None) -> WriteResult:
         """Add rows. Those of a run, which must be fixed, are added exactly once.
@@ -145,6 +145,7 @@ class Target:
         nowhere else. So the complete change is stored first. From the moment that it is renamed to
         pending it counts as made, and ``open`` applies it again if need be.
         """
+        self._require_managed()
         emptied_text = json.dumps([partition.asDict() for partition in emptied])
         change = Description("table", properties={**_progress(run), _EMPTIED: emptied_text})
         with self._stage(rows, declared_schema(rows), change, audit) as (stage, _):
@@ -156,6 +157,11 @@ class Target:
         self.relation.truncate()
         self.relation.unset_properties([_LAST_RUN, _APPEND])
 
+    def _require_managed(self) -> None:
+        """An external table's old files would stay behind, and look current to other readers."""
+        if self.description.external:
+            raise RelationError(f"{self.relation} is external, so its rows cannot be replaced")
+
     def _swap_in(
         self, rows: DataFrame, schema: StructType, wanted: Description, audit: Audit | None
     ) -> WriteResult:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import quote, text_literal
-from tablewright.functions.times import run_time, seconds_between, time_literal
+from tablewright.functions.times import epoch_micros, run_time, time_literal
 from tablewright.operators.rows import union_all
 from tablewright.relations import Relation
 from tablewright.scratch import absolute_path
@@ -51,10 +51,10 @@ def check_freshness(
 ) -> DataFrame:
     """Per source: its rows, latest time, age in whole seconds, and 'pass', 'warn' or 'error'.
 
-    A source without any time is an error.
+    A source without any time is an error. Times without a zone are taken as UTC.
     """
-    now = time_literal(run_time(checked_at))
-    age = F.floor(seconds_between(F.col("max_loaded_at"), now)).cast("bigint")
+    micros = epoch_micros(time_literal(run_time(checked_at))) - epoch_micros("max_loaded_at")
+    age = F.floor(micros.cast("decimal(20,0)") / 1_000_000).cast("bigint")
     return union_all(
         spark.table(source.table)
         .selectExpr(

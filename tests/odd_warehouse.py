@@ -29,14 +29,14 @@ TIMES = [
 FUTURE = [datetime(2030, 1, 1), datetime(2031, 5, 5, 5, 5, 5, 5)]
 IDS = [None, 0, -1, 2**40, *[7] * 12, *range(1, 25)]
 ACCOUNTS = [None, 0, -4, 99, *[1] * 6, *range(1, 12)]
-COLORS = [None, "", "blue", "blue", "Blue", "blue ", "blué", "blué", "a|b", "\U0001f3a8" * 12]
+COLORS = [None, "", "blue", "blue", "Blue", "blue ", "blué", "blue\u0301", "a|b", "\U0001f3a8" * 12]
 DAYS = [None, "", "2025-01-01", "2025-01-02", "0000-00-00", "a/b=c%", "É" * 300, "_null", "null"]
 CENTS = [None, *map(Decimal, ("0.00", "-5.25", "10.00", "11.00", "11.01", "9999999.99"))]
 
 ENTRY = {
     "id": (LONG, IDS),
     "account_id": (LONG, ACCOUNTS),
-    "ref_code": (TEXT, [None, "", " ", "réf-1", "REF-1", " ref-1 ", "réf-1", "maß", "mass"]),
+    "ref_code": (TEXT, [None, "", " ", "réf-1", "REF-1", " ref-1 ", "re\u0301f-1", "maß", "mass"]),
     "color": (TEXT, COLORS),
     "date_day": (TEXT, DAYS),
     "row_status": (TEXT, [None, "", "placed", "placed", "paid", "Paid", "closed", "returned"]),

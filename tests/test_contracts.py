@@ -171,6 +171,7 @@ def test_suggestions_find_planted_rules_and_can_be_used(spark):
         (s.kind, *s.columns, *s.detail): s.n_violations for s in suggestions if s.kind != "check"
     }
     assert found == {
+        **{("data_type", name, kind): 0 for name, kind in lines.dtypes},
         ("not_null", "invoice"): 0,
         ("not_null", "line"): 0,
         ("not_null", "state"): 0,
@@ -178,7 +179,7 @@ def test_suggestions_find_planted_rules_and_can_be_used(spark):
         ("unique", "invoice", "line"): 0,
         ("relationships", "invoice", "invoices", "number"): 0,
     }
-    contract = suggested_contract(lines.schema, suggestions)
+    contract = suggested_contract(suggestions)
     contract.enforce(contract.conform(lines))
     verdicts = run_column_tests(suggested_tests("lines", suggestions), tables.get)
     assert_rows(verdicts.where("failures > 0"), [("accepted_values_state", 1, True, False)])

@@ -51,7 +51,8 @@ def stored(spark, schema, frame):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize(
-    "key, survivors", [("", [0, 1, 2, 3, 4]), ("id", [2, 4]), (["part", "id"], [1, 2, 3, 4])]
+    "key, survivors",
+    [("", [0, 1, 2, 3, 4]), ("id", [2, 4]), ("part", [1, 3]), (["part", "id"], [1, 2, 3, 4])],
 )
 def test_a_batch_replaces_by_key_in_any_layout(
     spark, schema, frame, stored, layout, key, survivors
@@ -116,6 +117,18 @@ def test_only_changed_partitions_are_rewritten(spark, frame, stored):
     )
 
 
+def test_whole_partitions_are_replaced_by_a_single_write(frame, stored):
+    columns = "id int, day int"
+    table = stored("day", columns, [(1, 1), (2, 2), (3, 2), (4, None)], layout=Layout(["day"]))
+    feed = Feed(frame(f"{columns}, run int", (5, 2, 1), (6, 3, 1)), "run")
+    with written_plans() as plans:
+        assert table.apply_runs(feed) == {1: WriteResult(2, 2)}
+        assert table.apply_runs(feed) == {}
+    assert len(plans) == 1 and "Join" not in plans[0]
+    table.apply(frame(columns, (7, None)))
+    assert_rows(table.read(), [(1, 1), (5, 2), (6, 3), (4, None), (7, None)])
+
+
 def test_a_table_made_elsewhere_keeps_its_layout_and_comments(spark, schema, frame):
     name, columns = f"{schema}.model", "id int COMMENT 'the key', code varchar(2), day int"
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (day) COMMENT 'ours'")

@@ -10,6 +10,8 @@ from tablewright import (
     BuildFailed,
     ColumnTest,
     ColumnTests,
+    Contract,
+    ContractColumn,
     EphemeralModel,
     HighWaterMark,
     IncrementalModel,
@@ -93,6 +95,16 @@ def test_trouble_holds_up_only_what_depends_on_it(spark, schema, frame):
     }
 
 
+def test_a_feed_model_applies_each_run_once_until_it_is_refreshed(spark, schema):
+    query = "SELECT * FROM VALUES (1, 10), (2, 20) AS feed(run, id)"
+    contract = Contract([ContractColumn("id", "integer")])
+    project = Project([IncrementalModel("log", query, run_column="run", contract=contract)])
+    for full_refresh, written in ((False, 2), (False, 0), (True, 2)):
+        build = project.build(spark, schema, full_refresh=full_refresh)
+        assert build.results[0].n_rows == written
+        assert_rows(build.ref("log"), [(10,), (20,)])
+
+
 def test_an_empty_project_only_makes_its_schema(spark, schema):
     assert Project([]).build(spark, f"{schema}_empty").report().isEmpty()
     assert spark.catalog.databaseExists(f"{schema}_empty")

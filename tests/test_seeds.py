@@ -24,7 +24,7 @@ def seed(spark, schema) -> Table:
 
 def test_types_are_inferred_from_all_files_unless_given(seed, tmp_path):
     (tmp_path / "a.csv").write_bytes(
-        "﻿id,active,day,seen_at,amount,code,note\r\n"
+        "\ufeffid,active,day,seen_at,amount,code,note\r\n"
         '1,TRUE,2024-02-29,2024-02-29,5,007,"né, ""x""\r\ny"\r\n'
         "\r\n".encode()
     )

@@ -95,6 +95,8 @@ def test_unfit_targets_and_sources_are_refused(spark, schema, frame):
     history, source = SnapshotTable(spark, f"{schema}.history", BY_TIME), frame(COLUMNS, *FIRST)
     with pytest.raises(ConstraintViolation, match="unique snapshot key"):
         history.apply(frame(COLUMNS, *FIRST, FIRST[0]))
+    with pytest.raises(ColumnMismatch, match="unexpected columns: valid_to"):
+        history.apply(source.withColumnRenamed("v", "valid_to"))
     assert relation_names(spark, schema) == []
     write_view(spark, f"{schema}.history", "SELECT 1 AS id")
     with pytest.raises(RelationError, match="view"):

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright import Feed, Layout, Table, TablewrightError
+from tablewright import Feed, Layout, RelationError, Table, TablewrightError
 from tablewright.jobs.models.sources import source_scan
 from tablewright.relations import Relation
 from tablewright.scratch import Scratch, shared_folder
@@ -31,6 +31,8 @@ def test_a_source_is_neither_copied_nor_deleted(spark, schema, frame, tmp_path):
     frame("id int, day int", (1, 1), (2, 2)).write.partitionBy("day").parquet(path)
     register_source(spark, f"{schema}.raw", path)
     assert_rows(spark.table(f"{schema}.raw"), [(1, 1), (2, 2)])
+    with pytest.raises(RelationError, match="external"):
+        Table(spark, f"{schema}.raw").update("id", "0")
     Relation.named(spark, f"{schema}.raw").drop()
     assert spark.read.parquet(path).count() == 2
 
