@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import quote, text_literal
+from tablewright.functions.sql import as_column, quote, text_literal
 from tablewright.operators.constraints import Check, ForeignKey, NotNull, RowRule, Unique
 from tablewright.operators.rows import union_all
 
@@ -148,16 +148,29 @@ def run_column_tests(tests: Sequence[ColumnTest], resolve: Resolver) -> DataFram
 def failure_examples(tests: Sequence[DataTest], row_id: str, examples: int) -> DataFrame:
     """Each test's first failing rows by ``row_id``, one per id, beside its full ``failures``.
 
-    The tests' rows must have the same columns. Each task keeps only its own first rows, so the
-    numbering in ``example_no`` never sees more than ``examples`` of them.
+    The tests' rows must have the same columns, and ``row_id`` may not be null. One pass over the
+    ids alone counts them and finds the first. Whole rows are then read only for those few.
     """
-    numbered = f"row_number() OVER (PARTITION BY test_name ORDER BY {quote(row_id)}) AS example_no"
-    kept = union_all(
-        test.failing_rows.dropDuplicates([row_id])
-        .orderBy(quote(row_id))
-        .limit(examples)
-        .selectExpr(f"{text_literal(test.name)} AS test_name", "*")
-        .withColumn("failures", test.verdict().select("failures").scalar())
-        for test in tests
-    )
-    return kept.selectExpr(numbered, "*")
+    column = as_column(row_id)
+    # The rollup's total has a null id, and so sorts before the ids.
+    tallies = union_all(
+        test.failing_rows.rollup(column)
+        .agg(F.count("*").alias("n_rows"))
+        .orderBy(column)
+        .limit(1 + examples)
+        .select(F.lit(place).alias("test"), column.alias("id"), "n_rows")
+        for place, test in enumerate(tests)
+    ).collect()
+
+    def whole_rows(place: int, test: DataTest) -> DataFrame:
+        counts = {row.id: row.n_rows for row in tallies if row.test == place}
+        failures = counts.pop(None, 0)
+        rows = test.failing_rows.where(column.isin(list(counts))).dropDuplicates([row_id])
+        return rows.select(
+            F.array_position(F.lit(sorted(counts)), column).cast("int").alias("example_no"),
+            F.lit(test.name).alias("test_name"),
+            "*",
+            F.lit(failures).cast("bigint").alias("failures"),
+        )
+
+    return union_all(whole_rows(place, test) for place, test in enumerate(tests))
