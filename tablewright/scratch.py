@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tablewright/{label}_{uuid.uuid4().hex}"
+    return absolute_path(spark, f"{shared_folder(spark)}/tablewright/{label}_{uuid.uuid4().hex}")
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
