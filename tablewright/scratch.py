@@ -11,12 +11,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import TablewrightError
-from tablewright.session import is_local
+from tablewright.session import is_local, session_settings
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +47,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(parsed).toString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file on any file system that Spark can write to."""
+    file_system, parsed = _locate(spark, path)
+    with closing(file_system.create(parsed, False)) as stream:
+        stream.write(content)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     context = spark.sparkContext
     parsed = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -81,7 +91,11 @@ class Scratch:
         return f"{self._root}/{self._used}"
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as read back, without their lineage."""
+        """Compute ``rows`` now and return them as read back, without their lineage.
+
+        The shuffle files that led to them are released at once, since nothing reads them again.
+        """
         path = self.new_path()
-        rows.write.parquet(path)
+        with session_settings(self.spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
