@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 from tablewright.llm.license_templates import TEMPLATES, Template
 from tablewright.llm.words import bind, plain_words, texts_of
 
+_TEMPLATES = (
+    "array<struct<label: string, base: boolean, length: int, slack: int,"
+    " key_phrases: array<string>, words: array<struct<text: string, share: double>>>>"
+)
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -83,7 +89,7 @@ def _agreed_places(
         rarest = sorted(enumerate(template.words), key=lambda entry: -idf[entry[1]])[:anchors]
         for offset, word in rarest * (2 if len(rarest) == 1 else 1):
             postings[word].append(number - offset * len(templates))
-    index = F.map_from_arrays(F.lit(list(postings)), F.lit(list(postings.values())))
+    index = _constant(postings, "map<string, array<long>>")
 
     def votes_at(position: Column) -> Column:
         origin = position.cast("long") * len(templates)
@@ -102,17 +108,15 @@ def _verify(
     """The match at a place. Its score is null if a key phrase is missing."""
     number = F.pmod(place, F.lit(len(templates)))
     start = ((place - number) / len(templates)).cast("long")
-    template = F.array(*(_describe(each, idf, slack) for each in templates))[number.cast("int")]
+    described = _constant([_describe(each, idf, slack) for each in templates], _TEMPLATES)
+    template = described[number.cast("int")]
     first = F.greatest(start - template["slack"], F.lit(0))
     length = F.greatest(start + template["length"] + template["slack"] - first, F.lit(0))
     nearby = F.slice(words, (first + 1).cast("int"), length.cast("int"))
 
     def score(region: Column) -> Column:
-        missing = F.aggregate(
-            template["words"],
-            F.lit(0.0),
-            lambda total, word: total + F.when(region.contains(word["text"]), 0).otherwise(word["share"]),
-        )
+        absent = F.filter(template["words"], lambda word: ~region.contains(word["text"]))
+        missing = F.aggregate(absent, F.lit(0.0), lambda total, word: total + word["share"])
         complete = F.forall(template["key_phrases"], lambda phrase: region.contains(phrase))
         return F.when(complete, F.round(1 - missing, 6))
 
@@ -124,16 +128,19 @@ def _verify(
     )
 
 
-def _describe(template: Template, idf: Mapping[str, float], slack: int) -> Column:
+def _describe(template: Template, idf: Mapping[str, float], slack: int) -> dict:
     distinct = sorted(set(template.words))
     weight = sum(map(idf.get, distinct))
-    texts = F.lit([f" {word} " for word in distinct]).alias("text")
-    shares = F.lit([idf[word] / weight for word in distinct]).alias("share")
-    return F.struct(
-        F.lit(template.label).alias("label"),
-        F.lit(template.base).alias("base"),
-        F.lit(len(template.words)).alias("length"),
-        F.lit(0 if template.key_phrases == [template.words] else slack).alias("slack"),
-        F.lit([f" {' '.join(phrase)} " for phrase in template.key_phrases]).alias("key_phrases"),
-        F.arrays_zip(texts, shares).cast("array<struct<text: string, share: double>>").alias("words"),
-    )
+    return {
+        "label": template.label,
+        "base": template.base,
+        "length": len(template.words),
+        "slack": 0 if template.key_phrases == [template.words] else slack,
+        "key_phrases": [f" {' '.join(phrase)} " for phrase in template.key_phrases],
+        "words": [{"text": f" {word} ", "share": idf[word] / weight} for word in distinct],
+    }
+
+
+def _constant(value: object, schema: str) -> Column:
+    """A nested value, which the planner folds into one literal."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
