@@ -30,6 +30,7 @@ _PARTS = {
     "main": ("main", "main content page-content"),
     "article": ("article", "post entry-content story article-body"),
 }
+_STYLES = ("tags", "classes", "bare")
 _ANONYMOUS = ("", "", "", "col", "box", "row", "c1", "wrap", "inner")
 _FALLBACK_PROSE = "This sentence stands in for running text. It is used where a corpus offers none."
 _PARAGRAPH_WORDS = 120
@@ -64,17 +65,18 @@ class _Layout:
     def __init__(self, random: Random, prose: Sequence[str]) -> None:
         self.main_text: list[str] = []
         self._random, self._prose = random, prose
-        self._style = random.choice(["tags", "tags", "classes", "classes", "mixed", "bare"])
+        self._style = random.choice([*_STYLES, "mixed"])
 
     def page(self) -> str:
         title = self._words(2, 10)
         article = self._part("article", self._article(title))
-        column = self._some("menu", "advert", odds=0.15) + article
+        column = self._some("menu", "advert", odds=0.15) + self._unnamed() + article + self._unnamed()
         column += self._some("aside", "comments", "form", "advert", odds=0.3)
         column = self._random.choice([column, self._part("main", column), self._box(column)])
-        body = self._some("notice", "header", "menu", "advert", "aside", odds=0.5) + column
-        body += self._some("aside", "form", "notice", odds=0.25) + self._some("footer", odds=0.85)
-        return f"<html><head><title>{escape(title)}</title></head><body>{self._nest(body)}</body></html>"
+        body = self._some("notice", "header", "menu", "advert", "aside", odds=0.5) + self._unnamed()
+        body += column + self._unnamed() + self._some("aside", "form", "notice", odds=0.25)
+        body = self._nest(body + self._some("footer", odds=0.85))
+        return f"<html><head><title>{escape(title)}</title></head><body>{body}</body></html>"
 
     def _chance(self, odds: float) -> bool:
         return self._random.random() < odds
@@ -99,6 +101,8 @@ class _Layout:
         return f"<{tag}>{escape(self._sentence(least, most))}</{tag}>"
 
     def _box(self, inner: str) -> str:
+        if self._chance(0.1):
+            return f"<table><tr><td>{inner}</td></tr></table>"
         return f'<div class="{self._random.choice(_ANONYMOUS)}">{inner}</div>'
 
     def _nest(self, inner: str) -> str:
@@ -106,7 +110,7 @@ class _Layout:
 
     def _part(self, part: str, inner: str, named: bool = False) -> str:
         tag, names = _PARTS[part]
-        style = self._random.choice(["tags", "classes", "bare"]) if self._style == "mixed" else self._style
+        style = self._random.choice(_STYLES) if self._style == "mixed" else self._style
         if style == "bare" and not named:
             return self._box(inner)
         if style == "tags" and tag not in ("div", "section"):
@@ -118,6 +122,12 @@ class _Layout:
         chosen = [part for part in parts if self._chance(odds)]
         return "".join(self._part(part, self._furniture(part), named) for part in chosen)
 
+    def _unnamed(self) -> str:
+        """Now and then, furniture that only the markup of the article tells from it."""
+        if self._style not in ("tags", "classes") or not self._chance(0.15):
+            return ""
+        return self._box(self._furniture(self._random.choice(["comments", "aside", "notice"])))
+
     def _furniture(self, part: str) -> str:
         level = self._random.randint(2, 4)
         heading = f"<h{level}>{escape(self._words(1, 3))}</h{level}>" * self._chance(0.5)
@@ -130,11 +140,14 @@ class _Layout:
                 return f"<{tag}>{name}</{tag}>" + self._line(3, 12) * self._chance(0.4)
             case "footer":
                 rights = f"&copy; {escape(self._words(1, 6))} " * self._chance(0.8)
-                return rights + self._random.choice(["", self._link(1), self._links(2), self._line(5, 40)])
+                endings = ["", self._link(1), self._links(2), self._line(5, 40)]
+                return rights + self._random.choice(endings)
             case "aside":
                 return heading + self._line(8, 60) * self._chance(0.4) + self._links(8)
             case "comments":
                 return heading + "".join(self._comment() for _ in range(self._random.randint(1, 4)))
+            case "notice":
+                return "".join(self._line(6, 60) for _ in range(self._random.randint(1, 3)))
         return self._line(3, 30) + self._link(3) * self._chance(0.5)
 
     def _comment(self) -> str:
@@ -156,11 +169,12 @@ class _Layout:
         if self._style == "tags" and self._chance(0.2):
             head = f"<header>{head}</header>"
         paragraph = "div" if self._chance(0.15) else "p"
-        body = "".join(
-            self._passage(paragraph) + self._some("advert", "aside", "form", "notice", odds=0.03, named=True)
-            for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 12]))
-        )
-        return head + self._nest(body) + self._some("menu", "footer", "comments", odds=0.12, named=True)
+        body = ""
+        for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 12])):
+            body += self._passage(paragraph)
+            body += self._some("advert", "aside", "form", "notice", odds=0.03, named=True)
+        ending = self._some("menu", "footer", "comments", odds=0.12, named=True)
+        return head + self._nest(body) + ending
 
     def _passage(self, paragraph: str) -> str:
         count = self._random.randint(2, 4)
@@ -177,4 +191,5 @@ class _Layout:
                 return f"<{tag}>{''.join(self._passage(paragraph) for _ in range(count))}</{tag}>"
             case 4 | 5:
                 return self._kept(f"h{count}", self._words(1, 8)) + self._passage(paragraph)
-        return self._kept(paragraph, self._sentence(1, self._random.choice([8, 40, 80, _PARAGRAPH_WORDS])))
+        most = self._random.choice([8, 40, 80, _PARAGRAPH_WORDS])
+        return self._kept(paragraph, self._sentence(1, most))
