@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import Batches, Columns, map_batches, ship_library
 from tablewright.llm.crf import ChainModel, fit_chain
 from tablewright.llm.dom_blocks import leaf_blocks
+from tablewright.llm.sampling import bounded_sample
 
 _CHAINS = "key long, features array<array<string>>, joints array<boolean>, labels array<boolean>"
 
@@ -30,11 +31,12 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
                 blocks, lines = leaf_blocks(page["html"]), set((page["text"] or "").split("\n"))
                 features = [block.features for block in blocks]
                 joints = [block.follows_sibling for block in blocks]
-                yield [page["key"]], [features], [joints], [[block.text in lines for block in blocks]]
+                labels = [block.text in lines for block in blocks]
+                yield [page["key"]], [features], [joints], [labels]
 
     keyed = labelled.select("html", "text", F.xxhash64("html", "text").alias("key"))
     cores = labelled.sparkSession.sparkContext.defaultParallelism
-    sample = keyed.orderBy("key").limit(max_pages).repartition(cores)
+    sample = bounded_sample(keyed, "key", max_pages).repartition(cores)
     return fit_chain(map_batches(sample, describe, _CHAINS).toArrow().sort_by("key"))
 
 

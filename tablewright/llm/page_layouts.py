@@ -12,10 +12,10 @@ from html import escape
 from random import Random
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Batches, Columns, map_batches
 from tablewright.llm.dom_blocks import leaf_blocks
+from tablewright.llm.sampling import bounded_sample
 
 # Tags and class names that sites commonly give to each part of a page.
 _PARTS = {
@@ -39,9 +39,12 @@ _PARAGRAPH_WORDS = 120
 def labelled_layouts(
     pages: DataFrame, layouts: int = 1200, max_paragraphs: int = 500, seed: int = 0
 ) -> DataFrame:
-    """``layouts`` rows of ``html`` and its main ``text``, worded from at most so many of ``pages``."""
-    chosen = pages.select("html").orderBy(F.xxhash64("html", F.lit(seed))).limit(max_paragraphs)
-    prose = sorted(row.text for row in map_batches(chosen, _longest_blocks, "text string").collect())
+    """``layouts`` rows of ``html`` and its main ``text``.
+
+    Their wording comes from at most ``max_paragraphs`` paragraphs, one each of some ``pages``.
+    """
+    chosen = bounded_sample(pages.select("html"), "html", max_paragraphs, seed)
+    prose = sorted(text for (text,) in map_batches(chosen, _paragraphs, "text string").collect())
 
     def compose(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -52,7 +55,7 @@ def labelled_layouts(
     return map_batches(pages.sparkSession.range(layouts), compose, "html string, text string")
 
 
-def _longest_blocks(batches: Batches) -> Iterator[Columns]:
+def _paragraphs(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for blocks in filter(None, map(leaf_blocks, batch["html"].to_pylist())):
             longest = max((block.text for block in blocks), key=len)
@@ -69,8 +72,8 @@ class _Layout:
 
     def page(self) -> str:
         title = self._words(2, 10)
-        article = self._part("article", self._article(title))
-        column = self._some("menu", "advert", odds=0.15) + self._unnamed() + article + self._unnamed()
+        article = self._unnamed() + self._part("article", self._article(title)) + self._unnamed()
+        column = self._some("menu", "advert", odds=0.15) + article
         column += self._some("aside", "comments", "form", "advert", odds=0.3)
         column = self._random.choice([column, self._part("main", column), self._box(column)])
         body = self._some("notice", "header", "menu", "advert", "aside", odds=0.5) + self._unnamed()
@@ -151,7 +154,7 @@ class _Layout:
         return self._line(3, 30) + self._link(3) * self._chance(0.5)
 
     def _comment(self) -> str:
-        tag = self._random.choice(["div", "div", "li", "article" if self._style == "tags" else "div"])
+        tag = self._random.choice(["div", "li", "article" if self._style == "tags" else "div"])
         author = self._random.choice(["", self._link(2), self._line(1, 3)])
         return f"<{tag}>{author}<p>{escape(self._sentence(4, 80))}</p></{tag}>"
 
@@ -180,7 +183,8 @@ class _Layout:
         count = self._random.randint(2, 4)
         match self._random.randrange(20):
             case 0:
-                return f"<ul>{''.join(self._kept('li', self._words(1, 16)) for _ in range(count))}</ul>"
+                items = "".join(self._kept("li", self._words(1, 16)) for _ in range(count))
+                return f"<ul>{items}</ul>"
             case 1:
                 cells = "".join(self._kept("td", self._words(1, 5)) for _ in range(count))
                 return f"<table><tr>{cells}</tr></table>"

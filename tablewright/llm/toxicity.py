@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import arrays
 from tablewright.llm.batches import Batches, Columns, map_batches, ship_library, text_blocks
 from tablewright.llm.optimize import descend
+from tablewright.llm.sampling import bounded_sample
 from tablewright.llm.words import texts_of
 from tablewright.scratch import Scratch
 
@@ -32,6 +33,7 @@ _BLOCK_BYTES = 1 << 20
 _PRIOR_SUBWORDS = 500
 # Vectors are stored divided by this, which keeps the steps of training near 1.
 _SCALE = 200.0
+# The G statistic that chance exceeds once in a thousand times.
 _CHANCE_EVIDENCE = 10.83
 _PENALTY = 5e-6
 
@@ -84,7 +86,7 @@ def train_toxicity(
         .agg(F.max(F.col(label).cast("boolean")).alias("toxic"))
     )
     with Scratch(docs.sparkSession) as scratch:
-        chosen = scratch.materialize(verdicts.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_rows))
+        chosen = scratch.materialize(bounded_sample(verdicts, "doc_id", max_rows, seed))
         sample = scratch.materialize(
             texts_of(docs)
             .join(F.broadcast(chosen), "doc_id")
@@ -146,7 +148,7 @@ class _Bag:
         return _SCALE / (sizes + _PRIOR_SUBWORDS)
 
     def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the word and the hash of every n-gram, a word's ends counting as letters."""
+        """For each length, the word and hash of every n-gram. A word's ends count as letters."""
         spaced = "".join([f" {word} " for word in arrays.as_list(self.words.vocabulary)])
         letters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
         words = arrays.owners_of(self._lengths)
@@ -222,7 +224,9 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(log_odds / 2))
 
 
-def _fit(bags: pa.Table, subwords: np.ndarray, dimensions: int, steps: int, seed: int) -> ToxicityModel:
+def _fit(
+    bags: pa.Table, subwords: np.ndarray, dimensions: int, steps: int, seed: int
+) -> ToxicityModel:
     """Minimise cross-entropy over embeddings, weights and bias together."""
     toxic = bags["toxic"].to_numpy()
     texts = arrays.owners_of(pc.list_value_length(bags["rows"]).to_numpy())
