@@ -7,25 +7,22 @@ from pyspark.sql import functions as F
 
 from tablewright.session import shuffle_partitions
 
-ROWS_PER_SALT = 128
+_PARTS_PER_TASK = 4
+_LEAST_ROWS_PER_SALT = 128
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Inner join with a stored ``summary`` that has one row per ``key`` and counts its ``n_rows``.
 
-    The most frequent keys, four for each shuffle partition, are salted in proportion to their
-    counts. Only they are broadcast. Any other key has under a quarter of a task's fair share.
+    Keys with over a quarter of a task's fair share are salted in proportion to their counts. Only
+    they are broadcast, and there are fewer than four of them for each shuffle partition.
     """
-    slots = 4 * shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(
-        summary.where(F.col("n_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("n_rows"), key)
-        .limit(slots)
-        .select(key, F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(slots)).alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = summary.join(hot, key, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("salts").join(copied.drop("salts", "n_rows"), [key, "salt"]).drop("salt")
+    parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    share = max((summary.agg(F.sum("n_rows")).first()[0] or 0) / parts, _LEAST_ROWS_PER_SALT)
+    needs = summary.select(key, F.ceil(F.col("n_rows") / share).alias("salts"))
+    hot, salts = F.broadcast(needs.where("salts > 1")), F.coalesce("salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = rows.join(hot, key, "left").withColumn("salt", own_salt).drop("salts")
+    copied = summary.join(hot, key, "left").withColumn("salt", every_salt).drop("salts", "n_rows")
+    return salted.join(copied, [key, "salt"]).drop("salt")
