@@ -17,8 +17,8 @@ from tablewright.sources.tables import read_parquet
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity model on the labels, and drop the documents that it rejects."""
-    return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
+    """Train the toxicity model on the folder's labelled documents, and drop what it rejects."""
+    return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,9 +36,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
-    """The model fitted to the labels of ``docs`` that are not held out."""
-    return train_toxicity(docs, read_parquet(docs.sparkSession, folder, "labels").where(~is_held_out()))
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model fitted to the labelled documents that are not held out."""
+    docs, labels = (read_parquet(spark, folder, name) for name in ("documents", "labels"))
+    return train_toxicity(docs, labels.where(~is_held_out()))
 
 
 def training_mix(docs: DataFrame) -> Mix:
@@ -61,13 +62,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document, marking those on which the model can fairly be judged."""
     docs = read_parquet(spark, folder, "documents")
     predicted = (F.col("score") >= 0.5).cast("int")
-    return score_toxicity(docs, toxicity_model(docs, folder)).select(
+    return score_toxicity(docs, toxicity_model(spark, folder)).select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
     )
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all documents as token ids by ascending id, and report each one's place and checksum."""
+    """Store the documents as token ids by ascending id, and give each one's place and checksum."""
     return encode_for_training(read_parquet(spark, folder, "documents"), sort=True)
 
 
