@@ -98,7 +98,8 @@ def unpack(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.nda
 def pack(contents: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
     """The inverse of :func:`unpack`: one binary or string for each segment of ``contents``."""
     byte_offsets = pa.array(np.asarray(offsets) * contents.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, byte_offsets, pa.py_buffer(contents)])
+    buffers = [None, byte_offsets, pa.py_buffer(contents)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 def pack_lists(contents: np.ndarray, lengths: np.ndarray) -> pa.Array:

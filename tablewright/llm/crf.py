@@ -18,8 +18,8 @@ from tablewright.llm.optimize import descend
 class ChainModel:
     """``weights`` says how much each feature favours the label True.
 
-    ``transitions[joint][before][after]`` scores two neighbouring labels, by the kind of joint, False
-    or True, between their items.
+    ``transitions[joint][before][after]`` scores two neighbouring labels, by the kind of joint,
+    False or True, between their items.
     """
 
     weights: Mapping[str, float]
@@ -42,11 +42,12 @@ class ChainModel:
 
 
 def fit_chain(chains: pa.Table, steps: int = 80, penalty: float = 0.5) -> ChainModel:
-    """Maximise the penalised likelihood of rows with lists of ``features``, ``joints``, ``labels``."""
+    """Maximise the penalised likelihood of chains of ``features``, ``joints`` and ``labels``."""
     lengths = pc.list_value_length(chains["labels"]).to_numpy()
-    labels, joints = (pc.list_flatten(chains[name]).to_numpy().astype(int) for name in ("labels", "joints"))
-    per_item = pc.list_flatten(chains["features"]).combine_chunks()
-    names, features, counts = arrays.Tokens.of(per_item.flatten(), per_item.value_lengths().to_numpy())
+    labels = pc.list_flatten(chains["labels"]).to_numpy().astype(int)
+    joints = pc.list_flatten(chains["joints"]).to_numpy().astype(int)
+    lists = pc.list_flatten(chains["features"]).combine_chunks()
+    names, features, counts = arrays.Tokens.of(lists.flatten(), lists.value_lengths().to_numpy())
     items, places = arrays.owners_of(counts), arrays.ranges(0, lengths)
     order = np.argsort(places, kind="stable")
     fronts = [order[begin:end] for begin, end in pairwise(np.cumsum(np.bincount(places)))]

@@ -36,12 +36,12 @@ def find_contamination(
     ``shingle`` width affects the result.
 
     Returns one row per input row: ``doc_id``, the text's hash ``text_key``, ``n_words``, the merged
-    ``spans`` of hit words with exclusive ends, their total ``n_hit``, and the ``item_ids`` as sorted strings. A null text, on
-    either side, has no words. Items that repeat an id are one item, and one with a null id marks
-    words without being listed. Null and repeated document ids pass through, long texts are
-    searched whole, and either table may be empty.
+    ``spans`` of hit words with exclusive ends, their total ``n_hit``, and the ``item_ids`` as
+    sorted strings. A null text, on either side, has no words. Items that repeat an id are one item,
+    and one with a null id marks words without being listed. Null and repeated document ids pass
+    through, long texts are searched whole, and either table may be empty.
     """
-    if not 0 < shingle or not 0 < window:
+    if min(window, shingle) < 1:
         raise ValueError("window and shingle must be positive")
     worded = keyed_texts(docs).select(*_DOCUMENT, plain_words("text").alias("words"))
     with Scratch(docs.sparkSession) as scratch:
@@ -65,8 +65,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in whose text :func:`find_contamination` finds nothing."""
     leaks = find_contamination(docs, benchmark, window).where("n_hit > 0")
-    same = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_key"])
-    return docs.join(leaks, same, "left_anti")
+    same_id = docs["doc_id"].eqNullSafe(leaks["doc_id"])
+    return docs.join(leaks, same_id & (F.xxhash64(docs["text"]) == leaks["text_key"]), "left_anti")
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -106,7 +106,8 @@ def _shingle_places(worded: DataFrame, widths: Sequence[int]) -> DataFrame:
 def _prefix_index(windows: DataFrame, places: DataFrame, shingle: int) -> DataFrame:
     """Each window with its ``shingle`` that is rarest in the corpus, and that one's ``offset``."""
     width = F.least(F.size("phrase"), F.lit(shingle))
-    postings = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("phrase") - width)))
+    offsets = F.sequence(F.lit(0), F.size("phrase") - width)
+    postings = windows.withColumn("offset", F.explode(offsets))
     postings = postings.withColumn("shingle", _shingle("phrase", F.col("offset"), width, shingle))
     wanted = F.broadcast(postings.select("shingle").distinct())
     frequencies = places.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
@@ -126,16 +127,12 @@ def _occurrences(places: DataFrame, index: DataFrame) -> DataFrame:
     prefixes = F.broadcast(index.withColumnRenamed("shingle", "prefix"))
     hit = F.col("prefix").isNotNull()
     span = F.struct(start.alias("start"), (start + length).alias("end"))
+    # A generator keeps the words, which are as long as the text, out of the aggregation.
+    facts = F.struct(F.size("words").alias("n_words"), F.when(hit, span).alias("span"))
     return (
         places.join(prefixes, (F.col("shingle") == F.col("prefix")) & contained, "left")
         .where(F.col("marker") | hit)
-        .select(
-            *_DOCUMENT,
-            "marker",
-            "item_ids",
-            # A generator keeps the words, which are as long as the text, out of the aggregation.
-            F.inline(F.array(F.struct(F.size("words").alias("n_words"), F.when(hit, span).alias("span")))),
-        )
+        .select(*_DOCUMENT, "marker", "item_ids", F.inline(F.array(facts)))
         .groupBy(*_DOCUMENT, "n_words")
         .agg(
             F.count_if("marker").alias("copies"),
@@ -153,7 +150,11 @@ def _summarise(found: DataFrame) -> DataFrame:
     )
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return per_document.withColumn("copy", F.explode("copies")).select(
-        *_DOCUMENT, F.col("n_words").cast("long"), n_hit.cast("long").alias("n_hit"), "item_ids", "spans"
+        *_DOCUMENT,
+        F.col("n_words").cast("long"),
+        n_hit.cast("long").alias("n_hit"),
+        "item_ids",
+        "spans",
     )
 
 

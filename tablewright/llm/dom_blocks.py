@@ -33,7 +33,7 @@ _ROLE_WORDS = {
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "form": "form login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination tags toolbar",
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar",
     "aside": "aside complementary popular recommended related share side sidebar social widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "header": "byline head header logo masthead meta top topbar",
@@ -175,13 +175,15 @@ def _add_features(page: _Page) -> None:
     _add_context(page)
     title = " ".join("".join(page.title).split())
     marked = any(block.element.in_content and not block.element.furniture for block in page.blocks)
-    has_article = any(element.tag == "article" and not element.furniture for element in page.elements)
+    has_article = any(each.tag == "article" and not each.furniture for each in page.elements)
     previous, headline = None, "ahead" if page.elements[0].has_headline else "none"
     for block in page.blocks:
         element, text = block.element, block.text
         headline = "passed" if element.tag == "h1" else headline
+        # Length and links mean one thing on a page that marks its content, and another elsewhere.
         zone = "furniture" if element.furniture else f"{marked:d}{element.in_content:d}"
         zone += f"{has_article:d}{'article' in element.ancestors or element.tag == 'article':d}"
+        setting = f"{element.in_content:d}{element.tag == 'h1':d}"
         traits = (
             "any",
             f"tag={element.tag}",
@@ -193,7 +195,7 @@ def _add_features(page: _Page) -> None:
             *traits,
             *(f"{zone}:{trait}" for trait in traits),
             *(f"in={tag}" for tag in sorted(element.ancestors)),
-            *(f"role={role}:{element.in_content:d}:{element.tag == 'h1':d}" for role in sorted(element.furniture)),
+            *(f"role={role}:{setting}" for role in sorted(element.furniture)),
             f"sentence={text[-1] in '.!?':d}",
             f"copyright={'©' in text:d}",
             f"headline={headline}",

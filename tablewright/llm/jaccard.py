@@ -90,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     single, repeated = docs.join(notable, same_id, "left_anti"), notable.where("first")
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
+    namesakes = docs.join(repeated, same_id, "left_semi")
+    return single.union(namesakes.dropDuplicates(["doc_id", "text"]))
 
 
 def _with_class(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -31,8 +31,8 @@ def scan_licenses(
     A template is indexed by its ``anchors`` words of highest IDF in the corpus, with their offsets.
     Each such word in a text votes for the place at which the template would begin. Where two votes
     agree, the template's key phrases must all stand within ``slack`` words of it, and the words
-    there must hold ``min_score`` of its IDF weight. A template that is one phrase must stand exactly
-    at the place. The corpus is scanned twice, and only the counts of licence words are shuffled.
+    there must hold ``min_score`` of its IDF weight. A template that is one phrase must stand at
+    that very place. The corpus is scanned twice, and only counts of licence words are shuffled.
 
     Returns one row per input row: ``doc_id``, ``n_words``, the number ``n_base`` of places of base
     templates with their ``first_word`` and ``last_word``, the comma-joined ``base_labels`` and
@@ -95,15 +95,19 @@ def _agreed_places(
         origin = position.cast("long") * len(templates)
         return F.transform(index[words[position]], lambda posting: origin + posting)
 
+    def repeated(votes: Column) -> Column:
+        return F.array_distinct(F.filter(votes, lambda vote, n: vote == F.get(votes, n + 1)))
+
     found = F.transform(words, lambda word, position: F.when(word.isin(*postings), position))
-    return bind(
-        F.sort_array(F.flatten(F.transform(F.array_compact(found), votes_at))),
-        lambda votes: F.array_distinct(F.filter(votes, lambda vote, n: vote == F.get(votes, n + 1))),
-    )
+    return bind(F.sort_array(F.flatten(F.transform(F.array_compact(found), votes_at))), repeated)
 
 
 def _verify(
-    words: Column, place: Column, templates: Sequence[Template], idf: Mapping[str, float], slack: int
+    words: Column,
+    place: Column,
+    templates: Sequence[Template],
+    idf: Mapping[str, float],
+    slack: int,
 ) -> Column:
     """The match at a place. Its score is null if a key phrase is missing."""
     number = F.pmod(place, F.lit(len(templates)))

@@ -1,15 +1,15 @@
 """Mix the sources of a corpus to target weights, as shuffled shards of whole documents.
 
 A source is a stream of words: its documents in a seeded random order, repeated for each epoch and
-cut off at its target. The stream falls into blocks of equal length, so a target is an exact quota of
-blocks, which :class:`ShardTree` splits among the shards. A document goes with the block that holds
-its middle.
+cut off at its target. The stream falls into blocks of equal length, so a target is an exact quota
+of blocks, which :class:`ShardTree` splits among the shards. A document goes with the block that
+holds its middle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -81,7 +81,8 @@ class Mix:
             key.alias("key"),
             F.shiftright(key, 64 - (4 * tasks).bit_length()).alias("slice"),
         )
-        self._slices = materialize(self._rows.groupBy("source", "slice").agg(F.sum("size").alias("words")))
+        per_slice = self._rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
+        self._slices = materialize(per_slice)
         sizes = _source_sizes(self._slices)
         weights = weights(list(sizes)) if callable(weights) else weights
         if min([scale, seed, max_epochs - 1, block_words - 1, *weights.values()]) < 0:
@@ -96,29 +97,28 @@ class Mix:
         self._max_epochs = max_epochs
 
     def ledger(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``shards``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``shards``."""
         taken = (F.col("size") * F.size("shards")).alias("taken")
         drawn = self._drawn(self._rows.withColumn("row", F.struct("row.doc_id")))
         return drawn.select("row.doc_id", "size", "source_size", "target", taken, "shards")
 
     def documents(self) -> DataFrame:
-        """The drawn rows with all their columns: one partition per shard, each in shuffled order."""
-        copies = self._drawn(self._rows).select("row", "key", F.posexplode("shards").alias("epoch", "shard"))
+        """The drawn rows with all their columns, as one shuffled partition for each shard."""
         return (
-            copies.repartitionById(self._tree.shards, "shard")
+            self._drawn(self._rows)
+            .select("row", "key", F.posexplode("shards").alias("epoch", "shard"))
+            .repartitionById(self._tree.shards, "shard")
             .sortWithinPartitions(F.xxhash64("key", "epoch"))
             .select("row.*")
         )
 
     def _drawn(self, rows: DataFrame) -> DataFrame:
-        """The rows with the ``shards`` that draw them, one for each epoch in which they are taken."""
-        words_before = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        slices = self._numbered(self._slices).select(
-            "source_no",
-            "slice",
-            (F.sum("words").over(words_before.partitionBy("source_no").orderBy("slice")) - F.col("words")).alias("start"),
-        )
-        in_slice = F.sum("size").over(words_before.partitionBy("source_no", "slice").orderBy("key"))
+        """The rows with the ``shards`` that draw them, one for each epoch that takes them."""
+        so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_source = F.sum("words").over(so_far.partitionBy("source_no").orderBy("slice"))
+        in_slice = F.sum("size").over(so_far.partitionBy("source_no", "slice").orderBy("key"))
+        start = (in_source - F.col("words")).alias("start")
+        slices = self._numbered(self._slices).select("source_no", "slice", start)
         placed = self._numbered(rows).join(slices, ["source_no", "slice"])
         placed = placed.withColumn("middle", F.col("start") + in_slice - F.col("size") / 2)
         middles = F.transform(

@@ -19,7 +19,8 @@ def descend(
     means = [np.zeros_like(parameter) for parameter in parameters]
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
+        unbiased = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
+        size = rate * (1 - (step - 1) / steps) * unbiased
         for parameter, gradient, mean, square in zip(parameters, gradients(), means, squares):
             mean += (1 - _DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)

@@ -65,7 +65,7 @@ class PieceTokenizer:
         )
 
     def split(self, texts: pa.Array) -> arrays.Tokens:
-        """The pre-tokens of each text, the first with the space that the model would put before it."""
+        """The pre-tokens of each text, the first with the space that the model puts before it."""
         texts = texts.cast(pa.string()).fill_null("")
         if self.separable:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
@@ -80,7 +80,7 @@ class PieceTokenizer:
 
 
 class JsonTokenizer:
-    """A tokenizer of the tokenizers library, without added special tokens, truncation or padding."""
+    """A tokenizer of the tokenizers library, adding no special tokens and never truncating."""
 
     def __init__(self, content: bytes) -> None:
         self._model = tokenizers.Tokenizer.from_buffer(content)
@@ -139,7 +139,8 @@ def _is_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether each place holds a space between two characters that are surely not white space."""
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(2, np.uint8)])
     third_last, second_last, last, own, following = (padded[step:][places] for step in range(5))
-    after_space = (last <= 0x20) | (second_last == 0xC2) | (third_last >= 0xE1) & (third_last <= 0xE3)
+    after_space = (last <= 0x20) | (second_last == 0xC2)
+    after_space |= (third_last >= 0xE1) & (third_last <= 0xE3)
     return (own == 0x20) & ~after_space & ~_MAYBE_SPACE[following]
 
 

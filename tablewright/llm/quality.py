@@ -30,6 +30,10 @@ class Rule:
     name: str
     fails: str
 
+    def failed(self) -> Column:
+        """Whether a row of the ledger has the rule's bit."""
+        return F.getbit("failures", F.lit(self.bit)) == 1
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -77,9 +81,9 @@ def quality_ledger(docs: DataFrame, rules: Sequence[Rule] = STRICT.rules) -> Dat
     if len({rule.bit for rule in rules} & set(range(63))) != len(rules):
         raise ValueError("each rule needs a bit of its own, from 0 to 62")
     text = or_empty("text")
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     measured = bind(
-        spaced_words(text), lambda words: bind(filled_lines, lambda lines: _measure(text, words, lines))
+        spaced_words(text), lambda words: bind(lines, lambda own: _measure(text, words, own))
     )
     bits = (F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0) for rule in rules)
     ledger = texts_of(docs).select("doc_id", F.inline(F.array(measured)))
@@ -94,14 +98,14 @@ def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = STRICT.rule
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The ledger with the ``policy``'s version, whether a text is ``kept``, and else the ``reasons``."""
-    failed = [F.when(F.getbit("failures", F.lit(rule.bit)) == 1, rule.name) for rule in policy.rules]
+    """The ledger with the ``policy``'s version, whether a text is ``kept``, or the ``reasons``."""
+    failed = [F.when(rule.failed(), rule.name) for rule in policy.rules]
     verdict = {"kept": ~policy.rejects(), "reasons": F.concat_ws(",", *failed)}
     return ledger.withColumns({"policy": F.lit(policy.version), **verdict})
 
 
 def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Per ``rule`` of a policy: the texts that fail it, and the texts and words that it alone rejects.
+    """Per ``rule``: the texts that fail it, and the texts and words that it alone rejects.
 
     The ledger is first reduced to one row for each pattern of failures.
     """
@@ -116,12 +120,13 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         alone = F.col("failures") == 1 << rule.bit
         return F.struct(
             F.lit(rule.name).alias("rule"),
-            total(F.getbit("failures", F.lit(rule.bit)) == 1, "n_docs").alias("n_failed"),
+            total(rule.failed(), "n_docs").alias("n_failed"),
             total(alone, "n_docs").alias("n_regained"),
             total(alone, "n_words").alias("words_regained"),
         )
 
-    return patterns.agg(F.array(*map(effect, policy.rules)).alias("rules")).select(F.inline("rules"))
+    effects = patterns.agg(F.array(*map(effect, policy.rules)).alias("rules"))
+    return effects.select(F.inline("rules"))
 
 
 def _measure(text: Column, words: Column, lines: Column) -> Column:
@@ -139,7 +144,7 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": characters(SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_capitals": characters("A-Z"),
         "n_digits": characters("0-9"),
@@ -155,7 +160,8 @@ def _repeated_words(words: Column) -> Column:
     Most texts have no two windows with one hash, and are done. In the others, sorting brings equal
     windows together, and each repeated one adds the words that the next does not cover.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    width = F.lit(REPEAT_WINDOW)
+    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(window: Column, n: Column) -> Column:
@@ -164,12 +170,13 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(firsts: Column) -> Column:
-        own = F.transform(firsts, lambda at, n: F.least(F.get(firsts, n + 1) - at, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(own, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(firsts, lambda start, n: F.get(firsts, n + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, width))
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda hash, n: F.struct(hash.alias("hash"), n.alias("start")))
+        windows = F.transform(hashes, lambda own, n: F.struct(own.alias("hash"), n.alias("start")))
         in_repeats = bind(bind(F.sort_array(windows), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(in_repeats)
 
-    return bind(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, REPEAT_WINDOW))), count)
+    hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+    return F.when(F.size(words) > width, bind(hashed, count)).otherwise(0)

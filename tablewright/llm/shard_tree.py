@@ -27,8 +27,8 @@ class ShardTree:
 
     def shards_of(self, sources: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The shard that draws each block, given by its source's number and its own."""
-        shards = np.zeros(len(blocks), np.int32)
-        pending = [(0, self.shards, self.quotas, np.arange(len(blocks)), self._permute(sources, blocks))]
+        shards, ranks = np.zeros(len(blocks), np.int32), self._permute(sources, blocks)
+        pending = [(0, self.shards, self.quotas, np.arange(len(blocks)), ranks)]
         while pending:
             first, last, counts, rows, ranks = pending.pop()
             if last - first == 1:

@@ -58,7 +58,7 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
 
 
 def prefix_lengths(sizes: np.ndarray, n_shared: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """How many shared shingles lie in a set's prefix, in any order that puts unshared ones first."""
+    """How many shared shingles a set's prefix has, in any order that puts the others first."""
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     return np.clip(n_shared - least_overlap + 1, 0, n_shared)
 

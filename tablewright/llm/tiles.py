@@ -50,7 +50,8 @@ def connect_groups(
         return connected_components(map_groups(members, ["group"], compare, LINKS), scratch)
     chunks = F.coalesce("chunks", F.lit(1))
     is_pivot = (_deal(chunks * _PIVOT_SHARE) == 0) | (F.col("node") == F.col("first"))
-    own_chunks = F.when(is_pivot, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_deal(chunks)))
+    every_chunk = F.sequence(F.lit(0), chunks - 1)
+    own_chunks = F.when(is_pivot, every_chunk).otherwise(F.array(_deal(chunks)))
     placed = members.join(large, "group", "left").withColumn("chunk", F.explode(own_chunks))
     known = connected_components(map_groups(placed, ["group", "chunk"], compare, LINKS), scratch)
 

@@ -16,6 +16,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -178,7 +179,7 @@ class _Encoder:
         encoded = arrays.pack(ids, arrays.offsets_of(counts))
         self._memo.update(zip(new, arrays.as_list(encoded)))
         self._memo_bytes += _MEMO_ENTRY_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
-        return pa.compute.replace_with_mask(known, known.is_null(), encoded)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
