@@ -9,12 +9,29 @@ _SHORT = 48
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``."""
-    if abs(len(left) - len(right)) > limit:
+    """Whether the Levenshtein distance is at most ``limit``. Cheap bounds decide most pairs."""
+    left, right = _differing_middles(left, right)
+    if max(len(left), len(right)) <= limit:
+        return True
+    if abs(len(left) - len(right)) > limit or _spoilt_pieces(left, right, limit) > limit:
         return False
     return _aligned_edits(left, right) <= limit or edit_distance(left, right) <= limit
 
 
+def _differing_middles(left: str, right: str) -> tuple[str, str]:
+    for _ in range(2):
+        same = len(commonprefix([left, right]))
+        left, right = left[same:][::-1], right[same:][::-1]
+    return left, right
+
+
+def _spoilt_pieces(left: str, right: str, limit: int) -> int:
+    """A lower bound: each piece of ``left`` that ``right`` lacks takes an edit of its own."""
+    size = min(max(2 * len(left) // (3 * limit + 3), 1), _LANDMARK)
+    present = {right[at : at + size] for at in range(len(right))}
+    return sum(left[at : at + size] not in present for at in range(0, len(left) - size + 1, size))
+
+
 def _aligned_edits(left: str, right: str) -> int:
     """An upper bound that is tight for near copies and takes near-linear time.
 
@@ -36,9 +53,7 @@ def _aligned_edits(left: str, right: str) -> int:
 
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, by the bit-vector algorithm of Myers (1999)."""
-    for _ in range(2):
-        same = len(commonprefix([left, right]))
-        left, right = left[same:][::-1], right[same:][::-1]
+    left, right = _differing_middles(left, right)
     places: dict[str, int] = {}
     for position, character in enumerate(left):
         places[character] = places.get(character, 0) | 1 << position

@@ -26,6 +26,8 @@ _OCCURRENCES = "doc_id long, text_key long, line_no int, node long, fingerprint
 _FINGERPRINT_BYTES = 1 << 17
 # In a chunk, a line counts as its characters and so many more.
 _LINE_WEIGHT = 256
+# Buckets are uneven, so the average one should be well below a chunk.
+_BUCKETS_PER_CHUNK = 8
 
 
 def deduplicate_lines(
@@ -42,7 +44,7 @@ def deduplicate_lines(
     ``min_similarity``. A group is a connected component of these links. The two chunk sizes bound
     the load of a task and do not affect the result.
 
-    Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``.
+    Returns one row per input row: ``doc_id``, the ``text`` left, ``n_lines`` and ``n_removed``.
     Lines that normalise to nothing always stay. A null text stays null and has no lines. A null
     id sorts first. Rows equal in id and text are one document and get the same result; different
     texts under one id are ordered by their hash. Long lines are compared whole, and an empty table
@@ -89,7 +91,8 @@ def _near_fingerprints(lines: DataFrame, max_bits: int, chunk: int, scratch: Scr
     Lines meet on the pigeonhole blocks of their fingerprints, of which a larger corpus combines
     more, to keep its buckets small.
     """
-    masks = simhash.block_masks(simhash.ALL_BITS, max_bits, (8 * lines.count() // chunk).bit_length())
+    key_bits = (_BUCKETS_PER_CHUNK * lines.count() // chunk).bit_length()
+    masks = simhash.block_masks(simhash.ALL_BITS, max_bits, key_bits)
     keys = [
         F.hash(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask))).cast("long")
         for number, mask in enumerate(np.array(masks, np.uint64).view(np.int64).tolist())
@@ -125,7 +128,7 @@ def _with_line_texts(groups: DataFrame, lines: DataFrame, texts: DataFrame) -> D
     )
     picked = bind(
         F.split("text", "\n"),
-        lambda own: F.transform("wanted", lambda line: line.withField("line", own[line["line_no"]])),
+        lambda own: F.transform("wanted", lambda at: at.withField("line", own[at["line_no"]])),
     )
     raw = _join_documents(texts, wanted, "inner").select(F.inline(picked))
     found = map_batches(raw, _normalise_lines, "node long, fingerprint long, line string")
@@ -146,8 +149,8 @@ def _link_lines(tile: pa.RecordBatch, max_bits: int, slack: Fraction) -> Columns
         found = []
         while len(others):
             other, others = others[0], others[1:]
-            longer = max(len(lines[row]), len(lines[other]))
-            if within_edits(lines[row], lines[other], longer * slack.numerator // slack.denominator):
+            limit = int(slack * max(len(lines[row]), len(lines[other])))
+            if within_edits(lines[row], lines[other], limit):
                 found.append(labels[other])
                 others = others[labels[others] != labels[other]]
         return np.array(found)

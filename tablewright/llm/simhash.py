@@ -34,12 +34,19 @@ def normalise(lines: pa.Array) -> pa.Array:
 
 
 def fingerprints(lines: pa.Array) -> np.ndarray:
-    """The 64-bit SimHash of each line: for every bit, the majority of its 4-byte grams' hashes."""
+    """The 64-bit SimHash of each line: for every bit, the majority of its 4-byte grams' hashes.
+
+    A gram votes once per line. Otherwise the frequent ones would give all long lines of a language,
+    or of one kind of markup, nearly the same fingerprint.
+    """
     if not len(lines):
         return np.empty(0, np.uint64)
     data, offsets = arrays.unpack(pc.binary_join_element_wise(_GRAM_PADDING, lines, ""))
     padded = data.tobytes() + _GRAM_PADDING.encode()
-    hashes = arrays.scramble(np.ndarray(len(data), "<u4", padded, strides=(1,)).astype(np.uint64))
+    owners = np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(32)
+    keys = np.repeat(owners[:-1], np.diff(offsets)) | np.ndarray(len(data), "<u4", padded, 0, (1,))
+    keys = arrays.sorted_distinct(keys)
+    offsets, hashes = np.searchsorted(keys, owners), arrays.scramble(keys & np.uint64(0xFFFFFFFF))
 
     # Eight bits are counted at once, each in a byte of its own, over runs too short to overflow it.
     grams = np.diff(offsets)
@@ -51,7 +58,8 @@ def fingerprints(lines: pa.Array) -> np.ndarray:
         counters[:, bit] = np.add.reduceat(lane, starts)
         hashes >>= np.uint64(1)
     votes = np.add.reduceat(counters.view(np.uint8), arrays.offsets_of(runs)[:-1], dtype=np.int64)
-    return np.packbits(2 * votes > grams[:, None], axis=1).view("<u8").ravel()
+    majority = (2 * votes > grams[:, None]).reshape(-1, 8, 8)
+    return np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
 
 
 @lru_cache(maxsize=4096)
