@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import string
-import unicodedata
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,50 +13,14 @@ from tablewright.functions.sql import Expression, as_expression
 # while punctuation and spaces count.
 IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
-# The combining accents, and every Latin letter that is an ASCII letter with or without accents.
-ACCENTS = "".join(map(chr, range(0x0300, 0x0363)))
-BASE_LETTERS = {
-    letter: base.lower()
-    for letter in map(chr, range(0x0250))
-    if (base := unicodedata.normalize("NFD", letter)[0]) in string.ascii_letters
-}
-
 
 def collated_key(rows: DataFrame, key: Key, collation: str | None) -> list[Expression]:
-    """The key with its text parts under ``collation``, or as it is if there is none."""
+    """The key with its text parts under ``collation``, if there is one."""
+    parts = key_parts(key)
     if collation is None:
-        return key_parts(key)
-    return _map_text_parts(rows, key, lambda text: F.collate(text, collation))
-
-
-def fastest_key(key: Key, collation: str | None, *sides: DataFrame) -> list[Expression]:
-    """A key that matches exactly like ``collated_key`` among the rows of ``sides``.
-
-    Hashing and sorting collated text is several times slower than for plain text. One scan of the
-    key columns tells whether they hold only ASCII and accented letters. For those, ignoring case
-    and accents is the same as comparing their base letters, which are plain text.
-    """
-    if collation == IGNORE_CASE_AND_ACCENTS and all(_is_plain_latin(rows, key) for rows in sides):
-        return _map_text_parts(sides[0], key, base_letters)
-    return collated_key(sides[0], key, collation)
-
-
-def base_letters(text: Column) -> Column:
-    """``text`` with its Latin letters in lower case and without accents."""
-    return F.translate(text, "".join(BASE_LETTERS) + ACCENTS, "".join(BASE_LETTERS.values()))
-
-
-def _is_plain_latin(rows: DataFrame, key: Key) -> bool:
-    texts = [part for part, is_text in _typed_parts(rows, key) if is_text]
-    rest = base_letters(F.concat_ws("", *texts))
-    return rows.where(rest.rlike("[^ -~]")).count() == 0
-
-
-def _map_text_parts(rows: DataFrame, key: Key, change: Callable[[Column], Column]) -> list[Column]:
-    return [change(part) if is_text else part for part, is_text in _typed_parts(rows, key)]
-
-
-def _typed_parts(rows: DataFrame, key: Key) -> list[tuple[Column, bool]]:
-    parts = [as_expression(rows, part) for part in key_parts(key)]
-    fields = rows.select(*parts).schema
-    return [(part, isinstance(field.dataType, StringType)) for part, field in zip(parts, fields)]
+        return parts
+    values = [as_expression(rows, part) for part in parts]
+    return [
+        F.collate(value, collation) if isinstance(field.dataType, StringType) else part
+        for part, value, field in zip(parts, values, rows.select(*values).schema)
+    ]

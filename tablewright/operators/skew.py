@@ -9,20 +9,25 @@ a key whose rows are narrow or copies of each other.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import name_list, quote, quote_all
+from tablewright.functions.sql import as_column, quote, quote_all
 from tablewright.session import shuffle_partitions
 
 SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.01
-# A key is hot if it has more than one in this many sampled rows, so fewer than this many can be.
-_HOT_ONE_IN = 100
+# A key is hot if its rows exceed one part in this many of a task's fair share.
+_PARTS_PER_TASK = 2
 _LEAST_HOT_SAMPLES = 10
+# A filter reaches the files only while it is short.
+_KEYS_PER_FILTER = 64
 # One task copes with rows that amount to this many broadcasts, so their skew isn't worth a sample.
 _BROADCASTS_PER_TASK = 8
 
@@ -34,45 +39,56 @@ def balanced_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: s
 
 
 def salt_hot_keys(
-    rows: DataFrame, key: Sequence[str], others: DataFrame, other_key: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    others: DataFrame,
+    other_key: Sequence[str],
+    can_broadcast: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a column ``SALT``, on which they must be joined as well.
 
-    A hot key's rows are salted by the task that reads them, which is the same when a task is
-    repeated, and its partners are copied to every salt. The sample is taken at once, but it only
-    decides how the work is divided, never which rows meet.
+    A hot key has salts from 1 up, in proportion to its rows, and every other key has 0. Its rows
+    are salted by the task that reads them, which is the same when a task is repeated, and its
+    partners are copied to each of its salts. The sample is taken at once, but it only decides how
+    the work is divided, never which rows meet.
     """
-    others = unpin(others, other_key)
-    hot = []
-    if not (_fits_broadcasts(others, 1) or _fits_broadcasts(rows, _BROADCASTS_PER_TASK)):
-        keys, other_keys = rows.select(*quote_all(key)), others.select(*quote_all(other_key))
-        hot = list(_hot_shares(keys)) if _hash_alike(keys, other_keys) else []
+    others, hot = unpin(others, other_key), defaultdict(list)
+    is_broadcast = can_broadcast and _fits_broadcasts(others, 1)
+    if not (is_broadcast or _fits_broadcasts(rows, _BROADCASTS_PER_TASK)):
+        own, theirs = _identities(rows, key, others, other_key)
+        for value, parts in _hot_values(rows, own):
+            hot[1 << (parts - 1).bit_length()].append(value)
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), others.withColumn(SALT, F.lit(0))
-    salts = shuffle_partitions(rows.sparkSession)
-    own_salt = F.when(_hash(key).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(_hash(other_key).isin(hot), salts - 1).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), last_salt))
-    return rows.withColumn(SALT, own_salt), others.withColumn(SALT, every_salt)
+
+    def salts(identity: Column) -> Column:
+        return F.coalesce(*(F.when(identity.isin(values), n) for n, values in hot.items()))
+
+    own_salt = F.coalesce(1 + F.spark_partition_id() % salts(own), F.lit(0))
+    every_salt = F.coalesce(F.sequence(F.lit(1), salts(theirs)), F.array(F.lit(0)))
+    salted = unpin(rows, key).withColumn(SALT, own_salt)
+    return salted, others.withColumn(SALT, F.explode(every_salt))
+
+
+def hot_key_filter(stored: DataFrame, key: Sequence[str]) -> Column | None:
+    """A filter for the hottest values of non-null columns, if any, that reaches the files."""
+    if _fits_broadcasts(stored, _BROADCASTS_PER_TASK):
+        return None
+    hot = _hot_values(stored, F.struct(*quote_all(key)))[:_KEYS_PER_FILTER]
+    tests = [reduce(and_, (as_column(name) == value[name] for name in key)) for value, _ in hot]
+    return reduce(or_, tests) if tests else None
 
 
 def gather_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring rows with equal ``columns`` together, each value in about its fair share of the tasks.
+    """Bring rows with equal ``columns`` together for writing, evaluating them only once.
 
-    A small input is not left to one task either, because creating its files is what takes time.
+    Spark measures the shuffle and cuts a large value into pieces of a good size. A small input is
+    not left to one task either, because creating its files is what takes time.
     """
-    spark, names = rows.sparkSession, quote_all(columns)
     if _fits_broadcasts(rows, 1):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *names)
-    shares, tasks = _hot_shares(rows.select(*names)), shuffle_partitions(spark)
-    pieces = (f"WHEN {value} THEN {math.ceil(share * tasks)}" for value, share in shares.items())
-    n_salts = f"CASE {SALT} {' '.join(pieces)} ELSE 1 END" if shares else "1"
-    return (
-        rows.withColumn(SALT, _hash(columns))
-        .withColumn(SALT, F.expr(f"spark_partition_id() % {n_salts}"))
-        .hint("rebalance", *names, SALT)
-        .drop(SALT)
-    )
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores, *quote_all(columns))
+    return rows.hint("rebalance", *quote_all(columns))
 
 
 def unpin(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,27 +100,42 @@ def unpin(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"least({quote(name)}, {quote(name)})") for name in key})
 
 
-def _fits_broadcasts(rows: DataFrame, count: int) -> bool:
-    """Whether the planner's size estimate is within ``count`` times the limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= count * limit
-
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for stored rows is the size of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-def _hot_shares(keys: DataFrame) -> dict[int, float]:
-    """The estimated share of the rows for the hash of each hot key."""
-    sample = keys.select(_hash(keys.columns).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("hash").count().orderBy(F.desc("count")).take(_HOT_ONE_IN)
-    counts = dict(largest)
-    sampled = counts.pop(None, 0)
-    least = max(sampled / _HOT_ONE_IN, _LEAST_HOT_SAMPLES)
-    return {value: count / sampled for value, count in counts.items() if count > least}
 
+def _fits_broadcasts(rows: DataFrame, count: int) -> bool:
+    """Whether the rows are within ``count`` times the limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= count * limit
 
-def _hash(key: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({name_list(key)})")
 
+def _identities(
+    rows: DataFrame, key: Sequence[str], others: DataFrame, other_key: Sequence[str]
+) -> list[Column]:
+    """For each side, a non-null value that is equal wherever the keys are.
 
-def _hash_alike(keys: DataFrame, other_keys: DataFrame) -> bool:
-    """Whether equal keys have equal hashes, which takes the same types and no collation."""
-    own, theirs = ([kind for _, kind in side.dtypes] for side in (keys, other_keys))
-    return own == theirs and not any("collate" in kind for kind in own)
+    That is a hash of the key in the types of the comparison. Hashes ignore collations, so a
+    collated key stands for itself.
+    """
+    common = rows.select(*quote_all(key)).union(others.select(*quote_all(other_key))).schema
+    combine = F.struct if "collate" in common.simpleString() else F.xxhash64
+    return [
+        combine(*(as_column(name).cast(f.dataType).alias(f.name) for name, f in zip(side, common)))
+        for side in (key, other_key)
+    ]
+
+
+def _hot_values(rows: DataFrame, identity: Column) -> list[tuple[Column, int]]:
+    """The hot values as constants, hottest first, each with the number of parts that it fills."""
+    parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(identity.alias("value")).sample(_SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("value").count().orderBy(F.desc("count")).limit(parts)
+    counts = dict(largest.selectExpr("to_json(struct(value))", "count").collect())
+    sampled = counts.pop("{}", 0)
+    return [
+        (F.from_json(F.lit(text), sample.schema)["value"], math.ceil(parts * count / sampled))
+        for text, count in counts.items()
+        if count > max(sampled / parts, _LEAST_HOT_SAMPLES)
+    ]

@@ -17,9 +17,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import TablewrightError
-from tablewright.session import is_local, session_settings
+from tablewright.session import is_local, session_setting
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return absolute_path(spark, f"{shared_folder(spark)}/tablewright/{label}_{uuid.uuid4().hex}")
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """A path that nothing has used before, under ``tablewright/<kind>`` in the shared folder."""
+    return absolute_path(spark, f"{shared_folder(spark)}/tablewright/{kind}/{uuid.uuid4().hex}")
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -61,8 +61,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, for a result that is read after the calling function has returned."""
-    return Scratch(rows.sparkSession).materialize(rows)
+    """Compute ``rows`` now, for a result that is read after the calling function has returned.
+
+    Its folder is removed when the application ends.
+    """
+    scratch = Scratch(rows.sparkSession)
+    try:
+        return scratch.materialize(rows)
+    finally:
+        scratch.clear_at_exit()
 
 
 class Scratch:
@@ -85,6 +92,11 @@ class Scratch:
             file_system, root = _locate(self.spark, self._root)
             file_system.delete(root, True)
 
+    def clear_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        file_system, root = _locate(self.spark, self._root)
+        file_system.deleteOnExit(root)
+
     def new_path(self) -> str:
         """An unused path inside the folder."""
         self._used += 1
@@ -96,6 +108,6 @@ class Scratch:
         The shuffle files that led to them are released at once, since nothing reads them again.
         """
         path = self.new_path()
-        with session_settings(self.spark, _RELEASE_SHUFFLES):
+        with session_setting(self.spark, _RELEASE_SHUFFLES, "true"):
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

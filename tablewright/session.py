@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +27,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing = threading.Lock()
+_open_blocks, _earlier_values = Counter(), {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,13 +51,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Of overlapping blocks, the last restores it."""
+    with _changing:
+        _earlier_values.setdefault((spark, key), spark.conf.get(key))
+        _open_blocks[spark, key] += 1
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _changing:
+            _open_blocks[spark, key] -= 1
+            if not _open_blocks[spark, key]:
+                del _open_blocks[spark, key]
+                spark.conf.set(key, _earlier_values.pop((spark, key)))

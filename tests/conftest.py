@@ -6,15 +6,19 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase
 from hypothesis import settings as hypothesis_settings
 
 from tablewright import build_session
 from tablewright.jobs.workspace import new_schema
 from tablewright.operators.rows import report_frame
 from tests.odd_warehouse import write_warehouse
+from tests.support import recording_writes
 
-# Every example costs Spark jobs, so there are few of them, and always the same ones.
-hypothesis_settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True)
+# Every example costs Spark jobs, so there are few, always the same ones, and none is shrunk.
+hypothesis_settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate]
+)
 hypothesis_settings.load_profile("spark")
 
 # With tables this small, compiling hot code, checksum files and listing jobs outweigh the work.
@@ -42,7 +46,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with recording_writes():
+        yield session
     session.stop()
 
 

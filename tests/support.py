@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections import Counter
+import threading
+from collections import Counter, namedtuple
 from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest import mock
@@ -15,6 +16,17 @@ from pyspark.sql import functions as F
 from tablewright.jobs.restarts import Stopped
 from tablewright.sources.catalog import list_relations
 
+MANY_SHUFFLE_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "24",
+}
+# DuckDB's names for Spark's types, where they differ. It sums integers into 128 bits.
+SPARK_TYPES = {"integer": "int", "hugeint": "bigint", "varchar": "string"}
+
+WrittenPlan = namedtuple("WrittenPlan", ["target", "text"])
+_recording = threading.local()
+
 
 def bag(rows) -> Counter:
     """Rows, or a DataFrame's, with their multiplicities. Instants become UTC wall-clock times."""
@@ -37,20 +49,23 @@ def relation_names(spark, schema: str) -> list[str]:
     return sorted(relation.name for relation in list_relations(spark, schema))
 
 
-def query_duckdb(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of ``sql`` over the Parquet tables in ``folder``."""
+def query_duckdb(folder: Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and the rows of ``sql`` over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = (str(kind).lower() for kind in result.types)
+        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+        return columns, result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
-    """Fail unless ``result`` has the columns and rows that DuckDB gives for ``sql``."""
+    """Fail unless ``result`` has the columns, types and rows that DuckDB gives for ``sql``."""
     columns, rows = query_duckdb(folder, sql)
-    assert result.columns == columns
+    actual = [(name, kind.removesuffix("_ntz")) for name, kind in result.dtypes]
+    assert actual == columns, f"{set(actual) - set(columns)} is not {set(columns) - set(actual)}"
     assert_rows(result, rows)
 
 
@@ -61,15 +76,29 @@ def planned(rows: DataFrame) -> str:
 
 @contextmanager
 def written_plans():
-    """Collect the plan of every write to a table within the block."""
-    insert, plans = DataFrameWriter.insertInto, []
+    """Collect the plan of every write to a table or folder that this thread makes in the block."""
+    _recording.plans = plans = []
+    try:
+        yield plans
+    finally:
+        del _recording.plans
 
-    def record(writer, *args):
-        plans.append(planned(writer._df))
-        insert(writer, *args)
 
-    with mock.patch.object(DataFrameWriter, "insertInto", record):
-        yield plans
+@contextmanager
+def recording_writes():
+    """Let ``written_plans`` see writes for the length of the block."""
+
+    def recorded(write):
+        def record(writer, *args, **kwargs):
+            if hasattr(_recording, "plans"):
+                _recording.plans.append(WrittenPlan(args[0], planned(writer._df)))
+            write(writer, *args, **kwargs)
+
+        return record
+
+    writes = {name: recorded(getattr(DataFrameWriter, name)) for name in ("insertInto", "parquet")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        yield
 
 
 @contextmanager
@@ -85,7 +114,7 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
-def every_stop():
+def every_stop(failure=Stopped):
     """Context managers that stop their block before its first, second, ... changing statement.
 
     The series ends with the first block that runs to its end.
@@ -99,12 +128,35 @@ def every_stop():
 
         def run_or_stop(session, statement, *args, **kwargs):
             if statement.startswith(("ALTER", "DROP", "REPAIR")) and next(changes) == position:
-                raise Stopped
+                raise failure
             return run(session, statement, *args, **kwargs)
 
-        with mock.patch.object(SparkSession, "sql", run_or_stop), suppress(Stopped):
+        with mock.patch.object(SparkSession, "sql", run_or_stop), suppress(failure):
             yield
             was_stopped = False
 
     for position in itertools.takewhile(lambda _: was_stopped, itertools.count()):
         yield stopping(position)
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output once during each stage. Fail if nothing was redone."""
+    context, done, hit = spark.sparkContext, threading.Event(), set()
+    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+
+    def keep_losing() -> None:
+        while not done.wait(0.005):
+            if running := set(status.getActiveStageIds()) - hit:
+                hit.update(running)
+                outputs.removeOutputsOnExecutor(context._jsc.sc().env().executorId())
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        with session_settings(spark, MANY_SHUFFLE_TASKS):
+            yield
+    finally:
+        done.set()
+        saboteur.join()
+    assert any(info.currentAttemptId for info in map(status.getStageInfo, hit) if info)

@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-import string
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
-
-from tablewright.functions.collation import (
-    ACCENTS,
-    BASE_LETTERS,
-    IGNORE_CASE_AND_ACCENTS,
-    base_letters,
-    fastest_key,
-)
+
 from tablewright.functions.keys import key_parts, row_hash, surrogate_key
 from tablewright.functions.sql import quote, text_literal
 from tablewright.functions.text import affix_string
@@ -120,23 +111,3 @@ def test_the_current_load_time_is_taken_once(spark):
 )
 def test_types_widen_only_without_loss(spark, stored, offered, widened):
     assert wider_type(spark_type(stored), spark_type(offered)) == spark_type(widened)
-
-
-def test_base_letters_group_text_exactly_as_the_collation_does(frame):
-    alphabet = sorted({*string.printable[:95], *BASE_LETTERS, *ACCENTS})
-    texts = frame("first string", ("",), *zip(alphabet)).select(
-        "first", F.explode(F.split(F.lit("".join(alphabet)), "")).alias("second")
-    )
-    text = F.concat("first", "second")
-    keys = texts.select(
-        base_letters(text).alias("a"), F.collate(text, IGNORE_CASE_AND_ACCENTS).alias("b")
-    )
-    groups = [keys.select(*columns).distinct().count() for columns in ("a", "b", "ab")]
-    assert len(set(groups)) == 1
-
-
-@pytest.mark.parametrize("text, is_plain", [("Crédit-1", True), ("Maß", False), ("a\tb", False)])
-def test_only_plain_latin_keys_skip_the_collation(frame, text, is_plain):
-    sides = frame("n int, code string", (1, "x"), (2, None)), frame("n int, code string", (1, text))
-    key = fastest_key(["n", "code"], IGNORE_CASE_AND_ACCENTS, *sides)
-    assert (sides[0].select(*key).dtypes[1][1] == "string") == is_plain

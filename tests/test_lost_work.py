@@ -2,42 +2,11 @@
 
 from __future__ import annotations
 
-import threading
-from contextlib import contextmanager
-
 from tablewright import IncrementalTable, Layout, PrimaryKey, Table, WriteResult
 from tablewright.sinks.quarantine import write_with_quarantine
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, losing_shuffle_output
 
 ROWS = 30_000
-MANY_SHUFFLE_TASKS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "24",
-}
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output once during each stage. Fail if nothing was redone."""
-    context, done, hit = spark.sparkContext, threading.Event(), set()
-    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
-
-    def keep_losing() -> None:
-        while not done.wait(0.005):
-            if running := set(status.getActiveStageIds()) - hit:
-                hit.update(running)
-                outputs.removeOutputsOnExecutor(context._jsc.sc().env().executorId())
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    try:
-        with session_settings(spark, MANY_SHUFFLE_TASKS):
-            yield
-    finally:
-        done.set()
-        saboteur.join()
-    assert any(info.currentAttemptId for info in map(status.getStageInfo, hit) if info)
 
 
 def skewed(spark, version: int):

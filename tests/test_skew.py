@@ -10,8 +10,8 @@ from tablewright.functions.collation import collated_key
 from tablewright.operators.joins import flag_matches, matching, not_matching
 from tablewright.operators.point_in_time import point_in_time_join
 from tablewright.operators.rows import repeat_rows
-from tablewright.operators.skew import balanced_join
-from tablewright.operators.snapshots import close_versions, open_versions, snapshot
+from tablewright.operators.skew import SALT, balanced_join, salt_hot_keys
+from tablewright.operators.snapshots import SnapshotRun, close_versions, open_versions
 from tablewright.operators.upsert import upsert_effects
 from tests.support import assert_rows, session_settings
 
@@ -41,7 +41,7 @@ OPERATORS = {
     ),
     "upsert": lambda hot, even: upsert_effects(hot, even, "key"),
     "foreign_key": lambda hot, even: ForeignKey("key", even).flag_orphans(hot, "orphan"),
-    "snapshot": lambda hot, even: snapshot(versions(hot), even, BY_TIME),
+    "snapshot": lambda hot, even: SnapshotRun.of(versions(hot), even, BY_TIME).verdicts(),
     "close_versions": lambda hot, even: close_versions(
         versions(hot), versions(even).withColumn("change_type", F.lit("update"))
     ),
@@ -86,10 +86,26 @@ def test_salting_spreads_copies_and_changes_no_result(spark, how):
         assert_rows(joined, copies.join(others, "key", how))
 
 
-def test_keys_of_different_types_still_meet(spark):
-    rows, others = spark.range(ROWS).selectExpr("0 AS key"), spark.range(1).toDF("key")
-    with session_settings(spark, SMALL_PARTITIONS):
-        assert balanced_join(rows, others, ["key"], "inner").count() == ROWS
+@pytest.mark.parametrize(
+    "key, other_key",
+    [
+        ("0", "0L"),
+        ("collate(IF(id % 2 = 0, 'Maß', 'MASS'), 'UNICODE_CI_AI')", "'mass' COLLATE UNICODE_CI_AI"),
+    ],
+)
+def test_equal_keys_of_other_types_or_spellings_are_spread_and_meet(spark, key, other_key):
+    rows = spark.range(0, ROWS, 1, 32).selectExpr(f"{key} AS key")
+    with session_settings(spark, SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = matching(rows, spark.range(1).selectExpr(f"{other_key} AS key"), "key")
+        assert joined.count() == ROWS and largest_share(joined.select()) < 0.2
+
+
+def test_with_more_tasks_a_smaller_share_is_hot(spark):
+    rows = spark.range(0, 500_000, 1, 8).selectExpr("IF(id % 125 = 0, 0, id) AS key")
+    for tasks, n_salted in (("8", 0), ("2000", 4000)):
+        with session_settings(spark, SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": tasks}):
+            salted, _ = salt_hot_keys(rows, ["key"], rows, ["key"])
+        assert salted.where(F.col(SALT) > 0).count() == n_salted
 
 
 def test_copies_of_one_row_are_made_by_many_tasks(frame):
