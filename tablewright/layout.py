@@ -4,6 +4,7 @@ Integers, dates and flags name their folders directly. Other values cannot: Spar
 of empty text back as null, and file systems limit the length, case and characters of a name. Such
 a column stays in the files, and the table gets a hidden *folder column* derived from it. The
 suffix of that column's name tells how, so the layout can be read back from the catalog alone.
+Likewise, a table that is bucketed by an expression gets a hidden column with its hash.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import ColumnMismatch
-from tablewright.functions.sql import quote, quote_all, text_literal
-from tablewright.operators.skew import gather_by
+from tablewright.functions.sql import all_present, as_sql, name_list, quote, quote_all, text_literal
+from tablewright.operators.skew import estimated_bytes, gather_by
 
 _EXACT = "__folder"
 _NULL = "_null"
+_KEY_HASH = "key__bucket"
+_BUCKET_BYTES = 256 << 20
 
 # The SQL that derives a folder's name from a value, by the suffix of the folder column.
 _FOLDER_NAMES = {
@@ -49,12 +52,35 @@ def folder_source(name: str) -> str:
     return name.removesuffix(suffix)
 
 
-def without_folders(rows: DataFrame) -> DataFrame:
-    """A table's rows without its hidden folder columns."""
-    hidden = [name for name in rows.columns if folder_source(name) != name]
+def is_hidden(name: str) -> bool:
+    """Whether a table's column only serves its layout."""
+    return name == _KEY_HASH or folder_source(name) != name
+
+
+def without_hidden(rows: DataFrame) -> DataFrame:
+    """A table's rows without the columns that only serve its layout."""
+    hidden = list(filter(is_hidden, rows.columns))
     return rows.drop(*hidden) if hidden else rows
 
 
+def readable_parts(stored: T.StructType, names: Sequence[str]) -> list[tuple[str, list[str]]]:
+    """SQL conditions that divide a table's rows, each with the SQL of the columns ``names``.
+
+    Wherever a folder's name spells the text that divides the table, the text is read from that
+    name. A reader's filter on the text thereby becomes a filter on folders.
+    """
+    texts = [field.name for field in stored if field.dataType == T.StringType()]
+    folders = {name: quote(name + _EXACT) for name in texts if name + _EXACT in stored.names}
+    if not folders:
+        return [("true", quote_all(names))]
+    spelled = " AND ".join(f"({f} = '{_NULL}' OR left({f}, 1) != '_')" for f in folders.values())
+    from_folders = [
+        f"nullif({folders[name]}, '{_NULL}') AS {quote(name)}" if name in folders else quote(name)
+        for name in names
+    ]
+    return [(f"NOT ({spelled})", quote_all(names)), (spelled, from_folders)]
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's physical arrangement.
@@ -62,7 +88,8 @@ class Layout:
     Attributes:
         partition_by: Columns with few values, such as a day. A keyed write then rewrites only
             the partitions that it changes.
-        bucket_by: A near-unique key. A write by that key then never shuffles the stored rows.
+        bucket_by: Columns or SQL expressions with many values. A write by a key that includes them
+            then never shuffles the stored rows.
         buckets: The number of buckets.
         gather: Whether a write first shuffles rows to their partitions and buckets. That is wasted
             if each write fills just one partition.
@@ -77,6 +104,12 @@ class Layout:
         if bool(self.bucket_by) != (self.buckets > 0):
             raise ValueError("bucket_by and a positive number of buckets go together")
 
+    @classmethod
+    def bucketed_for(cls, rows: DataFrame, *key: str) -> Layout:
+        """Buckets by ``key`` that suit the size of the stored ``rows``, one per core or more."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return cls(bucket_by=key, buckets=max(cores, estimated_bytes(rows) // _BUCKET_BYTES))
+
     def resolve(self, schema: T.StructType) -> Layout:
         """The layout with a folder column in place of each column that cannot name a folder."""
         types = {field.name.lower(): field.dataType for field in schema}
@@ -92,18 +125,33 @@ class Layout:
 
     @property
     def folder_columns(self) -> list[str]:
-        """The hidden columns of this resolved layout."""
+        """The folder columns of this resolved layout."""
         return [name for name in self.partition_by if folder_source(name) != name]
 
-    def with_folders(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the folder columns of this resolved layout."""
-        folders = {}
+    def bucket_columns(self, columns: Sequence[str]) -> list[str]:
+        """What a table of ``columns`` is bucketed by: some of them, or a hidden hash."""
+        are_columns = {key.lower() for key in self.bucket_by} <= {name.lower() for name in columns}
+        return list(self.bucket_by) if are_columns else [_KEY_HASH]
+
+    def with_hidden_fields(self, schema: T.StructType) -> T.StructType:
+        """``schema`` followed by the hidden columns of this resolved layout."""
+        hidden = [T.StructField(name, T.StringType()) for name in self.folder_columns]
+        if _KEY_HASH in self.bucket_columns(schema.names):
+            hidden.append(T.StructField(_KEY_HASH, T.LongType()))
+        return T.StructType([*schema, *hidden])
+
+    def with_hidden(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the hidden columns of this resolved layout."""
+        hidden = {}
         for name in self.folder_columns:
-            if name not in rows.columns:
-                source = folder_source(name)
-                folder = _FOLDER_NAMES[name.removeprefix(source)].format(quote(source))
-                folders[name] = F.expr(f"coalesce({folder}, '{_NULL}')")
-        return rows.withColumns(folders) if folders else rows
+            source = folder_source(name)
+            folder = _FOLDER_NAMES[name.removeprefix(source)].format(quote(source))
+            hidden[name] = f"coalesce({folder}, '{_NULL}')"
+        if _KEY_HASH in self.bucket_columns(rows.columns):
+            key = [as_sql(rows, part) for part in self.bucket_by]
+            hidden[_KEY_HASH] = f"IF({all_present(key)}, xxhash64({', '.join(key)}), NULL)"
+        missing = {name: F.expr(sql) for name, sql in hidden.items() if name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
 
     def partition(self) -> Column:
         """The partition of a row that has its folder columns, as a struct of texts."""
@@ -114,17 +162,17 @@ class Layout:
         """Whether each partition of this resolved layout is one combination of ``columns``."""
         return {name.removesuffix(_EXACT) for name in self.partition_by} == set(columns)
 
-    def holds_null(self, partition: Row) -> bool:
-        """Whether the rows of a partition have a null in a column that divides the table."""
-        return None in tuple(partition) or any(partition[c] == _NULL for c in self.folder_columns)
+    def is_null(self) -> Column:
+        """A filter for the partition whose rows have null in all that divides the table."""
+        return self.is_in([[_NULL if is_hidden(name) else None for name in self.partition_by]])
 
     def rows_per_partition(self, rows: DataFrame) -> dict[Row, int]:
         """How many rows fall into each partition. These are no more than the catalog lists too."""
-        counts = self.with_folders(rows).groupBy(*quote_all(self.partition_by))
+        counts = self.with_hidden(rows).groupBy(*quote_all(self.partition_by))
         counted = counts.agg(F.expr("count(*) AS _rows")).select(self.partition(), "_rows")
         return dict(counted.collect())
 
-    def is_in(self, partitions: Iterable[Row]) -> Column:
+    def is_in(self, partitions: Iterable[Sequence[str | None]]) -> Column:
         """A filter for the rows of ``partitions``, with which Spark opens no other folder."""
 
         def listed(values: Iterable[str]) -> str:
@@ -138,7 +186,12 @@ class Layout:
         return F.expr(f"{own} IN ({', '.join(wanted)})" if wanted else "false")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by their destination, so that a write makes few files of a good size."""
+        """Gather rows by their destination, so that a write makes few files of a good size.
+
+        A partition or bucket with many rows, such as that of null, is written by many tasks.
+        """
         if self.gather and self.bucket_by:
-            return rows.repartition(self.buckets, *quote_all(self.bucket_by))
+            bucket = f"pmod(hash({name_list(self.bucket_columns(rows.columns))}), {self.buckets})"
+            placed = rows.withColumn("_bucket", F.expr(bucket))
+            return gather_by(placed, [*self.partition_by, "_bucket"]).drop("_bucket")
         return gather_by(rows, self.partition_by) if self.gather and self.partition_by else rows

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
@@ -89,6 +91,27 @@ class Contract:
         if len({name.lower() for name in self.names}) < len(self.names):
             raise InvalidContract(f"a column is declared twice: {', '.join(self.names)}")
 
+    def to_json(self) -> str:
+        """The contract as text. A foreign key to a DataFrame, which has no name, is left out."""
+        named = (c for c in self.constraints if isinstance(getattr(c, "parent", ""), str))
+        constraints = [{"kind": type(c).__name__, **vars(c)} for c in named]
+        return json.dumps({"columns": list(map(vars, self.columns)), "constraints": constraints})
+
+    @classmethod
+    def from_json(cls, text: str) -> Contract:
+        """The contract that ``to_json`` spelled."""
+        parts, kinds = json.loads(text), {kind.__name__: kind for kind in get_args(Constraint)}
+        return cls(
+            [ContractColumn(**column) for column in parts["columns"]],
+            [kinds[constraint.pop("kind")](**constraint) for constraint in parts["constraints"]],
+        )
+
+    def with_constraints_of(self, other: Contract) -> Contract:
+        """This contract, demanding in addition whatever ``other`` does of the values."""
+        own = self.all_constraints()
+        added = [constraint for constraint in other.all_constraints() if constraint not in own]
+        return Contract(self.columns, [*self.constraints, *added])
+
     @property
     def names(self) -> list[str]:
         """The column names in their promised order."""

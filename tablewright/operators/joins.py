@@ -6,13 +6,19 @@ never skewed. The side that keeps its rows may be, and ``operators.skew`` takes
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.keys import Key, key_parts
-from tablewright.functions.sql import all_present, as_expression
-from tablewright.operators.skew import SALT, salt_hot_keys
+from tablewright.functions.sql import all_present, as_expression, quote_all
+from tablewright.operators.rows import union_all
+from tablewright.operators.skew import SALT, hot_key_filter, salt_hot_keys, unpin
+
+# The setting under which sides that are partitioned by part of a join's key need no shuffle.
+JOIN_ON_PART_OF_KEY = "spark.sql.requireAllClusterKeysForCoPartition", "false"
 
 
 def matching(
@@ -41,23 +47,62 @@ def flag_matches(
     return joined.withColumn(flag, F.expr("_found IS NOT NULL")).drop("_found")
 
 
+def flag_bucketed_matches(
+    rows: DataFrame,
+    others: DataFrame,
+    key: Key,
+    bucket_by: Sequence[str],
+    buckets: int,
+    *,
+    flag: str,
+) -> DataFrame:
+    """As ``flag_matches``, for the scan of a table that is bucketed by part or all of the key.
+
+    Only the keys of ``others`` are shuffled, to the buckets, provided that the plan is made under
+    ``JOIN_ON_PART_OF_KEY``. Null and hot values would each be left to their bucket's one task.
+    They are read apart from the buckets, in splits of the usual size, and null skips the join.
+    """
+    has_key = F.expr(all_present(quote_all(bucket_by)))
+    keyed, parts = rows.where(has_key), [rows.where(~has_key).withColumn(flag, F.lit(False))]
+    if (is_hot := hot_key_filter(keyed, bucket_by)) is not None:
+        hot = unpin(keyed.where(is_hot), bucket_by)
+        parts.append(flag_matches(hot, others.where(is_hot), key, flag=flag))
+        keyed, others = keyed.where(~is_hot), others.where(~is_hot)
+    rest = [part for part in key_parts(key) if not isinstance(part, str) or part not in bucket_by]
+    own = _key_columns(keyed, [*bucket_by, *rest], "_key")
+    theirs = _key_columns(others, [*bucket_by, *rest], "_other")
+    keys = others.withColumns(theirs).where(all_present(theirs)).select(*theirs)
+    keys = _distinct(keys.repartition(buckets, *list(theirs)[: len(bucket_by)]), theirs)
+    same_key = F.expr(" AND ".join(_comparisons(own, "=", keys, theirs)))
+    joined = keyed.withColumns(own).hint("merge").join(keys, same_key, "left")
+    flagged = joined.withColumn(flag, F.expr("_found IS NOT NULL")).drop("_found", *own, *theirs)
+    return union_all([flagged, *parts])
+
+
 def _look_up(
     rows: DataFrame, others: DataFrame, key: Key, other_key: Key, how: str, null_safe: bool
 ) -> DataFrame:
     own = _key_columns(rows, key, "_key")
     theirs = _key_columns(others, key if other_key is None else other_key, "_other")
     keys = others.withColumns(theirs)
-    if not null_safe:
-        keys = keys.where(all_present(theirs))
-    keys = keys.groupBy(*theirs).agg(F.expr("true AS _found"))
-    equals = "<=>" if null_safe else "="
-    same_key = (f"{a}{_collate_as(keys, b)} {equals} {b}" for a, b in zip(own, theirs, strict=True))
+    keys = _distinct(keys if null_safe else keys.where(all_present(theirs)), theirs)
+    same_key = _comparisons(own, "<=>" if null_safe else "=", keys, theirs)
     condition = F.expr(" AND ".join([*same_key, f"{SALT} = _other_salt"]))
     keyed, keys = salt_hot_keys(rows.withColumns(own), list(own), keys, list(theirs))
     joined = keyed.join(keys.withColumnRenamed(SALT, "_other_salt"), condition, how)
     return joined.drop(*own, *theirs, SALT, "_other_salt")
 
 
+def _distinct(keys: DataFrame, names: Iterable[str]) -> DataFrame:
+    return keys.groupBy(*names).agg(F.expr("true AS _found"))
+
+
+def _comparisons(
+    own: Iterable[str], equals: str, keys: DataFrame, theirs: Iterable[str]
+) -> list[str]:
+    return [f"{a}{_collate_as(keys, b)} {equals} {b}" for a, b in zip(own, theirs, strict=True)]
+
+
 def _key_columns(rows: DataFrame, key: Key, prefix: str) -> dict[str, Column]:
     parts = key_parts(key)
     if not parts:

@@ -22,8 +22,9 @@ from tablewright.functions.sql import all_present, as_expression, as_sql, quote,
 from tablewright.functions.times import run_time, time_literal
 from tablewright.operators.columns import align_columns, require_columns, widen_schema
 from tablewright.operators.rows import union_all
-from tablewright.operators.skew import SALT, balanced_join, salt_hot_keys, unpin
-from tablewright.scratch import materialize
+from tablewright.operators.skew import SALT, balanced_join, salt_hot_keys
+from tablewright.operators.upsert import EFFECT, INSERTED, KEPT, UPDATED
+from tablewright.scratch import Scratch, materialize
 
 HISTORY_COLUMNS = ("scd_id", "scd_updated_at", "valid_from", "valid_to")
 CHANGE_COLUMNS = ("change_type", "unique_key")
@@ -106,89 +107,67 @@ class SnapshotRun:
         changed = strategy.changed or _any_differs(source.columns)
         return cls(history, offered, strategy.key_sql(source), f"(({changed}) IS TRUE)")
 
-    def repeated_keys(self) -> tuple[int, int]:
-        """How many keys have several source rows, and how many have several open versions."""
-        sides = [
-            self._new.selectExpr(*self._key_names, "true AS is_new"),
-            self._old.selectExpr(*self._key_names, "false AS is_new"),
-        ]
-        counts = (
-            union_all(sides)
-            .groupBy(*self._key_names)
-            .agg(F.expr("count_if(is_new) AS n_new"), F.expr("count_if(NOT is_new) AS n_old"))
-        )
-        return tuple(counts.selectExpr("count_if(n_new > 1)", "count_if(n_old > 1)").collect()[0])
+    def repeated_keys(self) -> int:
+        """How many keys have several source rows."""
+        return self._new.groupBy(*self._key_names).count().where("count > 1").count()
 
-    def merge_one_to_one(self) -> DataFrame:
-        """The next history in a single join, if no key has more than one open version.
+    def verdicts(self) -> DataFrame:
+        """The one join of source and history, from which both closing and inserting follow.
 
-        Closed versions and null keys skip the join, so neither side of it can be skewed.
+        ``before`` is an open version, and ``after`` the source row that outdates it or that has no
+        open version. Either may be null. Closed versions and null keys skip the join.
         """
-        joined = self._old.alias("old").join(self._new.alias("new"), F.expr(self._same_key), "full")
-        pairs = joined.selectExpr(
+        # A salted key has open versions, so a copy of its source row that meets none isn't new.
+        starts = f"IF(old._key0 IS NULL, new.{SALT} = 0, new._key0 IS NOT NULL AND {self.changed})"
+        return self._pair(self._old, "full").selectExpr(
             f"IF(old._key0 IS NULL, NULL, {self._struct('old')}) AS before",
-            f"IF(new._key0 IS NOT NULL AND (old._key0 IS NULL OR {self.changed}),"
-            f" {self._struct('new')}, NULL) AS after",
-        )
-        ended = F.col("before").withField("valid_to", F.col("after.valid_from"))
-        versions = pairs.select(F.explode(F.array(ended, "after")).alias("version"))
-        return union_all(
-            [
-                self.history.where(f"NOT {self._can_close}"),
-                versions.where("version IS NOT NULL").select("version.*"),
-                self._keyless,
-            ]
+            f"IF({starts}, {self._struct('new')}, NULL) AS after",
         )
 
-    def new_versions(self) -> DataFrame:
-        """The source rows that start a version: those with no open version, or an outdated one."""
-        key = self._key_names
-        verdicts = self._pair(self._old, self._new, "inner").selectExpr(
-            *(f"old.{name}" for name in key), f"{self.changed} AS outdated"
-        )
-        current = (
-            unpin(verdicts, key)
-            .groupBy(*key)
-            .agg(F.expr("bool_or(outdated) AS outdated"))
-            .where("NOT outdated")
-        )
-        return self._new.join(current, key, "left_anti").drop(*key).unionByName(self._keyless)
+    def new_versions(self, verdicts: DataFrame) -> DataFrame:
+        """The source rows that start a version, once each however many versions they outdate."""
+        starting = self._keyed(verdicts.where("after IS NOT NULL").select("after.*"))
+        return starting.dropDuplicates(self._key_names).drop(*self._key_names).union(self.keyless)
 
-    def merge(self, new_versions: DataFrame) -> DataFrame:
-        """The next history, however many open versions a key has.
+    def merge(self, verdicts: DataFrame) -> DataFrame:
+        """The next history, with each row's ``EFFECT``, from verdicts that have been stored."""
+        ended = verdicts.where("before IS NOT NULL").select(F.inline(F.array(_ended())))
+        return union_all([self._settled, ended, _mark(self.new_versions(verdicts), INSERTED)])
 
-        It reads the result of ``new_versions`` twice, so that should have been written down.
-        """
-        columns = [
-            "new.valid_from AS valid_to" if name.lower() == "valid_to" else f"old.{quote(name)}"
-            for name in self.history.columns
-        ]
-        ended = self._pair(self._old, self._keyed(new_versions), "left", self.changed)
-        return union_all(
-            [self.history.where(f"NOT {self._can_close}"), ended.selectExpr(*columns), new_versions]
-        )
+    def merge_one_to_one(self) -> DataFrame:
+        """As ``merge``, if no key has more than one open version. Nothing need be stored first."""
+        started = F.col("after").withField(EFFECT, F.lit(INSERTED))
+        versions = self.verdicts().select(F.explode(F.array(_ended(), started)).alias("version"))
+        joined = versions.where("version IS NOT NULL").select("version.*")
+        return union_all([self._settled, joined, _mark(self.keyless, INSERTED)])
 
-    def changes(self) -> DataFrame:
+    def changes(self, scratch: Scratch) -> DataFrame:
         """The change set: an 'insert' row per new version and an 'update' row per outdated one.
 
         Both carry the source's values. An update names the version to close in ``scd_id`` and its
         end in ``valid_to``. ``unique_key`` is the key, as a struct if it has several parts.
         """
-        closing = {"scd_id": "old.scd_id", "valid_to": "new.valid_from AS valid_to"}
-        updates = self._pair(self._old, self._new, "inner", self.changed).selectExpr(
-            *(closing.get(name.lower(), f"new.{quote(name)}") for name in self.history.columns)
+        verdicts = scratch.materialize(self.verdicts().where("after IS NOT NULL"))
+        closing = {"scd_id": "before.scd_id", "valid_to": "after.valid_from AS valid_to"}
+        updates = verdicts.where("before IS NOT NULL").selectExpr(
+            *(closing.get(name.lower(), f"after.{quote(name)}") for name in self.history.columns)
         )
         key = self.key[0] if len(self.key) == 1 else f"struct({', '.join(self.key)})"
         return union_all(
             rows.selectExpr(f"'{change}' AS change_type", f"{key} AS unique_key", "*")
-            for change, rows in (("insert", self.new_versions()), ("update", updates))
+            for change, rows in (("insert", self.new_versions(verdicts)), ("update", updates))
         )
 
     def open_beside_source(self, found: str) -> DataFrame:
         """Every open version as ``old``, its source row as ``new``, and whether there is one."""
-        joined = self._pair(self._keyed(self.history.where("valid_to IS NULL")), self._new, "left")
+        joined = self._pair(self._keyed(self.history.where("valid_to IS NULL")), "left")
         return joined.withColumn(found, F.expr("new._key0 IS NOT NULL"))
 
+    @property
+    def keyless(self) -> DataFrame:
+        """The source rows with a null in the key, each of which starts a version."""
+        return self.offered.where(f"NOT {all_present(self.key)}")
+
     @property
     def _key_names(self) -> list[str]:
         return [f"_key{place}" for place in range(len(self.key))]
@@ -210,12 +189,12 @@ class SnapshotRun:
         return self._keyed(self.offered.where(all_present(self.key)))
 
     @property
-    def _keyless(self) -> DataFrame:
-        return self.offered.where(f"NOT {all_present(self.key)}")
+    def _settled(self) -> DataFrame:
+        return _mark(self.history.where(f"NOT {self._can_close}"), KEPT)
 
-    def _pair(self, old: DataFrame, new: DataFrame, how: str, condition: str = "true") -> DataFrame:
-        old, new = salt_hot_keys(old, self._key_names, new, self._key_names)
-        on = F.expr(f"{self._same_key} AND old.{SALT} = new.{SALT} AND {condition}")
+    def _pair(self, old: DataFrame, how: str) -> DataFrame:
+        old, new = salt_hot_keys(old, self._key_names, self._new, self._key_names, how != "full")
+        on = F.expr(f"{self._same_key} AND old.{SALT} = new.{SALT}")
         return old.alias("old").join(new.alias("new"), on, how)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
@@ -230,17 +209,13 @@ def snapshot(
     history: DataFrame, source: DataFrame, strategy: Strategy, run_at: datetime | None = None
 ) -> DataFrame:
     """The history after one more look at its source."""
-    run = SnapshotRun.of(history, source, strategy, run_at)
-    return run.merge(materialize(run.new_versions()))
+    run = SnapshotRun.of(history, materialize(source), strategy, run_at)
+    return run.merge(materialize(run.verdicts())).drop(EFFECT)
 
 
 def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """End the open versions that 'update' rows name, at the earliest end given for each."""
-    updates = changes.where("change_type = 'update'")
-    ends = updates.groupBy("scd_id").agg(F.expr("min(valid_to) AS valid_to"))
-    still_open = history.where("valid_to IS NULL").drop("valid_to")
-    ended = balanced_join(still_open, ends, ["scd_id"], "left")
-    return history.where("valid_to IS NOT NULL").unionByName(align_columns(ended, history.schema))
+    return _closing_effects(history, changes).drop(EFFECT)
 
 
 def insert_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
@@ -251,8 +226,36 @@ def insert_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Close versions and then insert new ones, so that no update touches an inserted row."""
+    return change_effects(history, changes).drop(EFFECT)
+
+
+def change_effects(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """As ``apply_changes``, with what became of each row in the column ``EFFECT``."""
     require_columns(history, HISTORY_COLUMNS)
-    return insert_versions(close_versions(history, changes), changes)
+    return insert_versions(_closing_effects(history, changes), _mark(changes, INSERTED))
+
+
+def _closing_effects(history: DataFrame, changes: DataFrame) -> DataFrame:
+    updates = changes.where("change_type = 'update'")
+    ends = updates.groupBy("scd_id").agg(F.expr("min(valid_to) AS valid_to"))
+    still_open = history.where("valid_to IS NULL").drop("valid_to")
+    ended = align_columns(balanced_join(still_open, ends, ["scd_id"], "left"), history.schema)
+    closed = _mark(history.where("valid_to IS NOT NULL"), KEPT)
+    return closed.unionByName(ended.withColumn(EFFECT, _closing(F.col("valid_to"))))
+
+
+def _ended() -> Column:
+    """A verdict's open version, ended where its successor starts."""
+    end = F.col("after.valid_from")
+    return F.col("before").withField("valid_to", end).withField(EFFECT, _closing(end))
+
+
+def _closing(end: Column) -> Column:
+    return F.when(end.isNull(), KEPT).otherwise(UPDATED)
+
+
+def _mark(rows: DataFrame, effect: int) -> DataFrame:
+    return rows.withColumn(EFFECT, F.lit(effect))
 
 
 def _share_columns(history: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Bring a summary up to date with an upsert into the detail beneath it."""
+"""Bring a summary up to date with changes to the detail beneath it."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.keys import Key, key_parts
-from tablewright.functions.sql import quote_all
-from tablewright.operators.joins import matching, not_matching
-from tablewright.operators.upsert import upsert
+from tablewright.functions.sql import name_list, quote_all
 
 
 @dataclass(frozen=True)
@@ -31,14 +29,22 @@ class Summary:
         """The summary of all of ``detail``."""
         return detail.where(self.where).groupBy(*quote_all(self.group_by)).agg(*self.aggregates)
 
-    def after_upsert(
-        self, summary: DataFrame, stored: DataFrame, batch: DataFrame, key: Key
-    ) -> DataFrame:
-        """``summary``, which is that of ``stored``, as it will be once ``batch`` is upserted.
+    def groups_of(self, rows: DataFrame) -> DataFrame:
+        """The distinct groups of some detail rows, for ``refresh``."""
+        return rows.where(self.where).select(self._group.alias("_group")).distinct()
 
-        Only the groups that lose or gain rows are worked out again. An emptied one disappears.
+    def refresh(self, summary: DataFrame, detail: DataFrame, groups: DataFrame) -> DataFrame:
+        """``summary`` with the stored ``groups`` worked out again. An emptied one disappears.
+
+        Spark filters the detail by groups that it can broadcast. Otherwise the join shares the
+        shuffle of the aggregation, before which even a hot group is reduced to a row per task.
         """
-        changing = matching(stored, batch, key).unionByName(batch) if key_parts(key) else batch
-        affected = matching(stored, changing, self.group_by, null_safe=True)
-        untouched = not_matching(summary, changing, self.group_by, null_safe=True)
-        return untouched.unionByName(self.of(upsert(affected, batch, key)))
+        totals = detail.where(self.where).withColumn("_group", self._group).groupBy("_group")
+        renewed = totals.agg(*self.aggregates).join(groups, "_group", "left_semi")
+        untouched = summary.join(groups, self._group == F.col("_group"), "left_anti")
+        return untouched.unionByName(renewed.select("_group.*", "*").drop("_group"))
+
+    @property
+    def _group(self) -> Column:
+        """The grouping columns as a struct, inside which null equals null."""
+        return F.expr(f"struct({name_list(self.group_by)})")

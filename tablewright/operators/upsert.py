@@ -19,7 +19,7 @@ from tablewright.operators.rows import latest_per_key
 from tablewright.operators.skew import unpin
 
 EFFECT = "_effect"
-DELETED, KEPT, INSERTED = -1, 0, 1
+DELETED, KEPT, INSERTED, UPDATED = -1, 0, 1, 2
 
 
 def surviving_rows(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
@@ -35,11 +35,19 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
 def upsert_effects(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """All stored and new rows, each with what the upsert does to it in the column ``EFFECT``."""
     if key_parts(key):
-        stored = flag_matches(stored, batch, key, flag=EFFECT)
-        effect = F.expr(f"IF({EFFECT}, {DELETED}, {KEPT})")
-    else:
-        effect = F.lit(KEPT)
-    return stored.withColumn(EFFECT, effect).unionByName(batch.withColumn(EFFECT, F.lit(INSERTED)))
+        return effects_of(flag_matches(stored, batch, key, flag=EFFECT), batch)
+    return effects_of(stored.withColumn(EFFECT, F.lit(False)), batch)
+
+
+def effects_of(flagged: DataFrame, batch: DataFrame) -> DataFrame:
+    """As ``upsert_effects``, from stored rows whose ``EFFECT`` tells if the batch has their key."""
+    stored = flagged.withColumn(EFFECT, F.expr(f"IF({EFFECT}, {DELETED}, {KEPT})"))
+    return stored.unionByName(batch.withColumn(EFFECT, F.lit(INSERTED)))
+
+
+def outcome_of(rows: DataFrame) -> DataFrame:
+    """The rows that remain after any effects that they are marked with."""
+    return rows.where(f"{EFFECT} != {DELETED}").drop(EFFECT) if EFFECT in rows.columns else rows
 
 
 def newer_rows(

@@ -72,6 +72,7 @@ class Build:
     run_at: datetime
     full_refresh: bool = False
     relations: dict[str, str] = field(default_factory=dict)
+    inputs: dict[str, DataFrame] = field(default_factory=dict)
     ephemeral: dict[str, Query] = field(default_factory=dict)
     blocked: set[str] = field(default_factory=set)
     results: list[StepResult] = field(default_factory=list)
@@ -79,6 +80,8 @@ class Build:
     def ref(self, name: str) -> DataFrame:
         """The rows of a source or an earlier step."""
         self._check(name)
+        if name in self.inputs:
+            return self.inputs[name]
         if name in self.ephemeral:
             return self.evaluate(self.ephemeral[name])
         return Table(self.spark, self.relations[name]).read()
@@ -105,8 +108,11 @@ class Build:
             template = template.replace("{{" + name + "}}", "{" + name + "}")
         return self.spark.sql(template, **inputs)
 
-    def standalone_sql(self, query: Query) -> str:
-        """The query as SQL over stored relations alone, as a view needs it."""
+    def standalone_sql(self, query: Query, plain_names: bool = False) -> str:
+        """The query as SQL over stored relations alone, as a view needs it.
+
+        A table stands for its written columns, or with ``plain_names`` for its name and no more.
+        """
         if callable(query):
             raise TablewrightError("a view, and any ephemeral model in it, must be written in SQL")
 
@@ -115,9 +121,12 @@ class Build:
             if not self._knows(name):
                 return placeholder[0]
             self._check(name)
+            if name in self.inputs:
+                raise TablewrightError(f"a view cannot read {name}, which lasts for one build only")
             if name in self.ephemeral:
                 return f"(\n{self.standalone_sql(self.ephemeral[name])}\n)"
-            return Relation.named(self.spark, self.relations[name]).sql
+            relation = Relation.named(self.spark, self.relations[name])
+            return relation.sql if plain_names else relation.readable_sql()
 
         return _PLACEHOLDER.sub(expand, query)
 
@@ -127,7 +136,7 @@ class Build:
         return report_frame(self.spark, map(astuple, self.results), columns)
 
     def _knows(self, name: str) -> bool:
-        return name in self.relations or name in self.ephemeral or name in self.blocked
+        return name in {*self.relations, *self.inputs, *self.ephemeral, *self.blocked}
 
     def _check(self, name: str) -> None:
         if name in self.blocked:
@@ -159,14 +168,16 @@ class Project:
         location: str | None = None,
         run_at: datetime | None = None,
         full_refresh: bool = False,
+        inputs: Mapping[str, DataFrame] | None = None,
     ) -> Build:
         """Run every step in ``schema``, which is created, at ``location``, if it is missing.
 
         A step that goes wrong only holds up the steps that refer to it. Once the others have run,
-        ``BuildFailed`` is raised.
+        ``BuildFailed`` is raised. ``inputs`` are further sources, by name, for this build alone.
         """
         create_schema(spark, schema, location)
         build = Build(spark, schema, run_time(run_at), full_refresh, dict(self.sources))
+        build.inputs.update(inputs or {})
         first_error = None
         for step in self.steps:
             try:

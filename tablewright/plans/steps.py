@@ -89,7 +89,7 @@ class IncrementalModel:
     """A query whose result is one more batch for a table on every build.
 
     The query can ask ``build.stored(name)`` what the table holds so far. With ``run_column``, its
-    result is a ``Feed`` of runs instead, ``fixed`` or not, each of which is applied once.
+    result is a ``Feed`` of runs instead, each of which is applied once.
     ``initial`` is what a new or fully refreshed table starts with.
     """
 
@@ -98,7 +98,6 @@ class IncrementalModel:
     query: Query
     key: Key = None
     run_column: str | None = None
-    fixed: bool = False
     initial: Query | None = None
     collation: str | None = None
     contract: Contract | None = None
@@ -115,7 +114,7 @@ class IncrementalModel:
             writes.append(table.apply(rows, full_refresh=anew and start is None))
         else:
             store_run = self.contract is None or self.run_column in self.contract.names
-            feed = Feed(rows, self.run_column, self.fixed, store_run)
+            feed = Feed(rows, self.run_column, store_run)
             if anew and start is None:
                 table.replace(feed.empty_batch())
             writes.extend(table.apply_runs(feed).values())
@@ -149,7 +148,7 @@ class Statement:
 
     def run(self, build: Build) -> list[StepResult]:
         """Run the statement."""
-        build.spark.sql(build.standalone_sql(self.sql))
+        build.spark.sql(build.standalone_sql(self.sql, plain_names=True))
         return _success(self)
 
 

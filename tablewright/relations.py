@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.functions.sql import name_list, quote, text_literal
-from tablewright.layout import Layout, without_folders
+from tablewright.layout import Layout, is_hidden, readable_parts
+from tablewright.operators.rows import union_all
 
 # With this table option, an overwrite replaces only the partitions that it has rows for.
 _DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 
+# While partitions are being replaced, the sibling table holds their previous rows, and the property
+# lists them.
+DISPLACED = "__displaced"
+DISPLACED_PARTITIONS = "tablewright.displaced_partitions"
+# Properties for what the catalog forgets: it moves partition columns last, and buckets by columns.
+_COLUMN_ORDER = "tablewright.column_order"
+_BUCKET_KEY = "tablewright.bucket_key"
+
 
 @dataclass(frozen=True)
 class Description:
@@ -58,12 +67,39 @@ class Relation:
         return replace(self, name=self.name + suffix)
 
     def scan(self) -> DataFrame:
-        """The rows with all their columns, hidden folder columns too."""
+        """The rows as they are stored, with any hidden columns."""
         return self.spark.table(self.sql)
 
     def read(self) -> DataFrame:
-        """The rows as they were written."""
-        return without_folders(self.scan())
+        """The rows as the last finished write gave them, with their columns in that order."""
+        rows, properties = self.scan(), self.properties()
+        if partitions := displaced_partitions(properties):
+            unchanged = rows.where(~self.describe().layout.is_in(partitions))
+            rows = unchanged.unionByName(self.sibling(DISPLACED).scan())
+        names = _written_names(rows, properties)
+        if names == rows.columns:
+            return rows
+        parts = readable_parts(rows.schema, names)
+        return union_all(rows.where(where).selectExpr(*columns) for where, columns in parts)
+
+    def readable_sql(self) -> str:
+        """What a view puts after ``FROM`` to see the columns that ``read`` gives."""
+        rows = self.scan()
+        names = _written_names(rows, self.properties())
+        if names == rows.columns:
+            return self.sql
+        selects = [
+            f"SELECT {', '.join(columns)} FROM {self.sql} WHERE {where}"
+            for where, columns in readable_parts(rows.schema, names)
+        ]
+        return f"({' UNION ALL '.join(selects)})"
+
+    def properties(self) -> dict[str, str]:
+        """The existing relation's properties. SQL would blank any that holds a word like "url"."""
+        state = self.spark._jsparkSession.sessionState()
+        name = state.sqlParser().parseTableIdentifier(self.sql)
+        entries = state.catalog().getTempViewOrPermanentTableMetadata(name).properties().toList()
+        return {entry._1(): entry._2() for entry in map(entries.apply, range(entries.size()))}
 
     def exists(self) -> bool:
         """Whether a table or view has this name."""
@@ -81,14 +117,16 @@ class Relation:
             return None
         statement = f"DESCRIBE TABLE EXTENDED {self.sql} AS JSON"
         entry = json.loads(self.spark.sql(statement).collect()[0][0])
+        properties = self.properties() if "table_properties" in entry else {}
+        bucket_by = json.loads(properties.get(_BUCKET_KEY, "[]")) or entry.get("bucket_columns", ())
         return Description(
             kind="view" if entry["type"] == "VIEW" else "table",
             layout=Layout(
                 tuple(entry.get("partition_columns", ())),
-                tuple(entry.get("bucket_columns", ())),
+                tuple(bucket_by),
                 entry.get("num_buckets", 0),
             ),
-            properties=entry.get("table_properties", {}),
+            properties=properties,
             options=entry.get("storage_properties", {}),
             comment=entry.get("comment"),
             external=entry["type"] == "EXTERNAL",
@@ -101,20 +139,21 @@ class Relation:
 
     def create_table(self, schema: StructType, description: Description) -> None:
         """Create an empty Parquet table with a resolved layout."""
-        layout = description.layout
-        folders = [f"{quote(name)} STRING" for name in layout.folder_columns]
-        columns = ", ".join([schema.toDDL(), *folders])
+        layout, properties = description.layout, dict(description.properties)
+        columns = layout.with_hidden_fields(schema).toDDL()
         clauses = [f"CREATE TABLE {self.sql} ({columns}) USING parquet"]
         if layout.partition_by:
             clauses.append(f"OPTIONS {_settings(_DYNAMIC_OVERWRITE)}")
             clauses.append(f"PARTITIONED BY ({name_list(layout.partition_by)})")
+            properties[_COLUMN_ORDER] = json.dumps(schema.names)
         if layout.bucket_by:
-            key = name_list(layout.bucket_by)
+            key = name_list(layout.bucket_columns(schema.names))
             clauses.append(f"CLUSTERED BY ({key}) INTO {layout.buckets} BUCKETS")
+            properties[_BUCKET_KEY] = json.dumps(list(layout.bucket_by))
         if description.comment:
             clauses.append(f"COMMENT {text_literal(description.comment)}")
-        if description.properties:
-            clauses.append(f"TBLPROPERTIES {_settings(description.properties)}")
+        if properties:
+            clauses.append(f"TBLPROPERTIES {_settings(properties)}")
         self.spark.sql(" ".join(clauses))
 
     def drop(self, kind: str | None = None) -> None:
@@ -141,7 +180,7 @@ class Relation:
         if (description or self.describe()).layout.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.sql} SYNC PARTITIONS")
 
-    def drop_partitions(self, partitions: Sequence[Mapping[str, str | None]]) -> None:
+    def drop_partitions(self, partitions: Collection[Row]) -> None:
         """Drop partitions, each given by the text of its values."""
         if partitions:
             self._alter(f"DROP IF EXISTS {', '.join(map(_partition, partitions))}")
@@ -171,10 +210,20 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}{place}")
 
 
-def _partition(values: Mapping[str, str | None]) -> str:
+def displaced_partitions(properties: Mapping[str, str]) -> list[Row]:
+    """The partitions whose replacement has begun and not ended."""
+    return [Row(**values) for values in json.loads(properties.get(DISPLACED_PARTITIONS, "[]"))]
+
+
+def _written_names(stored: DataFrame, properties: Mapping[str, str]) -> list[str]:
+    names = dict.fromkeys([*json.loads(properties.get(_COLUMN_ORDER, "[]")), *stored.columns])
+    return [name for name in names if name in stored.columns and not is_hidden(name)]
+
+
+def _partition(values: Row) -> str:
     pairs = (
         f"{quote(name)} = {'NULL' if value is None else text_literal(value)}"
-        for name, value in values.items()
+        for name, value in values.asDict().items()
     )
     return f"PARTITION ({', '.join(pairs)})"
 

@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablewright.functions.collation import fastest_key
+from tablewright.functions.collation import collated_key
 from tablewright.functions.keys import Key, key_parts
-from tablewright.functions.sql import quote_all
+from tablewright.functions.sql import all_present, as_sql, quote_all
 from tablewright.functions.types import declared_schema
-from tablewright.layout import folder_source
+from tablewright.layout import Layout, folder_source
 from tablewright.operators.columns import align_columns, widen_schema
 from tablewright.operators.constraints import Neighbours
+from tablewright.operators.joins import JOIN_ON_PART_OF_KEY, flag_bucketed_matches, matching
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.upsert import (
-    DELETED,
     EFFECT,
-    INSERTED,
-    KEPT,
+    effects_of,
     newer_rows,
     surviving_rows,
-    upsert,
     upsert_effects,
 )
 from tablewright.scratch import Scratch
+from tablewright.session import session_setting
 from tablewright.sinks.tables import Table
 from tablewright.sinks.target import Target, WriteResult
 from tablewright.sources.feeds import Batch, Feed
@@ -76,8 +74,10 @@ class IncrementalTable(Table):
             if self.latest_by:
                 batch = Batch(latest_per_key(batch.rows, self.key, self.latest_by), batch.run)
             return self.replace(batch)
-        with Scratch(self.spark) as scratch:
-            return self._increment(target, batch.transform(self._conform), scratch)
+        if contract := self._binding_contract(target):
+            batch = batch.transform(contract.conform)
+        with Scratch(self.spark) as scratch, session_setting(self.spark, *JOIN_ON_PART_OF_KEY):
+            return self._increment(target, batch, scratch)
 
     def apply_runs(
         self, feed: Feed, wanted: Callable[[DataFrame], Column] | None = None
@@ -108,18 +108,25 @@ class IncrementalTable(Table):
             stored = align_columns(stored, schema)
         if self.latest_by:
             batch = Batch(newer_rows(stored, batch.rows, self.key, self.latest_by), batch.run)
-        if self._reads_batches_twice or batch.run:
+        contract = self._binding_contract(target)
+        if self._reads_batches_twice or contract or batch.run:
             batch = batch.fix(scratch)
         if batch.known_empty and not widens:
             target.record(batch.run)
             return WriteResult()
 
-        key = fastest_key(self.key, self.collation, batch.rows, stored)
-        self._before_change(stored, batch.rows, key)
-        if widens or (key and not target.layout.partition_by):
-            return self._rewrite(target, stored, batch, key, schema)
-        if key and target.layout.has_partition_per_value_of(_names(key)):
-            return self._replace_slices(target, batch)
+        layout, key = target.layout, collated_key(batch.rows, self.key, self.collation)
+        if contract:
+            others = surviving_rows(stored, batch.rows, key)
+            contract.enforce(batch.rows, Neighbours(others, _names(key)))
+        self._before_change(layout, stored, batch.rows, key)
+        if widens or (key and not layout.partition_by):
+            if self._is_bucketed_by(key, layout, batch.rows):
+                target = target.without_gathering()
+            effects = self._effects(layout, stored, batch.rows, key)
+            return target.rewrite(effects, schema, batch.run, self.audit)
+        if key and layout.has_partition_per_value_of(_names(key)):
+            return self._replace_slices(target, batch, _names(key))
         if key:
             return self._upsert_partitions(target, batch, key)
         self._audit(batch.rows)
@@ -127,68 +134,55 @@ class IncrementalTable(Table):
 
     @property
     def _reads_batches_twice(self) -> bool:
-        return bool(self.key or self.contract or self.audit)
-
-    def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
-        """The last step before a batch changes the stored rows."""
-        if self.contract:
-            self._enforce(batch, Neighbours(surviving_rows(stored, batch, key), _names(key)))
-
-    def _rewrite(
-        self, target: Target, stored: DataFrame, batch: Batch, key: Key, schema: StructType
-    ) -> WriteResult:
-        rows, bucket_by = batch.rows, target.layout.bucket_by
-        if bucket_by and set(bucket_by) == set(_names(key)):
-            # A merge join takes the stored rows bucket by bucket, so only the batch has to move.
-            stored, rows = stored.hint("merge"), target.layout.distribute(rows)
-            target = target.without_gathering()
-        return target.rewrite(upsert_effects(stored, rows, key), schema, batch.run, self.audit)
-
-    def _replace_slices(self, target: Target, batch: Batch) -> WriteResult:
-        """Replace the batch's partitions whole, which takes no join if they are its keys.
-
-        Only rows with a null key stay. Without any, the batch alone can make up for a stop, and is
-        written straight into the table.
-        """
-        layout, stored = target.layout, self.relation.scan()
-        inserted = layout.rows_per_partition(batch.rows)
-        keyless = {partition for partition in inserted if layout.holds_null(partition)}
-        deleted = stored.where(layout.is_in(inserted.keys() - keyless)).count()
-        if keyless:
-            rows = stored.where(layout.is_in(keyless)).unionByName(layout.with_folders(batch.rows))
-            target.replace_partitions(rows, [], batch.run, self.audit)
-        else:
-            self._audit(batch.rows)
-            target.overwrite_partitions(batch.rows)
-            target.record(batch.run)
-        return WriteResult(sum(inserted.values()), deleted, partitions=list(inserted))
+        return bool(self.key or self.audit)
+
+    def _before_change(self, layout: Layout, stored: DataFrame, batch: DataFrame, key: Key) -> None:
+        """The last step before a valid batch changes the stored rows."""
+
+    def _is_bucketed_by(self, key: Key, layout: Layout, batch: DataFrame) -> bool:
+        """Whether stored rows and the batch's rows with an equal key belong to the same bucket."""
+        spelled = {part for part in key if isinstance(part, str)}
+        if not layout.bucket_by or not set(layout.bucket_by) <= spelled:
+            return False
+        parts = [as_sql(batch, part) for part in layout.bucket_by]
+        return batch.selectExpr(*parts).dtypes == self.relation.scan().selectExpr(*parts).dtypes
+
+    def _effects(self, layout: Layout, stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
+        """What the batch does to every row. Bucketed rows are joined where they lie."""
+        if not self._is_bucketed_by(key, layout, batch):
+            return upsert_effects(stored, batch, key)
+        batch = layout.with_hidden(batch)
+        stored = align_columns(self.relation.scan(), batch.schema)
+        buckets = layout.bucket_columns(batch.columns), layout.buckets
+        flagged = flag_bucketed_matches(stored, batch, key, *buckets, flag=EFFECT)
+        return effects_of(flagged, layout.distribute(batch))
+
+    def _replace_slices(self, target: Target, batch: Batch, key: Sequence[str]) -> WriteResult:
+        """Replace the batch's partitions whole, which takes no join if they are its keys."""
+        layout, has_key = target.layout, all_present(quote_all(key))
+        touched = layout.rows_per_partition(batch.rows)
+        deleted = self.relation.scan().where(layout.is_in(touched)).where(has_key).count()
+
+        def change(previous: DataFrame) -> DataFrame:
+            return upsert_effects(previous.where(f"NOT {has_key}"), batch.rows, key=None)
+
+        result = target.replace_partitions(touched, change, batch.run, self.audit)
+        return replace(result, rows_deleted=deleted)
 
     def _upsert_partitions(self, target: Target, batch: Batch, key: Key) -> WriteResult:
         """Rewrite only the partitions that lose or gain rows.
 
-        A key can move between partitions, so these are found by a pass over the table's key
-        columns. If the key determines the partition, that pass reads only the batch's partitions.
+        A key can move between partitions, so those that it leaves are found by a pass over the key
+        columns of the partitions that gain no rows. If the key determines the partition, there
+        are none.
         """
         layout = target.layout
-        stored, rows = self.relation.scan(), layout.with_folders(batch.rows)
-        if set(map(folder_source, layout.partition_by)) <= set(_names(key)):
-            stored = stored.where(layout.is_in(layout.rows_per_partition(rows)))
-        tallies = {"kept": KEPT, "inserted": INSERTED, "deleted": DELETED}
-        touched = (
-            upsert_effects(stored, rows, key)
-            .groupBy(*quote_all(layout.partition_by))
-            .agg(*(F.expr(f"count_if({EFFECT} = {e}) AS {name}") for name, e in tallies.items()))
-            .where("inserted + deleted > 0")
-            .select(layout.partition().alias("partition"), *tallies)
-            .collect()
-        )
-        carried = stored.where(layout.is_in(row.partition for row in touched if row.kept))
-        emptied = [row.partition for row in touched if row.kept + row.inserted == 0]
-        target.replace_partitions(upsert(carried, rows, key), emptied, batch.run, self.audit)
-        return WriteResult(
-            rows_inserted=sum(row.inserted for row in touched),
-            rows_deleted=sum(row.deleted for row in touched),
-            partitions=[row.partition for row in touched],
+        touched = layout.rows_per_partition(batch.rows)
+        if not set(map(folder_source, layout.partition_by)) <= set(_names(key)):
+            others = self.relation.scan().where(~layout.is_in(touched))
+            touched |= layout.rows_per_partition(matching(others, batch.rows, key))
+        return target.replace_partitions(
+            touched, lambda old: upsert_effects(old, batch.rows, key), batch.run, self.audit
         )
 
 

@@ -46,23 +46,36 @@ def write_with_quarantine(
     """
     if primary_key:
         rules = [*rules, NotNull(primary_key.columns, primary_key.name)]
-    labelled = first_broken_rule(rows, rules, OUTCOME)
     with Scratch(table.spark) as scratch:
-        # Once stored, the numbers tell copies apart in the same way for both writes.
-        numbered = scratch.materialize(labelled.withColumn("_row", F.monotonically_increasing_id()))
-        accepted = numbered.where(f"{OUTCOME} IS NULL")
-        rejected = numbered.where(f"{OUTCOME} IS NOT NULL")
         if primary_key:
-            winners = _winning_rows(accepted, primary_key.columns, latest_by)
-            surplus = accepted.join(winners, "_row", "left_anti")
-            rejected = rejected.unionByName(surplus.withColumn(OUTCOME, F.lit(primary_key.name)))
-            accepted = accepted.join(winners, "_row", "left_semi")
-        set_aside = quarantine.replace(rejected.drop("_row"))
-        published = table.replace(accepted.drop("_row", OUTCOME))
+            labelled = _label_with_key(rows, rules, primary_key, latest_by, scratch)
+        else:
+            labelled = first_broken_rule(rows, rules, OUTCOME)
+        labelled = scratch.materialize(labelled)
+        set_aside = quarantine.replace(labelled.where(f"{OUTCOME} IS NOT NULL"))
+        published = table.replace(labelled.where(f"{OUTCOME} IS NULL").drop(OUTCOME))
     return LoadResult(published.rows_inserted, set_aside.rows_inserted)
 
 
-def _winning_rows(numbered: DataFrame, key: Sequence[str], latest_by: Sequence[str]) -> DataFrame:
-    """The number of each key's accepted row. Numbers are unique, so joining on them has no skew."""
+def _label_with_key(
+    rows: DataFrame,
+    rules: Sequence[RowRule | ForeignKey],
+    key: PrimaryKey,
+    latest_by: Sequence[str],
+    scratch: Scratch,
+) -> DataFrame:
+    """The rows with their outcome, which is decided on the few columns that the rules name.
+
+    Whole rows take part in one join only, on a number that is unique and so has no skew.
+    """
+    # Once stored, the numbers tell copies apart in the same way for every step.
+    numbered = scratch.materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    deciding = quote_all(dict.fromkeys(["_row", OUTCOME, *key.columns, *latest_by]))
+    judged = scratch.materialize(first_broken_rule(numbered, rules, OUTCOME).select(*deciding))
     best = F.expr(f"max(struct({name_list([*latest_by, '_row'])}))._row AS _row")
-    return numbered.groupBy(*quote_all(key)).agg(best).select("_row")
+    winners = judged.where(f"{OUTCOME} IS NULL").groupBy(*quote_all(key.columns)).agg(best)
+    decided = judged.where(f"{OUTCOME} IS NOT NULL").unionByName(winners, allowMissingColumns=True)
+    verdicts = decided.select("_row", F.struct(OUTCOME).alias("_verdict"))
+    outcome = F.when(F.isnull("_verdict"), key.name).otherwise(F.col("_verdict")[OUTCOME])
+    labelled = numbered.join(verdicts, "_row", "left").withColumn(OUTCOME, outcome)
+    return labelled.drop("_row", "_verdict")

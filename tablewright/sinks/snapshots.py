@@ -7,20 +7,19 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewright.errors import ConstraintViolation, RelationError
+from tablewright.functions.sql import quote_all
 from tablewright.functions.times import run_time
 from tablewright.functions.types import declared_schema
-from tablewright.layout import folder_source, without_folders
+from tablewright.layout import folder_source
 from tablewright.operators.rows import latest_per_key
-from tablewright.operators.snapshots import SnapshotRun, Strategy, apply_changes, open_versions
-from tablewright.operators.upsert import EFFECT, INSERTED, KEPT
+from tablewright.operators.snapshots import SnapshotRun, Strategy, change_effects, open_versions
+from tablewright.operators.upsert import EFFECT
 from tablewright.scratch import Scratch
 from tablewright.sinks.tables import Table
 from tablewright.sinks.target import Target, WriteResult
-from tablewright.sources.feeds import Batch, Feed
+from tablewright.sources.feeds import Batch, Feed, Run
 
 
 class SnapshotTable(Table):
@@ -49,11 +48,14 @@ class SnapshotTable(Table):
         self.column_names = dict(column_names or {})
 
     def apply(self, source: DataFrame, run_at: datetime | None = None) -> WriteResult:
-        """Record the source as it is at ``run_at``, by default now. Counts the new versions.
+        """Record the source as it is at ``run_at``, by default now.
 
-        The first call creates the history. A source that repeats a key is refused.
+        The source is read once, so it may be changing meanwhile. The first call creates the
+        history. A source that repeats a key is refused. New versions are counted as inserted rows,
+        and closed ones as updated.
         """
-        return self._record(Batch(source), run_time(run_at))[0]
+        with Scratch(self.spark) as scratch:
+            return self._record(Batch(source).fix(scratch), run_time(run_at), check_keys=True)
 
     def apply_extracts(
         self, extracts: Feed, latest_by: Sequence[str], *, keep_null_keys: bool = False
@@ -62,36 +64,38 @@ class SnapshotTable(Table):
 
         Within an extract, a key's greatest row by ``latest_by`` counts. Rows with a null in the
         key are left out, or on request each add a version that never closes. Neither the run
-        column nor ``latest_by`` is stored, unless the strategy takes its time from it.
+        column nor ``latest_by`` is stored, unless the strategy takes its time from it. An
+        extract must arrive whole: further rows for the last one recorded are refused.
         """
         helpers = {extracts.run_column, *latest_by} - {self.strategy.version_time}
 
         def current(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, self.strategy.key, latest_by, keep_null_keys).drop(*helpers)
 
-        with self.pending_runs(extracts) as batches:
-            results, sound = {}, None if self.relation.exists() else True
-            if sound and not batches:
+        identity = [*self.strategy.key_sql(extracts.rows), *quote_all(latest_by)]
+        with self.pending_runs(replace(extracts, identity=identity)) as batches:
+            results, is_new = {}, not self.relation.exists()
+            if is_new and not batches:
                 self.apply(current(extracts.empty_batch().rows))
             for batch in batches:
                 extract, run = batch.transform(current), batch.run
-                results[run.value], sound = self._record(extract, run.literal, sound)
+                results[run.value] = self._record(extract, run.literal, sound=is_new)
         return results
 
-    def apply_changes(self, changes: DataFrame) -> None:
-        """Apply a change set that an earlier run staged."""
+    def apply_changes(self, changes: DataFrame) -> WriteResult:
+        """Apply a change set that an earlier run staged, counting closed versions as updated."""
         target = self._existing()
-        merged = self._own_names(apply_changes(self._usual_names(self.read()), changes))
-        target.rewrite(merged, declared_schema(merged), None, self._check_whole)
+        return self._rewrite(target, change_effects(self._usual_names(self.read()), changes), None)
 
     def _record(
-        self, source: Batch, run_at: datetime | Column, sound: bool | None = None
-    ) -> tuple[WriteResult, bool]:
-        """Run one snapshot, and tell whether the history is sound: one open version per key.
-
-        A run keeps a sound history so. A caller who knows the answer, and that the source repeats
-        no key, passes it as ``sound`` and saves the pass over the keys.
-        """
+        self,
+        source: Batch,
+        run_at: datetime | Column,
+        *,
+        check_keys: bool = False,
+        sound: bool = False,
+    ) -> WriteResult:
+        """Run one snapshot. A ``sound`` history is known to have one open version per key."""
         target = self.recover()
         if target.is_table:
             history = self._usual_names(self.read())
@@ -100,47 +104,49 @@ class SnapshotTable(Table):
         else:
             raise RelationError(f"{self.relation} is a view, and a history must be a table")
         run = SnapshotRun.of(history, source.rows, self.strategy, run_at)
-        if sound is None:
-            repeated, damaged = run.repeated_keys()
-            if repeated:
-                raise ConstraintViolation({"unique snapshot key": repeated})
-            sound = not damaged
+        if check_keys and (repeated := run.repeated_keys()):
+            raise ConstraintViolation({"unique snapshot key": repeated})
         if not target.is_table:
-            return self.replace(Batch(self._own_names(run.offered), source.run)), True
-
-        schema = declared_schema(self._own_names(run.history))
-        run = replace(run, history=_mark(run.history, KEPT), offered=_mark(run.offered, INSERTED))
-        if sound and not self._is_divided_by_end(target):
-            merged = self._own_names(run.merge_one_to_one())
-            return target.rewrite(merged, schema, source.run, self._check_whole), True
+            return self.replace(Batch(self._own_names(run.offered), source.run))
+
+        before, after = (declared_schema(rows).simpleString() for rows in (history, run.history))
+        widens = before != after
+        if self._is_divided_by_end(target) and not widens:
+            return self._change_partitions(target, run, source.run)
+        if sound:
+            return self._rewrite(target, run.merge_one_to_one(), source.run)
         with Scratch(self.spark) as scratch:
-            # Both the closing and the inserting follow from these rows, evaluated only once.
-            added = Batch(run.new_versions(), source.run).fix(scratch)
-            return self._add_versions(target, run, added, schema), sound
+            verdicts = scratch.materialize(run.verdicts())
+            if widens or not _starting(run, verdicts).isEmpty():
+                return self._rewrite(target, run.merge(verdicts), source.run)
+        target.record(source.run)
+        return WriteResult()
 
-    def _add_versions(
-        self, target: Target, run: SnapshotRun, added: Batch, schema: StructType
-    ) -> WriteResult:
-        same_columns = schema.simpleString() == declared_schema(self.read()).simpleString()
-        if same_columns and added.known_empty:
-            target.record(added.run)
-            return WriteResult()
-        if not (same_columns and self._is_divided_by_end(target)):
-            merged = self._own_names(run.merge(added.rows))
-            return target.rewrite(merged, schema, added.run, self._check_whole)
-        # Versions leave the partition without an end, for those of their successors' starts.
-        ends = added.rows.selectExpr("explode(array(valid_from, valid_to)) AS valid_to")
-        touched = list(target.layout.rows_per_partition(self._own_names(ends)))
-        recent = without_folders(self.relation.scan().where(target.layout.is_in(touched)))
-        run = replace(run, history=_mark(self._usual_names(recent), KEPT))
-        merged = self._own_names(run.merge(added.rows).drop(EFFECT))
-        target.replace_partitions(merged, [], added.run, self.audit)
-        return WriteResult(added.rows.count(), partitions=touched)
+    def _rewrite(self, target: Target, effects: DataFrame, run: Run | None) -> WriteResult:
+        rows = self._own_names(effects)
+        return target.rewrite(rows, declared_schema(rows.drop(EFFECT)), run, self._checks(target))
+
+    def _change_partitions(self, target: Target, run: SnapshotRun, at: Run | None) -> WriteResult:
+        """Move versions from the partition without an end to those of their successors' starts."""
+
+        def merged(previous: DataFrame) -> DataFrame:
+            recent = self._usual_names(previous).select(*quote_all(run.history.columns))
+            return self._own_names(replace(run, history=recent).merge(verdicts))
+
+        with Scratch(self.spark) as scratch:
+            open_partition = self.relation.scan().where(target.layout.is_null())
+            still_open = self._usual_names(open_partition).select(*quote_all(run.history.columns))
+            verdicts = scratch.materialize(replace(run, history=still_open).verdicts())
+            ends = "explode(array(valid_from, valid_to)) AS valid_to"
+            touched = self._own_names(_starting(run, verdicts).selectExpr(ends))
+            partitions = target.layout.rows_per_partition(touched)
+            return target.replace_partitions(partitions, merged, at, self.audit)
 
     def _is_divided_by_end(self, target: Target) -> bool:
         """Whether a run can leave partitions unread. A contract's keys would need all of them."""
         sources = [folder_source(name) for name in target.layout.partition_by]
-        return sources == [self.column_names.get("valid_to", "valid_to")] and not self.contract
+        by_end = sources == [self.column_names.get("valid_to", "valid_to")]
+        return by_end and not self._binding_contract(target)
 
     def _usual_names(self, rows: DataFrame) -> DataFrame:
         return _rename(rows, {own: usual for usual, own in self.column_names.items()})
@@ -153,5 +159,6 @@ def _rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.withColumnsRenamed(names) if names else rows
 
 
-def _mark(rows: DataFrame, effect: int) -> DataFrame:
-    return rows.withColumn(EFFECT, F.lit(effect))
+def _starting(run: SnapshotRun, verdicts: DataFrame) -> DataFrame:
+    """The new versions, some perhaps several times."""
+    return verdicts.where("after IS NOT NULL").select("after.*").unionByName(run.keyless)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.keys import Key
+from tablewright.layout import Layout
 from tablewright.operators.summaries import Summary
+from tablewright.operators.upsert import EFFECT, KEPT
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.tables import Table
+from tablewright.sinks.target import Target, WriteResult
+from tablewright.sources.feeds import Batch
 
 
 class SummarizedTable(IncrementalTable):
     """An incremental table with a summary, of which a batch recomputes only the groups it affects.
 
-    The summary is published just before the detail. Applying a batch again after a stop between
-    the two finds the same groups, whereas the other order would lose those that rows have left.
+    The groups that a batch affects are stored before the detail changes, and dropped once the
+    summary has followed. After a stop in between, the next write finds them and catches up.
 
     Args:
         summary: What the summary holds.
@@ -35,9 +41,22 @@ class SummarizedTable(IncrementalTable):
         super().__init__(spark, name, key, **options)
         self.summary = summary
         self.summary_table = Table(spark, summary_name)
+        self._stale = Table(spark, f"{summary_name}__stale")
+
+    def apply(self, rows: DataFrame | Batch, *, full_refresh: bool = False) -> WriteResult:
+        """Apply one batch to the detail, and bring the summary up to date."""
+        result = super().apply(rows, full_refresh=full_refresh)
+        self._catch_up()
+        return result
+
+    def recover(self) -> Target:
+        """Clear or finish whatever a stopped write left behind, in the summary too."""
+        target = super().recover()
+        self._catch_up()
+        return target
 
     def summarize(self) -> None:
-        """Build the whole summary anew, as is needed after ``append`` or ``truncate``."""
+        """Build the whole summary anew, as is needed after ``append``, ``update`` and the like."""
         self.summary_table.replace(self.summary.of(self.read()))
 
     @property
@@ -48,7 +67,13 @@ class SummarizedTable(IncrementalTable):
         super()._before_replacing(rows)
         self.summary_table.replace(self.summary.of(rows))
 
-    def _before_change(self, stored: DataFrame, batch: DataFrame, key: Key) -> None:
-        super()._before_change(stored, batch, key)
-        refreshed = self.summary.after_upsert(self.summary_table.read(), stored, batch, key)
-        self.summary_table.replace(refreshed)
+    def _before_change(self, layout: Layout, stored: DataFrame, batch: DataFrame, key: Key) -> None:
+        changing = self._effects(replace(layout, gather=False), stored, batch, key)
+        self._stale.replace(self.summary.groups_of(changing.where(f"{EFFECT} != {KEPT}")))
+
+    def _catch_up(self) -> None:
+        if self._stale.relation.exists():
+            self.summary_table.recover()
+            tables = self.summary_table, self, self._stale
+            self.summary_table.replace(self.summary.refresh(*(table.read() for table in tables)))
+            self._stale.relation.drop("table")

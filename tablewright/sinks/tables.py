@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.errors import RelationError
-from tablewright.functions.sql import Expression
+from tablewright.functions.sql import Expression, as_expression
 from tablewright.functions.types import declared_schema
-from tablewright.layout import Layout
+from tablewright.layout import Layout, without_hidden
 from tablewright.operators.columns import align_columns, update_column
 from tablewright.operators.constraints import Neighbours
 from tablewright.operators.contracts import Contract
+from tablewright.operators.upsert import EFFECT, KEPT, UPDATED
 from tablewright.relations import Description, Relation
 from tablewright.scratch import Scratch
 from tablewright.sinks.target import Audit, Target, WriteResult
 from tablewright.sources.feeds import Batch, Feed
 
+_CONTRACT = "tablewright.contract"
+
 
 class Table:
     """A Parquet table in the catalog. A failed or refused write leaves it as it was.
@@ -27,7 +31,8 @@ class Table:
     Args:
         name: ``"schema.table"``. A missing schema is created.
         layout: How the table is arranged when it is built from nothing or replaced.
-        contract: What every write must keep.
+        contract: What every write must keep. Creating or replacing the table stores it there,
+            where it also binds writers that know only the table's name.
         audit: Called with the rows that are about to be published. An error stops the write.
     """
 
@@ -59,49 +64,81 @@ class Table:
         """Create the table without rows, unless a relation of its name exists."""
         if self.recover().description is None:
             self.relation.create_schema()
-            self.relation.create_table(schema, Description("table", self.layout.resolve(schema)))
+            wanted = Description("table", self.layout.resolve(schema), _stored(self.contract))
+            self.relation.create_table(schema, wanted)
 
     def replace(self, rows: DataFrame | Batch) -> WriteResult:
         """Publish ``rows`` as the whole table, in place of any table or view of its name.
 
         The query runs once, and the contract's constraints are checked on what it wrote. A fixed
-        batch is checked first instead, which spares a refused one the write.
+        batch is checked first instead, which spares a refused one the write. A contract given to
+        this object takes the place of the stored one.
         """
-        batch = Batch.of(rows).transform(self._conform)
-        if batch.fixed:
-            self._enforce(batch.rows)
-        audit = self._before_replacing if batch.fixed else self._check_whole
-        return self.recover().rebuild(batch.rows, self.layout, batch.run, audit)
+        target = self.recover()
+        contract, batch = self.contract or self._binding_contract(target), Batch.of(rows)
+        if contract:
+            batch = batch.transform(contract.conform)
+            if batch.fixed:
+                contract.enforce(batch.rows)
+
+        def audit(staged: DataFrame) -> None:
+            if contract and not batch.fixed:
+                contract.enforce(staged)
+            self._before_replacing(staged)
+
+        return target.rebuild(batch.rows, self.layout, _stored(contract), batch.run, audit)
 
     def append(self, rows: DataFrame) -> WriteResult:
         """Add rows to the existing table, matching columns by name and casting to its types."""
         target, stored = self._existing(), self.read()
-        rows = align_columns(self._conform(rows), stored.schema)
+        contract = self._binding_contract(target)
+        rows = align_columns(contract.conform(rows) if contract else rows, stored.schema)
         with Scratch(self.spark) as scratch:
-            if self.contract or self.audit:
+            if contract or self.audit:
                 rows = scratch.materialize(rows)
-            self._enforce(rows, Neighbours(stored))
+            if contract:
+                contract.enforce(rows, Neighbours(stored))
             self._audit(rows)
             return target.append(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> WriteResult:
         """Replace the partitions that ``rows`` fall into. Doing it twice is doing it once."""
-        if self.contract:
-            raise RelationError("under a contract, replace partitions by a keyed incremental write")
         target = self._existing()
+        if self._binding_contract(target):
+            raise RelationError("under a contract, replace partitions by a keyed incremental write")
         rows = align_columns(rows, self.read().schema)
         self._audit(rows)
         return target.overwrite_partitions(rows)
 
+    def drop_contract(self) -> None:
+        """Release the table from the contract that is stored with it."""
+        self._existing().relation.unset_properties([_CONTRACT])
+
     def truncate(self) -> None:
         """Remove all rows and keep the columns. Any record of applied runs goes with the rows."""
         self._existing().truncate()
 
-    def update(self, column: str, value: Expression, where: Expression | None = None) -> None:
-        """Set a column to an expression, on all rows or those for which ``where`` is true."""
+    def update(
+        self, column: str, value: Expression, where: Expression | None = None
+    ) -> WriteResult:
+        """Set a column to an expression, on all rows or those for which ``where`` is true.
+
+        Only the partitions that hold or gain such a row are rewritten, and without one nothing is.
+        """
         target, stored = self._existing(), self.read()
-        updated = update_column(stored, column, value, where)
-        target.rewrite(updated, declared_schema(stored), None, self._check_whole)
+        matches = F.lit(True) if where is None else as_expression(stored, where)
+
+        def updated(rows: DataFrame) -> DataFrame:
+            marked = rows.withColumn(EFFECT, F.when(matches, UPDATED).otherwise(KEPT))
+            return update_column(marked, column, value, f"{EFFECT} = {UPDATED}")
+
+        matching = stored.where(matches)
+        before_and_after = matching.unionByName(update_column(matching, column, value))
+        if target.layout.partition_by and where is not None:
+            return self._update_partitions(target, before_and_after, updated)
+        if matching.isEmpty():
+            return WriteResult()
+        return target.rewrite(updated(stored), declared_schema(stored), None, self._checks(target))
 
     @contextmanager
     def pending_runs(self, feed: Feed) -> Iterator[list[Batch]]:
@@ -110,9 +147,9 @@ class Table:
         That run is a table property, published together with its rows, so a job that is started
         again needs no other state. The batches can be read until the block ends.
         """
-        last_run = self.recover().last_run
+        target = self.recover()
         with Scratch(self.spark) as scratch:
-            yield (feed.after(last_run) if last_run else feed).batches(scratch)
+            yield feed.batches(scratch, target.last_run, target.last_digest)
 
     def _existing(self) -> Target:
         target = self.recover()
@@ -120,21 +157,52 @@ class Table:
             raise RelationError(f"{self.relation} is not an existing table")
         return target
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return self.contract.conform(rows) if self.contract else rows
+    def _update_partitions(
+        self, target: Target, affected: DataFrame, updated: Callable[[DataFrame], DataFrame]
+    ) -> WriteResult:
+        layout, contract = target.layout, self._binding_contract(target)
+        partitions = layout.rows_per_partition(affected)
+        inside = layout.is_in(partitions)
+        # A row that went elsewhere would take the place of a whole partition that has no copy.
+        stays = F.when(inside, True).otherwise(F.raise_error("an update must be deterministic"))
+
+        def change(rows: DataFrame) -> DataFrame:
+            return without_hidden(layout.with_hidden(updated(rows)).where(stays))
+
+        def audit(rows: DataFrame) -> None:
+            if contract:
+                others = without_hidden(self.relation.scan().where(~inside))
+                contract.enforce(rows, Neighbours(others))
+            self._audit(rows)
+
+        return target.replace_partitions(partitions, change, None, audit)
 
-    def _enforce(self, rows: DataFrame, beside: Neighbours | None = None) -> None:
-        if self.contract:
-            self.contract.enforce(rows, beside)
+    def _binding_contract(self, target: Target) -> Contract | None:
+        """This object's contract together with the one that is stored with the table."""
+        text = target.is_table and target.description.properties.get(_CONTRACT)
+        if not text:
+            return self.contract
+        stored = Contract.from_json(text)
+        return self.contract.with_constraints_of(stored) if self.contract else stored
 
     def _audit(self, rows: DataFrame) -> None:
         if self.audit:
             self.audit(rows)
 
-    def _check_whole(self, rows: DataFrame) -> None:
-        self._enforce(rows)
-        self._before_replacing(rows)
+    def _checks(self, target: Target) -> Audit:
+        """The audit for rows that are about to become the whole of the existing table."""
+
+        def audit(rows: DataFrame) -> None:
+            if contract := self._binding_contract(target):
+                contract.enforce(rows)
+            self._before_replacing(rows)
+
+        return audit
 
     def _before_replacing(self, rows: DataFrame) -> None:
         """The last step before valid ``rows`` become the whole table."""
         self._audit(rows)
+
+
+def _stored(contract: Contract | None) -> dict[str, str]:
+    return {_CONTRACT: contract.to_json()} if contract else {}

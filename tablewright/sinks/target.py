@@ -1,15 +1,15 @@
 """The ways in which rows reach a stored table, and how each survives a stop.
 
-Rows that replace others go to a staging table first, so a failed or refused write leaves the
-published table as it was. Every leftover is a table or a table property with a known name, which
-lets the next write clear or finish it. All files are managed through the catalog.
+A whole table is replaced by way of a staging table, and single partitions only once their previous
+rows have been set aside. So a failed or refused write leaves the published table as it was. Every
+leftover is a table or a table property with a known name, which lets the next write clear or undo
+it. All files are managed through the catalog.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, Row
@@ -19,17 +19,22 @@ from pyspark.sql.types import StructType
 from tablewright.errors import RelationError
 from tablewright.functions.sql import quote_all
 from tablewright.functions.types import declared_schema
-from tablewright.layout import Layout
-from tablewright.operators.upsert import DELETED, EFFECT, INSERTED, KEPT
-from tablewright.relations import Description, Relation
+from tablewright.layout import Layout, without_hidden
+from tablewright.operators.upsert import DELETED, EFFECT, INSERTED, KEPT, UPDATED, outcome_of
+from tablewright.relations import (
+    DISPLACED,
+    DISPLACED_PARTITIONS,
+    Description,
+    Relation,
+    displaced_partitions,
+)
 from tablewright.sinks.swap import exchange, settle_swap
 from tablewright.sources.feeds import Run
 
 STAGE = "__stage"
-PENDING = "__pending"
 
 _LAST_RUN = "tablewright.last_run"
-_EMPTIED = "tablewright.emptied_partitions"
+_LAST_DIGEST = "tablewright.last_run_digest"
 _APPEND = "tablewright.append"
 
 Audit = Callable[[DataFrame], None]
@@ -42,6 +47,7 @@ class WriteResult:
     rows_inserted: int = 0
     rows_deleted: int = 0
     status: str = "SUCCESS"
+    rows_updated: int = 0
     partitions: Sequence[Row] = field(default=(), compare=False)
 
 
@@ -63,8 +69,8 @@ class Target:
         settle_swap(relation)
         relation.sibling(STAGE).drop()
         target = cls(relation, relation.describe())
-        if pending := relation.sibling(PENDING).describe():
-            target._apply_pending(pending.properties)
+        if relation.sibling(DISPLACED).exists():
+            target._settle_partitions()
         elif "run" in target._append_note:
             target._settle_append()
         else:
@@ -86,16 +92,26 @@ class Target:
         """The text of the last run that took effect."""
         return self.description and self.description.properties.get(_LAST_RUN)
 
+    @property
+    def last_digest(self) -> str | None:
+        """The digest of that run's rows, if its feed gave one."""
+        return self.description and self.description.properties.get(_LAST_DIGEST)
+
     def without_gathering(self) -> Target:
         """The target, for rows that need no shuffle to fit its layout."""
         layout = replace(self.layout, gather=False)
         return replace(self, description=replace(self.description, layout=layout))
 
     def rebuild(
-        self, rows: DataFrame, layout: Layout, run: Run | None, audit: Audit | None
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        properties: Mapping[str, str],
+        run: Run | None,
+        audit: Audit | None,
     ) -> WriteResult:
         """Put a new table in the place of whatever has the name."""
-        wanted = Description("table", layout.resolve(rows.schema), _progress(run))
+        wanted = Description("table", layout.resolve(rows.schema), {**properties, **_progress(run)})
         return self._swap_in(rows, declared_schema(rows), wanted, audit)
 
     def rewrite(
@@ -120,11 +136,11 @@ class Target:
         note = self._append_note
         if run is None:
             self._forget_row_count()
-            return _insert(self.relation, rows, self.layout)
+            return _insert(self.relation, rows, self.layout)[0]
         before = note["rows"] if note else self.relation.read().count()
         after = before + rows.count()
         self._note_append({"run": run.text, "rows_before": before, "rows": after})
-        result = _insert(self.relation, rows, self.layout)
+        result, _ = _insert(self.relation, rows, self.layout)
         self._note_append({"rows": after}, finished=run.text)
         return result
 
@@ -132,30 +148,47 @@ class Target:
         """Replace the partitions that ``rows`` fall into, directly. It can be repeated."""
         if not self.layout.partition_by:
             raise RelationError(f"{self.relation} has no partitions")
-        self.relation.overwrite_dynamically(self.description)
-        self._forget_row_count()
-        return _insert(self.relation, rows, self.layout, overwrite=True)
+        return self._overwrite(rows, ())
 
     def replace_partitions(
-        self, rows: DataFrame, emptied: Sequence[Row], run: Run | None, audit: Audit | None
-    ) -> None:
-        """Replace the partitions of ``rows``, which may come from the table, and drop ``emptied``.
+        self,
+        partitions: Collection[Row],
+        change: Callable[[DataFrame], DataFrame],
+        run: Run | None,
+        audit: Audit | None,
+    ) -> WriteResult:
+        """Replace ``partitions`` by what ``change`` makes of their rows, dropping emptied ones.
 
-        Spark replaces partitions one by one, and a stop in between would lose rows that exist
-        nowhere else. So the complete change is stored first. From the moment that it is renamed to
-        pending it counts as made, and ``open`` applies it again if need be.
+        Spark replaces partitions one by one. So their rows are copied aside first, and until one
+        statement ends the write, readers are given that copy and a failure puts it back. The new
+        rows must all fall into ``partitions``.
         """
         self._require_managed()
-        emptied_text = json.dumps([partition.asDict() for partition in emptied])
-        change = Description("table", properties={**_progress(run), _EMPTIED: emptied_text})
-        with self._stage(rows, declared_schema(rows), change, audit) as (stage, _):
-            stage.rename(self.relation.sibling(PENDING), change)
-        self._apply_pending(change.properties)
+        if not partitions:
+            self.record(run)
+            return WriteResult()
+        displaced = self.relation.sibling(DISPLACED)
+        previous = self.relation.scan().where(self.layout.is_in(partitions))
+        try:
+            displaced.create_table(declared_schema(previous), Description("table"))
+            previous.write.insertInto(displaced.sql)
+            rows = change(without_hidden(displaced.scan()))
+            if audit:
+                audit(outcome_of(rows))
+            listed = json.dumps([partition.asDict() for partition in partitions])
+            self.relation.set_properties({DISPLACED_PARTITIONS: listed})
+            result = self._overwrite(rows, partitions)
+            self.relation.set_properties({DISPLACED_PARTITIONS: "[]", **_progress(run)})
+        except Exception:
+            self._settle_partitions()
+            raise
+        displaced.drop("table")
+        return result
 
     def truncate(self) -> None:
         """Remove all rows, and with them the record of applied runs."""
         self.relation.truncate()
-        self.relation.unset_properties([_LAST_RUN, _APPEND])
+        self.relation.unset_properties([_LAST_RUN, _LAST_DIGEST, _APPEND])
 
     def _require_managed(self) -> None:
         """An external table's old files would stay behind, and look current to other readers."""
@@ -165,36 +198,37 @@ class Target:
     def _swap_in(
         self, rows: DataFrame, schema: StructType, wanted: Description, audit: Audit | None
     ) -> WriteResult:
-        with self._stage(rows, schema, wanted, audit) as (stage, result):
-            exchange(stage, Description("table", wanted.layout), self.relation, self.description)
-        return result
-
-    @contextmanager
-    def _stage(
-        self, rows: DataFrame, schema: StructType, wanted: Description, audit: Audit | None
-    ) -> Iterator[tuple[Relation, WriteResult]]:
-        """Write and audit the staging table, and drop it if that or the caller's step fails."""
+        """Write, audit and publish the staging table, and drop it if any of that fails."""
         stage = self.relation.sibling(STAGE)
         if self.description is None:
             stage.create_schema()
         try:
             # Created before it is filled, a half-written table is still one that can be dropped.
             stage.create_table(schema, wanted)
-            result = _insert(stage, rows, wanted.layout)
+            result, _ = _insert(stage, rows, wanted.layout)
             if audit:
                 audit(stage.read())
-            yield stage, result
+            exchange(stage, Description("table", wanted.layout), self.relation, self.description)
         except Exception:
             stage.drop()
             raise
+        return result
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[Row]) -> WriteResult:
+        """Overwrite the partitions that have rows, and drop the rest of ``partitions``."""
+        self.relation.overwrite_dynamically(self.description)
+        self._forget_row_count()
+        result, filled = _insert(self.relation, rows, self.layout, overwrite=True)
+        self.relation.drop_partitions(set(partitions) - set(filled))
+        return result
 
-    def _apply_pending(self, change: Mapping[str, str]) -> None:
-        pending = self.relation.sibling(PENDING)
-        self.overwrite_partitions(pending.scan())
-        self.relation.drop_partitions(json.loads(change[_EMPTIED]))
-        if _LAST_RUN in change:
-            self.relation.set_properties({_LAST_RUN: change[_LAST_RUN]})
-        pending.drop("table")
+    def _settle_partitions(self) -> None:
+        """Put back the partitions of a replacement that did not end, and drop their copy."""
+        displaced = self.relation.sibling(DISPLACED)
+        if self.is_table and (partitions := displaced_partitions(self.relation.properties())):
+            self._overwrite(displaced.scan(), partitions)
+            self.relation.set_properties({DISPLACED_PARTITIONS: "[]"})
+        displaced.drop()
 
     @property
     def _append_note(self) -> dict:
@@ -219,13 +253,13 @@ class Target:
 
 
 def _progress(run: Run | None) -> dict[str, str]:
-    return {_LAST_RUN: run.text} if run else {}
+    return {_LAST_RUN: run.text, _LAST_DIGEST: run.digest} if run else {}
 
 
 def _insert(
     relation: Relation, rows: DataFrame, layout: Layout, overwrite: bool = False
-) -> WriteResult:
-    """Write rows and count them.
+) -> tuple[WriteResult, list[Row]]:
+    """Write rows and count them. Also gives the partitions that received any.
 
     The counting happens in the writing tasks, after the last shuffle. Only there is each row
     counted exactly once when work is repeated for a lost executor.
@@ -234,13 +268,15 @@ def _insert(
     metrics = [
         F.expr(f"count_if({effect} = {INSERTED}) AS rows_inserted"),
         F.expr(f"count_if({effect} = {DELETED}) AS rows_deleted"),
+        F.expr(f"count_if({effect} = {UPDATED}) AS rows_updated"),
     ]
     if layout.partition_by:
-        affected = F.when(F.expr(f"{effect} != {KEPT}"), layout.partition())
-        metrics.append(F.collect_set(affected).alias("partitions"))
+        for name, excluded in (("partitions", KEPT), ("filled", DELETED)):
+            counted = F.when(F.expr(f"{effect} != {excluded}"), layout.partition())
+            metrics.append(F.collect_set(counted).alias(name))
     observation = Observation()
     (
-        layout.distribute(layout.with_folders(rows))
+        layout.distribute(layout.with_hidden(rows))
         .observe(observation, *metrics)
         .where(f"{effect} != {DELETED}")
         .selectExpr(*quote_all(relation.scan().columns))
@@ -249,4 +285,6 @@ def _insert(
     if rows.sparkSession is not relation.spark:
         # A stream's chunks belong to a session of their own, whose writes this one would miss.
         relation.spark.catalog.refreshTable(relation.sql)
-    return WriteResult(**observation.get)
+    counts = dict(observation.get)
+    filled = counts.pop("filled", [])
+    return WriteResult(**counts), filled

@@ -16,17 +16,18 @@ from tablewright.functions.sql import as_column, quote
 from tablewright.functions.values import exact_text
 from tablewright.scratch import Scratch
 
-# Writing a feed down and reading it back costs about as much as scanning it this many times.
-_RUNS_READ_IN_PLACE = 8
-
 
 @dataclass(frozen=True)
 class Run:
-    """One value of a feed's run column: for reports, as exact text, and as a constant."""
+    """One value of a feed's run column: for reports, as exact text, and as a constant.
+
+    ``digest`` stands for the run's rows, if its feed says what identifies them.
+    """
 
     value: object
     text: str
     literal: Column
+    digest: str = ""
 
 
 @dataclass(frozen=True)
@@ -72,52 +73,54 @@ class Feed:
     Attributes:
         rows: The rows of all runs.
         run_column: The column whose ascending values are the runs. It may not be null.
-        fixed: Whether ``rows`` is a plain read of stored files that no run changes.
         store_run: Whether the batches keep the run column.
+        identity: SQL that identifies a row, for a feed whose runs must each arrive whole.
     """
 
     rows: DataFrame
     run_column: str
-    fixed: bool = False
     store_run: bool = True
+    identity: Sequence[str] = ()
 
     def runs(self) -> list[Run]:
         """The runs, ascending. Each is a write of its own, so there cannot be very many."""
         distinct = self.rows.select(quote(self.run_column)).distinct()
         return self._as_runs(distinct.agg(self._listing()).collect()[0][0])
 
-    def after(self, text: str) -> Feed:
-        """The feed beyond the run with the given ``Run.text``."""
-        column = as_column(self.run_column)
-        return replace(self, rows=self.rows.where(column.isNull() | (column > self._literal(text))))
-
     def select(self, *columns: str) -> Feed:
         """The feed with only the run column and those of ``columns`` that it has."""
         needed = {name.lower() for name in (*columns, self.run_column)}
         unneeded = [name for name in self.rows.columns if name.lower() not in needed]
         return replace(self, rows=self.rows.drop(*unneeded))
 
-    def staged(self) -> Feed:
-        """The feed, with its batches always written down before the first of them is applied."""
-        return replace(self, fixed=False)
-
-    def batches(self, scratch: Scratch) -> list[Batch]:
-        """One fixed batch per run, ascending.
+    def batches(
+        self, scratch: Scratch, after: str | None = None, digest: str | None = None
+    ) -> list[Batch]:
+        """One fixed batch per run, ascending, beyond the run whose ``Run.text`` is ``after``.
 
-        A few runs of a fixed feed are read where they lie, by a filter that reaches the files. Any
-        other feed is evaluated once, without a shuffle, into one folder of ``scratch`` per run.
+        The feed is evaluated once, without a shuffle, into one folder of ``scratch`` per run. It
+        may hold the finished run again. Given that run's ``digest``, other rows for it are refused.
         """
-        column = as_column(self.run_column)
-        if self.fixed and len(runs := self.runs()) <= _RUNS_READ_IN_PLACE:
-            return [self._batch(self.rows.where(column == run.literal), run) for run in runs]
+        column, rows = as_column(self.run_column), self.rows
+        if after:
+            last = self._literal(after)
+            wanted = column >= last if digest and self.identity else column > last
+            rows = rows.where(column.isNull() | wanted)
         path, observation = scratch.new_path(), Observation()
-        observed = self.rows.observe(observation, self._listing().alias("runs"))
+        observed = rows.observe(observation, self._listing().alias("runs"))
         divided = observed.withColumn("_run", F.hex(self._text(column)))
         divided.write.partitionBy("_run").parquet(path)
-        reader = scratch.spark.read.schema(self.rows.schema)
+        runs, reader = self._as_runs(
+            observation.get["runs"]
+        ), scratch.spark.read.schema(rows.schema)
+        if runs and self.identity:
+            digests = self._digests(reader.parquet(path))
+            if digests.get(after, digest) != digest:
+                raise TablewrightError(f"run {after} has been applied, but with other rows")
+            runs = [replace(run, digest=digests[run.text]) for run in runs if run.text != after]
         return [
             self._batch(reader.parquet(f"{path}/_run={run.text.encode().hex().upper()}"), run)
-            for run in self._as_runs(observation.get["runs"])
+            for run in runs
         ]
 
     def empty_batch(self) -> Batch:
@@ -146,6 +149,10 @@ class Feed:
         values = F.sort_array(F.collect_set(F.struct(as_column(self.run_column).alias("value"))))
         return F.transform(values, lambda run: F.struct(run.value, self._text(run.value)))
 
+    def _digests(self, rows: DataFrame) -> dict[str, str]:
+        total = F.expr(f"string(sum(decimal(hash({', '.join(self.identity)})))) || '/' || count(*)")
+        return dict(rows.groupBy(self._text(as_column(self.run_column))).agg(total).collect())
+
     def _as_runs(self, listing: Sequence[Row]) -> list[Run]:
         if not all(text for _, text in listing):
             raise TablewrightError(f"rows without a {self.run_column} belong to no run")

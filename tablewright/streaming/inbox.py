@@ -23,11 +23,9 @@ class Inbox:
         """Add ``rows`` to the folder."""
         align_columns(rows, self.schema).write.mode("append").parquet(self.path)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The folder as a stream. A chunk is all new files, or at most ``max_files`` of them."""
-        return self.spark.readStream.load(
-            self.path, format="parquet", schema=self.schema, **_limit(max_files)
-        )
+    def stream(self) -> DataFrame:
+        """The folder as a stream. A chunk is all new files, so a finished delivery stays whole."""
+        return self.spark.readStream.load(self.path, format="parquet", schema=self.schema)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -37,7 +35,3 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _limit(max_files: int | None) -> dict[str, int]:
-    return {} if max_files is None else {"maxFilesPerTrigger": max_files}

@@ -62,7 +62,7 @@ def record_extracts(
 ) -> DataStreamWriter:
     """Keep a history from extracts that arrive whole and in order, singly or several at once."""
     return stream.writeStream.foreachBatch(
-        lambda chunk, _: history.apply_extracts(Feed(chunk, run_column, fixed=True), latest_by)
+        lambda chunk, _: history.apply_extracts(Feed(chunk, run_column), latest_by)
     )
 
 

@@ -22,9 +22,11 @@ from tablewright import (
     Summary,
     WriteResult,
 )
+from tablewright.jobs.restarts import Stopped
 from tablewright.operators.upsert import upsert
 from tests.support import (
     assert_rows,
+    bag,
     every_stop,
     relation_names,
     session_settings,
@@ -35,6 +37,7 @@ COLUMNS = "id int, part string, v string"
 STORED = [(1, "a", "old"), (1, "b", "old"), (2, "a", "old"), (3, None, "old"), (None, "a", "old")]
 BATCH = [(1, "a", "n1"), (1, "a", "n2"), (3, None, "n3"), (None, "a", "n4"), (4, "a", "n5")]
 LAYOUTS = {"plain": Layout(), "partitioned": Layout(["part"]), "bucketed": Layout((), ["id"], 4)}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 rows_of_few_keys = st.lists(st.tuples(st.none() | st.integers(0, 3), st.integers(0, 1)), max_size=8)
 
@@ -124,7 +127,8 @@ def test_whole_partitions_are_replaced_by_a_single_write(frame, stored):
     with written_plans() as plans:
         assert table.apply_runs(feed) == {1: WriteResult(2, 2)}
         assert table.apply_runs(feed) == {}
-    assert len(plans) == 1 and "Join" not in plans[0]
+    assert [plan.target for plan in plans].count(table.relation.sql) == 1
+    assert not any("Join" in plan.text for plan in plans)
     table.apply(frame(columns, (7, None)))
     assert_rows(table.read(), [(1, 1), (5, 2), (6, 3), (4, None), (7, None)])
 
@@ -143,13 +147,55 @@ def test_a_table_made_elsewhere_keeps_its_layout_and_comments(spark, schema, fra
     assert table.read().schema["id"].metadata["comment"] == "the key"
 
 
-@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
-def test_a_bucketed_table_is_not_shuffled(spark, frame, stored, broadcast_limit):
-    table = stored("id", layout=LAYOUTS["bucketed"])
-    limit = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    with limit, written_plans() as plans:
+@pytest.mark.parametrize(
+    "key, bucket_by, collation, survivors",
+    [
+        ("id", "id", None, [2, 4]),
+        ("upper(part)", "upper(part)", None, [1, 3]),
+        (["id", "part"], "id", IGNORE_CASE_AND_ACCENTS, [1, 2, 3, 4]),
+    ],
+)
+def test_a_bucketed_table_is_not_shuffled(
+    spark, frame, stored, key, bucket_by, collation, survivors
+):
+    name = str(stored(key, layout=Layout((), [bucket_by], 4)).relation)
+    table = IncrementalTable(spark, name, key, collation=collation)
+    with session_settings(spark, NO_BROADCASTS), written_plans() as plans:
         table.apply(frame(COLUMNS, *BATCH))
-    assert "Exchange" not in plans[0][: plans[0].index("Bucketed: true")]
+    above_stored_rows, found, _ = plans[-1].text.partition("Bucketed: true")
+    assert found and "Join" in above_stored_rows and "Exchange" not in above_stored_rows
+    assert_rows(table.read(), [STORED[place] for place in survivors] + BATCH)
+
+
+def test_null_and_hot_keys_are_not_left_to_their_bucket(spark, schema):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS id", "md5(string(id)) AS v"
+    )
+    table = IncrementalTable(spark, f"{schema}.model", ["id", "v"], layout=Layout((), ["id"], 4))
+    small_pieces = NO_BROADCASTS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    with session_settings(spark, small_pieces):
+        table.apply(rows)
+        assert table.apply(rows.where("v = md5('0') OR id = 1")) == WriteResult(2, 2)
+    assert_rows(table.read(), rows)
+    files = table.relation.scan().groupBy("_metadata.file_name").count().collect()
+    assert max(size for _, size in files) < 7000
+
+
+@pytest.mark.parametrize("failure", [OSError, Stopped])
+@pytest.mark.parametrize("key", ["id", "part"])
+def test_readers_never_see_half_of_a_partitioned_write(frame, stored, key, failure):
+    old = [(1, "a", "old"), (2, "b", "old"), (3, "", "old")]
+    batch = [(1, "c", "new"), (2, "b", "new")]
+    new = upsert(frame(COLUMNS, *old), frame(COLUMNS, *batch), key).collect()
+    for stopping in every_stop(failure):
+        table = stored(key, rows=old, layout=LAYOUTS["partitioned"])
+        with stopping:
+            table.apply(frame(COLUMNS, *batch))
+        seen = bag(table.read())
+        assert seen in (bag(old), bag(new))
+        if failure is Stopped:
+            table.recover()
+        assert bag(table.relation.scan().select("id", "part", "v")) == seen
 
 
 def test_latest_rows_win_in_any_order(frame, stored):
@@ -164,7 +210,7 @@ def test_latest_rows_win_in_any_order(frame, stored):
 
 @pytest.mark.parametrize("key, layout", [(None, "plain"), ("id", "plain"), ("id", "partitioned")])
 def test_a_run_takes_effect_once_wherever_it_is_stopped(spark, schema, frame, stored, key, layout):
-    feed = Feed(frame(COLUMNS, *BATCH).withColumn("run", F.lit(1)), "run", fixed=True)
+    feed = Feed(frame(COLUMNS, *BATCH).withColumn("run", F.lit(1)), "run")
     expected = upsert(frame(COLUMNS, *STORED), frame(COLUMNS, *BATCH), key).collect()
     for stopping in every_stop():
         table = stored(key, layout=LAYOUTS[layout])
@@ -198,7 +244,7 @@ def test_a_summary_follows_moved_rows_even_across_a_stop(spark, schema, frame):
         spark, f"{schema}.detail", "id", summary=summary, summary_name=f"{schema}.summary"
     )
     batch = frame(columns, (1, None, 1), (3, None, 2))
-    for stopping in itertools.islice(every_stop(), 2, 5):
+    for stopping in every_stop():
         table.replace(frame(columns, (1, "a", 9), (2, "a", 5), (3, "b", 7), (4, "c", 4)))
         with stopping:
             table.apply(batch)

@@ -16,11 +16,14 @@ from tablewright import (
     RelationError,
     SnapshotTable,
     Strategy,
+    TablewrightError,
+    WriteResult,
     month_of,
     write_view,
 )
 from tablewright.operators.snapshots import SnapshotRun, apply_changes, open_versions
-from tests.support import assert_rows, every_stop, relation_names
+from tablewright.scratch import Scratch
+from tests.support import assert_rows, every_stop, relation_names, written_plans
 
 T1, T2, T3 = datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1)
 COLUMNS = "id int, v string, updated_at timestamp_ntz"
@@ -57,12 +60,38 @@ def test_each_strategy_sees_its_own_changes(spark, schema, frame, layout, strate
 
 
 @given(sources, sources, st.sampled_from([BY_TIME, Strategy.check("id")]))
-def test_all_three_ways_to_the_next_history_agree(frame, first, second, strategy):
+def test_all_three_ways_to_the_next_history_agree(spark, frame, first, second, strategy):
     history = open_versions(frame(COLUMNS, *first), strategy, T1)
     run = SnapshotRun.of(history, frame(COLUMNS, *second), strategy, T3)
     expected = run.merge_one_to_one().collect()
-    assert_rows(run.merge(run.new_versions()), expected)
-    assert_rows(apply_changes(history, run.changes()), expected)
+    assert_rows(run.merge(run.verdicts()), expected)
+    with Scratch(spark) as scratch:
+        assert_rows(apply_changes(history, run.changes(scratch)), [row[:-1] for row in expected])
+
+
+@pytest.mark.parametrize("layout", [Layout(), BY_END], ids=["plain", "by_end"])
+def test_a_source_that_differs_between_reads_is_read_and_joined_once(spark, schema, layout):
+    source, strategy = spark.range(2000).selectExpr("id", "'a' AS v"), Strategy.check("id")
+    history = SnapshotTable(spark, f"{schema}.history", strategy, layout=layout)
+    history.replace(open_versions(source.union(source.where("id = 0")), strategy, T1))
+    coin = "java_method('java.lang.Math', 'random') < '0.5'"
+    assert history.apply(source.where(coin), T2) == WriteResult()
+    with written_plans() as plans:
+        result = history.apply(source.selectExpr("id", "IF(id < 2, 'b', v) AS v"), T3)
+    assert result == WriteResult(rows_inserted=2, rows_updated=3)
+    assert sum(plan.text.count("Join") for plan in plans) == 1
+    assert_rows(history.read().where("valid_to IS NULL").select("id"), spark.range(2000))
+
+
+def test_the_rest_of_a_recorded_extract_is_refused(spark, schema, frame):
+    history = SnapshotTable(spark, f"{schema}.history", Strategy.check("id"))
+    first, second = (
+        Feed(frame("at timestamp_ntz, seq int, id int", (T1, n, n)), "at") for n in (1, 2)
+    )
+    history.apply_extracts(first, ["seq"])
+    assert history.apply_extracts(first, ["seq"]) == {}
+    with pytest.raises(TablewrightError, match="with other rows"):
+        history.apply_extracts(second, ["seq"])
 
 
 def test_settled_months_are_not_rewritten(spark, schema, frame):
@@ -114,7 +143,7 @@ def test_an_extract_takes_effect_once_wherever_it_is_stopped(spark, schema, fram
     for stopping in every_stop():
         history.replace(open_versions(frame("id int, v string", (1, "a")), strategy, T1))
         with stopping:
-            history.apply_extracts(Feed(rows, "at", fixed=True), ["seq"], keep_null_keys=True)
-        history.apply_extracts(Feed(rows, "at", fixed=True), ["seq"], keep_null_keys=True)
+            history.apply_extracts(Feed(rows, "at"), ["seq"], keep_null_keys=True)
+        history.apply_extracts(Feed(rows, "at"), ["seq"], keep_null_keys=True)
         assert_rows(spans(history), [(1, T1, T2), (1, T2, None), (None, T2, None)])
         assert relation_names(spark, schema) == ["history"]

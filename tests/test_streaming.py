@@ -103,7 +103,5 @@ def test_a_contract_guards_the_first_chunk_too(spark, schema, frame, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), frame(COLUMNS).schema)
     inbox.deliver(frame(COLUMNS, *CHUNKS[0]).coalesce(1))
     with pytest.raises(StreamingQueryException, match="not null"):
-        catch_up(
-            sinks.append_once(inbox.stream(max_files=1), table, "n"), str(tmp_path / "checkpoint")
-        )
+        catch_up(sinks.append_once(inbox.stream(), table, "n"), str(tmp_path / "checkpoint"))
     assert not table.relation.exists()

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
-
-from tablewright import Layout, RelationError, Table, day_of, write_view
-from tablewright.jobs.restarts import Stopped, stop_at
+from pyspark.sql import functions as F
+
+from tablewright import (
+    Layout,
+    Project,
+    RelationError,
+    Table,
+    TablewrightError,
+    ViewModel,
+    WriteResult,
+    day_of,
+    write_view,
+)
+from tablewright.jobs.restarts import Stopped, run_with_a_stop, stop_at
 from tablewright.relations import Relation
 from tablewright.sinks.swap import swap_in
-from tests.support import assert_rows, every_stop, relation_names
+from tests.support import assert_rows, every_stop, planned, relation_names, session_settings
 
 COLUMNS = "id int, part int"
 OLD, NEW = [(1, 1), (2, 2)], [(3, 1), (4, 3), (5, None)]
@@ -90,7 +102,7 @@ def test_swapping_in_nothing_is_an_error(table):
 
 def test_update_treats_an_unknown_condition_as_false(frame, table):
     table.replace(frame(COLUMNS, *NEW))
-    table.update("part", "part + 10", where="part < 3")
+    assert table.update("part", "part + 10", where="part < 3") == WriteResult(rows_updated=1)
     assert_rows(table.read(), [(3, 11), (4, 3), (5, None)])
 
 
@@ -143,3 +155,40 @@ def test_any_value_can_divide_a_table(spark, schema, frame):
     table.replace(frame("text string, time timestamp_ntz, day date", *rows))
     assert_rows(table.read(), rows)
     assert spark.sql(f"SHOW PARTITIONS {table.relation.sql}").count() == len(texts)
+
+
+def test_a_divided_table_and_its_views_show_the_written_columns(spark, schema, frame):
+    rows = frame("id int, url int, day string, status string", (1, 2, "d1", "x"), (3, 4, "", "y"))
+    Table(spark, f"{schema}.divided", layout=Layout(["url", "day"])).replace(rows)
+    project = Project([ViewModel("seen", "SELECT * FROM {m}")], {"m": f"{schema}.divided"})
+    build = project.build(spark, schema)
+    for read in (build.ref("m"), spark.table(f"{schema}.seen")):
+        assert read.dtypes == rows.dtypes
+        assert_rows(read, rows)
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            assert re.search(r"PartitionFilters: [^]]*d1", planned(read.where("day = 'd1'")))
+
+
+def test_an_update_leaves_the_files_of_other_partitions_alone(spark, schema, frame):
+    table = Table(spark, f"{schema}.live", layout=Layout(["part"]))
+    table.replace(frame(COLUMNS, (1, 1), (2, 2), (3, 3)))
+    before = set(table.read().inputFiles())
+    assert table.update("id", "0", where="id > 3") == WriteResult()
+    assert table.update("part", "2", where="id = 1") == WriteResult(rows_updated=1)
+    assert [path.split("/")[-2] for path in before & set(table.read().inputFiles())] == ["part=3"]
+    assert_rows(spark.sql(f"SHOW PARTITIONS {table.relation.sql}"), zip(["part=2", "part=3"]))
+    assert_rows(table.read(), [(1, 2), (2, 2), (3, 3)])
+
+
+def test_a_partitioned_write_runs_its_query_once(spark, schema):
+    calls = spark.sparkContext.accumulator(0)
+    part = F.udf(lambda number: calls.add(1) or number % 2, "long")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = spark.range(100).withColumn("part", part("id"))
+        Table(spark, f"{schema}.live", layout=Layout(["part"])).replace(rows)
+    assert calls.value == 100
+
+
+def test_a_rehearsal_that_is_never_stopped_fails():
+    with pytest.raises(TablewrightError, match="without being stopped"):
+        run_with_a_stop(lambda audit: None, at_write=1)
