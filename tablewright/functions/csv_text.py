@@ -16,8 +16,7 @@ from tablewright.functions.types import type_family
 
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_LINE_END = r"(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "\ufeff"
+_UNFINISHED_RECORD = rf'(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+'
 
 # How a value of each type family must be written.
 VALUE_FORMS = {
@@ -29,10 +28,9 @@ VALUE_FORMS = {
 }
 
 
-def split_records(file_text: Column) -> Column:
-    """A file's records, without line ends. One with broken quoting ends with its own line."""
-    pattern = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?!\z)({_RECORD}|[^\n]*?){_LINE_END}"
-    return F.regexp_extract_all(file_text, F.lit(pattern), 1)
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text is a sound beginning of a record whose last field has not been closed."""
+    return text.rlike(rf"\A{_UNFINISHED_RECORD}\z")
 
 
 def is_well_quoted(record: Column) -> Column:

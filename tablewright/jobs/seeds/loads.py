@@ -31,10 +31,11 @@ SWATCH_TYPES = {
 TYPE_OVERRIDES = {("swatches", "code"): "string"}
 
 
-def export_dataset(spark: SparkSession, folder: str, dataset: str) -> tuple[str, int]:
-    """Write a dataset's CSV files. Returns their folder and the number of unwritable records."""
-    path = new_folder(spark, dataset)
-    return path, write_files(_records(spark, folder, dataset), ["file_id"], path)
+def export_dataset(spark: SparkSession, folder: str, dataset: str) -> str:
+    """Write a dataset's CSV files, and return their folder."""
+    path = new_folder(spark, "seeds")
+    write_files(_records(spark, folder, dataset), ["file_id"], path)
+    return path
 
 
 def seed_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +43,10 @@ def seed_load(spark: SparkSession, folder: str) -> DataFrame:
 
     The counts of loaded and rejected records are logged and kept as properties of the table.
     """
-    path, unwritable = export_dataset(spark, folder, "swatches")
+    path = export_dataset(spark, folder, "swatches")
     swatches = Table(spark, f"{new_schema(spark)}.swatches")
     load = load_seed(swatches, path, SWATCH_TYPES, infer_others=False)
-    counts = {"records_loaded": load.loaded, "records_rejected": load.rejected + unwritable}
+    counts = {"records_loaded": load.loaded, "records_rejected": load.rejected}
     swatches.relation.set_properties(counts)
     logger.info("%s: %s", swatches.relation, counts)
     return swatches.read()

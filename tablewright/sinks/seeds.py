@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.errors import TablewrightError
+from tablewright.scratch import Scratch
 from tablewright.sinks.quarantine import LoadResult
 from tablewright.sinks.tables import Table
 from tablewright.sources.seeds import infer_types, parse_files, type_records
@@ -23,24 +24,27 @@ def load_seed(
 ) -> LoadResult:
     """Replace ``table`` with the sound records of the CSV files under ``path``.
 
+    Every record below a header is either loaded or counted as rejected.
+
     Args:
         column_types: Types by column name. They apply while the text is read, so a code such as
             007 that is declared as text keeps its zeros.
         infer_others: Whether the headers' other columns are loaded too, with inferred types.
         quarantine: A table for the rejected records, each with its file, number and reason.
     """
-    parsed, declared = parse_files(table.spark, path), dict(column_types or {})
-    inferred = _inferred_types(parsed) if infer_others else {}
-    if not (types := inferred | declared):
-        raise TablewrightError(f"no file under {path} has a usable header")
-    typed = type_records(parsed, types, trusted=inferred.keys() - declared.keys())
-    if quarantine:
-        rejected = typed.where("reason IS NOT NULL")
-        quarantine.replace(rejected.select("file", "record_no", "reason", "record_text"))
-    observation = Observation()
-    counted = typed.observe(observation, F.expr("count(reason) AS rejected"))
-    rows = counted.where("reason IS NULL").select("row.*").toDF(*_column_names(types, declared))
-    return LoadResult(table.replace(rows).rows_inserted, observation.get["rejected"])
+    with Scratch(table.spark) as scratch:
+        parsed, declared = parse_files(path, scratch), dict(column_types or {})
+        inferred = _inferred_types(parsed) if infer_others else {}
+        if not (types := inferred | declared):
+            raise TablewrightError(f"no file under {path} has a usable header")
+        typed = type_records(parsed, types, trusted=inferred.keys() - declared.keys())
+        if quarantine:
+            rejected = typed.where("reason IS NOT NULL")
+            quarantine.replace(rejected.select("file", "record_no", "reason", "record_text"))
+        observation = Observation()
+        counted = typed.observe(observation, F.expr("count(reason) AS rejected"))
+        rows = counted.where("reason IS NULL").select("row.*").toDF(*_column_names(types, declared))
+        return LoadResult(table.replace(rows).rows_inserted, observation.get["rejected"])
 
 
 def _inferred_types(parsed: DataFrame) -> dict[str, str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +19,15 @@ from tablewright.functions.sql import quote_all
 from tablewright.functions.types import spark_type
 from tablewright.operators.rows import use_all_cores
 from tablewright.operators.skew import balanced_join
-from tablewright.scratch import materialize
+from tablewright.scratch import Scratch, materialize
+from tablewright.sources.csv_files import read_records
 
 # The types that inference tries, in this order. Text fits anything.
 INFERRED_TYPES = ("bigint", "double", "boolean", "date", "timestamp")
 
 _SOUND = "size(header) = size(fields) AND header IS NOT NULL"
+# A line that is no record, and neither the beginning nor the end of one.
+_BROKEN_LINE = 'broken"quoting'
 
 
 def parse_records(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -34,69 +37,50 @@ def parse_records(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     return _with_fields(balanced_join(use_all_cores(records), headers, file_key, "left"))
 
 
-def parse_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse the UTF-8 files under ``path``, named in ``file``. Blank lines are no records.
+def parse_files(path: str, scratch: Scratch) -> DataFrame:
+    """Parse the UTF-8 files under ``path``, named in ``file``. They may be of any size.
 
-    Quoted line breaks make a file unsplittable, so each is read by one task and must fit its
-    memory. ``write_files`` keeps them small; ``read_csv`` is for large machine-written ones.
+    A blank line is a record of one empty field, but no header.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        csv_text.split_records(F.col("value")).alias("records"),
-    )
-    return (
-        files.withColumn("header", csv_text.header_names(F.expr("nullif(get(records, 0), '')")))
-        .selectExpr("file", "header", "posexplode_outer(records) AS (record_no, record_text)")
-        .where("record_text != ''")
-        .transform(_with_fields)
-    )
+    records = read_records(path, scratch)
+    headers = scratch.materialize(_headers(records.where("record_text != ''"), ["file"]))
+    return _with_fields(balanced_join(records, headers, ["file"], "left"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Files of any size that share one header and have no line breaks inside fields.
 
-    These can be split among tasks. A wrong header or an unfit record fails the job.
+    These are read in one pass. A wrong header or an unfit record fails the job.
     """
     return spark.read.csv(
         path, schema=schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
     )
 
 
-def write_files(
-    records: DataFrame, file_key: Sequence[str], path: str, records_per_part: int = 50_000
-) -> int:
-    """Lay a table of records out as CSV files in a new folder.
+def write_files(records: DataFrame, file_key: Sequence[str], path: str) -> None:
+    """Lay a table of records out in a new folder, as one CSV file for each ``file_key``.
 
-    A long file is written in parts that each begin with its header, so that no task writes or
-    reads all of it. Records with broken quoting are left out, since they would swallow the lines
-    after them; their number is returned.
+    A record with broken quoting could swallow the lines after it. It is written, as a missing
+    header is, as a line that every reader of this module rejects and counts.
     """
-    file_key = list(file_key)
-    part = [*file_key, "part"]
-    parted = records.withColumn("part", F.expr(f"record_no DIV {records_per_part}"))
-    # An empty record is one empty field. Quoted, it cannot be taken for a blank line.
-    line = F.when(F.col("record_text") == "", '""').otherwise(F.col("record_text"))
-    lines = parted.where("record_no != 0").select(*quote_all(part), "record_no", line.alias("line"))
-    header_line = F.coalesce(csv_text.join_fields(F.col("header")), F.lit("")).alias("line")
+    names, text = quote_all(file_key), F.col("record_text")
+    line = F.when(csv_text.is_well_quoted(text), text).otherwise(_BROKEN_LINE)
+    lines = records.where("record_no != 0").select(*names, "record_no", line.alias("line"))
+    header_line = F.coalesce(csv_text.join_fields(F.col("header")), F.lit(_BROKEN_LINE))
     header_lines = (
-        parted.select(*quote_all(part))
+        records.select(*names)
         .distinct()
-        .join(_headers(records, file_key), file_key, "left")
-        .select(*quote_all(part), header_line)
+        .join(_headers(records, file_key), list(file_key), "left")
+        .select(*names, header_line.alias("line"))
     )
-    observation = Observation()
     (
         lines.unionByName(header_lines, allowMissingColumns=True)
-        .withColumn("sound", csv_text.is_well_quoted(F.col("line")))
-        .repartition(*quote_all(part))
-        .observe(observation, F.expr("count_if(NOT sound) AS broken"))
-        .where("sound")
-        .sortWithinPartitions(*quote_all(part), F.asc_nulls_first("record_no"))
-        .select(*quote_all(part), "line")
-        .write.partitionBy(*part)
+        .repartition(*names)
+        .sortWithinPartitions(*names, F.asc_nulls_first("record_no"))
+        .select(*names, "line")
+        .write.partitionBy(*file_key)
         .text(path)
     )
-    return observation.get["broken"]
 
 
 def type_records(

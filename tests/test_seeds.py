@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -11,9 +13,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tablewright import Table, TablewrightError, load_seed
+from tablewright.scratch import Scratch
 from tablewright.sources.seeds import parse_files, read_csv, write_files
 from tests.support import assert_rows, session_settings
 
+TINY_SPLITS = {"spark.sql.files.openCostInBytes": "16"}
+
 fields = st.text(alphabet='a é,"\\\r\n \0', max_size=6)
 
 
@@ -32,7 +37,7 @@ def test_types_are_inferred_from_all_files_unless_given(seed, tmp_path):
     (tmp_path / "header_only.csv").write_text("id\n")
     for _ in range(2):
         load = load_seed(seed, str(tmp_path), {"code": "text"})
-    assert (load.loaded, load.rejected) == (2, 0)
+    assert (load.loaded, load.rejected) == (2, 1)
     types = ["bigint", "boolean", "date", "timestamp", "double", "string", "string"]
     assert [kind for _, kind in seed.read().dtypes] == types
     assert_rows(
@@ -72,20 +77,30 @@ def test_files_read_back_as_the_csv_module_wrote_them(spark, tmp_path_factory, r
     csv.writer(text).writerows(records)
     path = tmp_path_factory.mktemp("csv") / "a.csv"
     path.write_bytes(text.getvalue().encode())
-    parsed = parse_files(spark, str(path)).orderBy("record_no").collect()
+    with session_settings(spark, TINY_SPLITS), Scratch(spark) as scratch:
+        parsed = parse_files(str(path), scratch).orderBy("record_no").collect()
     assert [row.fields for row in parsed] == records
 
 
-def test_a_long_file_is_written_in_parts_with_headers(spark, tmp_path):
-    records = spark.range(25).selectExpr(
-        "7 AS file",
-        "id AS record_no",
-        "CASE id WHEN 0 THEN 'n' WHEN 3 THEN '\"' ELSE string(id) END AS record_text"
-    )
-    assert write_files(records, ["file"], str(tmp_path / "out"), records_per_part=10) == 1
-    parts = [path.read_text().split() for path in tmp_path.glob("out/*/*/part-*")]
-    assert [lines[0] for lines in parts] == ['"n"'] * 3
-    assert sorted(int(n) for lines in parts for n in lines[1:]) == [1, 2, *range(4, 25)]
+def test_stray_quotes_are_read_as_by_one_pass_over_the_file(spark, tmp_path):
+    field = '(?:"(?:[^"]|"")*"|[^",\\r\\n]*)'
+    record = re.compile(f"({field}(?:,{field})*|[^\\n]*?)\\r?\\n")
+    text = "".join(random.Random(0).choices([*'""a,\n\n', "\r\n"], k=1500)) + "\n"
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    with session_settings(spark, TINY_SPLITS), Scratch(spark) as scratch:
+        parsed = parse_files(str(tmp_path), scratch).orderBy("record_no").collect()
+    assert [row.record_text for row in parsed] == record.findall(text)
+
+
+def test_every_record_is_loaded_or_rejected(frame, seed, tmp_path):
+    texts = ["n", "1", "", '"', "2", '"', ""]
+    records = [*((7, number, text) for number, text in enumerate(texts)), (8, 1, "no header")]
+    rows = frame("file int, record_no long, record_text string", *records)
+    write_files(rows, ["file"], str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*/part-*"))) == 2
+    load = load_seed(seed, str(tmp_path / "out"))
+    assert (load.loaded, load.rejected) == (4, 3)
+    assert_rows(seed.read(), zip([1, 2, None, None]))
 
 
 def test_bulk_files_are_read_with_a_declared_schema(spark, tmp_path):
