@@ -1,7 +1,8 @@
 """Propose a contract and data tests for a table from its own, possibly dirty, rows.
 
 One shuffle counts every value of every column. All proposals about single columns are read off
-those counts, so they are exact, and only a few numbers per column leave the cluster.
+those counts, so they are exact, and only a few numbers per column, and the values of columns of
+codes, leave the cluster.
 """
 
 from __future__ import annotations
@@ -28,9 +29,6 @@ from tablewright.scratch import Scratch
 # Measures and times are often distinct by accident, so only these families are tried as keys.
 _KEY_FAMILIES = ("integer", "text", "date")
 _NUMBER_FAMILIES = ("integer", "decimal", "float")
-# An accepted value has at least this share of the rows, so a column has at most 100 candidates.
-_COMMON_SHARE = 0.01
-_MOST_ACCEPTED_VALUES = 12
 # Small numbers occur in any range of ids. A column of another name than the parent's key must use
 # this share of the parent's keys to count as referring to it.
 _PARENT_COVERAGE = 0.25
@@ -42,10 +40,11 @@ class Suggestion:
 
     Attributes:
         kind: 'data_type', 'not_null', 'unique', 'check', 'accepted_values' or 'relationships'.
+            'rare_values' is no rule, but lists the values that 'accepted_values' leaves out.
         columns: The columns that it is about.
         n_checked: The rows that it applies to.
         n_violations: The rows that would have to go for it to hold.
-        detail: The type, a check's SQL, the accepted values, or the parent table and its column.
+        detail: The type, a check's SQL, the values, or the parent table and its column.
     """
 
     kind: str
@@ -60,15 +59,18 @@ def suggest_rules(
 ) -> list[Suggestion]:
     """The rules that at most the share ``tolerance`` of the rows break.
 
-    ``parents`` are the tables, by name, that the rows might refer to.
+    ``parents`` are the tables, by name, that the rows might refer to. Text counts as
+    codes if, on average, each value has at least as many rows as there are values. A code is
+    accepted unless it has under ``tolerance`` squared of the rows that a typical row's code has.
     """
     with Scratch(rows.sparkSession) as scratch:
         counts, n_rows = scratch.materialize(_value_counts(rows)), rows.count()
-        profiles = _column_profiles(counts, n_rows)
+        profiles = _column_profiles(counts)
         profiles.sort(key=lambda profile: rows.columns.index(profile.name))
         candidates = [
             *(Suggestion("data_type", (name,), n_rows, 0, (kind,)) for name, kind in rows.dtypes),
             *itertools.chain.from_iterable(_column_rules(p, tolerance) for p in profiles),
+            *_code_lists(counts, profiles, tolerance),
             *_composite_keys(rows, profiles, tolerance),
             *_relationships(counts, profiles, parents or {}, tolerance),
         ]
@@ -125,7 +127,7 @@ def _value_counts(rows: DataFrame) -> DataFrame:
     return values.groupBy("name", "family", "value").agg(F.expr("count(*) AS n"))
 
 
-def _column_profiles(counts: DataFrame, n_rows: int) -> list[Row]:
+def _column_profiles(counts: DataFrame) -> list[Row]:
     conditions = {
         "n_values": "value IS NOT NULL",
         "n_nulls": "value IS NULL",
@@ -134,15 +136,12 @@ def _column_profiles(counts: DataFrame, n_rows: int) -> list[Row]:
         "n_dates": "day IS NOT NULL",
     }
     number = F.when(F.col("family").isin(*_NUMBER_FAMILIES), F.col("value").try_cast("double"))
-    is_common = f"n >= {max(_COMMON_SHARE * n_rows, 2)} AND value IS NOT NULL"
     return (
         counts.withColumns({"number": number, "day": parse_value(F.col("value"), DateType())})
         .groupBy("name", "family")
         .agg(
             *(F.expr(f"sum(IF({sql}, n, 0)) AS {name}") for name, sql in conditions.items()),
             F.expr("count(value) AS n_distinct"),
-            F.expr(f"sum(IF({is_common}, n, 0)) AS n_common"),
-            F.expr(f"sort_array(collect_list(IF({is_common}, value, NULL))) AS common_values"),
         )
         .collect()
     )
@@ -162,13 +161,29 @@ def _column_rules(profile: Row, tolerance: float) -> Iterator[Suggestion]:
         else:
             yield rule("check", profile.n_negative, f"{column} >= 0")
     if profile.family == "text":
-        if len(profile.common_values) <= _MOST_ACCEPTED_VALUES:
-            yield rule("accepted_values", n_values - profile.n_common, *profile.common_values)
         form = text_literal(rf"\A{DATE_FORM}\z")
         is_real = f"({column} IS NULL OR try_cast({column} AS date) IS NOT NULL)"
         yield rule("check", n_values - profile.n_dates, f"{column} RLIKE {form} AND {is_real}")
 
 
+def _code_lists(
+    counts: DataFrame, profiles: Sequence[Row], tolerance: float
+) -> Iterator[Suggestion]:
+    """All values of each column of codes, as accepted or rare. Days are no closed list."""
+    texts = (p for p in profiles if p.family == "text" and 2 * p.n_dates < p.n_values)
+    codes = {p.name: {} for p in texts if p.n_distinct**2 <= p.n_values}
+    for row in counts.where(F.col("name").isin(list(codes)) & F.isnotnull("value")).collect():
+        codes[row.name][row.value] = row.n
+    for name, rows_of in codes.items():
+        n_values = sum(rows_of.values())
+        typical = sum(n * n for n in rows_of.values()) / n_values
+        rare = {value for value, n in rows_of.items() if n < tolerance**2 * typical}
+        n_rare = sum(map(rows_of.get, rare))
+        for kind, values in (("accepted_values", rows_of.keys() - rare), ("rare_values", rare)):
+            if values:
+                yield Suggestion(kind, (name,), n_values, n_rare, sorted(values))
+
+
 def _could_identify(profile: Row, tolerance: float) -> bool:
     is_filled = profile.n_nulls <= tolerance * (profile.n_values + profile.n_nulls)
     return is_filled and profile.family in _KEY_FAMILIES

@@ -148,6 +148,32 @@ def test_keys_hold_across_surviving_and_new_rows(spark, schema, frame, layout):
     assert_rows(table.read(), [(1, "red"), (2, "blush")])
 
 
+@pytest.mark.parametrize("layout", [Layout(), Layout(["color"])], ids=["plain", "partitioned"])
+def test_a_stored_contract_binds_writers_that_know_only_the_name(spark, schema, frame, layout):
+    name = f"{schema}.model"
+    Table(spark, name, contract=CONTRACT, layout=layout).replace(frame(COLUMNS, (1, "blue")))
+    IncrementalTable(spark, name, "id").apply(frame("id bigint, color string", (2, "red")))
+    lax = Contract([ContractColumn("id", "integer"), ContractColumn("color", "text")])
+    for write in (
+        lambda: Table(spark, name).append(frame(COLUMNS, (1, "green"))),
+        lambda: Table(spark, name, contract=lax).append(frame(COLUMNS, (0, "green"))),
+        lambda: Table(spark, name).replace(frame(COLUMNS, (None, "green"))),
+        lambda: Table(spark, name).update("id", "1", where="id = 2"),
+        lambda: IncrementalTable(spark, name, "id").apply(frame(COLUMNS, (3, "blush"))),
+    ):
+        with pytest.raises(ConstraintViolation):
+            write()
+    Table(spark, name).drop_contract()
+    Table(spark, name).append(frame(COLUMNS, (1, "blue")))
+    assert_rows(Table(spark, name).read(), [(1, "blue"), (1, "blue"), (2, "red")])
+
+
+def test_every_code_is_listed_however_many_or_rare(spark):
+    rows = spark.range(13_000).selectExpr("IF(id < 65, 'seldom', 'code' || id % 13) AS code")
+    [listed] = [s for s in suggest_rules(rows) if s.kind.endswith("_values")]
+    assert (listed.kind, len(listed.detail), listed.n_violations) == ("accepted_values", 14, 0)
+
+
 def test_a_quarantine_loses_no_row(spark, schema, frame):
     good, bad = Table(spark, f"{schema}.good"), Table(spark, f"{schema}.bad")
     rows = frame("id int, version int", (1, 1), (1, 2), (1, 2), (1, -3), (None, 1), (2, None))
@@ -176,6 +202,7 @@ def test_suggestions_find_planted_rules_and_can_be_used(spark):
         ("not_null", "line"): 0,
         ("not_null", "state"): 0,
         ("accepted_values", "state", "done", "open"): 1,
+        ("rare_values", "state", "typo"): 1,
         ("unique", "invoice", "line"): 0,
         ("relationships", "invoice", "invoices", "number"): 0,
     }
