@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from tablewright import Feed, Layout, RelationError, Table, TablewrightError
+from tablewright import Feed, Layout, RelationError, Table, TablewrightError, WriteResult
 from tablewright.jobs.models.sources import source_scan
 from tablewright.relations import Relation
 from tablewright.scratch import Scratch, shared_folder
+from tablewright.sinks.databases import DatabaseTable
 from tablewright.sources.catalog import live_catalog
 from tablewright.sources.jdbc import Database
 from tablewright.sources.tables import Freshness, check_freshness, register_source
@@ -48,19 +52,17 @@ def test_freshness_at_its_limits(spark, schema, frame):
     assert_rows(report.select("source_name", "age_seconds", "freshness"), expected)
 
 
-@pytest.mark.parametrize(
-    "runs, fixed, staged", [(3, True, False), (3, False, True), (12, True, True)]
-)
-def test_a_feed_gives_each_run_its_rows(spark, runs, fixed, staged):
+@pytest.mark.parametrize("runs", [3, 12])
+def test_a_feed_stages_each_run_however_many_there_are(spark, runs):
     # The half hours around this instant occur twice on the clocks of the session's zone.
     rows = spark.range(2 * runs).selectExpr(
         "timestamp_seconds(1762072200 + id DIV 2 * 1800) AS run", "id"
     )
     pacific = session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
     with pacific, Scratch(spark) as scratch:
-        feed = Feed(rows, "run", fixed, store_run=False)
-        batches = feed.after(feed.runs()[0].text).batches(scratch)
-        assert [bool(batch.rows.inputFiles()) for batch in batches] == [staged] * (runs - 1)
+        feed = Feed(rows, "run", store_run=False)
+        batches = feed.batches(scratch, after=feed.runs()[0].text)
+        assert [bool(batch.rows.inputFiles()) for batch in batches] == [True] * (runs - 1)
         for place, batch in enumerate(batches, start=1):
             assert_rows(batch.rows, [(2 * place,), (2 * place + 1,)])
 
@@ -88,6 +90,58 @@ def test_hot_database_values_are_spread(spark):
     assert_rows(read, rows)
 
 
+def test_an_outlier_does_not_leave_all_rows_to_one_slice(spark):
+    database = Database.in_process(spark)
+    rows = spark.range(600).union(spark.range(2**60, 2**60 + 1))
+    database.write(rows, "outlier")
+    read = database.read(spark, "outlier", "id", 6)
+    assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) <= 200
+    assert_rows(read, rows)
+
+
+@pytest.mark.parametrize(
+    "url, mark, name",
+    [
+        ("jdbc:mysql:x", None, "`a b`"),
+        ("jdbc:other:x", "`", "`a b`"),
+        ("jdbc:other:x", None, '"a b"'),
+    ],
+)
+def test_names_are_quoted_as_the_database_demands(spark, url, mark, name):
+    with (
+        mock.patch.object(Database, "ask", return_value=[]) as ask,
+        mock.patch.object(DataFrameReader, "jdbc") as read,
+    ):
+        Database(url, quote_mark=mark).read(spark, "t", "a b", spread_by="a b")
+    sent = [*(call.args[1] for call in ask.call_args_list), *read.call_args.kwargs["predicates"]]
+    assert len(sent) == 4 and all(0 < sql.count(name) == sql.count("a b") for sql in sent)
+
+
+@pytest.mark.parametrize("times_as_text", [False, True])
+def test_a_sync_moves_later_rows_in_one_transaction(spark, schema, frame, times_as_text):
+    columns, later = "id long, `changed at` timestamp_ntz", NOW + timedelta(microseconds=1)
+    source, database = (
+        replace(
+            Database.in_process(spark, schema + end), times_as_text=times_as_text
+        ) for end in "ab"
+    )
+    target = DatabaseTable(spark, database, "synced", "id")
+
+    def sync(*rows):
+        source.write(frame(columns, *rows), "offered")
+        return target.sync_from(source, "offered", "changed at")
+
+    assert sync((1, NOW), (2, None), (None, NOW)) == WriteResult(3)
+    assert sync((1, later), (2, NOW), (None, later)) == WriteResult(2, 1)
+    assert sync((1, later)) == WriteResult()
+    database.execute(spark, ['ALTER TABLE synced ADD CHECK ("id" < 9)'])
+    with pytest.raises(Py4JJavaError):
+        target.upsert(frame(columns, (1, NOW), (9, NOW)))
+    assert_rows(database.read(spark, "synced", "id").select("id"), zip([1, 2, None, None]))
+    tables = database.ask(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tables == [["SYNCED"]]
+
+
 def test_the_catalog_leaves_out_temporary_views_and_folder_columns(spark, schema, frame):
     rows = frame("day string", ("a",))
     Table(spark, f"{schema}.days", layout=Layout(["day"])).replace(rows)
