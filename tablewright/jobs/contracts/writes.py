@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tablewright.errors import ConstraintViolation
 from tablewright.jobs.workspace import count_and_total, daily_extracts, new_schema, weekly_batches
 from tablewright.operators.constraints import Check, ForeignKey, NotNull, PrimaryKey, Unique
 from tablewright.operators.contracts import Contract, ContractColumn
+from tablewright.operators.joins import not_matching
 from tablewright.operators.rows import report_frame
+from tablewright.scratch import Scratch
 from tablewright.sinks.incremental import IncrementalTable
 from tablewright.sinks.quarantine import OUTCOME, write_with_quarantine
 from tablewright.sinks.tables import Table
@@ -76,18 +79,65 @@ def _attempts(
 ) -> list[tuple]:
     """Per run: its violations, whether it was published, and the table's totals after it."""
     table.create(table.contract.schema_for(feed.empty_batch().rows))
-    attempts = []
     with table.pending_runs(feed) as batches:
-        for batch in batches:
-            broken = Counter()
-            try:
-                write(batch)
-            except ConstraintViolation as refusal:
-                broken.update(refusal.counts)
-            counts = [broken[name] for name in constraints]
-            totals = count_and_total(table.read(), money)
-            attempts.append((batch.run.value, *counts, not broken, *totals))
-    return attempts
+        return [
+            (batch.run.value, *_attempt(table, partial(write, batch), constraints, money))
+            for batch in batches
+        ]
+
+
+def _attempt(
+    table: Table, write: Callable[[], object], constraints: list[str], money: str
+) -> tuple:
+    broken = Counter()
+    try:
+        write()
+    except ConstraintViolation as refusal:
+        broken.update(refusal.counts)
+    counts = [broken[name] for name in constraints]
+    return *counts, not broken, *count_and_total(table.read(), money)
+
+
+def contract_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare a key once, then let six writers who know only the table's name try to break it.
+
+    Two append, two upsert and two update. Each attempt is reported with its violations and with the
+    table's totals after it.
+    """
+    key, positive = PrimaryKey("id"), Check("id > 0")
+    columns = [column for column in ENTRY_COLUMNS if column.name in ("id", "color", "amount")]
+    name = f"{new_schema(spark)}.entries"
+    entries = Table(spark, name, contract=Contract(columns, [key, positive]))
+    target, deliveries = (
+        read_parquet(spark, folder, source).select("id", "color", "amount")
+        for source in ("model_target", "model_batches")
+    )
+    entries.replace(_with_sound_id(target))
+    counted = [key.not_null.name, key.unique.name, positive.name]
+    with Scratch(spark) as scratch:
+        sound = scratch.materialize(_with_sound_id(deliveries))
+        writes = [
+            lambda: Table(spark, name).append(not_matching(sound, entries.read(), "id")),
+            lambda: Table(spark, name).append(sound),
+            lambda: IncrementalTable(spark, name, key="id").apply(deliveries),
+            lambda: IncrementalTable(spark, name, key="id").apply(sound),
+            lambda: Table(spark, name).update("amount", "0", where="amount < 0"),
+            lambda: Table(spark, name).update("id", "0", where="amount = 0"),
+        ]
+        attempts = [_attempt(entries, write, counted, "amount") for write in writes]
+    return report_frame(
+        spark,
+        [(number, *attempt) for number, attempt in enumerate(attempts, start=1)],
+        "write_no int, null_ids bigint, repeated_ids bigint, failed_checks bigint,"
+        " published boolean, table_rows bigint, table_amount decimal(38,2)",
+    )
+
+
+def _with_sound_id(rows: DataFrame) -> DataFrame:
+    """The rows whose id is positive and on no other row."""
+    per_id = rows.where("id > 0").groupBy("id")
+    alone = per_id.agg(F.count("*").alias("n_rows"), F.first(F.struct(*rows.columns)).alias("row"))
+    return alone.where("n_rows = 1").select("row.*")
 
 
 def contract_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tablewright.layout import Layout
 from tablewright.operators.joins import not_matching
 from tablewright.operators.watermarks import HighWaterMark
 from tablewright.sinks.incremental import IncrementalTable
+from tablewright.sinks.tables import Table
 from tablewright.sources.tables import read_parquet
 
 
@@ -21,6 +22,11 @@ def stored_entries(spark: SparkSession, folder: str, key: Key, **options) -> Inc
     return entries
 
 
+def entry_buckets(spark: SparkSession, folder: str, *key: str) -> Layout:
+    """Buckets by ``key`` for a table that starts as ``model_target``."""
+    return Layout.bucketed_for(read_parquet(spark, folder, "model_target"), *key)
+
+
 def _load_all_runs(spark: SparkSession, folder: str, key: Key, **options) -> DataFrame:
     entries = stored_entries(spark, folder, key, **options)
     entries.apply_runs(weekly_batches(spark, folder))
@@ -37,25 +43,41 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     Every batch is written down once before the table changes, as any model's query would be.
     """
-    entries = stored_entries(spark, folder, key="id")
-    entries.apply_runs(weekly_batches(spark, folder).staged())
-    return entries.read()
+    return _load_all_runs(spark, folder, "id", layout=entry_buckets(spark, folder, "id"))
+
+
+def incremental_bucketed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert by id into a table whose buckets were chosen by whoever created it.
+
+    The writer knows only the table's name. It finds the buckets in the catalog and keeps them, also
+    when a type widens, so no run shuffles the stored rows.
+    """
+    name = f"{new_schema(spark)}.entries"
+    created = Table(spark, name, layout=entry_buckets(spark, folder, "id"))
+    created.replace(read_parquet(spark, folder, "model_target"))
+    IncrementalTable(spark, name, key="id").apply_runs(weekly_batches(spark, folder))
+    return created.read()
 
 
 def incremental_upsert_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the table current by account and the account's own code for an entry."""
-    return _load_all_runs(spark, folder, key=["account_id", "ref_code"])
+    key = ["account_id", "ref_code"]
+    return _load_all_runs(spark, folder, key, layout=entry_buckets(spark, folder, *key))
 
 
 def incremental_key_expression(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the table current by the entry's code, trimmed and in lower case."""
-    return _load_all_runs(spark, folder, key="lower(trim(ref_code))")
+    key = "lower(trim(ref_code))"
+    return _load_all_runs(spark, folder, key, layout=entry_buckets(spark, folder, key))
 
 
 def collated_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the table current by account and code, whatever the code's case and accents."""
-    key = ["account_id", "ref_code"]
-    return _load_all_runs(spark, folder, key, collation=IGNORE_CASE_AND_ACCENTS)
+    """Keep the table current by account and code, whatever the code's case and accents.
+
+    Spellings of one code hash differently, so the buckets go by the account alone.
+    """
+    key, layout = ["account_id", "ref_code"], entry_buckets(spark, folder, "account_id")
+    return _load_all_runs(spark, folder, key, collation=IGNORE_CASE_AND_ACCENTS, layout=layout)
 
 
 def incremental_replace_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +97,7 @@ def incremental_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert from each run only the rows that are later than the latest one in the table."""
     entries = stored_entries(spark, folder, key="id")
     entries.apply_runs(
-        weekly_batches(spark, folder).staged(),
+        weekly_batches(spark, folder),
         wanted=lambda stored: HighWaterMark.of(stored, "updated_at").is_later(),
     )
     return entries.read()

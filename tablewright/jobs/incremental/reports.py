@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import money_total
-from tablewright.jobs.incremental.loads import stored_entries
+from tablewright.jobs.incremental.loads import entry_buckets, stored_entries
 from tablewright.jobs.restarts import run_with_a_stop
 from tablewright.jobs.workspace import (
     ENTRY_COLUMNS,
@@ -17,7 +17,7 @@ from tablewright.jobs.workspace import (
     new_schema,
     weekly_batches,
 )
-from tablewright.layout import Layout, without_folders
+from tablewright.layout import Layout, without_hidden
 from tablewright.operators.columns import type_changes
 from tablewright.operators.rows import report_frame
 from tablewright.operators.summaries import Summary
@@ -52,7 +52,7 @@ def incremental_partitioned_upsert(spark: SparkSession, folder: str) -> DataFram
             money_total("amount").alias("total_amount"),
         )
         .withColumn("touched", touched)
-        .transform(without_folders)
+        .transform(without_hidden)
     )
 
 
@@ -106,7 +106,7 @@ def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Load each run from three days before the table's latest time, and count what that catches."""
     entries = stored_entries(spark, folder, key="id")
-    feed = weekly_batches(spark, folder, *ENTRY_COLUMNS).staged()
+    feed = weekly_batches(spark, folder, *ENTRY_COLUMNS)
     runs = []
     with entries.pending_runs(feed) as batches:
         for batch in batches:
@@ -142,7 +142,12 @@ def incremental_aggregate_model(spark: SparkSession, folder: str) -> DataFrame:
         where="account_id IS NOT NULL AND date_day IS NOT NULL",
     )
     entries = SummarizedTable(
-        spark, f"{schema}.entries", "id", summary=totals, summary_name=f"{schema}.account_days"
+        spark,
+        f"{schema}.entries",
+        "id",
+        summary=totals,
+        summary_name=f"{schema}.account_days",
+        layout=entry_buckets(spark, folder, "id"),
     )
     entries.replace(read_parquet(spark, folder, "model_target"))
     entries.apply_runs(weekly_batches(spark, folder))

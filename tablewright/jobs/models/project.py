@@ -1,17 +1,19 @@
-"""A whole project, built from one entry point."""
+"""Whole projects, each built from one entry point."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.values import money_total
 from tablewright.jobs.seeds.loads import export_dataset
-from tablewright.jobs.workspace import declare_sources, new_schema
+from tablewright.jobs.workspace import count_and_total, declare_sources, new_schema, weekly_batches
 from tablewright.operators.data_tests import ColumnTest, Thresholds
 from tablewright.operators.joins import flag_matches
+from tablewright.operators.rows import report_frame
 from tablewright.operators.snapshots import Strategy
-from tablewright.plans.project import Build, Project
+from tablewright.plans.project import Build, BuildFailed, Project, StepResult
 from tablewright.plans.steps import ColumnTests, IncrementalModel, Seed, Snapshot, TableModel
 from tablewright.sinks.tables import Table
 
@@ -22,7 +24,7 @@ def project_build(spark: SparkSession, folder: str) -> DataFrame:
     The report tells sales of colors on a price list from the others. The status and row count of
     every step are logged, and stored beside the report in the table ``build_results``.
     """
-    price_lists, _ = export_dataset(spark, folder, "price_lists")
+    price_lists = export_dataset(spark, folder, "price_lists")
     warn_only = Thresholds(error_if=None)
     project = Project(
         sources=declare_sources(spark, folder, "model_target", "model_batches", "accounts"),
@@ -33,7 +35,6 @@ def project_build(spark: SparkSession, folder: str) -> DataFrame:
                 "SELECT * FROM {model_batches}",
                 key="id",
                 run_column="run_no",
-                fixed=True,
                 initial="SELECT * FROM {model_target}",
             ),
             Snapshot(
@@ -73,3 +74,61 @@ def _plan_sales(build: Build) -> DataFrame:
             F.sum("amount").alias("total_amount"),
         )
     )
+
+
+def project_gated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a project on every delivery, loading only those in which no id repeats.
+
+    Unknown accounts only warn. The log has a row per run and step, with a test's failures or with
+    a table's rows and total afterwards, whether it was built or skipped.
+    """
+    schema, warn_only = new_schema(spark), Thresholds(error_if=None)
+    gates = [
+        ColumnTest("unique", "staging", "id"),
+        ColumnTest(
+            "relationships",
+            "staging",
+            "account_id",
+            to="accounts",
+            thresholds=warn_only,
+            alias="known_account",
+        ),
+    ]
+    totals = TableModel("totals", _account_totals)
+    project = Project(
+        sources=declare_sources(spark, folder, "model_target", "accounts"),
+        steps=[
+            TableModel("staging", "SELECT * FROM {delivery}"),
+            ColumnTests("gates", gates),
+            IncrementalModel("entries", "SELECT * FROM {staging}", key="id"),
+            totals,
+        ],
+    )
+    start = TableModel("entries", "SELECT * FROM {model_target}")
+    Project([start, totals], project.sources).build(spark, schema)
+
+    columns = "run_no int, step_name string, status string, n_rows long, total_amount decimal(38,2)"
+    log = Table(spark, f"{schema}.run_log")
+    log.create(StructType.fromDDL(columns))
+    with log.pending_runs(weekly_batches(spark, folder)) as deliveries:
+        for delivery in deliveries:
+            try:
+                build = project.build(spark, schema, inputs={"delivery": delivery.rows})
+            except BuildFailed as failure:
+                build = failure.build
+                if any(result.status == "error" for result in build.results):
+                    raise
+            steps = [(delivery.run.value, *_log_entry(build, result)) for result in build.results]
+            log.append(report_frame(spark, steps, columns))
+    return log.read()
+
+
+def _account_totals(build: Build) -> DataFrame:
+    return build.ref("entries").groupBy("account_id").agg(money_total("amount").alias("amount"))
+
+
+def _log_entry(build: Build, result: StepResult) -> tuple:
+    if result.kind == "test":
+        return result.name, result.status.replace("fail", "error"), result.n_rows, None
+    stored = Table(build.spark, f"{build.schema}.{result.name}").read()
+    return result.name, result.status, *count_and_total(stored, "amount")

@@ -7,12 +7,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.jobs.workspace import declare_sources
+from tablewright.jobs.workspace import daily_extracts, declare_sources
 from tablewright.operators.columns import align_columns
+from tablewright.scratch import Scratch
+from tablewright.sinks.databases import DatabaseTable
 from tablewright.sources.jdbc import Database
 from tablewright.sources.tables import Freshness, check_freshness, read_parquet
 
 JDBC_URL_SETTING = "spark.tablewright.jdbc.url"
+JDBC_SOURCE_URL_SETTING = "spark.tablewright.jdbc.sourceUrl"
+JDBC_QUOTE_SETTING = "spark.tablewright.jdbc.quoteMark"
 
 
 def source_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,11 +43,35 @@ def jdbc_transfer(spark: SparkSession, folder: str) -> DataFrame:
     one machine uses a database inside its own process. Most accounts have no parent, so that slice
     is divided further by account.
     """
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        database, table = Database(url), "accounts_copy"
-    else:
-        database, table = Database.in_process(spark), f"accounts_{uuid.uuid4().hex}"
+    database, table = _database_table(spark, JDBC_URL_SETTING, "accounts_copy")
     accounts = read_parquet(spark, folder, "accounts")
     database.write(accounts, table)
     copy = database.read(spark, table, slice_by="parent_id", spread_by="account_id")
     return align_columns(copy, accounts.schema)
+
+
+def jdbc_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Put each extract into one database in turn, and sync its changed rows to another.
+
+    The source is the database in the setting ``spark.tablewright.jdbc.sourceUrl``, and the target
+    as for ``jdbc_transfer``. In both, two columns have names that only quoting makes usable.
+    """
+    source, offered = _database_table(spark, JDBC_SOURCE_URL_SETTING, "account_extract")
+    database, name = _database_table(spark, JDBC_URL_SETTING, "accounts_synced")
+    target = DatabaseTable(spark, database, name, key="account_id")
+    columns = read_parquet(spark, folder, "account_extracts").drop("run_at").schema
+    extracts = daily_extracts(spark, folder, *columns.names)
+    names = {"city": "from", "credit_limit": "Credit Limit"}
+    with Scratch(spark) as scratch:
+        for extract in extracts.batches(scratch) or [extracts.empty_batch()]:
+            source.write(extract.rows.withColumnsRenamed(names), offered)
+            target.sync_from(source, offered, changed_at="updated_at")
+    synced = database.read(spark, name, slice_by="seq_no")
+    return align_columns(synced.withColumnsRenamed({b: a for a, b in names.items()}), columns)
+
+
+def _database_table(spark: SparkSession, setting: str, table: str) -> tuple[Database, str]:
+    """The database that a setting names, or else a new table in one inside this process."""
+    if url := spark.conf.get(setting, None):
+        return Database(url, quote_mark=spark.conf.get(JDBC_QUOTE_SETTING, None)), table
+    return Database.in_process(spark, table), f"{table}_{uuid.uuid4().hex}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tablewright.errors import RelationError
 from tablewright.functions.times import shift_timestamp
 from tablewright.functions.values import money_total
 from tablewright.jobs.workspace import count_and_total, declare_sources, new_schema
-from tablewright.layout import Layout
+from tablewright.layout import Layout, month_of
 from tablewright.operators.rows import report_frame
 from tablewright.operators.skew import balanced_join
 from tablewright.plans.project import Build, Project
@@ -21,6 +23,19 @@ from tablewright.sinks.views import write_view
 from tablewright.sources.catalog import list_relations
 from tablewright.sources.tables import read_parquet
 
+logger = logging.getLogger(__name__)
+
+# The column that each correction of the order lines sets, its new value, and where.
+LINE_CORRECTIONS = (
+    ("l_linestatus", "'F'", "l_linestatus = 'O' AND l_shipdate < TIMESTAMP_NTZ '1995-04-01'"),
+    (
+        "l_shipdate",
+        "TIMESTAMP_NTZ '1999-01-01'",
+        "l_shipdate >= TIMESTAMP_NTZ '1998-12-01' AND l_shipdate < TIMESTAMP_NTZ '1999-01-01'",
+    ),
+    ("l_returnflag", "'N'", "l_returnflag IS NULL"),
+)
+
 
 def table_materialize(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each account's deliveries per color family as a table, with the account's plan."""
@@ -145,3 +160,17 @@ def update_column(spark: SparkSession, folder: str) -> DataFrame:
     entries.update("row_status", F.lit("returned"), where="amount < 0")
     entries.update("updated_at", shift_timestamp("updated_at", 1, "hour"))
     return entries.read()
+
+
+def update_matching_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct years of order lines, divided by month, rewriting only the months affected.
+
+    One correction moves all lines of a month to the next, which removes that month. The rows and
+    months that each correction changed are logged.
+    """
+    lines = Table(spark, f"{new_schema(spark)}.lines", layout=Layout([month_of("l_shipdate")]))
+    lines.replace(read_parquet(spark, folder, "lineitem"))
+    for column, value, where in LINE_CORRECTIONS:
+        result = lines.update(column, value, where)
+        logger.info("%s: %d rows in %d months", column, result.rows_updated, len(result.partitions))
+    return lines.read()

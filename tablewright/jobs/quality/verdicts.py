@@ -63,7 +63,8 @@ def singular_tests(spark: SparkSession, folder: str) -> DataFrame:
 def singular_test_over_ephemeral(spark: SparkSession, folder: str) -> DataFrame:
     """Test that no account's open orders exceed its credit, and return the accounts whose do.
 
-    The open orders are a model that is never stored. The verdict is logged as a warning.
+    The open orders are a model that is never stored. The verdict is logged as a warning, and
+    stored in the table ``build_results``.
     """
     project = Project(
         sources=declare_sources(spark, folder, "model_batches", "accounts"),
@@ -72,7 +73,9 @@ def singular_test_over_ephemeral(spark: SparkSession, folder: str) -> DataFrame:
             QueryTest("within_credit", _over_credit, Thresholds(error_if=None)),
         ],
     )
-    return _over_credit(project.build(spark, new_schema(spark)))
+    build = project.build(spark, new_schema(spark))
+    Table(spark, f"{build.schema}.build_results").replace(build.report())
+    return _over_credit(build)
 
 
 def _open_orders(build: Build) -> DataFrame:

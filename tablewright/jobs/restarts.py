@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
+from tablewright.errors import TablewrightError
 from tablewright.sinks.target import Audit
 
 
@@ -27,7 +27,15 @@ def stop_at(write: int) -> Audit:
 
 
 def run_with_a_stop(job: Callable[[Audit | None], None], at_write: int) -> None:
-    """Start ``job``, stop it just before one of its writes is published, and start it again."""
-    with suppress(Stopped):
+    """Start ``job``, stop it just before one of its writes is published, and start it again.
+
+    A job that never comes to that write has rehearsed nothing, which is an error. A job without
+    any write is given ``at_write=0``.
+    """
+    try:
         job(stop_at(at_write))
-    job(None)
+    except Stopped:
+        job(None)
+    else:
+        if at_write:
+            raise TablewrightError(f"the job ended without being stopped at write {at_write}")

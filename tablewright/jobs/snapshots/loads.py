@@ -6,12 +6,15 @@ from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.jobs.restarts import run_with_a_stop
 from tablewright.jobs.workspace import daily_extracts, new_schema
 from tablewright.layout import Layout, month_of
 from tablewright.operators.rows import report_frame
 from tablewright.operators.snapshots import SnapshotRun, Strategy, close_versions, insert_versions
+from tablewright.scratch import Scratch
 from tablewright.sinks.snapshots import SnapshotTable
 from tablewright.sinks.tables import Table
 from tablewright.sinks.target import Audit
@@ -56,7 +59,8 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     history = read_parquet(spark, folder, "account_history")
     run = SnapshotRun.of(history, _tracked_accounts(spark, folder), BY_UPDATE_TIME)
     staged = Table(spark, f"{new_schema(spark)}.account_changes")
-    staged.replace(run.changes())
+    with Scratch(spark) as scratch:
+        staged.replace(run.changes(scratch))
     return staged.read()
 
 
@@ -143,6 +147,34 @@ def snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log what five writes do to one history, from its creation to a correction of its plans.
+
+    Each write reports the rows that it inserted and those that it closed or changed. The same
+    snapshot is taken twice, and the second time affects nothing.
+    """
+    history, accounts = _new_history(spark, BY_UPDATE_TIME), _tracked_accounts(spark, folder)
+    writes = {
+        "create": lambda: history.replace(read_parquet(spark, folder, "account_history")),
+        "change_set": lambda: history.apply_changes(read_parquet(spark, folder, "staged_changes")),
+        "snapshot": lambda: history.apply(accounts),
+        "snapshot_again": lambda: history.apply(accounts),
+        "update": lambda: history.update("plan_code", F.lit("free"), where="plan_code IS NULL"),
+    }
+    columns = (
+        "write_name string, write_status string, rows_inserted bigint, rows_updated bigint,"
+        " table_rows bigint, open_rows bigint"
+    )
+    log = Table(spark, f"{history.relation.schema}.write_log")
+    log.create(StructType.fromDDL(columns))
+    for name, write in writes.items():
+        result = write()
+        sizes = history.read().selectExpr("count(*)", "count_if(valid_to IS NULL)").first()
+        entry = name, result.status, result.rows_inserted, result.rows_updated, *sizes
+        log.append(report_frame(spark, [entry], columns))
+    return log.read()
+
+
 def _extracts_of(spark: SparkSession, folder: str, *columns: str) -> Feed:
     return daily_extracts(spark, folder, "run_at", "seq_no", "account_id", *columns)
 

@@ -42,13 +42,13 @@ def daily_extracts(spark: SparkSession, folder: str, *columns: str) -> Feed:
 def _stored_feed(rows: DataFrame, run_column: str, columns: Sequence[str]) -> Feed:
     columns = columns or rows.columns
     rows = rows.select(*dict.fromkeys([*columns, run_column]))
-    return Feed(rows, run_column, fixed=True, store_run=run_column in columns)
+    return Feed(rows, run_column, store_run=run_column in columns)
 
 
 def new_schema(spark: SparkSession) -> str:
     """Create a schema that no other job uses. It stays, because results are read lazily."""
     schema = f"job_{uuid.uuid4().hex}"
-    create_schema(spark, schema, new_folder(spark, "schema"))
+    create_schema(spark, schema, new_folder(spark, "tables"))
     return schema
 
 

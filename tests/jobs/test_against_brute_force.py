@@ -15,6 +15,7 @@ from tablewright.jobs.contracts.writes import contract_guarded_incremental
 from tablewright.jobs.diffs.replicas import diff_day_fingerprints, diff_estimate
 from tablewright.jobs.incremental.reports import incremental_lookback
 from tablewright.jobs.index import all_jobs, equivalent_sql
+from tablewright.jobs.models.project import project_gated_runs
 from tablewright.jobs.quality.verdicts import (
     learned_range_tests,
     stored_failure_examples,
@@ -82,6 +83,26 @@ def test_guarded_runs(spark, folder):
     assert_rows(contract_guarded_incremental(spark, folder), expected)
 
 
+def test_gated_runs(spark, folder):
+    def total(rows):
+        return sum(amounts) if (amounts := values(rows, "amount")) else None
+
+    table, expected = load(folder, "model_target"), []
+    known = set(values(load(folder, "accounts"), "account_id"))
+    for run_no, batch in sorted(grouped(load(folder, "model_batches"), "run_no").items()):
+        repeated = sum(count > 1 for count in Counter(values(batch, "id")).values())
+        unknown = sum(account not in known for account in values(batch, "account_id"))
+        table, status = (table, "skipped") if repeated else (upserted(table, batch), "success")
+        expected += [
+            (run_no, "staging", "success", len(batch), total(batch)),
+            (run_no, "unique_id", "error" if repeated else "pass", repeated, None),
+            (run_no, "known_account", "warn" if unknown else "pass", unknown, None),
+            (run_no, "entries", status, len(table), total(table)),
+            (run_no, "totals", status, len(grouped(table, "account_id")), total(table)),
+        ]
+    assert_rows(project_gated_runs(spark, folder), expected)
+
+
 def test_partitioned_history(spark, folder):
     history = load(folder, "account_history")
     for time, rows in sorted(grouped(load(folder, "account_extracts"), "run_at").items()):

@@ -7,25 +7,31 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tablewright.jobs.index import all_jobs, equivalent_sql
-from tests.support import assert_matches_sql, planned
+from tests.support import assert_matches_sql, planned, written_plans
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
+def result_and_plans(job, spark, folder):
+    with written_plans() as plans:
+        result = job(spark, folder)
+    return result, "\n".join([planned(result), *(plan.text for plan in plans)])
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected jobs, started side by side: on tables this small, one leaves most cores idle."""
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(JOBS[name], spark, folder) for name in names}
+    yield {name: pool.submit(result_and_plans, JOBS[name], spark, folder) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(results, folder, name):
-    result = results[name].result()
+    result, plans = results[name].result()
     assert_matches_sql(result, folder, equivalent_sql(JOBS[name]))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in planned(result)]
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]

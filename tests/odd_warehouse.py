@@ -221,8 +221,14 @@ def _orders(draw) -> dict[str, pa.Table]:
         "o_totalprice": (pa.float64(), prices),
         "o_orderdate": (TIME, dates),
     }
+    lines = {
+        "l_orderkey": (LONG, range(20, 50)),
+        "l_shipdate": (TIME, [*dates, datetime(1995, 3, 31, 23), datetime(1998, 12, 1)]),
+        "l_returnflag": (TEXT, [None, "", "R"]),
+        "l_linestatus": (TEXT, [None, "O", "o", "F"]),
+    }
     return {
         "orders": draw(orders, 40, o_orderkey=list(range(40))),
-        "lineitem": draw({"l_orderkey": (LONG, range(20, 50)), "l_shipdate": (TIME, dates)}, 60),
+        "lineitem": draw(lines, 60),
         "customer": draw({"c_acctbal": (pa.float64(), prices)}, 20),
     }
