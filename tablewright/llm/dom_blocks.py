@@ -25,9 +25,9 @@ _CLOSES = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
-    "body": ("head",),
 }
-# What a tag, or a word in a class, id or role, commonly says about an element.
+# What a tag, or a word in a class, id or role, commonly says: that an element is a kind of
+# furniture around the content, or the content.
 _ROLE_WORDS = {
     "comments": "comment comments disqus discussion feedback replies reply respond responses",
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
@@ -37,8 +37,8 @@ _ROLE_WORDS = {
     "aside": "aside complementary popular recommended related share side sidebar social widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "header": "byline head header logo masthead meta top topbar",
-    "content": "article content entry main post prose story",
 }
+_CONTENT_WORDS = frozenset("article content entry main post prose story".split())
 _ROLES = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,6 +49,7 @@ class _Element:
     tag: str
     parent: _Element | None
     role: str = ""
+    is_content: bool = False
     unseen: bool = False
     prose: int = 0
     has_headline: bool = False
@@ -80,9 +81,11 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 @lru_cache(maxsize=1 << 14)
-def _role(names: str) -> str:
-    found = {_ROLES.get(word.lower()) for word in _NAME_WORDS.findall(names)}
-    return next((role for role in _ROLE_WORDS if role in found), "")
+def _meaning(names: str) -> tuple[str, bool]:
+    """The kind of furniture that an element's names suggest, if any, and whether also content."""
+    words = {word.lower() for word in _NAME_WORDS.findall(names)}
+    found = set(map(_ROLES.get, words))
+    return next((role for role in _ROLE_WORDS if role in found), ""), bool(words & _CONTENT_WORDS)
 
 
 class _Page(HTMLParser):
@@ -96,20 +99,21 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
-        if tag in _INLINE:
+        hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style") or ""))
+        unseen = hidden or tag in _UNSEEN
+        if tag in _INLINE and not unseen and not self._current.unseen:
             self._in_link |= tag == "a" and "href" in values
             return
-        if tag not in _UNSEEN and not self._current.unseen:
+        if not unseen and not self._current.unseen:
             self.end_block()
         if tag in _VOID:
             return
-        while tag not in _UNSEEN and self._current.tag in ("p", "head", *_CLOSES.get(tag, ())):
+        stays_inside = tag in _UNSEEN or tag in _INLINE
+        while not stays_inside and self._current.tag in ("p", "head", *_CLOSES.get(tag, ())):
             self._close()
-        hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style") or ""))
         names = " ".join([tag, *(values.get(key) or "" for key in ("class", "id", "role"))])
-        role = "" if tag in ("html", "body") else _role(names)
-        unseen = self._current.unseen or hidden or tag in _UNSEEN
-        self._current = _Element(tag, self._current, role, unseen)
+        meaning = _meaning("" if tag in ("html", "body") else names)
+        self._current = _Element(tag, self._current, *meaning, unseen or self._current.unseen)
         self._open[tag] += 1
         self.elements.append(self._current)
 
@@ -154,10 +158,11 @@ def _add_context(page: _Page) -> None:
     for element in page.elements[1:]:
         parent = element.parent
         # Layouts wrap whole pages in elements such as <form> or <div class="with-sidebar">.
-        wraps_page = element.has_headline and 2 * element.prose > page.elements[0].prose
-        is_furniture = element.role not in ("", "content") and not wraps_page
+        is_large = 2 * element.prose > page.elements[0].prose
+        wraps_content = element.has_headline and (is_large or element.is_content)
+        is_furniture = element.role and not wraps_content
         element.furniture = parent.furniture | {element.role} if is_furniture else parent.furniture
-        element.in_content = parent.in_content or element.role == "content"
+        element.in_content = parent.in_content or (element.is_content and not is_furniture)
         known = parent.tag in parent.ancestors
         element.ancestors = parent.ancestors if known else parent.ancestors | {parent.tag}
 

@@ -69,10 +69,11 @@ class _Layout:
         self.main_text: list[str] = []
         self._random, self._prose = random, prose
         self._style = random.choice([*_STYLES, "mixed"])
+        self._uses_tables = self._chance(0.2)
 
     def page(self) -> str:
         title = self._words(2, 10)
-        article = self._unnamed() + self._part("article", self._article(title)) + self._unnamed()
+        article = self._unnamed() + self._article(title) + self._unnamed()
         column = self._some("menu", "advert", odds=0.15) + article
         column += self._some("aside", "comments", "form", "advert", odds=0.3)
         column = self._random.choice([column, self._part("main", column), self._box(column)])
@@ -104,7 +105,7 @@ class _Layout:
         return f"<{tag}>{escape(self._sentence(least, most))}</{tag}>"
 
     def _box(self, inner: str) -> str:
-        if self._chance(0.1):
+        if self._uses_tables:
             return f"<table><tr><td>{inner}</td></tr></table>"
         return f'<div class="{self._random.choice(_ANONYMOUS)}">{inner}</div>'
 
@@ -140,7 +141,8 @@ class _Layout:
             case "header":
                 tag = self._random.choice(["div", "div", "p", "h1"])
                 name = self._link(3) if self._chance(0.5) else escape(self._words(1, 3))
-                return f"<{tag}>{name}</{tag}>" + self._line(3, 12) * self._chance(0.4)
+                name = name if self._chance(0.3) else f"<{tag}>{name}</{tag}>"
+                return name + self._line(3, 12) * self._chance(0.4)
             case "footer":
                 rights = f"&copy; {escape(self._words(1, 6))} " * self._chance(0.8)
                 endings = ["", self._link(1), self._links(2), self._line(5, 40)]
@@ -172,12 +174,14 @@ class _Layout:
         if self._style == "tags" and self._chance(0.2):
             head = f"<header>{head}</header>"
         paragraph = "div" if self._chance(0.15) else "p"
-        body = ""
+        body, wrapper = "", "<section>{}</section>" if self._chance(0.12) else "{}"
         for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 12])):
-            body += self._passage(paragraph)
+            body += wrapper.format(self._passage(paragraph))
             body += self._some("advert", "aside", "form", "notice", odds=0.03, named=True)
-        ending = self._some("menu", "footer", "comments", odds=0.12, named=True)
-        return head + self._nest(body) + ending
+        body = self._nest(body) + self._some("menu", "footer", "comments", odds=0.12, named=True)
+        if self._chance(0.15):
+            return self._box(head + self._part("article", body))
+        return self._part("article", head + body)
 
     def _passage(self, paragraph: str) -> str:
         count = self._random.randint(2, 4)

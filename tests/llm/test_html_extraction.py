@@ -68,6 +68,7 @@ def test_tables_may_be_empty(frame):
 def test_blocks_hold_decoded_visible_text():
     html = (
         "<head><title>no</title><style>p{}</style><p> a&amp;b \n <i>c</i>d&#233;&nbsp;e<!-- no -->"
+        "<span hidden><span>no</span> no</span>"
         "<br>f<div hidden>no</div><div style='display: none'><p>no</div>&lt;g&gt;<![bogus]></span>"
     )
     assert [block.text for block in leaf_blocks(html)] == ["a&b cdé e", "f", "<g>"]
