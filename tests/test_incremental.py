@@ -172,7 +172,10 @@ def test_null_and_hot_keys_are_not_left_to_their_bucket(spark, schema):
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS id", "md5(string(id)) AS v"
     )
     table = IncrementalTable(spark, f"{schema}.model", ["id", "v"], layout=Layout((), ["id"], 4))
-    small_pieces = NO_BROADCASTS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    small_pieces = NO_BROADCASTS | {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
     with session_settings(spark, small_pieces):
         table.apply(rows)
         assert table.apply(rows.where("v = md5('0') OR id = 1")) == WriteResult(2, 2)
