@@ -32,9 +32,7 @@ from tablewright.operators.rows import report_frame
 from tablewright.scratch import absolute_path
 
 _MANIFEST = "file string, start long, n_docs long, n_tokens long"
-_SEGMENT_BYTES = 2 << 20
-_MEMO_BYTES = 160 << 20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_BYTES = 32 << 20
 
 
 def write_token_files(
@@ -140,7 +138,7 @@ def _describe(file: TokenFile, start: int, with_ids: bool) -> Iterator[Columns]:
 def _write_file(
     batches: Batches, folder: str, tokenizer: SharedTokenizer, end_id: int, widths: Sequence[int]
 ) -> Iterator[Columns]:
-    blocks = text_blocks(batches, _SEGMENT_BYTES)
+    blocks = text_blocks(batches)
     if (first := next(blocks, None)) is None:
         return
     encoder = _encoder(tokenizer.open())
@@ -154,12 +152,11 @@ def _write_file(
 
 
 class _Encoder:
-    """Encodes texts, remembering the ids of pre-tokens in a memo that is emptied when full."""
+    """Encodes texts, remembering the ids of pre-tokens in a compact memo of bounded size."""
 
     def __init__(self, tokenizer: JsonTokenizer | PieceTokenizer) -> None:
         self._tokenizer = tokenizer
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = self._encode(pa.array([], pa.string()))
 
     def segment(self, docs: pa.RecordBatch, end_id: int) -> Segment:
         words = self._tokenizer.split(docs["text"])
@@ -171,15 +168,17 @@ class _Encoder:
         return Segment(docs["doc_id"], arrays.offsets_of(sizes + 1), tokens)
 
     def _look_up(self, pre_tokens: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        known = pa.array(list(map(self._memo.get, arrays.as_list(pre_tokens))), pa.binary())
-        new = arrays.as_list(pre_tokens.filter(known.is_null()))
-        ids, counts = self._tokenizer.encode(new)
-        encoded = arrays.pack(ids, arrays.offsets_of(counts))
-        self._memo.update(zip(new, arrays.as_list(encoded)))
-        self._memo_bytes += _MEMO_ENTRY_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
-        return pc.replace_with_mask(known, known.is_null(), encoded)
+        while self._memo.nbytes > _MEMO_BYTES:
+            # The pre-tokens that were seen first are the frequent ones.
+            self._memo = self._memo.slice(0, len(self._memo) // 2)
+        known = self._memo.filter(pc.is_in(self._memo["text"], pre_tokens))
+        new = self._encode(pre_tokens.filter(pc.invert(pc.is_in(pre_tokens, known["text"]))))
+        self._memo, known = pa.concat_tables([self._memo, new]), pa.concat_tables([known, new])
+        return known["ids"].combine_chunks().take(pc.index_in(pre_tokens, known["text"]))
+
+    def _encode(self, pre_tokens: pa.Array) -> pa.Table:
+        ids, counts = self._tokenizer.encode(arrays.as_list(pre_tokens))
+        return pa.table({"text": pre_tokens, "ids": arrays.pack(ids, arrays.offsets_of(counts))})
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

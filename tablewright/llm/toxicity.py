@@ -186,7 +186,7 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
     """The subwords that toxic texts hold more often than chance explains, by a G-test."""
 
     def tally(batches: Batches) -> Iterator[Columns]:
-        for docs in text_blocks(batches):
+        for docs in text_blocks(batches, 2 * _BLOCK_BYTES):
             bag, toxic = _Bag(docs["text"]), docs["toxic"].to_numpy(zero_copy_only=False)
             for grams in bag.grams():
                 texts, hashes, _ = bag.in_texts(*grams)
