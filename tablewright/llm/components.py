@@ -18,29 +18,27 @@ LINKS_IN_MEMORY = 1 << 20
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each linked ``node`` but the smallest of its component, that smallest as its ``root``.
 
-    ``links`` are ``(node, root)`` with ``root < node``. Each round merges what a task can see and
+    ``links`` are ``(node, root)`` with ``root < node``. Each pass merges what a task can see and
     then points every node at its root's root. These are the small-star and large-star steps of
-    Kiveris et al. (2014), so long chains take few rounds. Links are grouped only by their larger
+    Kiveris et al. (2014), so long chains take few passes. Links are grouped only by their larger
     end: the members of a huge component never meet in one task.
     """
     while True:
         together = links.repartition("node").sortWithinPartitions("node")
         links = scratch.materialize(map_batches(together, _merge_partition, LINKS))
-        if _are_stars(links):
+        parents = scratch.materialize(_unsettled(links))
+        if not parents.count():
             return links
-        parents = scratch.materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
-        links = links.join(parents.withColumnRenamed("node", "root"), "root", "left").select(
-            "node", F.coalesce("parent", "root").alias("root")
-        )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has any."""
-    ends = links.selectExpr("node", "1 AS roots", "0 AS is_root").union(
-        links.selectExpr("root", "0", "1")
-    )
-    roles = ends.groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("roles"))
-    return roles.where("roles > 1").count() == 0
+        jumped = links.join(parents.withColumnRenamed("node", "root"), "root", "left")
+        links = jumped.select("node", F.coalesce("parent", "root").alias("root"))
+
+
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have several roots, or have one and are one, with the least as ``parent``."""
+    ends = links.union(links.selectExpr("root", "NULL"))
+    roles = F.count("root") + F.max(F.isnull("root").cast("int"))
+    nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), roles.alias("roles"))
+    return nodes.where("roles > 1").drop("roles")
 
 
 def _merge_partition(batches: Batches) -> Iterator[Columns]:

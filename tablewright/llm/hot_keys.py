@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tablewright.session import shuffle_partitions
 
-_PARTS_PER_TASK = 4
+_PARTS_PER_TASK = 16
 _LEAST_ROWS_PER_SALT = 128
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Inner join with a stored ``summary`` that has one row per ``key`` and counts its ``n_rows``.
 
-    Keys with over a quarter of a task's fair share are salted in proportion to their counts. Only
-    they are broadcast, and there are fewer than four of them for each shuffle partition.
+    Keys with over a sixteenth of a task's fair share are salted in proportion to their counts. Only
+    they are broadcast, and there are fewer than sixteen of them for each shuffle partition.
     """
     parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     share = max((summary.agg(F.sum("n_rows")).first()[0] or 0) / parts, _LEAST_ROWS_PER_SALT)

@@ -20,7 +20,7 @@ from tablewright.llm.batches import Columns
 from tablewright.llm.components import connected_components
 from tablewright.llm.hot_keys import join_summary
 from tablewright.llm.shingles import prefix_lengths, shingle_sets
-from tablewright.llm.tiles import connect_groups, spanning_links
+from tablewright.llm.tiles import link_groups, spanning_links
 from tablewright.llm.words import texts_of
 from tablewright.scratch import Scratch, materialize
 
@@ -60,7 +60,7 @@ def jaccard_components(
             )
         )
         compare = partial(_link_sets, threshold=ratio, orders=orders)
-        similar = connect_groups(_candidates(classes, scratch), compare, chunk_shingles, scratch)
+        similar = link_groups(_candidates(classes, scratch), compare, chunk_shingles, scratch)
         copies = join_summary(
             linkable.select("class", F.col("doc_id").alias("node")),
             classes.where("n_rows > 1").select("class", F.col("node").alias("root"), "n_rows"),

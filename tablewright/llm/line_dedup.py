@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, simhash
 from tablewright.llm.batches import Batches, Columns, map_batches, text_blocks
+from tablewright.llm.components import connected_components
 from tablewright.llm.edit_distance import within_edits
 from tablewright.llm.hot_keys import join_summary
-from tablewright.llm.tiles import connect_groups, link_every_tile, spanning_links
+from tablewright.llm.tiles import link_every_tile, link_groups, spanning_links
 from tablewright.llm.words import bind, keyed_texts
 from tablewright.scratch import Scratch, materialize
 
@@ -64,7 +65,8 @@ def deduplicate_lines(
         groups = _near_fingerprints(lines, max_bits, chunk_fingerprints, scratch)
         members = scratch.materialize(_with_line_texts(groups, lines, texts))
         compare = partial(_link_lines, max_bits=max_bits, slack=slack)
-        roots = connect_groups(members, compare, chunk_characters, scratch)
+        links = link_groups(members, compare, chunk_characters, scratch)
+        roots = connected_components(links, scratch)
         removed = materialize(_later_occurrences(occurrences, lines, roots, scratch))
     return _without_lines(texts, removed)
 

@@ -36,10 +36,10 @@ def link_every_tile(
     return _compare_chunks(placed, chunks, chunks, compare)
 
 
-def connect_groups(
+def link_groups(
     members: DataFrame, compare: Comparison, chunk_weight: int, scratch: Scratch
 ) -> DataFrame:
-    """The connected components, as ``(node, root)``, of all links within the stored groups.
+    """Links that connect whatever all the links within the stored groups would.
 
     The chunks of a large group are first compared only within themselves and with a few common
     pivots, which joins a crowd of near copies in linear time. The members left outside the
@@ -47,7 +47,7 @@ def connect_groups(
     """
     large = _large_groups(members, chunk_weight, scratch)
     if large.isEmpty():
-        return connected_components(map_groups(members, ["group"], compare, LINKS), scratch)
+        return map_groups(members, ["group"], compare, LINKS)
     chunks = F.coalesce("chunks", F.lit(1))
     is_pivot = (_deal(chunks * _PIVOT_SHARE) == 0) | (F.col("node") == F.col("first"))
     every_chunk = F.sequence(F.lit(0), chunks - 1)
@@ -57,8 +57,7 @@ def connect_groups(
 
     crowded = members.join(large, "group", "left_semi").join(known, "node", "left")
     crowded = scratch.materialize(crowded.withColumn("root", F.coalesce("root", "node")))
-    further = _link_outsiders(crowded, compare, chunk_weight, scratch)
-    return connected_components(known.union(further), scratch)
+    return known.union(_link_outsiders(crowded, compare, chunk_weight, scratch))
 
 
 def _link_outsiders(
