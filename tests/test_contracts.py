@@ -25,7 +25,7 @@ from tablewright import (
 from tablewright.operators.constraints import count_violations, enforce
 from tablewright.operators.data_tests import run_column_tests
 from tablewright.operators.profiling import suggest_rules, suggested_contract, suggested_tests
-from tests.support import assert_rows, relation_names
+from tests.support import assert_rows, relation_names, session_settings, written_plans
 
 COLUMNS = "id int, color string"
 CONTRACT = Contract(
@@ -184,6 +184,17 @@ def test_a_quarantine_loses_no_row(spark, schema, frame):
     assert_rows(bad.read(), [(1, 1, "key"), (1, 2, "key"), (1, -3, "check"), (None, 1, "key")])
 
 
+def test_a_quarantine_shuffles_whole_rows_in_one_join(spark, schema):
+    good, bad = Table(spark, f"{schema}.good"), Table(spark, f"{schema}.bad")
+    rows = spark.range(9).selectExpr("id % 4 AS id", "id % 3 AS parent", "string(id) AS payload")
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, written_plans() as plans:
+        link = ForeignKey("parent", spark.range(2), "id")
+        write_with_quarantine(rows, good, bad, [link], PrimaryKey("id"))
+    [wide] = [plan.text for plan in plans if "payload" in plan.text and "Exchange" in plan.text]
+    assert wide.count("Join") == 1
+
+
 def test_suggestions_find_planted_rules_and_can_be_used(spark):
     lines = spark.range(2000).selectExpr(
         "id DIV 20 AS invoice",

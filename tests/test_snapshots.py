@@ -23,7 +23,7 @@ from tablewright import (
 )
 from tablewright.operators.snapshots import SnapshotRun, apply_changes, open_versions
 from tablewright.scratch import Scratch
-from tests.support import assert_rows, every_stop, relation_names, written_plans
+from tests.support import assert_rows, bag, every_stop, relation_names, written_plans
 
 T1, T2, T3 = datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1)
 COLUMNS = "id int, v string, updated_at timestamp_ntz"
@@ -140,10 +140,13 @@ def test_an_extract_takes_effect_once_wherever_it_is_stopped(spark, schema, fram
     strategy = Strategy.check("id")
     history = SnapshotTable(spark, f"{schema}.history", strategy, layout=layout)
     rows = frame("at timestamp_ntz, seq int, id int, v string", (T2, 1, 1, "b"), (T2, 2, None, "x"))
+    old, new = [(1, T1, None)], [(1, T1, T2), (1, T2, None), (None, T2, None)]
     for stopping in every_stop():
         history.replace(open_versions(frame("id int, v string", (1, "a")), strategy, T1))
         with stopping:
             history.apply_extracts(Feed(rows, "at"), ["seq"], keep_null_keys=True)
+        if layout.partition_by:
+            assert bag(spans(history)) in (bag(old), bag(new))
         history.apply_extracts(Feed(rows, "at"), ["seq"], keep_null_keys=True)
-        assert_rows(spans(history), [(1, T1, T2), (1, T2, None), (None, T2, None)])
+        assert_rows(spans(history), new)
         assert relation_names(spark, schema) == ["history"]
