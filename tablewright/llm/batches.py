@@ -20,6 +20,7 @@ from tablewright.scratch import new_folder, write_file
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 4096
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OUTPUT_BYTES = 1 << 20
 _OUTPUT_PIECES = 512
 
@@ -29,7 +30,18 @@ Columns = Sequence
 _shipped = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session ready to run this package's Python code on its executors.
+
+    Unless the session has a limit of its own, Arrow batches are limited to just under a block.
+    Larger ones would only be held twice over, outside the heap and in the worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BLOCK_BYTES * 15 // 16)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _shipped or not package.is_dir():
@@ -48,10 +60,12 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each partition. It yields tuples of columns in ``schema``'s order."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # With one allocator, Arrow and numpy reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         pending, size = [], 0
         for columns in function(batches):
             if len(columns[0]):
@@ -62,7 +76,7 @@ def map_batches(
                 pending, size = [], 0
         if pending:
             yield pa.concat_batches(pending)
-        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

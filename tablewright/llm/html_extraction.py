@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import Batches, Columns, map_batches, ship_library
+from tablewright.llm.batches import Batches, Columns, map_batches, prepare_workers
 from tablewright.llm.crf import ChainModel, fit_chain
 from tablewright.llm.dom_blocks import leaf_blocks
 from tablewright.llm.sampling import bounded_sample
@@ -50,7 +50,7 @@ def extract_main_text(
     empty text. Long pages are read whole. Nothing is shuffled, so repeated rows and null keys pass
     through, and an empty table gives an empty result.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def main_texts(htmls: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import TablewrightError
 from tablewright.llm import arrays
-from tablewright.llm.batches import ship_library
+from tablewright.llm.batches import prepare_workers
 from tablewright.llm.shard_tree import MAX_BLOCKS, ShardTree
 from tablewright.llm.words import spaced_words
 from tablewright.operators.rows import report_frame
@@ -127,7 +127,7 @@ class Mix:
         )
         taken = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
         blocks = F.transform(taken, lambda middle: F.floor(middle / self._block_words))
-        ship_library(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         return placed.withColumn("shards", _shards_of(self._tree, F.col("source_no"), blocks))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:

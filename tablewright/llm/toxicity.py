@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.batches import Batches, Columns, map_batches, ship_library, text_blocks
+from tablewright.llm.batches import Batches, Columns, map_batches, prepare_workers, text_blocks
 from tablewright.llm.optimize import descend
 from tablewright.llm.sampling import bounded_sample
 from tablewright.llm.words import texts_of
@@ -119,7 +119,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
