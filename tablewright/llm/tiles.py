@@ -8,6 +8,7 @@ most two chunks. A comparison returns a spanning forest of its tile's links, nev
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Columns, map_groups
-from tablewright.llm.components import LINKS, connected_components
+from tablewright.llm.components import LINKS
 from tablewright.scratch import Scratch
+from tablewright.session import shuffle_partitions
 
 # Pivots, which are copied to every chunk of their group, add about one part in so many to each.
 _PIVOT_SHARE = 16
+# To even out the tasks, a chunk may shrink to one part in so many of its greatest weight.
+_FINEST_CUT = 32
+# A table with three numbers for each large group is broadcast up to so many rows.
+_BROADCAST_GROUPS = 100_000
 
 Comparison = Callable[[pa.RecordBatch], Columns]
 
@@ -29,7 +35,7 @@ def link_every_tile(
 ) -> DataFrame:
     """The links that ``compare`` finds, with any two members of a group meeting in some tile."""
     large = _large_groups(members, chunk_weight, scratch)
-    if large.isEmpty():
+    if large is None:
         return map_groups(members.drop("weight"), ["group"], compare, LINKS)
     chunks = F.coalesce("chunks", F.lit(1))
     placed = members.join(large, "group", "left").withColumn("chunk", _deal(chunks))
@@ -41,29 +47,59 @@ def link_groups(
 ) -> DataFrame:
     """Links that connect whatever all the links within the stored groups would.
 
-    The chunks of a large group are first compared only within themselves and with a few common
-    pivots, which joins a crowd of near copies in linear time. The members left outside the
-    group's largest component are then compared with all others, so that no link is lost.
+    A group is large if it weighs more than ``chunk_weight`` or than one task's fair share. Its
+    chunks are first compared only within themselves and with a few common pivots, which joins a
+    crowd of near copies in linear time. The members left outside the group's largest component are
+    then compared with all others, so that no link is lost.
     """
+    total = members.agg(F.sum("weight")).first()[0] or 0
+    fair_share = total // shuffle_partitions(members.sparkSession)
+    chunk_weight = min(chunk_weight, max(fair_share, chunk_weight // _FINEST_CUT, 1))
     large = _large_groups(members, chunk_weight, scratch)
-    if large.isEmpty():
+    if large is None:
         return map_groups(members, ["group"], compare, LINKS)
     chunks = F.coalesce("chunks", F.lit(1))
     is_pivot = (_deal(chunks * _PIVOT_SHARE) == 0) | (F.col("node") == F.col("first"))
     every_chunk = F.sequence(F.lit(0), chunks - 1)
     own_chunks = F.when(is_pivot, every_chunk).otherwise(F.array(_deal(chunks)))
-    placed = members.join(large, "group", "left").withColumn("chunk", F.explode(own_chunks))
-    known = connected_components(map_groups(placed, ["group", "chunk"], compare, LINKS), scratch)
-
-    crowded = members.join(large, "group", "left_semi").join(known, "node", "left")
+    placed = (
+        members.join(large, "group", "left")
+        .withColumn("pivot", (chunks > 1) & is_pivot)
+        .withColumn("chunk", F.explode(own_chunks))
+    )
+    around = partial(_link_around_pivots, compare=compare)
+    known = scratch.materialize(
+        map_groups(placed, ["group", "chunk"], around, f"group long, {LINKS}")
+    )
+    crowded = members.join(large, "group", "left_semi").join(known, ["group", "node"], "left")
     crowded = scratch.materialize(crowded.withColumn("root", F.coalesce("root", "node")))
-    return known.union(_link_outsiders(crowded, compare, chunk_weight, scratch))
+    links = known.select(F.greatest("node", "root"), F.least("node", "root")).toDF("node", "root")
+    outer_links = _link_outsiders(crowded, compare, chunk_weight, scratch)
+    return links if outer_links is None else links.union(outer_links)
+
+
+def _link_around_pivots(tile: pa.RecordBatch, compare: Comparison) -> Columns:
+    """A chunk's group and links, with each component rooted at its smallest pivot, if it has one.
+
+    All chunks hold the same pivots, so they give a crowd the same root without conferring.
+    """
+    nodes, roots = compare(tile)
+    pivots = tile["node"].filter(tile["pivot"]).to_pylist()
+    if pivots:
+        root_of = dict(zip(nodes.tolist(), roots.tolist()))
+        leaders = {root_of.get(pivot, pivot): pivot for pivot in sorted(pivots, reverse=True)}
+        for root, leader in leaders.items():
+            nodes[nodes == leader], roots[roots == root] = root, leader
+    return tile["group"].slice(0, len(nodes)), nodes, roots
 
 
 def _link_outsiders(
     members: DataFrame, compare: Comparison, chunk_weight: int, scratch: Scratch
-) -> DataFrame:
-    """The links between known components, leaving out tiles within each group's largest."""
+) -> DataFrame | None:
+    """The links between known components, or None if each group is just one.
+
+    Tiles within a group's largest component are left out.
+    """
     parts = members.groupBy("group", "root").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("size")
     )
@@ -74,9 +110,12 @@ def _link_outsiders(
         _chunks(main["weight"], main["size"], chunk_weight).alias("inner"),
         outer.alias("outer"),
     )
+    layout = _stored_groups(layout.where(F.col("outer") > 0), scratch)
+    if layout is None:
+        return None
     inside, inner, outer = F.col("root") == F.col("main"), F.col("inner"), F.col("outer")
     placed = (
-        members.join(scratch.materialize(layout.where(outer > 0)), "group")
+        members.join(layout, "group")
         .withColumn("chunk", F.when(inside, outer + _deal(inner)).otherwise(_deal(outer)))
         .withColumn("node", F.col("root"))
     )
@@ -95,12 +134,20 @@ def _compare_chunks(
     return map_groups(tiles, ["group", "low", "high"], compare, LINKS)
 
 
-def _large_groups(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame:
+def _large_groups(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame | None:
     sizes = members.groupBy("group").agg(
         _chunks(F.sum("weight"), F.count("*"), chunk_weight).alias("chunks"),
         F.min("node").alias("first"),
     )
-    return scratch.materialize(sizes.where("chunks > 1"))
+    return _stored_groups(sizes.where("chunks > 1"), scratch)
+
+
+def _stored_groups(groups: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The rows, to be broadcast if they are counted to be few; None if there are none."""
+    stored = scratch.materialize(groups)
+    if not (count := stored.count()):
+        return None
+    return F.broadcast(stored) if count <= _BROADCAST_GROUPS else stored
 
 
 def _chunks(weight: Column, size: Column, chunk_weight: int) -> Column:
