@@ -12,11 +12,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.scratch import new_folder, write_file
+from tablewright.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 4096
@@ -82,14 +84,24 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    turn: Column | None = None,
 ) -> DataFrame:
     """Apply ``function`` to the rows of each value of the non-null integer ``keys``.
 
     The caller bounds the size of a group. Many groups travel to Python in one batch, so a tiny
-    group costs microseconds and not a round trip.
+    group costs microseconds and not a round trip. If ``turn`` numbers the groups that share their
+    first key, they go to the tasks in turn, where a hash would give one task several of them.
     """
-    together = rows.repartition(*keys).sortWithinPartitions(*keys)
+    if turn is None:
+        dealt = rows.repartition(*keys)
+    else:
+        tasks = shuffle_partitions(rows.sparkSession)
+        dealt = rows.repartitionById(tasks, F.pmod(F.hash(keys[0]) + turn, tasks).cast("int"))
+    together = dealt.sortWithinPartitions(*keys)
     return map_batches(together, lambda batches: map(function, _groups(batches, keys)), schema)
 
 

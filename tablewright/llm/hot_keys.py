@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.session import shuffle_partitions
 
 _PARTS_PER_TASK = 16
-_LEAST_ROWS_PER_SALT = 128
+_LEAST_ROWS_PER_SALT = 16
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:

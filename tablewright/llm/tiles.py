@@ -69,7 +69,7 @@ def link_groups(
     )
     around = partial(_link_around_pivots, compare=compare)
     known = scratch.materialize(
-        map_groups(placed, ["group", "chunk"], around, f"group long, {LINKS}")
+        map_groups(placed, ["group", "chunk"], around, f"group long, {LINKS}", F.col("chunk"))
     )
     crowded = members.join(large, "group", "left_semi").join(known, ["group", "node"], "left")
     crowded = scratch.materialize(crowded.withColumn("root", F.coalesce("root", "node")))
@@ -131,7 +131,9 @@ def _compare_chunks(
     tiles = copies.where((F.col("partner") != F.col("chunk")) | (chunks == 1)).withColumns(
         {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
     )
-    return map_groups(tiles, ["group", "low", "high"], compare, LINKS)
+    low, high = F.col("low"), F.col("high")
+    earlier_tiles = F.shiftright(low * (2 * chunks - low - 1), 1) + high - low - 1
+    return map_groups(tiles, ["group", "low", "high"], compare, LINKS, earlier_tiles)
 
 
 def _large_groups(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame | None:
