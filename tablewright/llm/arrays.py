@@ -63,7 +63,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """As ``np.unique``, which is many times slower on large integer arrays."""
     values = np.sort(values)
-    return values[run_starts(values)]
+    return values.compress(run_starts(values))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
 _LANDMARK = 12
 _SHORT = 48
 
@@ -13,23 +11,37 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     left, right = _differing_middles(left, right)
     if max(len(left), len(right)) <= limit:
         return True
-    if abs(len(left) - len(right)) > limit or _spoilt_pieces(left, right, limit) > limit:
+    if abs(len(left) - len(right)) > limit or _too_many_spoilt(left, right, limit):
         return False
     return _aligned_edits(left, right) <= limit or edit_distance(left, right) <= limit
 
 
 def _differing_middles(left: str, right: str) -> tuple[str, str]:
-    for _ in range(2):
-        same = len(commonprefix([left, right]))
-        left, right = left[same:][::-1], right[same:][::-1]
-    return left, right
+    """Both strings without their common beginning and end, found by comparing them as integers."""
+    size = min(len(left), len(right))
+    same = size - _length_to_last_difference(left[:size], right[:size], "big")
+    left, right, size = left[same:], right[same:], size - same
+    if not size:
+        return left, right
+    same = size - _length_to_last_difference(left[-size:], right[-size:], "little")
+    return left[: len(left) - same], right[: len(right) - same]
+
+
+def _length_to_last_difference(left: str, right: str, order: str) -> int:
+    """In characters, from the beginning if the byte ``order`` is little and else from the end."""
+    own = int.from_bytes(left.encode("utf-32-le"), order)
+    return ((own ^ int.from_bytes(right.encode("utf-32-le"), order)).bit_length() + 31) // 32
 
 
-def _spoilt_pieces(left: str, right: str, limit: int) -> int:
-    """A lower bound: each piece of ``left`` that ``right`` lacks takes an edit of its own."""
+def _too_many_spoilt(left: str, right: str, limit: int) -> bool:
+    """Whether over ``limit`` pieces of ``left`` take an edit, as ``right`` lacks them nearby."""
     size = min(max(2 * len(left) // (3 * limit + 3), 1), _LANDMARK)
-    present = {right[at : at + size] for at in range(len(right))}
-    return sum(left[at : at + size] not in present for at in range(0, len(left) - size + 1, size))
+    needed = len(left) // size - limit
+    for at in range(0, len(left) - size + 1, size):
+        if needed <= 0:
+            break
+        needed -= right.find(left[at : at + size], max(at - limit, 0), at + size + limit) >= 0
+    return needed > 0
 
 
 def _aligned_edits(left: str, right: str) -> int:
