@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if not parents.count():
             return links
         jumped = links.join(parents.withColumnRenamed("node", "root"), "root", "left")
-        links = jumped.select("node", F.coalesce("parent", "root").alias("root"))
+        # Every task that saw two roots of one component has linked them.
+        links = jumped.select("node", F.coalesce("parent", "root").alias("root")).distinct()
 
 
 def _unsettled(links: DataFrame) -> DataFrame:
