@@ -16,13 +16,14 @@ from tablewright.llm import arrays, simhash
 from tablewright.llm.batches import Batches, Columns, map_batches, text_blocks
 from tablewright.llm.components import connected_components
 from tablewright.llm.edit_distance import within_edits
+from tablewright.llm.edit_join import link_similar_lines
 from tablewright.llm.hot_keys import join_summary
 from tablewright.llm.tiles import link_every_tile, link_groups, spanning_links
 from tablewright.llm.words import bind, keyed_texts
 from tablewright.scratch import Scratch, materialize
 
 _PLACE = ("doc_id", "text_key", "line_no")
-_OCCURRENCES = "doc_id long, text_key long, line_no int, node long, fingerprint long"
+_OCCURRENCES = "doc_id long, text_key long, line_no int, node long, length int, fingerprint long"
 # Fingerprinting makes many passes over a block, which should therefore fit the processor's cache.
 _FINGERPRINT_BYTES = 1 << 17
 # In a chunk, a line counts as its characters and so many more.
@@ -33,17 +34,21 @@ _BUCKETS_PER_CHUNK = 8
 
 def deduplicate_lines(
     docs: DataFrame,
-    max_bits: int = 5,
+    max_bits: int | None = None,
     min_similarity: float = 0.9,
     chunk_fingerprints: int = 1 << 18,
     chunk_characters: int = 1 << 21,
+    chunk_index: int = 1 << 24,
 ) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and line, of each group of similar lines.
 
-    Lines are compared after :func:`simhash.normalise`. Two are linked if their SimHashes differ in
-    at most ``max_bits`` and one minus their edit distance over the longer length reaches
-    ``min_similarity``. A group is a connected component of these links. The two chunk sizes bound
-    the load of a task and do not affect the result.
+    Lines are compared after :func:`simhash.normalise`. Two are linked if one minus their edit
+    distance over the longer length reaches ``min_similarity``. A group is a connected component of
+    these links. No link is missed, at a cost of which a part grows with the square of the corpus.
+    The chunk sizes bound the load of a task and do not affect that result.
+
+    Given ``max_bits``, only lines whose SimHashes differ in at most so many bits are sure to be
+    compared. That search grows more slowly, but misses most edits of short lines.
 
     Returns one row per input row: ``doc_id``, the ``text`` left, ``n_lines`` and ``n_removed``.
     Lines that normalise to nothing always stay. A null text stays null and has no lines. A null
@@ -51,42 +56,57 @@ def deduplicate_lines(
     texts under one id are ordered by their hash. Long lines are compared whole, and an empty table
     gives an empty result.
     """
-    if not 0 <= max_bits < 32 or not 0 <= min_similarity <= 1:
+    if not 0 <= (max_bits or 0) < 32 or not 0 <= min_similarity <= 1:
         raise ValueError("max_bits must be within [0, 32) and min_similarity within [0, 1]")
     texts = keyed_texts(docs)
     slack = 1 - Fraction(min_similarity).limit_denominator(1_000_000)
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.materialize(map_batches(texts, _fingerprint_lines, _OCCURRENCES))
+        locate = partial(_locate_lines, fingerprint=max_bits is not None)
+        occurrences = scratch.materialize(map_batches(texts, locate, _OCCURRENCES))
         lines = scratch.materialize(
-            occurrences.groupBy("node", "fingerprint").agg(
+            occurrences.groupBy("node", "length", "fingerprint").agg(
                 F.count("*").alias("n_rows"), F.min(F.struct(*_PLACE)).alias("place")
             )
         )
-        groups = _near_fingerprints(lines, max_bits, chunk_fingerprints, scratch)
-        members = scratch.materialize(_with_line_texts(groups, lines, texts))
-        compare = partial(_link_lines, max_bits=max_bits, slack=slack)
-        links = link_groups(members, compare, chunk_characters, scratch)
+        if max_bits is None:
+            spelt = map_batches(texts, _spell_lines, "node long, length int, line string")
+            distinct = scratch.materialize(spelt.distinct())
+            links = link_similar_lines(distinct, slack, chunk_index, scratch)
+        else:
+            groups = _near_fingerprints(lines, max_bits, chunk_fingerprints, scratch)
+            members = scratch.materialize(_with_line_texts(groups, lines, texts))
+            compare = partial(_link_lines, slack=slack)
+            links = link_groups(members, compare, chunk_characters, scratch)
         roots = connected_components(links, scratch)
         removed = materialize(_later_occurrences(occurrences, lines, roots, scratch))
     return _without_lines(texts, removed)
 
 
-def _fingerprint_lines(batches: Batches) -> Iterator[Columns]:
+def _locate_lines(batches: Batches, fingerprint: bool) -> Iterator[Columns]:
     for docs in text_blocks(batches, _FINGERPRINT_BYTES):
         lists = pc.split_pattern(docs["text"].fill_null(""), "\n")
         counts = lists.value_lengths().to_numpy()
         lines = simhash.normalise(lists.flatten())
         filled = pc.binary_length(lines).to_numpy() > 0
         lines, owners = lines.filter(filled), arrays.owners_of(counts)[filled]
+        prints = simhash.fingerprints(lines) if fingerprint else np.zeros(len(lines), np.uint64)
         yield (
             docs["doc_id"].take(owners),
             docs["text_key"].take(owners),
             arrays.ranges(0, counts)[filled].astype(np.int32),
             arrays.hash_strings(lines).view(np.int64),
-            simhash.fingerprints(lines).view(np.int64),
+            pc.utf8_length(lines),
+            prints.view(np.int64),
         )
 
 
+def _spell_lines(batches: Batches) -> Iterator[Columns]:
+    for docs in text_blocks(batches):
+        lines = simhash.normalise(pc.split_pattern(docs["text"].fill_null(""), "\n").flatten())
+        lines = lines.filter(pc.binary_length(lines).to_numpy() > 0)
+        yield arrays.hash_strings(lines).view(np.int64), pc.utf8_length(lines), lines
+
+
 def _near_fingerprints(lines: DataFrame, max_bits: int, chunk: int, scratch: Scratch) -> DataFrame:
     """``(group, node)`` such that distinct lines with near fingerprints share some group.
 
@@ -124,30 +144,29 @@ def _with_line_texts(groups: DataFrame, lines: DataFrame, texts: DataFrame) -> D
     """Fetch each candidate's line from the document in which it first occurs."""
     wanted = (
         lines.join(groups, "node", "left_semi")
-        .select("node", "fingerprint", "place.*")
+        .select("node", "place.*")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("node", "fingerprint", "line_no")).alias("wanted"))
+        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
     picked = bind(
         F.split("text", "\n"),
         lambda own: F.transform("wanted", lambda at: at.withField("line", own[at["line_no"]])),
     )
     raw = _join_documents(texts, wanted, "inner").select(F.inline(picked))
-    found = map_batches(raw, _normalise_lines, "node long, fingerprint long, line string")
+    found = map_batches(raw, _normalise_lines, "node long, line string")
     members = groups.join(found.dropDuplicates(["node"]), "node")
     return members.withColumn("weight", F.length("line").cast("long") + _LINE_WEIGHT)
 
 
 def _normalise_lines(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        yield batch["node"], batch["fingerprint"], simhash.normalise(batch["line"])
+        yield batch["node"], simhash.normalise(batch["line"])
 
 
-def _link_lines(tile: pa.RecordBatch, max_bits: int, slack: Fraction) -> Columns:
-    prints, lines = tile["fingerprint"].to_numpy().view(np.uint64), arrays.as_list(tile["line"])
+def _link_lines(tile: pa.RecordBatch, slack: Fraction) -> Columns:
+    lines = arrays.as_list(tile["line"])
 
     def linked(row: int, others: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        others = others[np.bitwise_count(prints[others] ^ prints[row]) <= max_bits]
         found = []
         while len(others):
             other, others = others[0], others[1:]

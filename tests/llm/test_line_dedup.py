@@ -27,11 +27,10 @@ def normalised(line):
 def deduplicated(rows):
     split = {row: [] if row[1] is None else row[1].split("\n") for row in rows}
     lines = sorted({normalised(line) for own in split.values() for line in own} - {""})
-    prints = dict(zip(lines, simhash.fingerprints(pa.array(lines)).tolist()))
     links = [
         (left, right)
         for left, right in combinations(lines, 2)
-        if (prints[left] ^ prints[right]).bit_count() <= 5
+        if 10 * abs(len(left) - len(right)) <= max(len(left), len(right))
         and 10 * edit_distance(left, right) <= max(len(left), len(right))
     ]
     assert len(links) > 50
@@ -58,6 +57,34 @@ def test_the_first_line_of_each_group_stays(frame, chunks):
     assert_rows(deduplicate_lines(with_clashes(frame(DOCS, *rows)), **chunks), deduplicated(rows))
 
 
+def mistyped(line, choice, edits):
+    """The line with typing errors that are made up for the test."""
+    for _ in range(edits):
+        at = choice.randrange(len(line))
+        typed, lost = choice.choice([("é", 0), ("q", 1), ("", 1)])
+        line = line[:at] + typed + line[at + lost :]
+    return line
+
+
+@pytest.mark.parametrize("chunks", [{}, {"chunk_index": 300}])
+def test_edit_similarity_alone_decides_at_every_length(frame, chunks):
+    choice, lines = random.Random(5), []
+    for seed, size in enumerate([9, 10, 19, 20, 31, 40, 80, 86, 198, 300] * 8):
+        line = prose(seed, 99)[:size]
+        spread = "".join("語" if at % 10 == 9 else own for at, own in enumerate(line))
+        typed = [mistyped(line, choice, edits) for edits in (1, size // 10, size // 10 + 1)]
+        lines += [line, spread, edited(line, seed, 1), line[size // 10 :], *typed]
+    rows = list(enumerate(lines))
+    assert_rows(deduplicate_lines(frame(DOCS, *rows), **chunks), deduplicated(rows))
+
+
+def test_fingerprints_find_a_small_edit_of_a_long_line(frame):
+    line, other = prose(1, 400), prose(2, 400)
+    docs = frame(DOCS, (1, line), (2, f"{line}s\n{other}"))
+    result = deduplicate_lines(docs, max_bits=5, chunk_fingerprints=1, chunk_characters=4000)
+    assert_rows(result, [(1, line, 1, 0), (2, other, 2, 1)])
+
+
 def test_an_empty_table_has_no_lines(frame):
     assert deduplicate_lines(frame(DOCS)).count() == 0
 
