@@ -1,8 +1,8 @@
 """Propose a contract and data tests for a table from its own, possibly dirty, rows.
 
 One shuffle counts every value of every column. All proposals about single columns are read off
-those counts, so they are exact, and only a few numbers per column, and the values of columns of
-codes, leave the cluster.
+those counts, so they are exact, and only a few numbers per column, and the accepted values of
+columns of codes, leave the cluster.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -24,7 +24,7 @@ from tablewright.operators.contracts import Contract, ContractColumn
 from tablewright.operators.data_tests import KINDS, ColumnTest, Thresholds
 from tablewright.operators.rows import report_frame, union_all
 from tablewright.operators.sketches import screen_uniqueness
-from tablewright.scratch import Scratch
+from tablewright.scratch import Scratch, materialize
 
 # Measures and times are often distinct by accident, so only these families are tried as keys.
 _KEY_FAMILIES = ("integer", "text", "date")
@@ -34,6 +34,19 @@ _NUMBER_FAMILIES = ("integer", "decimal", "float")
 _PARENT_COVERAGE = 0.25
 
 
+@dataclass(frozen=True)
+class RareValues:
+    """A column's rare values as ``rows`` of ``value`` and count ``n``. Iterating fetches them."""
+
+    rows: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return (row.value for row in self.rows.orderBy("value").toLocalIterator())
+
+    def __len__(self) -> int:
+        return self.rows.count()
+
+
 @dataclass(frozen=True)
 class Suggestion:
     """A rule that nearly all rows keep.
@@ -51,7 +64,7 @@ class Suggestion:
     columns: Sequence[str]
     n_checked: int
     n_violations: int
-    detail: Sequence[str] = ()
+    detail: Sequence[str] | RareValues = ()
 
 
 def suggest_rules(
@@ -59,9 +72,10 @@ def suggest_rules(
 ) -> list[Suggestion]:
     """The rules that at most the share ``tolerance`` of the rows break.
 
-    ``parents`` are the tables, by name, that the rows might refer to. Text counts as
-    codes if, on average, each value has at least as many rows as there are values. A code is
-    accepted unless it has under ``tolerance`` squared of the rows that a typical row's code has.
+    ``parents`` are the tables, by name, that the rows might refer to. Text counts as codes if its
+    frequent values cover all but ``tolerance`` of its rows. A value is rare if it occurs only once,
+    or if it has under ``tolerance`` squared of the rows that a typical row's value has and the more
+    frequent ones cover enough without it.
     """
     with Scratch(rows.sparkSession) as scratch:
         counts, n_rows = scratch.materialize(_value_counts(rows)), rows.count()
@@ -78,15 +92,25 @@ def suggest_rules(
 
 
 def suggestion_report(spark: SparkSession, suggestions: Sequence[Suggestion]) -> DataFrame:
-    """The suggestions as rows. One that holds already can be enforced; the others should warn."""
-    return report_frame(
+    """The suggestions as rows. One that holds already can be enforced; the others should warn.
+
+    Each rare value has a row of its own, with the rows that hold it as ``n_violations``.
+    """
+    rules = report_frame(
         spark,
         [
             (s.kind, ",".join(s.columns), ",".join(s.detail), s.n_checked, s.n_violations)
             for s in suggestions
+            if not isinstance(s.detail, RareValues)
         ],
         "rule string, column_names string, detail string, n_checked bigint, n_violations bigint",
-    ).selectExpr(
+    )
+    rare = (
+        s.detail.rows.select(F.lit(s.kind), F.lit(s.columns[0]), "value", F.lit(s.n_checked), "n")
+        for s in suggestions
+        if isinstance(s.detail, RareValues)
+    )
+    return union_all([rules, *(values.toDF(*rules.columns) for values in rare)]).selectExpr(
         "*",
         "1 - n_violations / n_checked AS confidence",
         "IF(n_violations = 0, 'enforce', 'warn') AS advice",
@@ -170,18 +194,43 @@ def _code_lists(
     counts: DataFrame, profiles: Sequence[Row], tolerance: float
 ) -> Iterator[Suggestion]:
     """All values of each column of codes, as accepted or rare. Days are no closed list."""
-    texts = (p for p in profiles if p.family == "text" and 2 * p.n_dates < p.n_values)
-    codes = {p.name: {} for p in texts if p.n_distinct**2 <= p.n_values}
-    for row in counts.where(F.col("name").isin(list(codes)) & F.isnotnull("value")).collect():
-        codes[row.name][row.value] = row.n
-    for name, rows_of in codes.items():
-        n_values = sum(rows_of.values())
-        typical = sum(n * n for n in rows_of.values()) / n_values
-        rare = {value for value, n in rows_of.items() if n < tolerance**2 * typical}
-        n_rare = sum(map(rows_of.get, rare))
-        for kind, values in (("accepted_values", rows_of.keys() - rare), ("rare_values", rare)):
-            if values:
-                yield Suggestion(kind, (name,), n_values, n_rare, sorted(values))
+    texts = [p.name for p in profiles if p.family == "text" and 2 * p.n_dates < p.n_values]
+    values = counts.where(F.col("name").isin(texts) & F.isnotnull("value"))
+    columns = sorted(_code_columns(values, tolerance).collect(), key=lambda c: texts.index(c.name))
+    if not columns:
+        return
+    least = F.create_map(*(F.lit(part) for c in columns for part in (c.name, c.least)))
+    is_frequent = F.col("n") >= F.try_element_at(least, "name")
+    accepted = {column.name: [] for column in columns}
+    for name, value in values.where(is_frequent).select("name", "value").collect():
+        accepted[name].append(value)
+    rare = materialize(values.where(~is_frequent))
+    for name, n_values, n_rare, _ in columns:
+        yield Suggestion("accepted_values", (name,), n_values, n_rare, sorted(accepted[name]))
+        if n_rare:
+            own = RareValues(rare.where(F.col("name") == name).select("value", "n"))
+            yield Suggestion("rare_values", (name,), n_values, n_rare, own)
+
+
+def _code_columns(values: DataFrame, tolerance: float) -> DataFrame:
+    """The columns that their frequent values cover, with the ``least`` rows of such a value."""
+    column, n = Window.partitionBy("name"), F.col("n")
+    levels = values.groupBy("name", "n").agg(F.sum("n").alias("n_rows"))
+    levels = levels.withColumns(
+        {
+            "n_values": F.sum("n_rows").over(column),
+            "n_rare": F.sum("n_rows").over(column.orderBy("n")) - F.col("n_rows"),
+            "squares": F.sum(n.cast("double") * F.col("n_rows")).over(column),
+        }
+    )
+    allowed, typical = tolerance * F.col("n_values"), F.col("squares") / F.col("n_values")
+    is_needed = F.col("n_rare") + F.col("n_rows") > allowed
+    return (
+        levels.where((n > 1) & ((n >= tolerance**2 * typical) | is_needed))
+        .groupBy("name", "n_values")
+        .agg(F.min("n_rare").alias("n_rare"), F.min("n").alias("least"))
+        .where(F.col("n_rare") <= allowed)
+    )
 
 
 def _could_identify(profile: Row, tolerance: float) -> bool:

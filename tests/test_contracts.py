@@ -24,7 +24,12 @@ from tablewright import (
 )
 from tablewright.operators.constraints import count_violations, enforce
 from tablewright.operators.data_tests import run_column_tests
-from tablewright.operators.profiling import suggest_rules, suggested_contract, suggested_tests
+from tablewright.operators.profiling import (
+    suggest_rules,
+    suggested_contract,
+    suggested_tests,
+    suggestion_report,
+)
 from tests.support import assert_rows, relation_names, session_settings, written_plans
 
 COLUMNS = "id int, color string"
@@ -174,6 +179,24 @@ def test_every_code_is_listed_however_many_or_rare(spark):
     assert (listed.kind, len(listed.detail), listed.n_violations) == ("accepted_values", 14, 0)
 
 
+@pytest.mark.parametrize("size", [1000, 40_000])
+def test_codes_are_listed_at_any_size_and_with_any_number_of_typos(spark, size):
+    # The typos are made up for the test.
+    rows = spark.range(size).selectExpr(
+        "IF(id % 20 = 0, 'typo' || id, 'state' || id % 5) AS state",
+        "'shade' || id % 250 AS shade",
+        "IF(id % 5 = 0, 'minor' || id % 250, 'major') AS skewed",
+        "'note' || id AS note",
+    )
+    suggestions = suggest_rules(rows)
+    accepted = (s for s in suggestions if s.kind == "accepted_values")
+    listed = {s.columns[0]: (len(s.detail), s.n_violations) for s in accepted}
+    assert listed == {"state": (5, size // 20), "shade": (250, 0), "skewed": (51, 0)}
+    rare = suggestion_report(spark, suggestions).where("rule = 'rare_values'")
+    expected = [("state", f"typo{number}", size, 1) for number in range(0, size, 20)]
+    assert_rows(rare.select("column_names", "detail", "n_checked", "n_violations"), expected)
+
+
 def test_a_quarantine_loses_no_row(spark, schema, frame):
     good, bad = Table(spark, f"{schema}.good"), Table(spark, f"{schema}.bad")
     rows = frame("id int, version int", (1, 1), (1, 2), (1, 2), (1, -3), (None, 1), (2, None))
