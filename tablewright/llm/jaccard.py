@@ -7,12 +7,14 @@ verified only if it also passes the length filter and the prefix filter of every
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
@@ -20,12 +22,31 @@ from tablewright.llm.batches import Columns
 from tablewright.llm.components import connected_components
 from tablewright.llm.hot_keys import join_summary
 from tablewright.llm.shingles import prefix_lengths, shingle_sets
-from tablewright.llm.tiles import link_groups, spanning_links
+from tablewright.llm.tiles import link_groups, map_pairs, partners_of, spanning_links
 from tablewright.llm.words import texts_of
 from tablewright.scratch import Scratch, materialize
 
 # In a chunk, a document counts as its shingles and so many more.
 _DOCUMENT_WEIGHT = 256
+_PAIRS = (
+    "doc_id long, other_id long, class_id long, other_class_id long, "
+    "n_rows long, other_n_rows long, similarity double"
+)
+
+
+class JaccardLinks(NamedTuple):
+    """All links of a corpus. Rows that are equally similar to every other one form a *class*.
+
+    Attributes:
+        documents: For each input row ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the
+            number of other rows that it links with. A row without links may have a null class.
+        pairs: Each two linked classes once: their smallest ids as ``doc_id <= other_id``, their
+            ``class_id`` and ``other_class_id``, their sizes ``n_rows`` and ``other_n_rows``, and
+            their ``similarity``.
+    """
+
+    documents: DataFrame
+    pairs: DataFrame
 
 
 def jaccard_components(
@@ -46,19 +67,10 @@ def jaccard_components(
     with nothing and has a null component. Rows that repeat an id are one node with the links of
     all their texts. Long texts are used whole, and an empty table gives an empty result.
     """
-    if width < 1 or orders < 1 or not 0 < threshold <= 1:
-        raise ValueError("width and orders must be positive, and the threshold within (0, 1]")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    ratio = _checked_ratio(width, threshold, orders)
     with Scratch(docs.sparkSession) as scratch:
-        sets = scratch.materialize(_with_class(shingle_sets(texts_of(docs), width, ratio), ratio))
+        sets, classes = _sets_and_classes(docs, width, ratio, scratch)
         linkable = sets.where(F.col("class").isNotNull())
-        classes = scratch.materialize(
-            linkable.groupBy("class").agg(
-                F.min("doc_id").alias("node"),
-                F.count("*").alias("n_rows"),
-                *[F.first(name).alias(name) for name in ("n_shingles", "shared", "prefix")],
-            )
-        )
         compare = partial(_link_sets, threshold=ratio, orders=orders)
         similar = link_groups(_candidates(classes, scratch), compare, chunk_shingles, scratch)
         copies = join_summary(
@@ -75,6 +87,36 @@ def jaccard_components(
         )
 
 
+def jaccard_links(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    chunk_shingles: int = 1 << 19,
+) -> JaccardLinks:
+    """Every link behind :func:`jaccard_components`, and each document's number of them.
+
+    Each candidate pair of classes is verified once, so a crowd of different near copies costs, and
+    gives, quadratically many pairs. Rows that repeat an id are counted as separate documents. Null
+    ids and wordless texts link with nothing. A ``class_id`` is a 64-bit hash.
+    """
+    ratio = _checked_ratio(width, threshold, orders)
+    with Scratch(docs.sparkSession) as scratch:
+        sets, classes = _sets_and_classes(docs, width, ratio, scratch)
+        classes = classes.withColumn("class_id", F.xxhash64("class"))
+        members = _candidates(classes, scratch, "class_id", "n_rows")
+        groups = members.groupBy("node").agg(F.collect_set("group").alias("groups"))
+        members = scratch.materialize(members.join(groups, "node"))
+        compare = partial(_pair_sets, threshold=ratio, orders=orders)
+        pairs = materialize(map_pairs(members, compare, _PAIRS, chunk_shingles, scratch))
+        counts = scratch.materialize(_link_counts(classes, pairs, ratio))
+        rows = sets.select("doc_id", "n_shingles", "class")
+        counted = join_summary(rows.where(F.isnotnull("class")), counts, "class")
+        alone = rows.where(F.isnull("class")).withColumn("n_links", F.lit(0))
+        documents = counted.unionByName(alone, allowMissingColumns=True).drop("class")
+        return JaccardLinks(materialize(documents), pairs)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, of the smallest id in each of :func:`jaccard_components`.
 
@@ -94,19 +136,55 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return single.union(namesakes.dropDuplicates(["doc_id", "text"]))
 
 
+def _checked_ratio(width: int, threshold: float, orders: int) -> Fraction:
+    if width < 1 or orders < 1 or not 0 < threshold <= 1:
+        raise ValueError("width and orders must be positive, and the threshold within (0, 1]")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _sets_and_classes(
+    docs: DataFrame, width: int, ratio: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    sets = scratch.materialize(_with_class(shingle_sets(texts_of(docs), width, ratio), ratio))
+    linkable = sets.where(F.col("class").isNotNull())
+    classes = linkable.groupBy("class").agg(
+        F.min("doc_id").alias("node"),
+        F.count("*").alias("n_rows"),
+        *[F.first(name).alias(name) for name in ("n_shingles", "shared", "prefix")],
+    )
+    return sets, scratch.materialize(classes)
+
+
 def _with_class(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Give one ``class`` to copies, and none to documents that can link with nothing.
 
     Sets of one size with the same shared shingles are equally similar to every third set. If they
     also link with each other, one of them can stand for all.
     """
-    size, n_shared = F.col("n_shingles"), F.octet_length("shared") / 8
-    alike = n_shared * threshold.denominator >= (2 * size - n_shared) * threshold.numerator
+    size, n_shared, alike = F.col("n_shingles"), F.octet_length("shared") / 8, _alike(threshold)
     label = F.concat_ws(":", F.md5("shared"), size, F.when(~alike, F.col("doc_id")))
     return sets.withColumn("class", F.when((n_shared > 0) & F.col("doc_id").isNotNull(), label))
 
 
-def _candidates(classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _alike(threshold: Fraction) -> Column:
+    """Whether two sets of this size with just these shared shingles link with each other."""
+    size, n_shared = F.col("n_shingles"), F.octet_length("shared") / 8
+    return n_shared * threshold.denominator >= (2 * size - n_shared) * threshold.numerator
+
+
+def _link_counts(classes: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links of one row of each class: with the rest of it, and with its partners' rows."""
+    ends = pairs.selectExpr(
+        "stack(2, class_id, other_n_rows, other_class_id, n_rows) AS (class_id, n_partners)"
+    )
+    outside = ends.groupBy("class_id").agg(F.sum("n_partners").alias("n_outside"))
+    inside = F.when(_alike(threshold), F.col("n_rows") - 1).otherwise(0)
+    return classes.join(outside, "class_id", "left").select(
+        "class", "n_rows", "class_id", (inside + F.coalesce("n_outside", F.lit(0))).alias("n_links")
+    )
+
+
+def _candidates(classes: DataFrame, scratch: Scratch, *carried: str) -> DataFrame:
     """Groups in which any two sets with a common prefix token meet.
 
     A token's holders join the group of the smallest of them. Near copies share many tokens but few
@@ -119,11 +197,36 @@ def _candidates(classes: DataFrame, scratch: Scratch) -> DataFrame:
     anchors = scratch.materialize(anchors.where("n_rows > 1"))
     groups = join_summary(postings, anchors, "token").select("group", "node").distinct()
     weight = (F.octet_length("shared") / 8).cast("long") + _DOCUMENT_WEIGHT
-    sets = classes.select("node", weight.alias("weight"), "n_shingles", "shared")
+    sets = classes.select("node", weight.alias("weight"), "n_shingles", "shared", *carried)
     return scratch.materialize(groups.join(sets, "node"))
 
 
 def _link_sets(tile: pa.RecordBatch, threshold: Fraction, orders: int) -> Columns:
+    similar, nodes = _verifier(tile, threshold, orders), tile["node"].to_numpy()
+    return spanning_links(nodes, lambda row, others, labels: labels[similar(row, others)[0]])
+
+
+def _pair_sets(tile: pa.RecordBatch, threshold: Fraction, orders: int) -> Columns:
+    """A tile's similar pairs. Sets that share several groups are compared only in the smallest."""
+    if len(tile) == 1:
+        return ([],)
+    tile = tile.sort_by([("node", "ascending"), ("class_id", "ascending")])
+    similar, groups = _verifier(tile, threshold, orders), tile["groups"].flatten().to_numpy()
+    owners = arrays.owners_of(tile["groups"].value_lengths().to_numpy())
+    smaller = groups < tile["group"][0].as_py()
+    met, found = _bit_rows(groups[smaller], owners[smaller], len(tile)), []
+    for row, others in partners_of(tile):
+        others, similarity = similar(row, others[~(met[others] & met[row]).any(axis=1)])
+        found.append((others, np.full(len(others), row), similarity))
+    *ends, similarity = map(np.concatenate, zip(*found))
+    columns = (tile[name].take(end) for name in ("node", "class_id", "n_rows") for end in ends)
+    return *columns, similarity
+
+
+def _verifier(
+    tile: pa.RecordBatch, threshold: Fraction, orders: int
+) -> Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from a row and others to those of them that it links with, and how similar."""
     sizes = tile["n_shingles"].to_numpy()
     shingles, offsets = arrays.unpack(tile["shared"], np.uint64)
     n_shared = np.diff(offsets)
@@ -139,16 +242,18 @@ def _link_sets(tile: pa.RecordBatch, threshold: Fraction, orders: int) -> Column
 
     def enough(overlap: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         union = sizes[row] + sizes[others] - overlap
-        return others[overlap * threshold.denominator >= union * threshold.numerator]
+        return overlap * threshold.denominator >= union * threshold.numerator
 
-    def linked(row: int, others: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        others = enough(np.minimum(n_shared[row], n_shared[others]), row, others)
+    def similar(row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        others = others[enough(np.minimum(n_shared[row], n_shared[others]), row, others)]
         for prefix in prefixes:
             others = others[(prefix[others] & prefix[row]).any(axis=1)]
         overlap = np.bitwise_count(whole[others] & whole[row]).sum(axis=1, dtype=np.int64)
-        return labels[enough(overlap, row, others)]
+        linked = enough(overlap, row, others)
+        others, overlap = others[linked], overlap[linked]
+        return others, overlap / (sizes[row] + sizes[others] - overlap)
 
-    return spanning_links(tile["node"].to_numpy(), linked)
+    return similar
 
 
 def _bit_rows(tokens: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:

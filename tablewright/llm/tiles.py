@@ -2,12 +2,13 @@
 
 Members are rows of ``group``, ``node`` and ``weight`` (all long), with whatever else the
 comparison needs. A group that weighs too much is cut into chunks, and a task sees a *tile* of at
-most two chunks. A comparison returns a spanning forest of its tile's links, never the pairs.
+most two chunks. A comparison returns a spanning forest of its tile's links, except in
+:func:`map_pairs`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -52,9 +53,7 @@ def link_groups(
     crowd of near copies in linear time. The members left outside the group's largest component are
     then compared with all others, so that no link is lost.
     """
-    total = members.agg(F.sum("weight")).first()[0] or 0
-    fair_share = total // shuffle_partitions(members.sparkSession)
-    chunk_weight = min(chunk_weight, max(fair_share, chunk_weight // _FINEST_CUT, 1))
+    chunk_weight = _fair_weight(members, chunk_weight)
     large = _large_groups(members, chunk_weight, scratch)
     if large is None:
         return map_groups(members, ["group"], compare, LINKS)
@@ -78,6 +77,35 @@ def link_groups(
     return links if outer_links is None else links.union(outer_links)
 
 
+def map_pairs(
+    members: DataFrame, compare: Comparison, schema: str, chunk_weight: int, scratch: Scratch
+) -> DataFrame:
+    """Apply ``compare`` to tiles whose :func:`partners_of` give each pair of a group just once."""
+    large = _large_groups(members, _fair_weight(members, chunk_weight), scratch)
+    chunks = F.lit(1) if large is None else F.coalesce("chunks", F.lit(1))
+    tiles = (
+        (members if large is None else members.join(large, "group", "left"))
+        .withColumn("chunk", _deal(chunks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+    )
+    earlier_tiles = F.expr("high * (high + 1) DIV 2 + low")
+    return map_groups(tiles, ["group", "low", "high"], compare, schema, earlier_tiles)
+
+
+def partners_of(tile: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a tile of :func:`map_pairs`, with the earlier rows that it meets here."""
+    chunks, alone = tile["chunk"].to_numpy(), tile["low"][0] == tile["high"][0]
+    for row in range(1, len(tile)):
+        yield row, np.flatnonzero((chunks[:row] != chunks[row]) | alone)
+
+
+def _fair_weight(members: DataFrame, chunk_weight: int) -> int:
+    total = members.agg(F.sum("weight")).first()[0] or 0
+    fair_share = total // shuffle_partitions(members.sparkSession)
+    return min(chunk_weight, max(fair_share, chunk_weight // _FINEST_CUT, 1))
+
+
 def _link_around_pivots(tile: pa.RecordBatch, compare: Comparison) -> Columns:
     """A chunk's group and links, with each component rooted at its smallest pivot, if it has one.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.components import LINKS, connected_components, merge_links
 from tablewright.llm.hot_keys import join_summary
-from tablewright.llm.jaccard import drop_near_duplicates, jaccard_components
+from tablewright.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from tablewright.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, ODD_ROWS, edited, prose, with_clashes
@@ -47,6 +49,36 @@ def test_components_equal_those_of_all_pairs(frame, width, threshold, options):
     assert_rows(result, brute_force.jaccard_components(rows, width, threshold))
 
 
+@pytest.mark.parametrize("options", [{}, {"chunk_shingles": 3000}])
+def test_links_and_their_counts_equal_those_of_all_pairs(frame, options):
+    rows = crowded_corpus()
+    rows += [(8000, edited(prose("crowd", 150), seed, 1)) for seed in ("one", "other")]
+    sets = []
+    for _, text in rows:
+        words = brute_force.spaced_words(brute_force.lowered(text))
+        sets.append(set(brute_force.windows(words, min(3, len(words)))) if words else set())
+    links = [
+        (one, other, similarity)
+        for (one, left), (other, right) in combinations(enumerate(sets), 2)
+        if None not in (rows[one][0], rows[other][0])
+        and (common := len(left & right))
+        and (similarity := common / (len(left) + len(right) - common)) >= 0.9
+    ]
+    counts = Counter(row for link in links for row in link[:2])
+    documents, pairs = jaccard_links(with_clashes(frame(DOCS, *rows)), 3, 0.9, **options)
+    expected = [(doc_id, len(sets[row]), counts[row]) for row, (doc_id, _) in enumerate(rows)]
+    assert_rows(documents.select("doc_id", "n_shingles", "n_links"), expected)
+
+    found = pairs.collect()
+    true = {(*sorted((rows[one][0], rows[other][0])), value) for one, other, value in links}
+    assert {(pair.doc_id, pair.other_id, pair.similarity) for pair in found} <= true
+    assert len({frozenset((p.class_id, p.other_class_id)) for p in found}) == len(found) > 100
+
+
+def test_an_empty_table_has_no_links(frame):
+    assert [rows.count() for rows in jaccard_links(frame(DOCS))] == [0, 0]
+
+
 def test_an_empty_table_has_no_components(frame):
     assert jaccard_components(frame(DOCS)).count() == 0
 
