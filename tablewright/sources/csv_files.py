@@ -20,7 +20,7 @@ def read_records(path: str, scratch: Scratch) -> DataFrame:
     A record's number is that of its first line, from 0. A blank line is a record too.
     """
     lines = _numbered_lines(path, scratch)
-    parts = scratch.materialize(_lines_of_long_records(lines))
+    parts = scratch.materialize(_lines_of_long_records(lines, scratch))
     whole = lines.join(parts, ["file", "line_no"], "left_anti").select("file", "line_no", "line")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = lines.join(parts, ["file", "line_no"]).groupBy("file", "record_no")
@@ -47,10 +47,11 @@ def _numbered_lines(path: str, scratch: Scratch) -> DataFrame:
     return numbered.selectExpr("file", "split", "serial + shift AS line_no", "line")
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+def _lines_of_long_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """For each line of a record of several lines, the number of the first as ``record_no``.
 
-    Only a few flags of the lines that open or close such a record are ever sorted per file.
+    Each split pairs its own lines that open and close such records. Only one row for each split is
+    sorted per file, to settle the records that cross from one into another.
     """
     resumed = F.concat(F.lit('"'), "line")
     # Lines that would leave an open field open play no part in where records end.
@@ -62,20 +63,43 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
         is_well_quoted(_without_return(resumed)).alias("closes"),
     )
     in_split = Window.partitionBy("file", "split").orderBy("line_no")
-    in_file = Window.partitionBy("file").orderBy("line_no")
-    ends_at_next = F.col("opens") & F.lead("closes").over(in_file)
-    candidates = (
+    breaks_chain = ~(F.col("opens") & F.col("next.closes"))
+    candidates = scratch.materialize(
         stops.withColumn("decides", F.lag("opens", default=True).over(in_split))
         .where("opens OR decides")
-        .withColumn("last", F.when(ends_at_next, F.lead("line_no").over(in_file)))
-        .withColumn("place", F.row_number().over(in_file))
+        .withColumn("next", F.lead(F.struct("line_no", "closes")).over(in_split))
+        .withColumn("place", F.row_number().over(in_split))
+        .withColumn("chain_start", F.max(F.when(breaks_chain, F.col("place"))).over(in_split))
     )
     # The line that ends one record cannot begin the next, so in a chain every other one counts.
-    chain_start = F.max(F.when(F.isnull("last"), F.col("place")).otherwise(0)).over(in_file)
     return (
-        candidates.withColumn("begins", (F.col("place") - chain_start) % 2 == 1)
-        .where("begins")
-        .selectExpr("file", "line_no AS record_no", "explode(sequence(line_no, last)) AS line_no")
+        candidates.join(_split_borders(candidates), ["file", "split"])
+        .withColumn("last", F.coalesce("next", "following"))
+        .where("opens AND last.closes AND (place - coalesce(chain_start, earlier_start)) % 2 = 1")
+        .selectExpr(
+            "file", "line_no AS record_no", "explode(sequence(line_no, last.line_no)) AS line_no"
+        )
+    )
+
+
+def _split_borders(candidates: DataFrame) -> DataFrame:
+    """Per split, the candidate ``following`` it, and the start of the chain that reaches into it.
+
+    That ``earlier_start`` is counted in the split's own places, so it is 0 or less.
+    """
+    splits = candidates.groupBy("file", "split").agg(
+        F.count("*").alias("size"),
+        F.min(F.struct("line_no", "closes")).alias("first"),
+        F.max("chain_start").alias("chain_start"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    earlier, before = in_file.rowsBetween(Window.unboundedPreceding, -1), F.col("before")
+    last_start = F.when(F.col("following.closes"), F.col("chain_start")).otherwise(F.col("size"))
+    earlier_start = F.coalesce(F.max(before + last_start).over(earlier), F.lit(0)) - before
+    return (
+        splits.withColumn("following", F.lead("first").over(in_file))
+        .withColumn("before", F.sum("size").over(in_file) - F.col("size"))
+        .select("file", "split", "following", earlier_start.alias("earlier_start"))
     )
 
 

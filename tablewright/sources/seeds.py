@@ -58,8 +58,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_files(records: DataFrame, file_key: Sequence[str], path: str) -> None:
-    """Lay a table of records out in a new folder, as one CSV file for each ``file_key``.
+    """Lay a table of records out in a new folder, with a folder of CSV files for each ``file_key``.
 
+    Each task writes a range of ``record_no``, in order and below the header, as a file of its own.
     A record with broken quoting could swallow the lines after it. It is written, as a missing
     header is, as a line that every reader of this module rejects and counts.
     """
@@ -67,20 +68,27 @@ def write_files(records: DataFrame, file_key: Sequence[str], path: str) -> None:
     line = F.when(csv_text.is_well_quoted(text), text).otherwise(_BROKEN_LINE)
     lines = records.where("record_no != 0").select(*names, "record_no", line.alias("line"))
     header_line = F.coalesce(csv_text.join_fields(F.col("header")), F.lit(_BROKEN_LINE))
-    header_lines = (
-        records.select(*names)
-        .distinct()
-        .join(_headers(records, file_key), list(file_key), "left")
-        .select(*names, header_line.alias("line"))
-    )
-    (
-        lines.unionByName(header_lines, allowMissingColumns=True)
-        .repartition(*names)
-        .sortWithinPartitions(*names, F.asc_nulls_first("record_no"))
-        .select(*names, "line")
-        .write.partitionBy(*file_key)
-        .text(path)
-    )
+    ranges = lines.repartitionByRange(*names, "record_no")
+    with Scratch(records.sparkSession) as scratch:
+        # The ranges come from a sample, so they are stored before each is given its headers.
+        lines = scratch.materialize(ranges.withColumn("_part", F.spark_partition_id()))
+        parts = scratch.materialize(lines.select(*names, "_part").distinct())
+        header_lines = (
+            records.select(*names)
+            .distinct()
+            .join(_headers(records, file_key), list(file_key), "left")
+            .select(F.struct(*names).alias("_file"), header_line.alias("line"))
+            .join(parts.select(F.struct(*names).alias("_file"), "_part"), "_file", "left")
+            .selectExpr("_file.*", "line", "coalesce(_part, 0) AS _part")
+        )
+        (
+            lines.unionByName(header_lines, allowMissingColumns=True)
+            .repartitionById((parts.agg(F.max("_part")).first()[0] or 0) + 1, "_part")
+            .sortWithinPartitions(*names, F.asc_nulls_first("record_no"))
+            .select(*names, "line")
+            .write.partitionBy(*file_key)
+            .text(path)
+        )
 
 
 def type_records(

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tablewright import Table, TablewrightError, load_seed
 from tablewright.scratch import Scratch
 from tablewright.sources.seeds import parse_files, read_csv, write_files
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, session_settings, written_plans
 
 TINY_SPLITS = {"spark.sql.files.openCostInBytes": "16"}
 
@@ -103,6 +103,29 @@ def test_every_record_is_loaded_or_rejected(frame, seed, tmp_path):
     assert_rows(seed.read(), zip([1, 2, None, None]))
 
 
+def test_a_file_is_written_in_ranges_that_each_have_the_header(spark, frame, seed, tmp_path):
+    records = [(7, 0, "n,note"), *((7, n, f'{n},"a\nb"') for n in range(1, 801)), (8, 0, "n")]
+    rows = frame("file int, record_no long, record_text string", *records)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_files(rows, ["file"], str(tmp_path / "out"))
+    texts = [path.read_text() for path in sorted(tmp_path.glob("out/file=7/part-*"))]
+    parts = [list(csv.reader(io.StringIO(text))) for text in texts]
+    assert all(part[0] == ["n", "note"] and len(part) < 200 for part in parts)
+    assert [int(n) for part in parts for n, _ in part[1:]] == list(range(1, 801))
+    assert [path.read_text() for path in tmp_path.glob("out/file=8/part-*")] == ['"n"\n']
+    load = load_seed(seed, str(tmp_path / "out"))
+    assert (load.loaded, load.rejected) == (800, 0)
+
+
+def test_line_breaks_are_settled_without_sorting_the_lines_of_a_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("note\n" + '"\n"\n' * 101)
+    with session_settings(spark, TINY_SPLITS), Scratch(spark) as scratch, written_plans() as plans:
+        parsed = parse_files(str(tmp_path), scratch).orderBy("record_no").collect()
+    assert [row.fields for row in parsed] == [["note"], *[["\n"]] * 101]
+    text = "".join(plan.text for plan in plans)
+    assert set(re.findall(r"windowspecdefinition\(file#\d+, (\w+)#", text)) == {"split"}
+
+
 def test_bulk_files_are_read_with_a_declared_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,note\n1,"a ""b"" \\"\n')
     assert_rows(read_csv(spark, str(tmp_path), "n int, note string"), [(1, 'a "b" \\')])
