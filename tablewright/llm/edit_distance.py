@@ -2,8 +2,93 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tablewright.llm import arrays
+
 _LANDMARK = 12
 _SHORT = 48
+# The diagonals that are followed together, and the characters that are compared at once.
+_DIAGONALS, _CELLS = 1 << 13, 1 << 20
+# Above this limit, cheap bounds save more than they cost.
+_WIDE = 1 << 11
+
+
+def pairs_within_edits(longer: pa.Array, shorter: pa.Array, limits: np.ndarray) -> np.ndarray:
+    """:func:`within_edits` for many pairs, none of which differs in length by over its limit."""
+    lengths = pc.utf8_length(longer).to_numpy().astype(np.int64)
+    limits, order = np.minimum(limits, lengths), np.argsort(lengths)
+    widths = limits[order] + 16
+    cuts = arrays.run_starts(np.cumsum(widths) // _DIAGONALS)
+    cuts |= arrays.run_starts(np.frexp(lengths[order])[1])
+    near = np.zeros(len(order), bool)
+    for some in np.split(order, np.flatnonzero(cuts))[1:]:
+        sides = longer.take(some), shorter.take(some)
+        if limits[some].max() > _WIDE:
+            near[some] = list(map(within_edits, *map(arrays.as_list, sides), limits[some].tolist()))
+        else:
+            near[some] = _banded_distances(*sides, limits[some]) <= limits[some]
+    return near
+
+
+def _banded_distances(longer: pa.Array, shorter: pa.Array, limits: np.ndarray) -> np.ndarray:
+    """Distances that are exact up to their limit, by the diagonal bands of Hyyrö (2003).
+
+    Each pair has a lane of one long integer, with a bit for each diagonal and one for the carry.
+    """
+    lengths, others = (pc.utf8_length(side).to_numpy() for side in (longer, shorter))
+    surplus, n_columns = lengths - others, max(int(others.max()), 1)
+    margins = (limits - surplus) // 2
+    lane = (max(int(limits.max()) + 2, n_columns.bit_length()) + 7) // 8 * 8
+    rows = _padded_codes(longer, lengths, margins, n_columns + lane - 1)
+    columns = _padded_codes(shorter, others, 0, n_columns)
+    bits = np.tile(np.arange(lane), (len(limits), 1))
+
+    def packed(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
+
+    def unpacked(value: int) -> np.ndarray:
+        data = np.frombuffer(value.to_bytes(bits.size // 8, "little"), np.uint8)
+        return np.unpackbits(data, bitorder="little").reshape(bits.shape).astype(np.int64)
+
+    band, edge, n_level = packed(bits < lane - 1), packed(bits == 0), 0
+    falls = packed(bits < margins[:, None])
+    rises = band ^ falls
+    for matches in _matches(rows, columns, lane):
+        matches |= falls
+        level = (((matches & rises) + rises ^ rises) | matches) & band
+        n_level += level & edge
+        grown, below = falls | band ^ (level | rises), level >> 1 & band
+        rises, falls = level & rises | band ^ (below | grown), below & grown
+    # The distance follows the outermost diagonal, and then the last column down to the corner.
+    descent = (unpacked(rises) - unpacked(falls)) * (bits < (margins + surplus)[:, None])
+    return margins + n_columns + (descent - (unpacked(n_level) << bits)).sum(axis=1)
+
+
+def _matches(rows: np.ndarray, columns: np.ndarray, lane: int) -> Iterator[int]:
+    """For each column, the bits of the diagonals on which it meets an equal character."""
+    windows = sliding_window_view(rows, lane, axis=1).transpose(1, 0, 2)
+    step = _CELLS // (len(rows) * lane) + 1
+    for at in range(0, len(windows), step):
+        equal = np.equal(windows[at : at + step], columns.T[at : at + step, :, None], order="C")
+        for column in np.packbits(equal.reshape(len(equal), -1), axis=1, bitorder="little"):
+            yield int.from_bytes(column.tobytes(), "little")
+
+
+def _padded_codes(
+    strings: pa.Array, lengths: np.ndarray, indents: np.ndarray | int, width: int
+) -> np.ndarray:
+    """A row of zeros for each string, with its code points plus one from its indent on."""
+    text = arrays.unpack(strings)[0].tobytes().decode()
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4") + 1
+    padded = np.zeros(len(strings) * width, np.min_scalar_type(codes.max(initial=0)))
+    padded[arrays.ranges(np.arange(len(strings)) * width + indents, lengths)] = codes
+    return padded.reshape(-1, width)
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
@@ -13,7 +98,10 @@ def within_edits(left: str, right: str, limit: int) -> bool:
         return True
     if abs(len(left) - len(right)) > limit or _too_many_spoilt(left, right, limit):
         return False
-    return _aligned_edits(left, right) <= limit or edit_distance(left, right) <= limit
+    if _aligned_edits(left, right) <= limit:
+        return True
+    shorter, longer = (pa.array([side]) for side in sorted((left, right), key=len))
+    return bool(_banded_distances(longer, shorter, np.array([limit]))[0] <= limit)
 
 
 def _differing_middles(left: str, right: str) -> tuple[str, str]:

@@ -1,48 +1,55 @@
 """Exact self-join of lines by edit similarity.
 
-An edit spoils at most one of the disjoint pieces of a line. Of any ``limit + k`` pieces, a line
-within ``limit`` edits therefore holds ``k`` unchanged and near their place. Lines are laid out in
-chunks by length, and each looks up its rarest pieces in the chunks that may hold a shorter partner.
-Every filter follows from the limit, so no link is lost.
+Lines are laid out in chunks by length. A task indexes rare pieces of the lines of one chunk, its
+home, and the lines that may have a longer partner there stream past it. Every filter follows from
+the limit on edits, as :mod:`edit_pieces` explains, so no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm import arrays
-from tablewright.llm.batches import Columns, map_groups
+from tablewright.llm import arrays, edit_pieces
+from tablewright.llm.batches import BLOCK_BYTES, Batches, Columns, map_batches
 from tablewright.llm.components import LINKS, merge_links
-from tablewright.llm.edit_distance import within_edits
+from tablewright.llm.edit_distance import pairs_within_edits
 from tablewright.operators.rows import union_all
 from tablewright.scratch import Scratch
 
 # In a chunk, a line counts as its characters and so many more.
 _LINE_WEIGHT = 64
-_CHUNKS_PER_CORE = 4
+# An index has about one entry for so many characters.
+_CHARACTERS_PER_ENTRY = 4
+_CHUNKS_PER_CORE = 2
 # A tile holds one indexed chunk, its home, and the visitors from so many chunks at most.
-_VISITING_CHUNKS = 4
-_PIECE = 8
+_VISITING_CHUNKS = 8
 # The characters, and the occurrences of pieces, that are handled at once.
-_STEP = 1 << 19
-_SIGNATURE_BITS = 9
+_STEP = 1 << 17
+# Candidates wait until so many can be verified together.
+_PAIRS = 1 << 15
+# The rarity of grams is estimated from so many steps of a home, in a table of so many bits.
+_COUNTED_STEPS, _COUNTER_BITS = 32, 19
+# A crowd of near copies shows in so many holders of a piece, or so many for each character.
+_CROWD, _CROWD_PER_CHARACTER = 64, 12
 
 
 def link_similar_lines(
-    lines: DataFrame, slack: Fraction, chunk_characters: int, scratch: Scratch
+    lines: DataFrame, slack: Fraction, chunk_entries: int, scratch: Scratch
 ) -> DataFrame:
     """Links that connect any two ``lines`` within ``slack`` edits per character of the longer.
 
-    ``lines`` are stored, distinct and not empty, with ``node``, ``line`` and ``length``. One count
-    for each distinct length is collected. A line visits more chunks in a larger corpus, so they are
-    searched in passes that each shuffle about as much as the corpus holds.
+    ``lines`` are stored, distinct and not empty, with ``node``, ``line`` and ``length``. A task
+    indexes about ``chunk_entries`` keys at most. One count for each distinct length is collected. A
+    line visits more chunks in a larger corpus, so they are searched in passes that each shuffle
+    about as much as the corpus holds.
     """
     spark = lines.sparkSession
     counted = lines.groupBy("length").count().toArrow().sort_by("length")
@@ -52,31 +59,40 @@ def link_similar_lines(
     weights = counted["count"].to_numpy() * (sizes + _LINE_WEIGHT)
     starts = arrays.offsets_of(weights)
     fair_share = int(starts[-1]) // (_CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism) + 1
-    chunk_weight = min(chunk_characters, fair_share)
-    lowest = starts[np.searchsorted(sizes, sizes - _limits(sizes, slack))] // chunk_weight
-    chunks = np.arange(-(-starts[-1] // chunk_weight))
-    last_visitor = (starts[np.searchsorted(lowest, chunks, "right")] - 1) // chunk_weight
-    by_length = pa.table({"length": sizes, "start": starts[:-1], "span": weights, "lowest": lowest})
-    by_chunk = pa.table({"chunk": chunks, "last_part": (last_visitor - chunks) // _VISITING_CHUNKS})
-
-    visited = F.array(F.expr(f"(chunk - home) DIV {_VISITING_CHUNKS}"))
-    parts = F.when(F.expr("home = chunk"), F.expr("sequence(0L, last_part)")).otherwise(visited)
+    chunk_weight = min(chunk_entries * _CHARACTERS_PER_ENTRY, fair_share)
+    longest = np.searchsorted(sizes - _limits(sizes, slack), sizes, "right")
+    highest = (starts[longest] - 1) // chunk_weight
+    chunks = np.arange(highest[-1] + 1)
+    first_visitor = starts[np.searchsorted(highest, chunks)]
+    n_parts = np.maximum(-((first_visitor // chunk_weight - chunks) // _VISITING_CHUNKS), 1)
+    first_tiles = arrays.offsets_of(n_parts)
+    by_length = pa.table({"length": sizes, "start": starts[:-1], "span": weights, "top": highest})
+    by_home = pa.table({"home": chunks, "first_tile": first_tiles[:-1], "n_parts": n_parts})
+
+    parts = F.expr("IF(visiting, array(chunk % n_parts), sequence(0L, n_parts - 1))")
     tiles = (
         lines.join(F.broadcast(spark.createDataFrame(by_length)), "length")
         .withColumn("chunk", F.expr(f"(start + pmod(node, span)) DIV {chunk_weight}"))
-        .join(F.broadcast(spark.createDataFrame(by_chunk)), "chunk")
-        .withColumn("home", F.explode(F.sequence("lowest", "chunk")))
-        .select("home", F.explode(parts).alias("part"), "chunk", "node", "length", "line")
-        .withColumn("group", F.lit(0))
+        .withColumn("home", F.explode(F.sequence("chunk", "top")))
+        .join(F.broadcast(spark.createDataFrame(by_home)), "home")
+        .withColumn("visiting", F.expr("home != chunk"))
+        .withColumn("part", F.explode(parts))
+        .withColumn("tile", F.expr("int(first_tile + part)"))
     )
-    compare, turn = partial(_link_tile, slack=slack), F.col("home") + F.col("part") * len(chunks)
-    passes, links = arrays.offsets_of(last_visitor - chunks + 1)[:-1] // len(chunks), []
+    shuffled = arrays.offsets_of((chunks + n_parts) * chunk_weight - first_visitor)
+    n_passes = -(-shuffled[-1] // starts[-1])
+    passes, links = (shuffled[:-1] + shuffled[1:]) // (2 * shuffled[-1] // n_passes), []
     for homes in np.split(chunks, np.flatnonzero(arrays.run_starts(passes)))[1:]:
         first, last = homes[[0, -1]].tolist()
-        involved = sizes[(starts[1:] > first * chunk_weight) & (lowest <= last)][[0, -1]].tolist()
-        own = tiles.where(F.col("length").between(*involved) & F.col("home").between(first, last))
-        found = map_groups(own, ["group", "home", "part"], compare, LINKS, turn)
-        links.append(scratch.materialize(found))
+        involved = sizes[(starts[:-1] < (last + 1) * chunk_weight) & (highest >= first)]
+        own = (
+            tiles.where(F.col("length").between(*involved[[0, -1]].tolist()))
+            .where(F.col("home").between(first, last))
+            .select("tile", "visiting", "node", "length", "line")
+            .repartitionById(int(n_parts[homes].sum()), F.col("tile") - int(first_tiles[first]))
+            .sortWithinPartitions(F.expr("shiftleft(bigint(visiting), 32) + length"))
+        )
+        links.append(scratch.materialize(map_batches(own, partial(_link_tile, slack=slack), LINKS)))
     return union_all(links)
 
 
@@ -84,133 +100,263 @@ def _limits(lengths: np.ndarray, slack: Fraction) -> np.ndarray:
     return lengths * slack.numerator // slack.denominator
 
 
-def _link_tile(tile: pa.RecordBatch, slack: Fraction) -> Columns:
-    """A spanning forest of the tile's links. Lines that are connected already are not compared."""
-    tile = tile.sort_by([("length", "ascending"), ("chunk", "ascending")])
-    n_home = int((tile["chunk"].to_numpy() == tile["home"].to_numpy()).sum())
-    if not n_home:
-        return [], []
-    lines, labels, members = tile["line"], np.arange(len(tile)), {}
-    search = _Search(lines, tile["length"].to_numpy().astype(np.int64), n_home, slack)
-    for row, others in search.candidates(n_home if tile["part"][0].as_py() else 0):
-        line, limit = lines[row].as_py(), int(search.limits[row])
-        others = others[labels[others] != labels[row]]
-        while len(others):
-            other, others = others[0], others[1:]
-            if within_edits(line, lines[other].as_py(), limit):
-                both = (members.pop(label, [label]) for label in labels[[row, other]].tolist())
-                fewer, more = sorted(both, key=len)
-                more += fewer
-                labels[fewer], members[more[0]] = more[0], more
-                others = others[labels[others] != labels[row]]
-    nodes, moved = tile["node"].to_numpy(), labels != np.arange(len(tile))
-    return merge_links(nodes[moved], nodes[labels[moved]])
-
-
-class _Search:
-    """Possible partners among the first ``n_home`` of lines that ascend in length."""
-
-    def __init__(self, lines: pa.Array, lengths: np.ndarray, n_home: int, slack: Fraction) -> None:
-        self.lengths, self.limits, self.n_home = lengths, _limits(lengths, slack), n_home
-        self.offsets = arrays.offsets_of(lengths)
-        # A character counts as its last byte. Confusing two of them can only add candidates.
-        data = np.append(arrays.unpack(lines)[0], np.zeros(_PIECE + 1, np.uint8))
-        data = data[:-1][data[1:] & 0xC0 != 0x80]
-        self.grams = np.ndarray(self.offsets[-1], "<u8", data, 0, (1,))
-        self.row_bits = n_home.bit_length()
-        self.place_bits = self.row_bits + int(lengths[-1]).bit_length()
-        self.signatures = np.concatenate([self._signatures(rows) for rows in _steps(lengths)])
-
-    def candidates(self, first: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Rows from ``first`` on, each with the earlier home rows that no filter rules out."""
-        rows = first + np.flatnonzero(self.limits[first:])
-        widths = np.minimum(self.lengths[rows] // (self.limits[rows] + 1), _PIECE)
-        for width in np.unique(widths).tolist():
-            asking = rows[widths == width]
-            index = self._index(width, min(self.n_home, asking[-1] + 1))
-            for step in _steps(self.lengths[asking]):
-                for own, others in self._sharing_pieces(asking[step], width, index):
-                    own, others = self._plausible(own, others)
-                    starts = np.flatnonzero(arrays.run_starts(own))
-                    yield from zip(own[starts].tolist(), np.split(others, starts[1:]))
-
-    def _signatures(self, rows: np.ndarray) -> np.ndarray:
-        """A bit for each three-character gram of consecutive lines."""
-        ends = self.offsets[rows + 1] - self.offsets[rows[0]]
-        grams = self.grams[self.offsets[rows[0]] : self.offsets[rows[-1] + 1]]
-        bits = _hashes(grams, 3) >> 63 - _SIGNATURE_BITS
-        # The last two grams of a line reach into the next one.
-        bits[ends - 1] = bits[ends - 2] = 0
-        flags = np.zeros(len(rows) << _SIGNATURE_BITS, bool)
-        flags[arrays.owners_of(self.lengths[rows]) << _SIGNATURE_BITS | bits] = True
-        return np.packbits(flags).view(np.uint64).reshape(len(rows), -1)
-
-    def _keys(self, grams: np.ndarray, width: int) -> np.ndarray:
-        return _hashes(grams, width) & -(1 << self.place_bits)
-
-    def _index(self, width: int, n_rows: int) -> np.ndarray:
-        """Every gram of the first rows as its hash above its position above its row, ascending."""
-        index = np.empty(self.offsets[n_rows], np.int64)
-        for rows in _steps(self.lengths[:n_rows]):
-            span, sizes = slice(*self.offsets[[rows[0], rows[-1] + 1]]), self.lengths[rows]
-            places = arrays.ranges(0, sizes) << self.row_bits | np.repeat(rows, sizes)
-            index[span] = self._keys(self.grams[span], width) | places
-        index.sort()
-        return index
-
-    def _sharing_pieces(
-        self, rows: np.ndarray, width: int, index: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a row and a home row that holds enough of its pieces."""
-        sizes, limits = self.lengths[rows], self.limits[rows]
-        pieces = sizes // width if width else limits + 1
-        owners, places = arrays.owners_of(pieces), arrays.ranges(0, pieces) * width
-        keys = self._keys(self.grams[self.offsets[rows][owners] + places], width)
-        # Edits must both shift a piece and make up the rest of the difference in length.
-        back = (limits + np.minimum(sizes - self.lengths[0], limits)) // 2
-        ahead = (limits - np.clip(sizes - self.lengths[self.n_home - 1], 0, limits)) // 2
-        low = keys | np.maximum(places - back[owners], 0) << self.row_bits
-        high = keys | np.minimum(places + ahead[owners] + 1, sizes[owners]) << self.row_bits
-        order, starts, counts = np.argsort(low), np.empty_like(low), np.empty_like(low)
-        starts[order] = np.searchsorted(index, low[order])
-        counts[order] = np.searchsorted(index, high[order]) - starts[order]
-
-        needed = np.minimum(pieces - limits, 2 + limits // 12)
-        used = limits + needed
-        by_rarity, firsts = np.argsort(owners << 32 | counts), arrays.offsets_of(pieces)[:-1]
-        hits = arrays.segment_sums(counts[by_rarity[arrays.ranges(firsts, used)]], used)
-        # Where the hits are too many to list, every home row is a candidate.
-        for row in rows[hits > _STEP]:
-            yield np.full(self.n_home, row), np.arange(self.n_home)
-        listed = np.flatnonzero((hits >= needed) & (hits <= _STEP))
-        for step in _steps(hits[listed]):
-            some = listed[step]
-            chosen = by_rarity[arrays.ranges(firsts[some], used[some])]
-            holders = index[arrays.ranges(starts[chosen], counts[chosen])] & ~(-1 << self.row_bits)
-            pairs = np.sort(np.repeat(some << 32, hits[some]) | holders)
+def _link_tile(batches: Batches, slack: Fraction) -> Iterator[Columns]:
+    """A spanning forest of the links of a tile, whose home lines come first, by length."""
+    home = None
+    for visiting, sides in groupby(_sides(batches), lambda side: side["visiting"][0].as_py()):
+        if not visiting:
+            home = _Home(pa.concat_batches(list(sides)), slack)
+            yield home.link(home)
+        elif home:
+            yield from (home.link(_Lines(side)) for side in sides)
+
+
+def _sides(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_home = batch["visiting"].false_count
+        yield from filter(len, [batch.slice(0, n_home), batch.slice(n_home)])
+
+
+class _Lines:
+    """Lines that ascend in length. ``anchors`` has a home row that each is connected to, or -1."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.texts, self.nodes = batch["line"], batch["node"].to_numpy()
+        self.lengths = batch["length"].to_numpy().astype(np.int64)
+        self.anchors = np.full(len(batch), -1)
+        self._summaries = {}
+
+    def grams(self, rows: np.ndarray) -> np.ndarray:
+        return edit_pieces.grams_of(self.texts.take(rows))
+
+    def summaries(self, summarise: Callable, rows: np.ndarray) -> np.ndarray:
+        """What ``summarise`` gives for each row. It sees a line once, when that is first wanted."""
+        known, values = self._summaries.get(summarise) or (np.zeros(len(self.nodes), bool), None)
+        new = arrays.sorted_distinct(rows[~known[rows]])
+        for some in (new[step] for step in _steps(self.lengths[new])) if len(new) else []:
+            found = summarise(self.texts.take(some), self.lengths[some])
+            if values is None:
+                values = np.empty((len(known), found.shape[1]), found.dtype)
+                self._summaries[summarise] = known, values
+            known[some], values[some] = True, found
+        return values.take(rows, axis=0)
+
+
+class _Home(_Lines):
+    """The indexed lines of a tile. Lines that are connected already are not compared."""
+
+    def __init__(self, batch: pa.RecordBatch, slack: Fraction) -> None:
+        super().__init__(batch)
+        self.limits, self.anchors = _limits(self.lengths, slack), np.arange(len(batch))
+        # The last label is that of visitors without an anchor.
+        self.labels, self.members, self.links = np.arange(len(batch) + 1), {}, []
+        self.widths = np.minimum(self.lengths // (self.limits + 1), edit_pieces.WIDEST)
+        spare = self.lengths // np.maximum(self.widths, 1) - self.limits
+        self.needed = np.minimum(spare, 2 + self.limits // 16)
+        self.bits = min(max(int(self.lengths.sum()).bit_length() + 1, 8), 31)
+        indexed = np.flatnonzero((self.limits > 0) & (self.widths > 0))
+        self.indexed_widths = np.unique(self.widths[indexed]).tolist()
+        self.fewest_needed = int(self.needed[indexed].min(initial=self.lengths[-1]))
+        entries = bytearray()
+        for width in self.indexed_widths:
+            for some in self._entries(indexed[self.widths[indexed] == width], width):
+                entries += some.data
+        self.postings = edit_pieces.Postings(np.frombuffer(entries, np.int64), self.bits, _STEP)
+        self._put_leaders_first()
+
+    def link(self, lines: _Lines) -> Columns:
+        """The links of the home's own lines, or of lines that are no longer than any of them."""
+        crowded = []
+        self._verify_all(lines, self._candidates(lines, crowded))
+        if crowded:
+            self._verify_all(lines, self._crowd_candidates(lines, np.array(crowded)))
+        links, self.links = np.array(self.links, np.int64).reshape(-1, 2), []
+        return merge_links(*links.T)
+
+    def _entries(self, rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
+        """For rare pieces of ``rows``, the key in each possible zone above the row."""
+        steps = [rows[step] for step in _steps(self.lengths[rows])]
+        frequencies = np.zeros(1 << _COUNTER_BITS, np.float32)
+        for some in steps[:: len(steps) // _COUNTED_STEPS + 1]:
+            counters = edit_pieces.hashes(self.grams(some), width, _COUNTER_BITS)
+            np.add.at(frequencies, counters, np.float32(1))
+        for some in steps:
+            grams, lengths = self.grams(some), self.lengths[some]
+            counts = self.limits[some] + self.needed[some]
+            costs = frequencies.take(edit_pieces.hashes(grams, width, _COUNTER_BITS), mode="wrap")
+            places = edit_pieces.rare_places(costs, lengths, counts, width)
+            pieces = grams[np.repeat(arrays.offsets_of(lengths)[:-1], counts) + places]
+            entries = edit_pieces.hashes(pieces, width, self.bits) << 32 | np.repeat(some, counts)
+            first, last = edit_pieces.piece_zones(places, lengths, counts)
+            n_zones = last.astype(np.int64) - first + 1
+            yield np.repeat(entries, n_zones) ^ arrays.ranges(first, n_zones) << 32
+
+    def _put_leaders_first(self) -> None:
+        """Of the many holders of a piece, the leader is the one with the most shared pieces."""
+        holders, slots = self.postings.holders, []
+        for at in range(0, len(self.postings.starts), _STEP):
+            some = np.arange(at, min(at + _STEP, len(self.postings.starts)))
+            slots += some[self.postings.spans(some)[1] > _CROWD].tolist()
+        starts, counts = self.postings.spans(np.array(slots, np.int64))
+        self.loads = np.zeros(len(self.nodes), np.int64)
+        for step in _steps(counts):
+            sizes = counts[step].astype(np.int64)
+            np.add.at(self.loads, holders[arrays.ranges(starts[step], sizes)], sizes.repeat(sizes))
+        self.loads = np.minimum(self.loads // (self.limits + 1), (1 << 31) - 1)
+        for step in _steps(counts):
+            places = arrays.ranges(starts[step], counts[step])
+            ranked, firsts = self.loads[holders[places]] << 32 | places, starts[step]
+            best = np.maximum.reduceat(ranked, arrays.offsets_of(counts[step])[:-1]) & 0xFFFFFFFF
+            holders[firsts], holders[best] = holders[best], holders[firsts]
+
+    def _candidates(self, lines: _Lines, crowded: list[int]) -> Iterator[np.ndarray]:
+        """Pairs of a row above a home row of whose pieces it holds enough.
+
+        A row in a crowd meets only leaders for now, and is added to ``crowded``.
+        """
+        # Where every character may be edited, a line has no pieces to ask for.
+        if len(open_rows := np.flatnonzero(self.widths == 0)):
+            yield from (row << 32 | open_rows for row in range(len(lines.nodes)))
+        holders = self.postings.holders
+        for step in _steps(lines.lengths) if self.indexed_widths else []:
+            rows, slots = self._held_pieces(lines, step)
+            starts, counts = self.postings.spans(slots)
+            firsts = np.flatnonzero(arrays.run_starts(rows))
+            most = _CROWD_PER_CHARACTER * lines.lengths[rows[firsts]]
+            if (heavy := np.add.reduceat(counts, firsts) > most).any():
+                crowded += rows[firsts[heavy]].tolist()
+                own = arrays.ranges(firsts[heavy], np.diff(firsts, append=len(rows))[heavy])
+                yield self._with_leaders(rows[own], holders[starts[own]], counts[own])
+                counts[own] = 0
+            yield from self._frequent_holders(lines, rows, holders, starts, counts)
+
+    def _with_leaders(
+        self, rows: np.ndarray, leaders: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        pairs = arrays.sorted_distinct((rows << 32 | leaders)[counts > _CROWD])
+        return pairs[np.argsort((pairs >> 32 << 32) - self.loads[pairs & 0xFFFFFFFF])]
+
+    def _crowd_candidates(self, lines: _Lines, crowded: np.ndarray) -> Iterator[np.ndarray]:
+        """All candidates of rows in crowds. A group lists the holders outside it only once."""
+        holders = self.postings.holders
+        for step in _steps(lines.lengths[crowded]):
+            rows, slots = self._held_pieces(lines, crowded[step])
+            labels, alone = self.labels[lines.anchors[rows]], np.ones(len(rows), bool)
+            for label in arrays.sorted_distinct(labels).tolist():
+                if len(self.members.get(self.labels[label], ())) > _CROWD:
+                    inside = labels == label
+                    alone &= ~inside
+                    outside = self._outsiders(slots[inside], self.labels[label])
+                    yield from self._frequent_holders(lines, rows[inside], *outside)
+            spans = self.postings.spans(slots[alone])
+            yield from self._frequent_holders(lines, rows[alone], holders, *spans)
+
+    def _held_pieces(self, lines: _Lines, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs of a row, ascending, and the slot of a piece that is among its grams."""
+        grams, lengths = lines.grams(rows), lines.lengths[rows]
+        zones, ends, pairs = edit_pieces.gram_zones(lengths), arrays.offsets_of(lengths), []
+        for width in self.indexed_widths:
+            keys = edit_pieces.hashes(grams, width, self.bits)
+            keys ^= zones
+            found, slots = self.postings.find(keys)
+            pairs.append(np.repeat(rows << 32, np.diff(np.searchsorted(found, ends))) | slots)
+        pairs = arrays.sorted_distinct(np.concatenate(pairs))
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+    def _outsiders(self, slots: np.ndarray, label: int) -> tuple[np.ndarray, ...]:
+        """The holders without that label, and each slot's start and count among them."""
+        slots, which = np.unique(slots, return_inverse=True)
+        (starts, counts), outsiders = self.postings.spans(slots), []
+        for step in _steps(counts):
+            holders = self.postings.holders[arrays.ranges(starts[step], counts[step])]
+            outside = self.labels[holders] != label
+            outsiders.append(holders[outside])
+            counts[step] = arrays.segment_sums(outside, counts[step])
+        return np.concatenate(outsiders), arrays.offsets_of(counts)[which], counts[which]
+
+    def _frequent_holders(
+        self,
+        lines: _Lines,
+        rows: np.ndarray,
+        holders: np.ndarray,
+        starts: np.ndarray,
+        counts: np.ndarray,
+    ) -> Iterator[np.ndarray]:
+        """Each row above the home rows that occur often enough in its spans of ``holders``."""
+        bounds = np.append(np.flatnonzero(arrays.run_starts(rows)), len(rows))
+        lag = self.fewest_needed - 1
+        for step in _steps(np.add.reduceat(counts, bounds[:-1])):
+            own = slice(bounds[step[0]], bounds[step[-1] + 1])
+            pairs = arrays.ranges(rows[own] << 32 | starts[own], counts[own])
+            places = pairs.view(np.int32)[::2]
+            places[:] = holders.take(places)
+            pairs.sort()
+            pairs = pairs[lag:][pairs[lag:] == pairs[: max(len(pairs) - lag, 0)]]
             runs = np.flatnonzero(arrays.run_starts(pairs))
-            shared, pairs = np.diff(runs, append=len(pairs)), pairs[runs]
-            pairs = pairs[shared >= needed[pairs >> 32]]
-            yield rows[pairs >> 32], pairs & 0xFFFFFFFF
+            shared, pairs = np.diff(runs, append=len(pairs)) + lag, pairs[runs]
+            pairs = pairs[shared >= self.needed[pairs & 0xFFFFFFFF]]
+            yield pairs[pairs >> 32 < pairs & 0xFFFFFFFF] if lines is self else pairs
+
+    def _verify_all(self, lines: _Lines, candidates: Iterator[np.ndarray]) -> None:
+        pending, size = [], 0
+        for pairs in candidates:
+            pending.append(pairs)
+            size += len(pairs)
+            if size >= _PAIRS:
+                self._verify(lines, np.concatenate(pending))
+                pending, size = [], 0
+        if pending:
+            self._verify(lines, np.concatenate(pending))
+
+    def _verify(self, lines: _Lines, pairs: np.ndarray) -> None:
+        """Link the pairs within their limit. Each turn tries more of those still unconnected."""
+        parts = np.split(pairs, range(_PAIRS, len(pairs), _PAIRS))
+        pairs, tries = np.concatenate([self._plausible(lines, some) for some in parts]), 1
+        while len(pairs):
+            firsts = np.flatnonzero(arrays.run_starts(pairs >> 32))
+            tried = arrays.ranges(0, np.diff(firsts, append=len(pairs))) < tries
+            rows, others = self._ends(lines, pairs[tried])
+            for step in _steps(self.lengths[others], BLOCK_BYTES):
+                texts = self.texts.take(others[step]), lines.texts.take(rows[step])
+                near = step[pairs_within_edits(*texts, self.limits[others[step]])]
+                for row, other in zip(rows[near].tolist(), others[near].tolist()):
+                    self._connect(lines, row, other)
+            pairs, tries = self._unconnected(lines, pairs[~tried]), 4 * tries
+
+    def _ends(self, lines: _Lines, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shorter line of each pair as a row of ``lines``, and the longer as a home row."""
+        ends = pairs >> 32, pairs & 0xFFFFFFFF
+        return (np.minimum(*ends), np.maximum(*ends)) if lines is self else ends
 
-    def _plausible(self, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """An edit changes the length by at most one, and spoils at most three grams of a line."""
-        near = (others < rows) & (self.lengths[rows] - self.lengths[others] <= self.limits[rows])
-        rows, others = rows[near], others[near]
-        spoilt = self.signatures.take(rows, axis=0) & ~self.signatures.take(others, axis=0)
-        near = np.bitwise_count(spoilt).sum(axis=1, dtype=np.int64) <= 3 * self.limits[rows]
-        return rows[near], others[near]
+    def _unconnected(self, lines: _Lines, pairs: np.ndarray) -> np.ndarray:
+        return pairs[self.labels[pairs & 0xFFFFFFFF] != self.labels[lines.anchors[pairs >> 32]]]
 
+    def _plausible(self, lines: _Lines, pairs: np.ndarray) -> np.ndarray:
+        """The pairs that neither their lengths, nor their grams, nor their characters rule out."""
+        rows, others = self._ends(lines, pairs)
+        near = self.lengths[others] - lines.lengths[rows] <= self.limits[others]
+        pairs = self._unconnected(lines, pairs[near])
+        for summarise, least_edits in edit_pieces.LOWER_BOUNDS:
+            if len(pairs):
+                rows, others = self._ends(lines, pairs)
+                both = self.summaries(summarise, others), lines.summaries(summarise, rows)
+                pairs = pairs[least_edits(*both) <= self.limits[others]]
+        return pairs
 
-def _hashes(grams: np.ndarray, width: int) -> np.ndarray:
-    """63 bits from the first ``width`` bytes of each gram, of which the upper are well mixed."""
-    hashes = grams & np.uint64((1 << 8 * width) - 1)
-    hashes *= np.uint64(0x9E3779B97F4A7C15)
-    hashes >>= np.uint64(1)
-    return hashes.view(np.int64)
+    def _connect(self, lines: _Lines, row: int, other: int) -> None:
+        if self.labels[other] == self.labels[lines.anchors[row]]:
+            return
+        self.links.append((lines.nodes[row], self.nodes[other]))
+        if lines.anchors[row] < 0:
+            lines.anchors[row] = other
+            return
+        both = self.labels[[other, lines.anchors[row]]].tolist()
+        fewer, more = sorted((self.members.pop(label, [label]) for label in both), key=len)
+        more += fewer
+        self.labels[fewer], self.members[more[0]] = more[0], more
 
 
-def _steps(weights: np.ndarray) -> list[np.ndarray]:
+def _steps(weights: np.ndarray, step: int = _STEP) -> list[np.ndarray]:
     """All positions of ``weights``, in runs that weigh about one step."""
-    numbers = arrays.offsets_of(weights)[:-1] // _STEP
+    numbers = arrays.offsets_of(weights)[:-1] // step
     return np.split(np.arange(len(weights)), np.flatnonzero(arrays.run_starts(numbers)))[1:]
