@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 import itertools
 import threading
 from collections import Counter, namedtuple
@@ -86,9 +88,12 @@ def written_plans():
 
 @contextmanager
 def recording_writes():
-    """Let ``written_plans`` see writes for the length of the block."""
+    """Let ``written_plans`` see writes for the length of the block, once even if blocks nest."""
 
     def recorded(write):
+        write = inspect.unwrap(write)
+
+        @functools.wraps(write)
         def record(writer, *args, **kwargs):
             if hasattr(_recording, "plans"):
                 _recording.plans.append(WrittenPlan(args[0], planned(writer._df)))
