@@ -17,16 +17,23 @@ _SHORT = 48
 _DIAGONALS, _CELLS = 1 << 13, 1 << 20
 # Above this limit, cheap bounds save more than they cost.
 _WIDE = 1 << 11
+# Above this average limit, so does cutting off the common ends of each pair.
+_TRIMMED = 128
 
 
 def pairs_within_edits(longer: pa.Array, shorter: pa.Array, limits: np.ndarray) -> np.ndarray:
     """:func:`within_edits` for many pairs, none of which differs in length by over its limit."""
+    scales = np.frexp(pc.utf8_length(longer).to_numpy())[1]
+    order = np.lexsort((limits, scales))
+    if limits.sum() > _TRIMMED * len(limits):
+        middles = map(_differing_middles, arrays.as_list(longer), arrays.as_list(shorter))
+        longer, shorter = (pa.array(side, pa.string()) for side in zip(*middles))
     lengths = pc.utf8_length(longer).to_numpy().astype(np.int64)
-    limits, order = np.minimum(limits, lengths), np.argsort(lengths)
+    near = lengths <= limits
+    order = order[~near[order]]
     widths = limits[order] + 16
     cuts = arrays.run_starts(np.cumsum(widths) // _DIAGONALS)
-    cuts |= arrays.run_starts(np.frexp(lengths[order])[1])
-    near = np.zeros(len(order), bool)
+    cuts |= arrays.run_starts(scales[order])
     for some in np.split(order, np.flatnonzero(cuts))[1:]:
         sides = longer.take(some), shorter.take(some)
         if limits[some].max() > _WIDE:
@@ -40,6 +47,7 @@ def _banded_distances(longer: pa.Array, shorter: pa.Array, limits: np.ndarray) -
     """Distances that are exact up to their limit, by the diagonal bands of Hyyrö (2003).
 
     Each pair has a lane of one long integer, with a bit for each diagonal and one for the carry.
+    Distances never fall along a diagonal, so a pair gives up its lane once it is over its limit.
     """
     lengths, others = (pc.utf8_length(side).to_numpy() for side in (longer, shorter))
     surplus, n_columns = lengths - others, max(int(others.max()), 1)
@@ -47,27 +55,47 @@ def _banded_distances(longer: pa.Array, shorter: pa.Array, limits: np.ndarray) -
     lane = (max(int(limits.max()) + 2, n_columns.bit_length()) + 7) // 8 * 8
     rows = _padded_codes(longer, lengths, margins, n_columns + lane - 1)
     columns = _padded_codes(shorter, others, 0, n_columns)
-    bits = np.tile(np.arange(lane), (len(limits), 1))
+    bits, stretch = np.arange(lane), 3 * lane // 2 + 32
+    falls = bits < margins[:, None]
+    rises, above = (bits < lane - 1) ^ falls, bits < (margins + surplus)[:, None]
+    outermost, distances = margins.astype(np.int64), np.zeros(len(limits), np.int64)
+    live = np.arange(len(limits))
+    for at in range(0, n_columns, stretch):
+        end = min(at + stretch, n_columns)
+        matches = _matches(rows[live, at : end + lane - 1], columns[live, at:end], lane)
+        rises[live], falls[live], n_level = _advance(rises[live], falls[live], matches)
+        # The distance follows the outermost diagonal, and then the column down to the corner's.
+        outermost[live] += end - at - n_level
+        up, down = ((side[live] & above[live]).sum(axis=1) for side in (rises, falls))
+        distances[live] = outermost[live] + up - down
+        live = live[(distances[live] <= limits[live]) & (others[live] > end)]
+        if not len(live):
+            break
+    return distances
+
+
+def _advance(
+    rising: np.ndarray, falling: np.ndarray, columns: Iterator[int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where lanes rise and fall after ``columns``, and how often their outermost stayed level."""
+    bits = np.broadcast_to(np.arange(rising.shape[1]), rising.shape)
 
     def packed(flags: np.ndarray) -> int:
         return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
 
     def unpacked(value: int) -> np.ndarray:
         data = np.frombuffer(value.to_bytes(bits.size // 8, "little"), np.uint8)
-        return np.unpackbits(data, bitorder="little").reshape(bits.shape).astype(np.int64)
+        return np.unpackbits(data, bitorder="little").reshape(bits.shape)
 
-    band, edge, n_level = packed(bits < lane - 1), packed(bits == 0), 0
-    falls = packed(bits < margins[:, None])
-    rises = band ^ falls
-    for matches in _matches(rows, columns, lane):
+    band, edge, n_level = packed(bits < bits.shape[1] - 1), packed(bits == 0), 0
+    rises, falls = packed(rising), packed(falling)
+    for matches in columns:
         matches |= falls
         level = (((matches & rises) + rises ^ rises) | matches) & band
         n_level += level & edge
         grown, below = falls | band ^ (level | rises), level >> 1 & band
         rises, falls = level & rises | band ^ (below | grown), below & grown
-    # The distance follows the outermost diagonal, and then the last column down to the corner.
-    descent = (unpacked(rises) - unpacked(falls)) * (bits < (margins + surplus)[:, None])
-    return margins + n_columns + (descent - (unpacked(n_level) << bits)).sum(axis=1)
+    return unpacked(rises), unpacked(falls), (unpacked(n_level) << bits).sum(axis=1)
 
 
 def _matches(rows: np.ndarray, columns: np.ndarray, lane: int) -> Iterator[int]:

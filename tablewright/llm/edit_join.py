@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,20 +39,29 @@ _PAIRS = 1 << 15
 _COUNTED_STEPS, _COUNTER_BITS = 32, 19
 # A crowd of near copies shows in so many holders of a piece, or so many for each character.
 _CROWD, _CROWD_PER_CHARACTER = 64, 12
+# Home lines first, then by length, with the copies of a line together.
+_TILE_ORDER = "shiftleft(shiftleft(bigint(visiting), 31) + length, 31) + (node & 2147483647)"
 
 
 def link_similar_lines(
-    lines: DataFrame, slack: Fraction, chunk_entries: int, scratch: Scratch
+    lines: DataFrame,
+    slack: Fraction,
+    chunk_entries: int,
+    scratch: Scratch,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Links that connect any two ``lines`` within ``slack`` edits per character of the longer.
 
-    ``lines`` are stored, distinct and not empty, with ``node``, ``line`` and ``length``. A task
-    indexes about ``chunk_entries`` keys at most. One count for each distinct length is collected. A
-    line visits more chunks in a larger corpus, so they are searched in passes that each shuffle
-    about as much as the corpus holds.
+    ``lines`` are stored and not empty, with ``node``, ``line`` and ``length``. They are distinct,
+    unless ``copies`` has the ``length`` and ``n_copies`` of each distinct one. A task indexes about
+    ``chunk_entries`` keys at most. One count for each distinct length is collected. A line visits
+    more chunks in a larger corpus, so they are searched in passes that each shuffle about as much
+    as the corpus holds.
     """
     spark = lines.sparkSession
-    counted = lines.groupBy("length").count().toArrow().sort_by("length")
+    copies = lines.withColumn("n_copies", F.lit(1)) if copies is None else copies
+    counts = F.count("*").alias("count"), F.sum(F.col("n_copies") - 1).alias("repeats")
+    counted = copies.groupBy("length").agg(*counts).toArrow().sort_by("length")
     if not len(counted):
         return spark.createDataFrame([], LINKS)
     sizes = counted["length"].to_numpy().astype(np.int64)
@@ -66,6 +75,13 @@ def link_similar_lines(
     first_visitor = starts[np.searchsorted(highest, chunks)]
     n_parts = np.maximum(-((first_visitor // chunk_weight - chunks) // _VISITING_CHUNKS), 1)
     first_tiles = arrays.offsets_of(n_parts)
+    shuffled = arrays.offsets_of((chunks + n_parts) * chunk_weight - first_visitor)
+    n_passes = -(-shuffled[-1] // starts[-1])
+    # Tiles drop repeats, unless those would outweigh a shuffle of their own or overload a tile.
+    repeats = arrays.offsets_of(counted["repeats"].to_numpy() * (sizes + _LINE_WEIGHT))
+    by_chunk = np.diff(np.interp(chunks * chunk_weight, starts, repeats), append=repeats[-1])
+    if repeats[-1] > starts[-1] // n_passes or by_chunk.max() > _VISITING_CHUNKS * chunk_weight:
+        lines = scratch.materialize(lines.distinct())
     by_length = pa.table({"length": sizes, "start": starts[:-1], "span": weights, "top": highest})
     by_home = pa.table({"home": chunks, "first_tile": first_tiles[:-1], "n_parts": n_parts})
 
@@ -79,8 +95,6 @@ def link_similar_lines(
         .withColumn("part", F.explode(parts))
         .withColumn("tile", F.expr("int(first_tile + part)"))
     )
-    shuffled = arrays.offsets_of((chunks + n_parts) * chunk_weight - first_visitor)
-    n_passes = -(-shuffled[-1] // starts[-1])
     passes, links = (shuffled[:-1] + shuffled[1:]) // (2 * shuffled[-1] // n_passes), []
     for homes in np.split(chunks, np.flatnonzero(arrays.run_starts(passes)))[1:]:
         first, last = homes[[0, -1]].tolist()
@@ -90,7 +104,7 @@ def link_similar_lines(
             .where(F.col("home").between(first, last))
             .select("tile", "visiting", "node", "length", "line")
             .repartitionById(int(n_parts[homes].sum()), F.col("tile") - int(first_tiles[first]))
-            .sortWithinPartitions(F.expr("shiftleft(bigint(visiting), 32) + length"))
+            .sortWithinPartitions(F.expr(_TILE_ORDER))
         )
         links.append(scratch.materialize(map_batches(own, partial(_link_tile, slack=slack), LINKS)))
     return union_all(links)
@@ -112,7 +126,13 @@ def _link_tile(batches: Batches, slack: Fraction) -> Iterator[Columns]:
 
 
 def _sides(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Batches of only home lines or only visitors, without the repeats of the line before."""
+    last = None
+    for batch in filter(len, batches):
+        nodes = batch["node"].to_numpy()
+        new = arrays.run_starts(nodes)
+        new[0], last = nodes[0] != last, nodes[-1]
+        batch = batch if new.all() else batch.filter(new)
         n_home = batch["visiting"].false_count
         yield from filter(len, [batch.slice(0, n_home), batch.slice(n_home)])
 
@@ -127,19 +147,24 @@ class _Lines:
         self._summaries = {}
 
     def grams(self, rows: np.ndarray) -> np.ndarray:
+        if (np.diff(rows) == 1).all():
+            return edit_pieces.grams_of(self.texts.slice(rows[0], len(rows)))
         return edit_pieces.grams_of(self.texts.take(rows))
 
     def summaries(self, summarise: Callable, rows: np.ndarray) -> np.ndarray:
         """What ``summarise`` gives for each row. It sees a line once, when that is first wanted."""
-        known, values = self._summaries.get(summarise) or (np.zeros(len(self.nodes), bool), None)
-        new = arrays.sorted_distinct(rows[~known[rows]])
-        for some in (new[step] for step in _steps(self.lengths[new])) if len(new) else []:
+        places, values, size = self._summaries.get(summarise, (None, None, 0))
+        places = np.full(len(self.nodes), -1) if places is None else places
+        new = arrays.sorted_distinct(rows[places[rows] < 0])
+        for some in (new[step] for step in _steps(self.lengths[new])):
             found = summarise(self.texts.take(some), self.lengths[some])
             if values is None:
-                values = np.empty((len(known), found.shape[1]), found.dtype)
-                self._summaries[summarise] = known, values
-            known[some], values[some] = True, found
-        return values.take(rows, axis=0)
+                values = np.empty((len(places), found.shape[1]), found.dtype)
+            # Filling from the front leaves the memory for unwanted lines untouched.
+            places[some] = np.arange(size, size + len(some))
+            values[places[some]], size = found, size + len(some)
+        self._summaries[summarise] = places, values, size
+        return values.take(places[rows], axis=0)
 
 
 class _Home(_Lines):
@@ -155,13 +180,15 @@ class _Home(_Lines):
         self.needed = np.minimum(spare, 2 + self.limits // 16)
         self.bits = min(max(int(self.lengths.sum()).bit_length() + 1, 8), 31)
         indexed = np.flatnonzero((self.limits > 0) & (self.widths > 0))
-        self.indexed_widths = np.unique(self.widths[indexed]).tolist()
+        by_width = {
+            width: indexed[self.widths[indexed] == width]
+            for width in arrays.sorted_distinct(self.widths[indexed]).tolist()
+        }
+        self.longest = {width: self.lengths[rows[-1]] for width, rows in by_width.items()}
         self.fewest_needed = int(self.needed[indexed].min(initial=self.lengths[-1]))
-        entries = bytearray()
-        for width in self.indexed_widths:
-            for some in self._entries(indexed[self.widths[indexed] == width], width):
-                entries += some.data
-        self.postings = edit_pieces.Postings(np.frombuffer(entries, np.int64), self.bits, _STEP)
+        entries = chain.from_iterable(map(self._entries, by_width.values(), by_width))
+        expected = int(self.lengths.sum()) // _CHARACTERS_PER_ENTRY
+        self.postings = edit_pieces.Postings(entries, expected, self.bits, _STEP)
         self._put_leaders_first()
 
     def link(self, lines: _Lines) -> Columns:
@@ -180,23 +207,27 @@ class _Home(_Lines):
         for some in steps[:: len(steps) // _COUNTED_STEPS + 1]:
             counters = edit_pieces.hashes(self.grams(some), width, _COUNTER_BITS)
             np.add.at(frequencies, counters, np.float32(1))
+        frequencies = np.minimum(frequencies, edit_pieces.HIGHEST_COST).astype(np.uint16)
         for some in steps:
-            grams, lengths = self.grams(some), self.lengths[some]
-            counts = self.limits[some] + self.needed[some]
-            costs = frequencies.take(edit_pieces.hashes(grams, width, _COUNTER_BITS), mode="wrap")
+            hashes = edit_pieces.hashes(self.grams(some), width, 63)
+            lengths, counts = self.lengths[some], self.limits[some] + self.needed[some]
+            costs = frequencies.take(hashes >> 63 - _COUNTER_BITS, mode="wrap")
             places = edit_pieces.rare_places(costs, lengths, counts, width)
-            pieces = grams[np.repeat(arrays.offsets_of(lengths)[:-1], counts) + places]
-            entries = edit_pieces.hashes(pieces, width, self.bits) << 32 | np.repeat(some, counts)
-            first, last = edit_pieces.piece_zones(places, lengths, counts)
-            n_zones = last.astype(np.int64) - first + 1
-            yield np.repeat(entries, n_zones) ^ arrays.ranges(first, n_zones) << 32
+            pieces = hashes.take(np.repeat(arrays.offsets_of(lengths)[:-1], counts) + places)
+            pieces, holders = pieces >> 63 - self.bits, np.repeat(some, counts)
+            zones, last = edit_pieces.piece_zones(places, lengths, counts)
+            while len(pieces):
+                yield edit_pieces.keys_of(pieces, zones) << 32 | holders
+                more = np.flatnonzero(zones < last)
+                pieces, holders = pieces.take(more), holders.take(more)
+                zones, last = zones.take(more) + 1, last.take(more)
 
     def _put_leaders_first(self) -> None:
         """Of the many holders of a piece, the leader is the one with the most shared pieces."""
         holders, slots = self.postings.holders, []
         for at in range(0, len(self.postings.starts), _STEP):
-            some = np.arange(at, min(at + _STEP, len(self.postings.starts)))
-            slots += some[self.postings.spans(some)[1] > _CROWD].tolist()
+            counts = self.postings.ends[at : at + _STEP] - self.postings.starts[at : at + _STEP]
+            slots += (at + np.flatnonzero(counts > _CROWD)).tolist()
         starts, counts = self.postings.spans(np.array(slots, np.int64))
         self.loads = np.zeros(len(self.nodes), np.int64)
         for step in _steps(counts):
@@ -212,14 +243,35 @@ class _Home(_Lines):
     def _candidates(self, lines: _Lines, crowded: list[int]) -> Iterator[np.ndarray]:
         """Pairs of a row above a home row of whose pieces it holds enough.
 
-        A row in a crowd meets only leaders for now, and is added to ``crowded``.
+        A piece counts as often as a row holds it, which can only add candidates. The rows that
+        would thus meet very many holders are put off.
         """
         # Where every character may be edited, a line has no pieces to ask for.
         if len(open_rows := np.flatnonzero(self.widths == 0)):
             yield from (row << 32 | open_rows for row in range(len(lines.nodes)))
+        holders, busy = self.postings.holders, []
+        for rows in _steps(lines.lengths) if self.longest else []:
+            bounds, slots = self._lookups(lines, rows)
+            starts, counts = self.postings.spans(slots)
+            offsets = arrays.offsets_of(counts)
+            heavy = np.diff(offsets[bounds]) > _CROWD_PER_CHARACTER * lines.lengths[rows]
+            if heavy.any():
+                busy += rows[heavy].tolist()
+                counts[np.repeat(heavy, np.diff(bounds))] = 0
+                offsets = arrays.offsets_of(counts)
+            yield from self._count_holders(lines, rows, bounds, holders, starts, offsets)
+        yield from self._busy_candidates(lines, np.array(busy, np.int64), crowded)
+
+    def _busy_candidates(
+        self, lines: _Lines, busy: np.ndarray, crowded: list[int]
+    ) -> Iterator[np.ndarray]:
+        """The candidates of ``busy`` rows, for which each piece counts once.
+
+        A row in a crowd meets only leaders for now, and is added to ``crowded``.
+        """
         holders = self.postings.holders
-        for step in _steps(lines.lengths) if self.indexed_widths else []:
-            rows, slots = self._held_pieces(lines, step)
+        for step in _steps(lines.lengths[busy]):
+            rows, slots = self._held_pieces(lines, busy[step])
             starts, counts = self.postings.spans(slots)
             firsts = np.flatnonzero(arrays.run_starts(rows))
             most = _CROWD_PER_CHARACTER * lines.lengths[rows[firsts]]
@@ -251,16 +303,29 @@ class _Home(_Lines):
             spans = self.postings.spans(slots[alone])
             yield from self._frequent_holders(lines, rows[alone], holders, *spans)
 
+    def _lookups(self, lines: _Lines, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of each row among the slots of the pieces in its grams, and those slots.
+
+        Widths that only shorter lines have are left out, since a pair is found by its shorter line.
+        """
+        grams, lengths = lines.grams(rows), lines.lengths[rows]
+        zones = edit_pieces.gram_zones(lengths)
+        hits = [
+            self.postings.find(edit_pieces.hashes(grams, width, self.bits), zones)
+            for width, longest in self.longest.items()
+            if longest >= lengths[0]
+        ]
+        found, slots = hits[0] if hits else np.empty((2, 0), np.int64)
+        if len(hits) > 1:
+            merged = np.concatenate([found << 32 | slots for found, slots in hits])
+            merged.sort(kind="stable")
+            found, slots = merged >> 32, merged & 0xFFFFFFFF
+        return np.searchsorted(found, arrays.offsets_of(lengths)), slots
+
     def _held_pieces(self, lines: _Lines, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs of a row, ascending, and the slot of a piece that is among its grams."""
-        grams, lengths = lines.grams(rows), lines.lengths[rows]
-        zones, ends, pairs = edit_pieces.gram_zones(lengths), arrays.offsets_of(lengths), []
-        for width in self.indexed_widths:
-            keys = edit_pieces.hashes(grams, width, self.bits)
-            keys ^= zones
-            found, slots = self.postings.find(keys)
-            pairs.append(np.repeat(rows << 32, np.diff(np.searchsorted(found, ends))) | slots)
-        pairs = arrays.sorted_distinct(np.concatenate(pairs))
+        bounds, slots = self._lookups(lines, rows)
+        pairs = arrays.sorted_distinct(np.repeat(rows << 32, np.diff(bounds)) | slots)
         return pairs >> 32, pairs & 0xFFFFFFFF
 
     def _outsiders(self, slots: np.ndarray, label: int) -> tuple[np.ndarray, ...]:
@@ -284,17 +349,35 @@ class _Home(_Lines):
     ) -> Iterator[np.ndarray]:
         """Each row above the home rows that occur often enough in its spans of ``holders``."""
         bounds = np.append(np.flatnonzero(arrays.run_starts(rows)), len(rows))
-        lag = self.fewest_needed - 1
-        for step in _steps(np.add.reduceat(counts, bounds[:-1])):
-            own = slice(bounds[step[0]], bounds[step[-1] + 1])
-            pairs = arrays.ranges(rows[own] << 32 | starts[own], counts[own])
-            places = pairs.view(np.int32)[::2]
-            places[:] = holders.take(places)
+        offsets = arrays.offsets_of(counts)
+        return self._count_holders(lines, rows[bounds[:-1]], bounds, holders, starts, offsets)
+
+    def _count_holders(
+        self,
+        lines: _Lines,
+        rows: np.ndarray,
+        bounds: np.ndarray,
+        holders: np.ndarray,
+        starts: np.ndarray,
+        offsets: np.ndarray,
+    ) -> Iterator[np.ndarray]:
+        """The same for distinct rows with ``bounds`` among spans, which ``offsets`` add up."""
+        lag, shift = self.fewest_needed - 1, len(self.nodes).bit_length()
+        sizes = np.diff(offsets[bounds])
+        # A step has so few rows that its pairs fit 32 bits, which sort twice as fast as 64.
+        for step in _steps(np.maximum(sizes, (_STEP << shift >> 32) + 1)):
+            first, last = bounds[step[0]], bounds[step[-1] + 1]
+            own = offsets[first : last + 1]
+            places = np.repeat(starts[first:last] - own[:-1], np.diff(own))
+            places += np.arange(own[0], own[-1])
+            pairs = holders.take(places, mode="wrap").view(np.uint32)
+            pairs |= np.repeat(np.arange(len(step), dtype=np.uint32) << shift, sizes[step])
             pairs.sort()
-            pairs = pairs[lag:][pairs[lag:] == pairs[: max(len(pairs) - lag, 0)]]
+            pairs = pairs[lag:].compress(pairs[lag:] == pairs[: max(len(pairs) - lag, 0)])
             runs = np.flatnonzero(arrays.run_starts(pairs))
             shared, pairs = np.diff(runs, append=len(pairs)) + lag, pairs[runs]
-            pairs = pairs[shared >= self.needed[pairs & 0xFFFFFFFF]]
+            others = pairs & (1 << shift) - 1
+            pairs = (rows[step][pairs >> shift] << 32 | others)[shared >= self.needed[others]]
             yield pairs[pairs >> 32 < pairs & 0xFFFFFFFF] if lines is self else pairs
 
     def _verify_all(self, lines: _Lines, candidates: Iterator[np.ndarray]) -> None:

@@ -7,14 +7,19 @@ it, and likewise after it. A piece's key is its text and its zone, a coarse plac
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tablewright.llm import arrays
 
 WIDEST = 8
 # So many pieces are placed together, and each may move by fewer than so many characters.
 _RUN, _SHIFTS = 8, 12
+# The costs of a run are added up in 16 bits.
+HIGHEST_COST = np.iinfo(np.uint16).max // _RUN
 _SIGNATURE_BITS, _TALLY_BITS = 10, 5
 
 
@@ -78,8 +83,9 @@ def rare_places(
     length, count = lengths[owners], counts[owners]
     sizes, starts = np.minimum(count - firsts, _RUN), firsts * length // count
     shifts = np.minimum((firsts + sizes) * length // count - starts - sizes * width, _SHIFTS - 1)
-    reach = np.arange((_RUN - 1) * width + _SHIFTS)[:, None]
-    costs = costs.take(arrays.offsets_of(lengths)[owners] + starts + reach, mode="clip")
+    reach = (_RUN - 1) * width + _SHIFTS
+    windows = sliding_window_view(np.append(costs, np.zeros(reach, costs.dtype)), reach)
+    costs = windows[arrays.offsets_of(lengths)[owners] + starts].T.copy()
 
     least = np.zeros((_RUN + 1, _SHIFTS, len(owners)), costs.dtype)
     for piece, sums in enumerate(least[1:]):
@@ -89,7 +95,7 @@ def rare_places(
     places, every = np.empty((len(owners), _RUN), np.int64), np.arange(len(owners))
     for piece in reversed(range(_RUN)):
         sums = least[piece + 1]
-        shifts = (sums > sums[shifts, every]).sum(axis=0, dtype=np.uint8)
+        shifts = (sums > sums[shifts, every]).view(np.uint8).sum(axis=0, dtype=np.uint8)
         places[:, piece] = starts + piece * width + shifts
     return places[np.arange(_RUN) < sizes[:, None]]
 
@@ -123,40 +129,59 @@ def _zones(before: np.ndarray, rest: np.ndarray) -> np.ndarray:
     return (ratios.view(np.int64) - np.float64(2.0**-32).view(np.int64) >> 51).astype(np.uint8)
 
 
-class Postings:
-    """The ``holders`` of each key, which begin at ``starts[slot]`` for the key's slot."""
+def keys_of(pieces: np.ndarray, zones: np.ndarray) -> np.ndarray:
+    """The keys of hashed pieces in their zones. Those of one piece differ in the last five bits."""
+    return pieces ^ zones & 31
 
-    def __init__(self, entries: np.ndarray, bits: int, step: int) -> None:
-        """``entries`` have a key of so many ``bits`` above a holder of 32, and are overwritten."""
+
+class Postings:
+    """The ``holders`` of each key, which lie from ``starts[slot]`` to ``ends[slot]``."""
+
+    def __init__(self, parts: Iterable[np.ndarray], expected: int, bits: int, step: int) -> None:
+        """The entries in ``parts`` have a key of so many ``bits`` above a holder of 32."""
+        # Numpy asks for huge pages for its own arrays, which makes scattered reads much cheaper.
+        room, size = np.empty(expected + 1, np.int64), 0
+        for part in parts:
+            if size + len(part) >= len(room):
+                filled, room = room[:size], np.empty(2 * (size + len(part)), np.int64)
+                room[:size] = filled
+                del filled
+            room[size : size + len(part)], size = part, size + len(part)
+        entries, room = room[:size], room.view(np.int32)
         entries.sort()
-        # For 32 keys, a bit for each that is held, and the slot of the first of those.
+        # For 32 keys, a bit for each that is held, above the slot that follows the last of those.
         self._words = np.zeros(1 << bits - 5, np.uint64)
-        flags, ranks = self._words.view(np.uint32).reshape(-1, 2).T
-        room, starts, n_slots, last = entries.view(np.int32), [], 0, -1
-        for at in range(0, len(entries), step):
-            some = entries[at : at + step].copy()
-            firsts = np.flatnonzero(np.diff(some >> 32, prepend=last))
-            keys, last = some[firsts] >> 32, some[-1] >> 32
-            runs = np.flatnonzero(arrays.run_starts(keys >> 5))
-            words = keys[runs] >> 5
-            ranks[words] = n_slots + runs - np.bitwise_count(flags[words])
-            flags[words] |= np.add.reduceat(1 << (keys & 31), runs).astype(np.uint32)
-            room[at : at + len(some)], n_slots = some & 0xFFFFFFFF, n_slots + len(keys)
-            starts.append((at + firsts).astype(np.int32))
-        self.holders, self.starts = room[: len(entries)], room[len(entries) :][:n_slots]
-        if starts:
-            np.concatenate(starts, out=self.starts)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``keys`` are held, and their slots."""
-        words = self._words.take(keys >> 5, mode="wrap").view(np.uint32)
-        flags = words[::2] << (~keys.astype(np.uint32) & 31)
-        found = np.flatnonzero(flags.view(np.int32) < 0)
-        return found, words.take(2 * found + 1) + np.bitwise_count(flags.take(found) << 1)
+        starts, n_slots, last = [], 0, -1
+        for at in range(0, size, step):
+            keys = (entries[at : at + step] >> 32).astype(np.int32)
+            room[at : at + len(keys)] = entries[at : at + step].astype(np.int32)
+            new = arrays.run_starts(keys)
+            new[0], last = keys[0] != last, keys[-1]
+            if len(firsts := np.flatnonzero(new)):
+                self._mark(keys.take(firsts), n_slots)
+                starts.append(firsts.astype(np.int32) + at)
+                n_slots += len(firsts)
+        bounds = np.concatenate([*starts, [size]], out=room[size:][: n_slots + 1])
+        self.holders, self.starts, self.ends = room[:size], bounds[:-1], bounds[1:]
+
+    def _mark(self, keys: np.ndarray, first_slot: int) -> None:
+        """Give consecutive slots to ascending keys, which lie above all that are marked so far."""
+        ends = np.append(np.flatnonzero(arrays.run_starts(keys >> 5))[1:], len(keys))
+        words = keys.take(ends - 1) >> 5
+        flags = np.diff(np.cumsum(np.int64(1) << (keys & 31)).take(ends - 1), prepend=0)
+        flags[0] |= int(self._words[words[0]]) >> 32
+        self._words[words] = flags << 32 | first_slot + ends
+
+    def find(self, pieces: np.ndarray, zones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashed ``pieces`` are held in their ``zones``, and their slots."""
+        words = self._words.take(pieces >> 5, mode="wrap")
+        flags = words >> (keys_of(pieces.astype(np.uint8), zones) & 31 | 32)
+        found = np.flatnonzero((flags.astype(np.uint8) & 1).view(bool))
+        slots = words.astype(np.int32)
+        slots -= np.bitwise_count(flags)
+        return found, slots.take(found, mode="wrap").astype(np.int64)
 
     def spans(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the holders of each slot begin, and how many they are."""
-        starts = self.starts.take(slots)
-        counts = self.starts.take(slots + 1, mode="wrap") - starts
-        counts[counts <= 0] += len(self.holders)
-        return starts, counts
+        starts = self.starts.take(slots, mode="wrap")
+        return starts, self.ends.take(slots, mode="wrap") - starts

@@ -23,9 +23,14 @@ from tablewright.llm.words import bind, keyed_texts
 from tablewright.scratch import Scratch, materialize
 
 _PLACE = ("doc_id", "text_key", "line_no")
-_OCCURRENCES = "doc_id long, text_key long, line_no int, node long, length int, fingerprint long"
+_OCCURRENCES = (
+    "doc_id long, text_key long, line_no int, node long, length int, fingerprint long, "
+    "spelt boolean, line string"
+)
+# A task remembers so many lines, and stores the text of their repeats no second time.
+_REMEMBERED = 1 << 18
 # Fingerprinting makes many passes over a block, which should therefore fit the processor's cache.
-_FINGERPRINT_BYTES = 1 << 17
+_FINGERPRINT_BYTES, _NORMALISING_BYTES = 1 << 17, 1 << 19
 # In a chunk, a line counts as its characters and so many more.
 _LINE_WEIGHT = 256
 # Buckets are uneven, so the average one should be well below a chunk.
@@ -65,13 +70,14 @@ def deduplicate_lines(
         occurrences = scratch.materialize(map_batches(texts, locate, _OCCURRENCES))
         lines = scratch.materialize(
             occurrences.groupBy("node", "length", "fingerprint").agg(
-                F.count("*").alias("n_rows"), F.min(F.struct(*_PLACE)).alias("place")
+                F.count("*").alias("n_rows"),
+                F.count_if("spelt").alias("n_copies"),
+                F.min(F.struct(*_PLACE)).alias("place"),
             )
         )
         if max_bits is None:
-            spelt = map_batches(texts, _spell_lines, "node long, length int, line string")
-            distinct = scratch.materialize(spelt.distinct())
-            links = link_similar_lines(distinct, slack, chunk_index, scratch)
+            spelt = occurrences.where("spelt").select("node", "length", "line")
+            links = link_similar_lines(spelt, slack, chunk_index, scratch, copies=lines)
         else:
             groups = _near_fingerprints(lines, max_bits, chunk_fingerprints, scratch)
             members = scratch.materialize(_with_line_texts(groups, lines, texts))
@@ -83,28 +89,37 @@ def deduplicate_lines(
 
 
 def _locate_lines(batches: Batches, fingerprint: bool) -> Iterator[Columns]:
-    for docs in text_blocks(batches, _FINGERPRINT_BYTES):
+    """Every line's place, with its fingerprint or else, unless it is a known repeat, its text."""
+    recent = np.zeros(_REMEMBERED, np.int64)
+    for docs in text_blocks(batches, _FINGERPRINT_BYTES if fingerprint else _NORMALISING_BYTES):
         lists = pc.split_pattern(docs["text"].fill_null(""), "\n")
         counts = lists.value_lengths().to_numpy()
         lines = simhash.normalise(lists.flatten())
         filled = pc.binary_length(lines).to_numpy() > 0
         lines, owners = lines.filter(filled), arrays.owners_of(counts)[filled]
+        nodes = arrays.hash_strings(lines).view(np.int64)
         prints = simhash.fingerprints(lines) if fingerprint else np.zeros(len(lines), np.uint64)
+        spelt = np.zeros(len(lines), bool) if fingerprint else _unseen(nodes, recent)
         yield (
             docs["doc_id"].take(owners),
             docs["text_key"].take(owners),
             arrays.ranges(0, counts)[filled].astype(np.int32),
-            arrays.hash_strings(lines).view(np.int64),
+            nodes,
             pc.utf8_length(lines),
             prints.view(np.int64),
+            spelt,
+            lines.take(pa.array(np.arange(len(lines)), mask=~spelt)),
         )
 
 
-def _spell_lines(batches: Batches) -> Iterator[Columns]:
-    for docs in text_blocks(batches):
-        lines = simhash.normalise(pc.split_pattern(docs["text"].fill_null(""), "\n").flatten())
-        lines = lines.filter(pc.binary_length(lines).to_numpy() > 0)
-        yield arrays.hash_strings(lines).view(np.int64), pc.utf8_length(lines), lines
+def _unseen(nodes: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Flags for the first of each node that ``recent`` lacks, where it then displaces another."""
+    distinct, firsts = np.unique(nodes, return_index=True)
+    slots, flags = distinct % len(recent), np.zeros(len(nodes), bool)
+    # Zero also stands for an empty slot.
+    flags[firsts] = (recent[slots] != distinct) | (distinct == 0)
+    recent[slots] = distinct
+    return flags
 
 
 def _near_fingerprints(lines: DataFrame, max_bits: int, chunk: int, scratch: Scratch) -> DataFrame:

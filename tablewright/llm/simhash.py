@@ -21,11 +21,12 @@ _BYTE_MAX = 255
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[list((string.punctuation + string.whitespace).encode())] = ord(" ")
 _FOLDED[list(string.digits.encode())] = ord("0")
+_FOLDED[list(string.ascii_uppercase.encode())] = list(string.ascii_lowercase.encode())
 
 
 def normalise(lines: pa.Array) -> pa.Array:
     """Lower the case, turn digits into 0 and runs of ASCII punctuation or space into one space."""
-    data, offsets = arrays.unpack(pc.utf8_lower(lines))
+    data, offsets = _lowered_beyond_ascii(lines)
     data = np.frombuffer(data.tobytes().translate(_FOLDED.tobytes()), np.uint8)
     kept = data != ord(" ")
     kept[1:] |= kept[:-1].copy()
@@ -33,6 +34,22 @@ def normalise(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim_whitespace(arrays.pack(data[kept], offsets, pa.string()))
 
 
+def _lowered_beyond_ascii(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of the lines, with at least all letters but A-Z in lower case."""
+    data, offsets = arrays.unpack(lines)
+    wide = data >= 0x80
+    # Lowering is slow, so a minority of wide characters is lowered alone if each keeps its size.
+    if 4 * np.count_nonzero(wide) < len(data):
+        places = np.flatnonzero(wide)
+        own = data.take(places)
+        lowered = arrays.unpack(pc.utf8_lower(arrays.pack(own, [0, len(own)], pa.string())))[0]
+        if np.array_equal(own >> 6, lowered >> 6):
+            data = data.copy()
+            data[places] = lowered
+            return data, offsets
+    return arrays.unpack(pc.utf8_lower(lines))
+
+
 def fingerprints(lines: pa.Array) -> np.ndarray:
     """The 64-bit SimHash of each line: for every bit, the majority of its 4-byte grams' hashes.
 

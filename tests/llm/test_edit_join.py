@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from tablewright.llm import edit_distance, edit_join
+from tablewright.llm import edit_distance, edit_join, edit_pieces
 from tablewright.scratch import Scratch
 from tests.llm import brute_force
 from tests.support import assert_rows, written_plans
@@ -110,6 +110,54 @@ def test_pairs_verified_together_are_decided_at_their_own_limits():
         assert near.tolist() == (distances <= limits).tolist()
 
 
+def test_a_pair_over_its_limit_is_not_followed_to_the_end():
+    choice = random.Random(6)
+    line = letters(choice, 1000)
+    others = [line, f"{'0' * 100}{line[100:]}", f"{line[:899]}{'0' * 101}"]
+    others += [letters(choice, 1000) for _ in range(37)]
+    with mock.patch.object(edit_distance, "_matches", wraps=edit_distance._matches) as compared:
+        sides = pa.array([line] * 40), pa.array(others)
+        near = edit_distance.pairs_within_edits(*sides, np.full(40, 100))
+    assert near.tolist() == [True, True] + [False] * 38
+    assert sum(call.args[1].size for call in compared.call_args_list) < 40 * 1000 / 3
+
+
+def test_long_pairs_with_common_ends_are_decided_at_their_own_limits():
+    choice, pairs = random.Random(7), []
+    for size in [0, 300, 900, 2000] * 4:
+        start, middle, end = (letters(choice, n, "abé語") for n in (choice.randrange(900), size, 70))
+        both = middle, evenly_edited(middle, choice, size // 2)
+        pairs.append(sorted((start + own + end for own in both), key=len))
+    distances = np.array([edit_distance.edit_distance(*pair) for pair in pairs])
+    shorter, longer = map(pa.array, zip(*pairs))
+    surplus = [len(long) - len(short) for short, long in pairs]
+    for limits in (distances, np.maximum(distances - 1, surplus)):
+        near = edit_distance.pairs_within_edits(longer, shorter, limits)
+        assert near.tolist() == (distances <= limits).tolist()
+
+
+def test_long_lines_are_not_searched_for_the_narrow_pieces_of_short_ones():
+    choice, find = random.Random(8), edit_pieces.Postings.find
+    lines = [letters(choice, size) for size in [10, 12, 14, *[200] * 5000]]
+    lines += [f"{lines[0]}0", f"{lines[-1]}{'0' * 22}"]
+    with mock.patch.object(edit_pieces.Postings, "find", autospec=True, side_effect=find) as found:
+        assert len(set(tile_groups(sorted(lines, key=len)).values())) == len(lines) - 2
+    assert sum(len(call.args[1]) for call in found.call_args_list) < 1.5 * sum(map(len, lines))
+
+
+@pytest.mark.parametrize("n_copies", [2, 400])
+def test_repeated_lines_get_the_links_of_distinct_ones(spark, frame, n_copies):
+    choice = random.Random(9)
+    lines = [letters(choice, 40 + number) for number in range(100)]
+    lines += [f"{lines[0]}0000", f"{lines[1]}00000"]
+    rows = [(node, len(line), line) for node, line in enumerate(lines)]
+    counts = [(size, 1 if node % 100 else n_copies) for node, size, _ in rows]
+    stored = frame("node long, length int, line string", *rows, *rows[::100] * (n_copies - 1))
+    with Scratch(spark) as scratch:
+        copies = frame("length int, n_copies long", *counts)
+        assert_rows(edit_join.link_similar_lines(stored, TENTH, 4100, scratch, copies), [(100, 0)])
+
+
 def test_very_long_lines_are_decided_at_their_limit():
     line = letters(random.Random(5), 21_000)
     near = "".join("0" if at % 10 == 9 else own for at, own in enumerate(line))

@@ -17,7 +17,7 @@ from tablewright.llm.edit_distance import edit_distance, within_edits
 from tablewright.llm.line_dedup import deduplicate_lines
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, ODD_ROWS, edited, prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, written_plans
 
 
 def normalised(line):
@@ -85,6 +85,25 @@ def test_fingerprints_find_a_small_edit_of_a_long_line(frame):
     assert_rows(result, [(1, line, 1, 0), (2, other, 2, 1)])
 
 
+def test_one_pass_over_the_texts_finds_the_lines_to_remove(frame):
+    line, other = prose(1, 40), prose(2, 40)
+    docs = frame(DOCS, (1, f"{line}\n{line.upper()}"), (2, f"{line}s\n{other}"), (3, other))
+    with written_plans() as plans:
+        result = deduplicate_lines(docs)
+    assert_rows(result, [(1, line, 2, 1), (2, other, 2, 1), (3, "", 1, 1)])
+    assert sum("text#" in plan.text for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "letters, lowered",
+    [("ÉЖΣ語😀", "éжσ語😀"), ("İ\u212a", "ik"), ("Ⱥ ẞ", "ⱥ ß"), ("Ж" * 99, "ж" * 99)],
+    ids=["same_size", "into_ascii", "sizes_cancel", "majority"],
+)
+def test_letters_beyond_ascii_are_lowered_whatever_their_size(letters, lowered):
+    lines = pa.array(["X" * 99, f"A{letters}Z", "", letters])
+    assert simhash.normalise(lines).to_pylist() == ["x" * 99, f"a{lowered}z", "", lowered]
+
+
 def test_an_empty_table_has_no_lines(frame):
     assert deduplicate_lines(frame(DOCS)).count() == 0
 
